@@ -26,7 +26,7 @@ def top_products_by_day(silver: DataFrame, n: int = 10) -> DataFrame:
 
     The day's total is ranked along in front of its products, which saves a second scan and a join.
     """
-    totals = _with_all_products(sales_totals(silver, "order_date", "product_id"), "order_date")
+    totals = _with_all_products(_published_totals(silver), "order_date")
     contenders = totals.where("all_products OR product_id IS NOT NULL").withColumn(
         "revenue", from_cents("revenue_cents")
     )
@@ -54,7 +54,7 @@ def product_rolling_revenue(silver: DataFrame) -> DataFrame:
         cents = F.sum("revenue_cents").over(by_day.rangeBetween(first, last))
         return from_cents(F.zeroifnull(cents))
 
-    weekly = sales_totals(silver, "order_date", "product_id").select(
+    weekly = _published_totals(silver).select(
         "order_date",
         "product_id",
         from_cents("revenue_cents").alias("revenue"),
@@ -86,6 +86,12 @@ def customer_cohort_retention(silver: DataFrame) -> DataFrame:
     )
 
 
+def _published_totals(silver: DataFrame) -> DataFrame:
+    """Daily totals with revenue in whole cents, so that sums of it agree with the mart's rows."""
+    totals = sales_totals(silver, "order_date", "product_id")
+    return totals.withColumn("revenue_cents", F.round("revenue_cents"))
+
+
 def _with_all_products(totals: DataFrame, *period: str) -> DataFrame:
     """Totals per period and product, plus one row per period with ``all_products`` set."""
     return totals.groupingSets([[*period, "product_id"], [*period]], *period, "product_id").agg(

@@ -1,6 +1,7 @@
 """Exported datasets: one ``<name>.parquet`` file or folder each, side by side in a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from orderloom import schemas
 
@@ -24,10 +25,15 @@ def read_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def stream_dataset(
-    spark: SparkSession, folder: str, name: str, batch_bytes: int = MICRO_BATCH_BYTES
-) -> DataFrame:
-    """Read a dataset's files as a stream with its declared schema, picking up new ones."""
-    reader = spark.readStream.schema(_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+def stream_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a dataset's files as a stream with its declared schema."""
     # A stream takes a folder or a pattern; the braces make a single file a pattern too.
-    return reader.parquet(f"{folder}/{{{name}}}.parquet")
+    return stream_parquet(spark, f"{folder}/{{{name}}}.parquet", _SCHEMAS[name])
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType, batch_bytes: int = MICRO_BATCH_BYTES
+) -> DataFrame:
+    """Read Parquet files as they appear, at most ``batch_bytes`` or one file per micro-batch."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(path).select(schema.names)

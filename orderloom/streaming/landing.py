@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.dates import Clock, wall_clock
 from orderloom.schemas import BRONZE, DATE, ORDER, schema_of
+from orderloom.sources.datasets import stream_parquet
 from orderloom.sources.landing import parse_lines
 from orderloom.streaming.job import StreamJob, start_stream
 
@@ -33,7 +34,7 @@ class LiveBronze:
 
     def stream(self) -> DataFrame:
         """The landed rows as a stream, for the other jobs to start on once some have landed."""
-        return self.spark.readStream.schema(BRONZE).parquet(self.path).select(BRONZE.names)
+        return stream_parquet(self.spark, self.path, BRONZE)
 
 
 class ResendFilter(StreamJob):
