@@ -4,7 +4,7 @@ Nothing here reads the session's time zone, so a job gives the same dates wherev
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
@@ -28,6 +28,17 @@ def logical_date(value: Day) -> date:
     return date.fromisoformat(text)
 
 
+def date_list(days: Iterable[Day]) -> Column:
+    """An array of the given dates, each once and in order."""
+    return F.expr(f"CAST(array({_date_literals(days)}) AS array<date>)")
+
+
+def is_on(date_column: str, days: Iterable[Day]) -> Column:
+    """Whether a date is one of ``days``. A scan can prune partitions by it."""
+    literals = _date_literals(days)
+    return F.expr(f"`{date_column}` IN ({literals})" if literals else "false")
+
+
 def midnight(ds: Day, days_back: int = 0) -> Column:
     """The UTC instant at which the day ``days_back`` days before ``ds`` begins."""
     return F.lit(datetime.combine(logical_date(ds) - timedelta(days=days_back), time(), UTC))
@@ -69,9 +80,9 @@ def add_hours(instant: Column | str, hours: int) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) + hours * SECONDS_PER_HOUR * 1_000_000)
 
 
-def seconds_between(start: Column | str, end: Column | str) -> Column:
-    """Elapsed seconds from ``start`` to ``end``, to the microsecond."""
-    return (F.unix_micros(end) - F.unix_micros(start)) / 1_000_000
+def time_between(start: Column | str, end: Column | str, unit_seconds: int = 1) -> Column:
+    """The time from ``start`` to ``end`` in seconds or a longer unit, to the microsecond."""
+    return (F.unix_micros(end) - F.unix_micros(start)) / (unit_seconds * 1_000_000)
 
 
 def week_start(day: Column | str) -> Column:
@@ -95,3 +106,7 @@ def periods_of(day: str, *grains: str) -> Column:
         for grain in grains
     ]
     return F.inline(F.array(*periods))
+
+
+def _date_literals(days: Iterable[Day]) -> str:
+    return ", ".join(f"DATE '{day}'" for day in sorted(set(map(logical_date, days))))

@@ -1,6 +1,6 @@
 """Strict parsing of lines that should each hold exactly one JSON object."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
@@ -12,7 +12,10 @@ _STRICT_JSON = {
     "maxNumLen": str(2**31 - 1),
 }
 _SEAL = "_seal"
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_JSON_STRING = r'"((?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+)"'
+_NEXT_STRING = rf'\G([^"]*+){_JSON_STRING}'
+_NEEDS_CARE = r"[\\\x00-\x1f]"
+_STRINGS_ARE_SOUND = rf'\A(?:[^"]++|{_JSON_STRING})*+\z'
 
 _DATE = r"\d{4}-\d\d-\d\d"
 _MINUTE = r"\d\d:\d\d"
@@ -27,38 +30,41 @@ def is_blank(line: Column) -> Column:
     return ~line.rlike(r"\S")
 
 
-def json_record(line: Column, schema: StructType) -> Column:
-    """A struct with the fields of ``schema``, or null unless the line is one JSON object.
+def with_json_record(rows: DataFrame, line: Column, schema: StructType, name: str) -> DataFrame:
+    """Add a struct with the fields of ``schema``, null unless the line is one JSON object.
 
     Other fields are ignored, and a value of the wrong type nulls only its own field.
     """
-    return _single_object(line, schema_of(schema, **{_SEAL: STRING}))
+    # Spark takes a bad escape or a control character for one more wrong value and reads on.
+    readable = F.when(~line.rlike(_NEEDS_CARE) | line.rlike(_STRINGS_ARE_SOUND), F.col(name))
+    parsed = _with_object(rows, line, schema_of(schema, **{_SEAL: STRING}), name)
+    return parsed.withColumn(name, readable)
 
 
-def json_fields(line: Column) -> Column:
-    """The top-level fields as an array of (``name``, ``kind``), or null unless it is one object.
+def with_json_shape(rows: DataFrame, line: Column, name: str) -> DataFrame:
+    """Add the line's shape, null unless it is one JSON object; :func:`fields_of` spells it out.
 
-    A repeated name is listed each time; see :func:`last_per_name`. Spark returns ``"1"`` and
-    ``1`` as the same text, so every string gets a leading ``s`` before the line is parsed.
+    Lines with the same top-level names and kinds of value have the same shape. Spark returns
+    ``"1"`` and ``1`` as the same text, so every string gets a leading space before it is parsed.
     """
-    marked = F.regexp_replace(line, _JSON_STRING, '"s$1"')
-    return F.transform(
-        F.map_entries(_single_object(marked, MapType(STRING, STRING))),
-        lambda entry: F.struct(
-            F.substr(entry["key"], F.lit(2)).alias("name"), _kind(entry["value"]).alias("kind")
-        ),
-    )
+    # Without escapes every quote opens or closes a string, and a space after one does no harm.
+    unescaped = F.when(~line.contains("\\"), F.replace(line, F.lit('"'), F.lit('" ')))
+    spaced = unescaped.otherwise(F.regexp_replace(line, _NEXT_STRING, '$1" $2"'))
+    parsed = _with_object(rows.withColumn(name, spaced), F.col(name), MapType(STRING, STRING), name)
+    kinds = F.transform(F.map_values(name), _kind)
+    shape = F.struct(F.map_keys(name).alias("names"), kinds.alias("kinds"))
+    return parsed.withColumn(name, F.when(F.isnotnull(name), shape))
 
 
-def last_per_name(fields: Column) -> Column:
-    """Of the fields that share a name, keep the last, as a JSON reader does."""
-    names_backwards = F.reverse(fields["name"])
-    return F.filter(
-        fields,
-        lambda field, index: (
-            F.array_position(names_backwards, field["name"]) == F.size(fields) - index
-        ),
-    )
+def fields_of(shape: str) -> Column:
+    """A shape as an array of (``name``, ``kind``). A repeated name counts by its last value."""
+    names, kinds = F.col(shape)["names"], F.col(shape)["kinds"]
+
+    def field(name: Column) -> Column:
+        last_kind = F.element_at(kinds, -F.array_position(F.reverse(names), name).cast("int"))
+        return F.struct(F.substr(name, F.lit(2)).alias("name"), last_kind.alias("kind"))
+
+    return F.transform(F.array_distinct(names), field)
 
 
 def iso_timestamp(text: Column) -> Column:
@@ -75,28 +81,33 @@ def iso_timestamp(text: Column) -> Column:
     return F.when(text.rlike(_COMPLETE_TIME), text).otherwise(completed).try_cast("timestamp")
 
 
-def _single_object(line: Column, object_type: StructType | MapType) -> Column:
+def _with_object(
+    rows: DataFrame, line: Column, object_type: StructType | MapType, name: str
+) -> DataFrame:
     """Parse a line that must be one object and nothing else.
 
     ``from_json`` stops after the first value and never sees what trails it. The line is therefore
     parsed as the first element of an array whose second element carries the line's hash: the
-    parser arrives there only if the line ends where the object ends.
+    parser arrives there only if the line ends where the object ends. The array is a column of its
+    own, so that the line is parsed once however often the result is used.
     """
     seal = F.xxhash64(line).cast("string")
     sealed = F.concat(F.lit("["), line, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
-    parsed = F.from_json(sealed, ArrayType(object_type), _STRICT_JSON)
-    intact = (F.size(parsed) == 2) & (F.get(parsed, 1)[_SEAL] == seal)
-    return F.when(intact, F.get(parsed, 0))
+    return (
+        rows.withColumn("_pair", F.from_json(sealed, ArrayType(object_type), _STRICT_JSON))
+        .withColumn(name, F.when(F.get("_pair", 1)[_SEAL] == seal, F.get("_pair", 0)))
+        .drop("_pair")
+    )
 
 
-def _kind(marked_value: Column) -> Column:
-    first = F.substring(marked_value, 1, 1)
+def _kind(value: Column) -> Column:
+    # The parser writes every fraction back with a point, or in quotes if it is too large for that.
     return (
-        F.when(marked_value.isNull(), "null")
-        .when(first == "s", "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
-        .when(marked_value.rlike(r"\A-?\d+\z"), "integer")
-        .otherwise("fraction")
+        F.when(value.isNull(), "null")
+        .when(value.startswith(" "), "string")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.contains(".") | value.startswith('"'), "fraction")
+        .otherwise("integer")
     )

@@ -22,11 +22,14 @@ def is_finite(value: Column | str) -> Column:
 def line_amount(quantity: Column, unit_price: Column) -> Column:
     """Quantity times price, rounded half up to cents.
 
-    The product is taken in decimals, so 3 x 1.005 is 3.02. A price too large for that has no
-    fraction of a cent left to round.
+    A price in whole cents needs no rounding. Any other is multiplied in decimals, so 3 x 1.005 is
+    3.02. A price too large for decimals has no fraction of a cent left to round.
     """
-    exact = F.round(quantity * unit_price.try_cast("decimal(27,13)"), 2)
-    return F.coalesce(exact.cast("double"), quantity * unit_price)
+    cents = F.rint(unit_price * 100)
+    in_decimals = F.round(quantity * unit_price.try_cast("decimal(27,13)"), 2).cast("double")
+    return F.when(cents / 100 == unit_price, quantity * cents / 100).otherwise(
+        F.coalesce(in_decimals, quantity * unit_price)
+    )
 
 
 def sum_cents(amount: Column) -> Column:

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import utc_date
 from orderloom.models.store import ModelStore
 from orderloom.operators.orders import day_versions, valid_orders
-from orderloom.operators.skew import lookup, number_rows
+from orderloom.operators.skew import lookup, running_total
 from orderloom.schemas import ORDER_FIELDS, STATUSES
-from orderloom.scratch import cut_lineage
 
 TRAITS = ("unit_price", "quantity", "status", "order_ts")
 
@@ -50,7 +49,7 @@ def score(bronze: DataFrame, path: str) -> DataFrame:
         strangest["trait"].alias("strangest_field"),
     )
     order = [F.desc("anomaly_score"), "order_id"]
-    return number_rows(cut_lineage(scored), ["ingest_ds"], order, "anomaly_rank")
+    return running_total(scored, ["ingest_ds"], order, F.lit(1), "anomaly_rank")
 
 
 def _with_kinds(orders: DataFrame, arrived_on: Column, store: ModelStore) -> DataFrame:

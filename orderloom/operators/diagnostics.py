@@ -94,18 +94,18 @@ def quarantine_recovery(bronze: DataFrame, silver: DataFrame) -> DataFrame:
         .groupBy("order_id")
         .agg(F.count("*").alias("rejected_rows"), F.max("ingest_ds").alias("last_rejected_ds"))
     )
-    # At most one row per order and day; silver's versions are older than any day and have none.
+    # Silver's versions are older than any landed day, and have none.
     versions = (
         valid_orders(bronze)
         .select("order_id", "ingest_ds")
         .unionByName(silver.select("order_id"), allowMissingColumns=True)
-        .distinct()
         .withColumn("has_version", F.lit(True))
     )
     recovered_ds = F.expr("min(ingest_ds) FILTER (WHERE ingest_ds >= last_rejected_ds)")
     outcome = F.when(recovered_ds.isNotNull(), "recovered").when(F.bool_or("has_version"), "stale")
     return (
-        rejected.join(versions, "order_id", "left")
+        lookup(versions, rejected, ["order_id"])
+        .unionByName(rejected, allowMissingColumns=True)
         .groupBy(*rejected.columns)
         .agg(recovered_ds.alias("recovered_ds"), outcome.otherwise("lost").alias("outcome"))
     )

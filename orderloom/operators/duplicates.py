@@ -2,10 +2,10 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import periods_since_epoch, seconds_between
+from orderloom.functions.dates import periods_since_epoch, time_between
 from orderloom.functions.money import is_finite
 from orderloom.operators.skew import lookup
 from orderloom.schemas import ORDER_CONTENT
@@ -28,18 +28,25 @@ def duplicate_deliveries(bronze: DataFrame) -> DataFrame:
     """
     key = ["ingest_ds", "order_id"]
     repeated = bronze.groupBy(*key).count().where("count > 1").select(*key)
-    deliveries = lookup(bronze, repeated, key, "left_semi").select(
-        *key,
-        F.unix_micros("_ingested_at").alias("load"),
-        F.struct(*ORDER_CONTENT).alias("content"),
+    by_content, by_load = [*key, *ORDER_CONTENT], [*key, "load"]
+    # Each content counts in the last load that held it, so that per-load counts add up.
+    loads = (
+        lookup(bronze, repeated, key, "semi")
+        .withColumn("load", F.unix_micros("_ingested_at"))
+        .groupingSets([by_content, by_load], *by_content, "load")
+        .agg(
+            F.expr("grouping(load) AS contents"),
+            F.expr("if(grouping(load) = 0, count(*), 0) AS deliveries"),
+            F.expr("max(_ingested_at) AS loaded_at"),
+        )
+        .groupBy(*key, "loaded_at")
+        .agg(F.sum("contents").alias("contents"), F.sum("deliveries").alias("deliveries"))
     )
-    last_greatest = F.max(F.struct("load", "content"))["content"]
-    last_least = F.min(F.struct(F.negative("load"), "content"))["content"]
-    return deliveries.groupBy(*key).agg(
-        F.count("*").alias("deliveries"),
-        F.count_distinct("content").alias("distinct_contents"),
-        F.count_distinct("load").alias("loads"),
-        (last_greatest != last_least).alias("ambiguous"),
+    return loads.groupBy(*key).agg(
+        F.sum("deliveries").alias("deliveries"),
+        F.sum("contents").alias("distinct_contents"),
+        F.count("*").alias("loads"),
+        (F.max_by("contents", "loaded_at") > 1).alias("ambiguous"),
     )
 
 
@@ -56,7 +63,7 @@ def double_submitted_orders(silver: DataFrame, gap_seconds: int = 60) -> DataFra
         .withColumn("slot", periods_since_epoch("order_ts", gap_seconds))
     )
     in_time = Window.partitionBy(*_PURCHASE).orderBy("slot")
-    pause = seconds_between(F.lag("last_ts").over(in_time), "first_ts")
+    pause = time_between(F.lag("last_ts").over(in_time), "first_ts")
     crowded_slots = (
         orders.groupBy(*_PURCHASE, "slot")
         .agg(
@@ -89,9 +96,9 @@ def order_id_gaps(*tables: DataFrame) -> DataFrame:
     ids = reduce(DataFrame.unionByName, (table.select("order_id") for table in tables))
     numbers = ids.where(F.col("order_id").rlike(_REGULAR_ID)).select(
         F.substring_index("order_id", "-", 1).alias("id_day"),
-        F.substring_index("order_id", "-", -1).cast("long").alias("first"),
+        F.substring_index("order_id", "-", -1).cast("long").alias("number"),
     )
-    spans = numbers.distinct().withColumn("last", F.col("first"))
+    spans = _unbroken_runs(numbers)
 
     neighbours = []
     for bits in _BLOCK_BITS:
@@ -113,3 +120,20 @@ def order_id_gaps(*tables: DataFrame) -> DataFrame:
         )
         .where("missing_count > 0")
     )
+
+
+def _unbroken_runs(numbers: DataFrame) -> DataFrame:
+    """The ``first`` and ``last`` of each day's runs of numbers, cut at every multiple of 64.
+
+    Each 64 numbers are packed into one word before the shuffle, which also removes repeats.
+    """
+    words = numbers.groupBy("id_day", F.expr("number & ~63 AS base")).agg(
+        F.expr("bit_or(1L << int(number & 63)) AS seen")
+    )
+
+    def numbers_in(bits: str) -> Column:
+        places = f"filter(sequence(0, 63), place -> getbit({bits}, place) = 1)"
+        return F.expr(f"transform({places}, place -> base + place)")
+
+    runs = F.arrays_zip(numbers_in("seen & ~(seen << 1)"), numbers_in("seen & ~(seen >>> 1)"))
+    return words.select("id_day", F.inline(runs).alias("first", "last"))

@@ -7,7 +7,7 @@ often the order was resent.
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import SECONDS_PER_HOUR, seconds_between, utc_date
+from orderloom.functions.dates import SECONDS_PER_HOUR, time_between, utc_date
 from orderloom.functions.money import from_cents, sum_cents
 from orderloom.operators.orders import day_versions, valid_orders
 from orderloom.operators.sales import revenue_cents
@@ -120,7 +120,7 @@ def order_milestones(bronze: DataFrame) -> DataFrame:
         F.min(F.when(F.col("status") == status, loaded_at)).alias(name)
         for name, status in milestones.items()
     ]
-    hours = seconds_between("paid_at", "shipped_at") / SECONDS_PER_HOUR
+    hours = time_between("paid_at", "shipped_at", SECONDS_PER_HOUR)
     return (
         valid_orders(bronze)
         .groupBy("order_id")

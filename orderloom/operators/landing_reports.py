@@ -1,64 +1,74 @@
-"""Reports on raw JSON lines, before any of them is read as an order."""
+"""Reports on raw JSON lines, before any of them is read as an order.
+
+A line's shape is its list of field names and kinds. Few shapes are distinct, so lines are parsed
+once and counted per shape, and all later steps see only those counts.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.json_lines import is_blank, json_fields, json_record, last_per_name
-from orderloom.schemas import ORDER_FIELDS, schema_of
+from orderloom.functions.json_lines import fields_of, is_blank, with_json_shape
+from orderloom.schemas import LANDING_LINES, ORDER_FIELDS
 
 
 def schema_drift(lines: DataFrame, declared: Sequence[str] = ORDER_FIELDS) -> DataFrame:
     """Per day, the top-level fields and JSON kinds that occur, and which are new or undeclared."""
+    fields = F.inline_outer(fields_of("shape")).alias("field_name", "json_kind")
     first_ds = F.min("ds").over(Window.partitionBy("field_name", "json_kind"))
     return (
-        _line_shapes(lines, "ds")
-        .select("ds", "lines", F.inline_outer("fields").alias("field_name", "json_kind"))
+        with_json_shape(lines, F.col("raw_line"), "shape")
+        .groupBy("ds", "shape")
+        .count()
+        .select("ds", "count", fields)
         .where(F.isnotnull("json_kind"))
         .groupBy("ds", "field_name", "json_kind")
-        .agg(F.sum("lines").alias("line_count"))
+        .agg(F.sum("count").alias("line_count"))
         .withColumn("declared", F.col("field_name").isin(*declared))
         .withColumn("is_new", F.col("ds") == first_ds)
     )
 
 
-def file_report(lines: DataFrame, declared: Sequence[str] = ORDER_FIELDS) -> DataFrame:
+def line_shapes(lines: DataFrame) -> DataFrame:
+    """Per file and shape, the number of ``lines``. Blank lines have no ``fields``.
+
+    A line that is neither blank nor exactly one JSON object is a shape of its own, and alone keeps
+    its ``line_no`` and ``raw_line``.
+    """
+    line = F.col("raw_line")
+    malformed = F.isnull("shape") & ~is_blank(line)
+    verbatim = [F.when(malformed, F.col(name)).alias(name) for name in ("line_no", "raw_line")]
+    return (
+        with_json_shape(lines, line, "shape")
+        .groupBy("file_path", "ds", "shape", *verbatim)
+        .agg(F.count("*").alias("lines"))
+        .withColumn("fields", fields_of("shape"))
+        .drop("shape")
+    )
+
+
+def malformed_lines(shapes: DataFrame) -> DataFrame:
+    """The malformed lines among :func:`line_shapes`, verbatim."""
+    return shapes.where(F.isnotnull("raw_line")).select(LANDING_LINES.names)
+
+
+def file_report(shapes: DataFrame, declared: Sequence[str] = ORDER_FIELDS) -> DataFrame:
     """Per file, its blank and malformed lines, and objects that lack or add to declared fields."""
     expected = F.lit(list(declared))
     filled = F.filter("fields", lambda field: field["kind"] != "null")["name"]
-    malformed = F.isnull("fields") & ~F.col("blank")
+    malformed = F.isnotnull("raw_line")
     incomplete = F.array_size(F.array_except(expected, filled)) > 0
     extended = F.array_size(F.array_except("fields.name", expected)) > 0
 
     def lines_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("lines")).otherwise(0))
 
-    return (
-        _line_shapes(lines, "file_path")
-        .groupBy("file_path")
-        .agg(
-            F.sum("lines").alias("line_count"),
-            lines_where(F.col("blank")).alias("blank_lines"),
-            lines_where(malformed).alias("malformed_lines"),
-            F.min(F.when(malformed, F.col("first_line"))).alias("first_malformed_line"),
-            lines_where(incomplete).alias("incomplete_lines"),
-            lines_where(extended).alias("extra_field_lines"),
-        )
-    )
-
-
-def malformed_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are neither blank nor exactly one JSON object, verbatim."""
-    line = F.col("raw_line")
-    return lines.where(~is_blank(line) & json_record(line, schema_of()).isNull())
-
-
-def _line_shapes(lines: DataFrame, by: str) -> DataFrame:
-    """Count lines per list of fields. Few lists are distinct, so later steps see few rows."""
-    line = F.col("raw_line")
-    return (
-        lines.groupBy(by, is_blank(line).alias("blank"), json_fields(line).alias("fields"))
-        .agg(F.count("*").alias("lines"), F.min("line_no").alias("first_line"))
-        .withColumn("fields", last_per_name(F.col("fields")))
+    return shapes.groupBy("file_path").agg(
+        F.sum("lines").alias("line_count"),
+        lines_where(F.isnull("fields") & ~malformed).alias("blank_lines"),
+        lines_where(malformed).alias("malformed_lines"),
+        F.min("line_no").alias("first_malformed_line"),
+        lines_where(incomplete).alias("incomplete_lines"),
+        lines_where(extended).alias("extra_field_lines"),
     )

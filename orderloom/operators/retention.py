@@ -5,12 +5,12 @@ midnight that begins the logical date.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import Day, midnight
+from orderloom.operators.frames import stack_rows
 from orderloom.operators.skew import lookup, number_rows, top_rows
 from orderloom.operators.storage import files_to_compact, is_marker
 from orderloom.sources.inventory import Inventory
@@ -110,13 +110,13 @@ def cleanup_actions(
     )
     freed = freed_files(inventory.data_files, old_versions)
     orphans = orphan_files(inventory.objects, inventory.data_files, ds, policy)
-    return _stack(expiries, _file_actions(freed, FREE), _file_actions(orphans, ORPHAN))
+    return stack_rows(expiries, _file_actions(freed, FREE), _file_actions(orphans, ORPHAN))
 
 
 def upkeep_actions(inventory: Inventory, ds: Day, policy: Retention = DEFAULT_RETENTION) -> DataFrame:
     """The files to compact, and the :func:`cleanup_actions` that apply once they are compacted."""
     compactions = _file_actions(files_to_compact(inventory.data_files), COMPACT)
-    return _stack(compactions, cleanup_actions(inventory, ds, policy, committing=compactions))
+    return stack_rows(compactions, cleanup_actions(inventory, ds, policy, committing=compactions))
 
 
 def upkeep_report(inventory: Inventory, actions: DataFrame) -> DataFrame:
@@ -125,7 +125,7 @@ def upkeep_report(inventory: Inventory, actions: DataFrame) -> DataFrame:
     action = F.col("action")
     reclaimed = F.when(action.isin(FREE, ORPHAN), F.col("size_bytes")).otherwise(0)
     return (
-        _stack(actions, *tables)
+        stack_rows(actions, *tables)
         .groupBy("table_name")
         .agg(
             F.count_if(action == COMPACT).alias("files_compacted"),
@@ -147,7 +147,3 @@ def _is_old(ds: Day, policy: Retention) -> Column:
 
 def _file_actions(files: DataFrame, action: str) -> DataFrame:
     return files.select("table_name", F.lit(action).alias("action"), "file_path", "size_bytes")
-
-
-def _stack(*parts: DataFrame) -> DataFrame:
-    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)

@@ -104,16 +104,18 @@ def touched_partitions(silver: DataFrame, ds: Day) -> DataFrame:
     return per_date.where("changed_rows > 0")
 
 
-def miscounted(silver: DataFrame, mart: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` for which a mart counts more or fewer orders than silver holds.
+def miscounted_dates(silver: DataFrame, mart: DataFrame) -> DataFrame:
+    """The order dates for which the product mart counts more or fewer orders than silver holds.
 
-    An order that moves to another date or customer leaves no changed row behind, so this is how
-    the group it left is found. Counting by the partition column reads only the files' footers.
+    An order that moves to another date leaves no changed row behind, so this is how the date it
+    left is found. Counting by the partition column reads only the files' footers.
     """
-    held = silver.select(key, F.lit(1).alias("orders"))
-    counted = mart.select(key, F.negative("orders").alias("orders"))
-    balance = held.unionByName(counted).groupBy(key).agg(F.sum("orders").alias("gap"))
-    return balance.where("gap != 0").select(key)
+    return _stale_groups(silver, mart, "order_date", changed=F.lit(False))
+
+
+def stale_customers(silver: DataFrame, mart: DataFrame, ds: Day) -> DataFrame:
+    """The customers with an order changed since ``ds``, or whose orders the mart miscounts."""
+    return _stale_groups(silver, mart, "customer_id", _is_changed(ds))
 
 
 def reconcile_mart(mart: DataFrame, silver: DataFrame) -> DataFrame:
@@ -140,5 +142,16 @@ def reconcile_mart(mart: DataFrame, silver: DataFrame) -> DataFrame:
     return gaps.where("orders_gap != 0 OR units_gap != 0 OR revenue_gap != 0 OR cancelled_gap != 0")
 
 
+def _stale_groups(silver: DataFrame, mart: DataFrame, key: str, changed: Column) -> DataFrame:
+    return (
+        silver.select(key, F.lit(1).alias("orders"), changed.alias("changed"))
+        .union(mart.selectExpr(key, "-orders", "false"))
+        .groupBy(key)
+        .agg(F.expr("sum(orders) != 0 OR bool_or(changed) AS stale"))
+        .where("stale")
+        .select(key)
+    )
+
+
 def _is_changed(ds: Day) -> Column:
     return F.col("updated_at") >= midnight(ds)

@@ -105,14 +105,13 @@ def running_total(
 def repeat_rows(rows: DataFrame, times: str, name: str, chunk: int = HOT_GROUP_ROWS) -> DataFrame:
     """Repeat each row ``times`` times, numbering the repeats from 1 in column ``name``.
 
-    A row with over ``chunk`` repeats is first spread over tasks, one chunk each.
+    The rows are first spread over tasks in chunks of at most ``chunk`` repeats.
     """
-    count, one = F.col(times), F.lit(1).cast("long")
-    few = rows.where(count.between(1, chunk)).withColumn("_first", one)
-    many = (
-        rows.where(count > chunk)
-        .withColumn("_first", F.explode(F.sequence(one, count, F.lit(chunk))))
+    firsts = F.expr(f"explode(sequence(1L, {times}, {chunk})) AS _first")
+    return (
+        rows.where(f"{times} > 0")
+        .select("*", firsts)
         .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_first", *rows.columns)
+        .withColumn(name, F.expr(f"explode(sequence(_first, least(_first + {chunk} - 1, {times})))"))
+        .drop("_first")
     )
-    repeats = F.sequence("_first", F.least(F.col("_first") + chunk - 1, count))
-    return few.unionByName(many).withColumn(name, F.explode(repeats)).drop("_first")

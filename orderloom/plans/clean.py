@@ -4,7 +4,7 @@ import logging
 
 from orderloom.functions.dates import Clock, Day, logical_date, wall_clock
 from orderloom.operators.orders import rejected_orders, silver_updates
-from orderloom.plans.merging import merge_into, order_id_series
+from orderloom.plans.merging import ORDER_ID_STEM, merge_into
 from orderloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -41,7 +41,7 @@ def merge_days(warehouse: Warehouse, *days: Day, clock: Clock = wall_clock) -> l
     warehouse.create(warehouse.silver)
     updates = silver_updates(warehouse.bronze.read(dates), clock)
     rewritten = merge_into(
-        warehouse.silver, updates, "order_id", check_keys=False, key_series=order_id_series()
+        warehouse.silver, updates, "order_id", check_keys=False, stem_length=ORDER_ID_STEM
     )
     log.info("Merged %d landed date(s) into %d order date(s)", len(dates), len(rewritten))
     return rewritten

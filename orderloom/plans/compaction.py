@@ -1,54 +1,101 @@
-"""Rewrite a stored table's fragmented partitions into few large files."""
+"""Rewrite the fragmented partitions of stored tables into few large files."""
 
 import logging
 import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from orderloom.operators.storage import MIN_SMALL_FILES, fragmented_partitions
+from orderloom.operators.frames import stack_rows
+from orderloom.operators.storage import MIN_SMALL_FILES, is_small
 from orderloom.schemas import INT, STRING, schema_of
 from orderloom.session import small_frame
-from orderloom.sources.inventory import table_files
-from orderloom.sources.table import TARGET_FILE_BYTES, Table
+from orderloom.sources.inventory import release_files, table_files
+from orderloom.sources.table import TARGET_FILE_BYTES, Release, Table, partition_of
 
 log = logging.getLogger(__name__)
 
 _TASK_RANGES = schema_of(_partition=STRING, _first_task=INT, _tasks=INT)
 
 
-def compact_table(
-    table: Table, target_bytes: int = TARGET_FILE_BYTES, min_small_files: int = MIN_SMALL_FILES
-) -> list[str]:
+def compact_tables(
+    *tables: Table, target_bytes: int = TARGET_FILE_BYTES, min_small_files: int = MIN_SMALL_FILES
+) -> dict[Table, list[str]]:
     """Compact the partitions with enough small files, and return their names. No row changes.
 
-    Each partition gets as many tasks as its bytes fill files, and its rows are dealt out evenly to
-    them by their place in the old files, so a huge partition is rewritten in parallel too.
+    Only folders that hold a small file are rewritten, so the full files that an earlier compaction
+    made of a growing partition stay as they are. A partition gets as many tasks as its rewritten
+    bytes fill files, so a huge one is compacted in parallel too.
     """
-    base = table.current()
-    fragmented = fragmented_partitions(
-        table_files(table, base),
-        ["partition"],
-        F.sum("size_bytes").alias("bytes"),
-        target_bytes=target_bytes,
-        min_small_files=min_small_files,
-    ).collect()
-    if not fragmented:
-        return []
-
-    names = [row.partition for row in fragmented]
-    tasks = [
-        max(1, min(math.ceil(row.bytes / target_bytes), row.current_files - 1)) for row in fragmented
-    ]
-    first_tasks = accumulate(tasks[:-1], initial=0)
-    # One row per fragmented partition.
-    ranges = small_frame(table.spark, zip(names, first_tasks, tasks, strict=True), _TASK_RANGES)
-    dealt = (
-        table.read(names, base)
+    releases = {table: table.current() for table in tables}
+    fragments = _folders_with_small_files(releases, target_bytes)
+    compacted = {}
+    for table, base in releases.items():
+        tasks, replaced = {}, []
+        for partition, folders in fragments[table.path].items():
+            if sum(folder.small_files for folder in folders) >= min_small_files:
+                tasks[partition] = math.ceil(sum(folder.bytes for folder in folders) / target_bytes)
+                replaced += [folder.folder for folder in folders]
+        if tasks:
+            table.replace_folders(replaced, _deal_out(table, replaced, tasks), based_on=base)
+            log.info("Compacted %d partition(s) of %s", len(tasks), table.path)
+        compacted[table] = sorted(tasks)
+    return compacted
+
+
+def compact_and_audit(table: Table, **sums: str) -> DataFrame:
+    """Compact a table, and report each partition's files before and after and its stored rows.
+
+    Each keyword names a figure of the report and the column of which it is the total.
+    """
+    files_before = table_files(table).selectExpr("partition", "true AS before")
+    rewritten = compact_tables(table)[table]
+    files_after = table_files(table).selectExpr("partition", "true AS after")
+    partition = table.partition_name().alias("partition")
+    rows = table.read().select(partition, F.lit(True).alias("row"), *sums.values())
+    return (
+        stack_rows(rows, files_before, files_after)
+        .groupBy("partition")
+        .agg(
+            F.count("before").alias("files_before"),
+            F.col("partition").isin(rewritten).alias("rewritten"),
+            F.count("after").alias("files_after"),
+            F.count("row").alias("row_count"),
+            *(F.zeroifnull(F.sum(column)).alias(name) for name, column in sums.items()),
+        )
+    )
+
+
+def _folders_with_small_files(
+    releases: Mapping[Table, Release], target_bytes: int
+) -> dict[str, dict[str, list[Row]]]:
+    """Their sizes by table path and partition. There are no more than the releases name."""
+    fragments = defaultdict(lambda: defaultdict(list))
+    if releases:
+        by_folder = release_files(releases).groupBy("table_name", "folder")
+        folders = by_folder.agg(
+            F.count_if(is_small(target_bytes)).alias("small_files"),
+            F.sum("size_bytes").alias("bytes"),
+        )
+        for folder in folders.where("small_files > 0").collect():
+            fragments[folder.table_name][partition_of(folder.folder)].append(folder)
+    return fragments
+
+
+def _deal_out(table: Table, folders: Sequence[str], tasks: Mapping[str, int]) -> DataFrame:
+    """The folders' rows, with each partition spread evenly over its own number of tasks.
+
+    A row's task follows from its place in the old files, so a retried task gets the same rows.
+    """
+    first_tasks = accumulate(tasks.values(), initial=0)
+    ranges = [(partition, next(first_tasks), count) for partition, count in tasks.items()]
+    return (
+        table.read_folders(folders)
         .withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-        .join(F.broadcast(ranges), table.partition_name() == F.col("_partition"))
-        .repartitionById(sum(tasks), F.expr("int(_first_task + pmod(_place, _tasks))"))
+        .withColumn("_partition", table.partition_name())
+        .join(small_frame(table.spark, ranges, _TASK_RANGES), "_partition")
+        .repartitionById(sum(tasks.values()), F.expr("int(_first_task + pmod(_place, _tasks))"))
     )
-    table.replace_partitions(dealt, based_on=base, rebalance=False)
-    log.info("Compacted %d partition(s) of %s", len(names), table.path)
-    return sorted(names)

@@ -3,13 +3,12 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from orderloom.functions.dates import Day, logical_date
+from orderloom.functions.dates import Day, is_on, logical_date
 from orderloom.operators.history import change_feed, version_history
 from orderloom.operators.orders import day_versions
 from orderloom.operators.skew import lookup
-from orderloom.plans.merging import order_id_series, rewrite_partitions
+from orderloom.plans.merging import ORDER_ID_STEM, Matches, rewrite_keys
 from orderloom.schemas import ORDER_FIELDS
 from orderloom.sources.table import Table
 from orderloom.sources.warehouse import Warehouse
@@ -23,7 +22,7 @@ def publish_changes(warehouse: Warehouse, *days: Day) -> None:
     if earlier := [day for day in _other_dates(warehouse.bronze, dates) if day < max(dates)]:
         orders = landed.select("order_id").distinct()
         landed = landed.union(lookup(warehouse.bronze.read(earlier), orders, ["order_id"], "semi"))
-    feed = change_feed(day_versions(landed)).where(F.col("ingest_ds").isin(dates))
+    feed = change_feed(day_versions(landed)).where(is_on("ingest_ds", dates))
     warehouse.changes.replace_partitions(feed, clear=dates)
 
 
@@ -39,20 +38,23 @@ def extend_history(warehouse: Warehouse, *days: Day) -> None:
         raise ValueError(f"The history reaches {max(later)}; run the dates up to it together")
     warehouse.create(history)
 
-    versions = day_versions(warehouse.bronze.read(dates)).select(
-        *ORDER_FIELDS, F.col("ingest_ds").alias("valid_from"), F.lit(True).alias("landed")
+    landed = day_versions(warehouse.bronze.read(dates)).selectExpr(
+        *ORDER_FIELDS, "ingest_ds AS valid_from", "true AS landed"
     )
-    withdrawn = history.read(dates).select(*ORDER_FIELDS, "valid_from", F.lit(False).alias("landed"))
-    incoming = versions.union(withdrawn)
+    withdrawn = history.read(dates).selectExpr(*ORDER_FIELDS, "valid_from", "false AS landed")
+    incoming = landed.union(withdrawn)
 
-    def combine(stored: DataFrame) -> DataFrame:
-        orders = incoming.select("order_id").distinct()
-        past = lookup(stored.where(~F.col("valid_from").isin(dates)), orders, ["order_id"], "semi")
-        as_version = [*ORDER_FIELDS, F.col("valid_from").alias("ingest_ds")]
-        all_versions = past.select(as_version).union(incoming.where("landed").select(as_version))
-        return lookup(stored, orders, ["order_id"], "anti").union(version_history(all_versions))
+    def new_rows(matches: Matches | None) -> DataFrame:
+        versions = _as_versions(incoming.where("landed"))
+        if matches:
+            versions = versions.union(_as_versions(matches.rows.where(~is_on("valid_from", dates))))
+        return version_history(versions)
 
-    rewrite_partitions(history, incoming, "order_id", combine, key_series=order_id_series())
+    rewrite_keys(history, incoming, "order_id", new_rows, stem_length=ORDER_ID_STEM)
+
+
+def _as_versions(periods: DataFrame) -> DataFrame:
+    return periods.selectExpr(*ORDER_FIELDS, "valid_from AS ingest_ds")
 
 
 def _other_dates(table: Table, dates: list[date]) -> set[date]:

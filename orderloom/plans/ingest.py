@@ -2,14 +2,18 @@
 
 import logging
 import posixpath
+from collections.abc import Mapping
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from orderloom.functions.dates import Clock, Day, logical_date, wall_clock
-from orderloom.operators.landing_reports import file_report, malformed_lines
+from orderloom.operators.landing_reports import file_report, line_shapes, malformed_lines
 from orderloom.operators.orders import conform, stamp_lineage
 from orderloom.schemas import ORDER
-from orderloom.sources.landing import read_json_lines
+from orderloom.scratch import cut_lineage
+from orderloom.sources.landing import parse_lines, read_lines
 from orderloom.sources.synthetic import SAMPLE_ROWS, synthetic_orders
 from orderloom.sources.table import Table
 from orderloom.sources.warehouse import Warehouse
@@ -34,27 +38,46 @@ def ingest_orders(
     empty, ``sample_rows`` sample orders are landed instead.
     """
     day = logical_date(ds)
-    if not source_path:
-        sample = synthetic_orders(warehouse.spark, day, sample_rows)
-        return land_orders(warehouse, sample, day, SYNTHETIC_SOURCE, clock)
-    orders = read_json_lines(warehouse.spark, posixpath.join(landing_root, source_path))
-    return land_orders(warehouse, orders, day, source_path, clock)
+    if source_path:
+        return ingest_files(warehouse, {day: source_path}, landing_root=landing_root, clock=clock)
+    sample = synthetic_orders(warehouse.spark, day, sample_rows)
+    return land_orders(warehouse, sample, day, SYNTHETIC_SOURCE, clock)
+
+
+def ingest_files(
+    warehouse: Warehouse,
+    source_paths: Mapping[Day, str],
+    *,
+    landing_root: str = "",
+    clock: Clock = wall_clock,
+) -> int:
+    """Replace several dates in bronze at once, each from its path; return their total row count."""
+    days = [logical_date(ds) for ds in source_paths]
+    lines = [
+        stamp_lineage(read_lines(warehouse.spark, posixpath.join(landing_root, path)), ds, path, clock)
+        for ds, path in source_paths.items()
+    ]
+    return _replace_days(warehouse, parse_lines(reduce(DataFrame.union, lines)), days) if days else 0
 
 
 def land_orders(
     warehouse: Warehouse, orders: DataFrame, ds: Day, source: str, clock: Clock = wall_clock
 ) -> int:
-    """Replace a date in bronze with orders from any source, even none, and return its row count."""
+    """Replace a date in bronze with orders from any source, even none; return its row count."""
     day = logical_date(ds)
-    warehouse.create(warehouse.bronze)
-    landed = stamp_lineage(conform(orders, ORDER), day, source, clock)
-    warehouse.bronze.replace_partitions(landed, clear=[day])
-    stored = warehouse.bronze.read([day]).count()
-    log.info("Landed %d rows for %s from %s", stored, day, source)
-    return stored
+    return _replace_days(warehouse, stamp_lineage(conform(orders, ORDER), day, source, clock), [day])
 
 
 def inspect_landing(lines: DataFrame, repairs: Table) -> DataFrame:
     """Store the malformed lines for repair, replacing their dates, and report on every file."""
-    repairs.replace_partitions(malformed_lines(lines), clear=repairs.partitions_of(lines))
-    return file_report(lines)
+    shapes = cut_lineage(line_shapes(lines))
+    repairs.replace_partitions(malformed_lines(shapes), clear=repairs.partitions_of(shapes))
+    return file_report(shapes)
+
+
+def _replace_days(warehouse: Warehouse, landed: DataFrame, days: list[date]) -> int:
+    warehouse.create(warehouse.bronze)
+    warehouse.bronze.replace_partitions(landed, clear=days)
+    stored = warehouse.bronze.read(days).count()
+    log.info("Landed %d rows for %s", stored, ", ".join(map(str, days)))
+    return stored

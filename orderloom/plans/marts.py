@@ -8,16 +8,12 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import Clock, Day, logical_date, wall_clock
 from orderloom.operators import sales
 from orderloom.operators.skew import lookup
-from orderloom.plans.merging import replace_keys
 from orderloom.scratch import cached
 from orderloom.sources.table import Table
 from orderloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# The customer mart is partitioned into at most 256 ranges of 2**24 consecutive ids.
-_CUSTOMER_RANGE_BITS = 24
-
 
 def refresh_sales(
     warehouse: Warehouse, ds: Day, *, since: Day | None = None, clock: Clock = wall_clock
@@ -29,25 +25,32 @@ def refresh_sales(
     """
     day = logical_date(ds)
     warehouse.create(warehouse.sales)
-    touched = sales.touched_dates(warehouse.silver.read(), since or day)
-    refreshed = refresh_dates(warehouse.sales, warehouse.silver, touched, clock(F.lit(day)))
+    orders = warehouse.silver.read()
+    changed = sales.changed_since(orders, since or day)
+    refreshed = refresh_dates(warehouse.sales, orders, changed, clock(F.lit(day)))
     log.info("Refreshed the sales of %d order date(s) for %s", len(refreshed), day)
     return len(refreshed)
 
 
-def refresh_dates(mart: Table, silver: Table, touched: DataFrame, computed_at: Column) -> list[str]:
-    """Recompute the touched and the miscounted dates of a mart, and drop those without orders."""
+def refresh_dates(
+    mart: Table, orders: DataFrame, changed: DataFrame, computed_at: Column
+) -> list[str]:
+    """Recompute the dates that occur in ``changed`` or that the mart miscounts; return them.
+
+    A date without orders is dropped from the mart.
+    """
     base = mart.current()
-    miscounted = sales.miscounted(silver.read(), mart.read(release=base), "order_date")
-    stale = mart.partitions_of(touched.select("order_date").union(miscounted))
+    miscounted = sales.miscounted_dates(orders, mart.read(release=base))
+    stale = mart.partitions_of(changed.select("order_date").union(miscounted))
     if stale:
-        figures = sales.daily_product_sales(silver.read(stale)).withColumn("computed_at", computed_at)
-        mart.replace_partitions(figures, clear=stale, based_on=base)
+        figures = sales.daily_product_sales(orders.where(mart.in_partitions(stale)))
+        stamped = figures.withColumn("computed_at", computed_at)
+        mart.replace_partitions(stamped, clear=stale, based_on=base)
     return stale
 
 
-def refresh_customers(warehouse: Warehouse, ds: Day) -> None:
-    """Refresh the customer mart, or build it if it is empty.
+def refresh_customers(warehouse: Warehouse, ds: Day) -> int:
+    """Refresh the customer mart, or build it if it is empty; return the customers refreshed.
 
     A customer is recomputed if one of their orders was written since the start of ``ds``, or if
     they lost an order to someone else. With no such customer, nothing is written.
@@ -55,29 +58,26 @@ def refresh_customers(warehouse: Warehouse, ds: Day) -> None:
     day = logical_date(ds)
     mart = warehouse.customers
     warehouse.create(mart)
-    orders = warehouse.silver.read()
-    if mart.partitions():
-        stale = sales.changed_since(orders, day).select("customer_id")
-        stale = stale.union(sales.miscounted(orders, mart.read(), "customer_id")).distinct()
-        with cached(stale.withColumn("customer_range", _customer_range())) as customers:
-            orders = lookup(orders, customers, ["customer_id"], "semi", match_nulls=True)
-            replace_keys(mart, customers, "customer_id", customer_rows(orders, day))
+    base, orders = mart.current(), warehouse.silver.read()
+    if not base.folders:
+        mart.overwrite(customer_rows(orders, day), based_on=base)
+        refreshed = mart.read().count()
     else:
-        mart.overwrite(customer_rows(orders, day))
-    log.info("Refreshed the customer mart for %s", day)
+        published = mart.read(release=base)
+        with cached(sales.stale_customers(orders, published, day)) as stale:
+            if refreshed := stale.count():
+                kept = lookup(published, stale, ["customer_id"], "anti", match_nulls=True)
+                changed = lookup(orders, stale, ["customer_id"], "semi", match_nulls=True)
+                mart.overwrite(kept.unionByName(customer_rows(changed, day)), based_on=base)
+    log.info("Refreshed %d customer(s) for %s", refreshed, day)
+    return refreshed
 
 
 def customer_rows(orders: DataFrame, ds: Day) -> DataFrame:
     """The customer mart's rows for the given orders, as refreshed on ``ds``."""
-    return sales.customer_sales(orders).withColumns(
-        {"refreshed_ds": F.lit(logical_date(ds)), "customer_range": _customer_range()}
-    )
+    return sales.customer_sales(orders).withColumn("refreshed_ds", F.lit(logical_date(ds)))
 
 
 def reconcile_sales(warehouse: Warehouse) -> DataFrame:
     """Where the stored product mart disagrees with silver. Neither table is changed."""
     return sales.reconcile_mart(warehouse.sales.read(), warehouse.silver.read())
-
-
-def _customer_range() -> Column:
-    return F.shiftright(F.zeroifnull("customer_id"), _CUSTOMER_RANGE_BITS)

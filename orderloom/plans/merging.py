@@ -1,26 +1,35 @@
 """Keyed changes to stored tables that rewrite only the partitions they affect.
 
-Each function returns the names of those partitions, and publishes them all at once.
+A change is made in two passes. The first reads only the key column, to find which incoming keys
+are stored and where. The second rewrites those partitions. It joins them to the keys that were
+found, which are far fewer than all incoming ones, so Spark can mostly spare the stored rows a
+shuffle by key. Each function returns the names of the partitions, and publishes them all at once.
 """
 
 from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.skew import lookup
-from orderloom.operators.upsert import upsert
+from orderloom.operators.skew import lookup, repeat_rows
+from orderloom.operators.upsert import require_unique, upsert
 from orderloom.scratch import cached
 from orderloom.sources.table import Table
 
-_MOST_KEY_RANGES = 200
+# Order ids begin with their year and month, so a day's ids have only a few such stems.
+ORDER_ID_STEM = len("yyyyMM")
 
+_MOST_STEMS = 40
 
-def order_id_series() -> Column:
-    """The part of an order id before its number: the day, for ids such as ``20250301-17``."""
-    return F.substring_index("order_id", "-", 1)
+
+class Matches(NamedTuple):
+    """What a table holds of some keys: their ``rows``, and in ``counts`` each key's ``copies``."""
+
+    rows: DataFrame
+    counts: DataFrame
 
 
 def merge_into(
@@ -30,72 +39,91 @@ def merge_into(
     *,
     newer_by: Sequence[str] = (),
     check_keys: bool = True,
-    key_series: Column | None = None,
+    stem_length: int = 0,
 ) -> list[str]:
     """Upsert ``updates`` into a table; see :func:`orderloom.operators.upsert.upsert`."""
+    updates = updates.select(table.schema.names)
+    if check_keys:
+        updates = require_unique(updates, key)
 
-    def combine(stored: DataFrame) -> DataFrame:
-        return upsert(stored, updates, key, newer_by=newer_by, check_keys=check_keys)
+    def new_rows(matches: Matches | None) -> DataFrame:
+        if matches is None:
+            return updates
+        if newer_by:
+            return upsert(matches.rows, updates, key, newer_by=newer_by, check_keys=False)
+        surplus = matches.counts.where("copies > 1").selectExpr(key, "copies - 1 AS _surplus")
+        repeats = repeat_rows(lookup(updates, surplus, [key]), "_surplus", "_copy")
+        return updates.union(repeats.drop("_surplus", "_copy"))
 
-    return rewrite_partitions(table, updates, key, combine, key_series=key_series)
+    return rewrite_keys(table, updates, key, new_rows, stem_length=stem_length)
 
 
 def replace_keys(
     table: Table, incoming: DataFrame, key: str, rows: DataFrame | None = None
 ) -> list[str]:
-    """Swap all stored rows of the keys in ``incoming`` for ``rows``, by default ``incoming`` itself.
+    """Swap all stored rows of the keys in ``incoming`` for ``rows``, by default ``incoming``.
 
     A key that ``rows`` lacks is thereby deleted. Null counts as a key like any other.
     """
+    replacements = incoming if rows is None else rows
+    return rewrite_keys(table, incoming, key, lambda _: replacements, match_nulls=True)
 
-    def combine(stored: DataFrame) -> DataFrame:
-        others = lookup(stored, incoming.select(key).distinct(), [key], "anti", match_nulls=True)
-        return others.unionByName((incoming if rows is None else rows).select(stored.columns))
-
-    return rewrite_partitions(table, incoming, key, combine, match_nulls=True)
 
-
-def rewrite_partitions(
+def rewrite_keys(
     table: Table,
     incoming: DataFrame,
     key: str,
-    combine: Callable[[DataFrame], DataFrame],
+    new_rows: Callable[[Matches | None], DataFrame],
     *,
     match_nulls: bool = False,
-    key_series: Column | None = None,
+    stem_length: int = 0,
 ) -> list[str]:
-    """Rewrite the partitions that ``incoming`` falls into and those that hold its keys now.
+    """Replace the stored rows of the keys in ``incoming`` with what ``new_rows`` makes of them.
 
-    ``combine`` maps the stored rows of those partitions to their new rows. A partition that it
-    leaves empty is dropped. With no incoming rows, nothing is written.
+    ``new_rows`` gets ``None`` if the table is empty. Its rows must lie in the partitions of
+    ``incoming`` or of the matches. A partition that is left empty is dropped, and with no incoming
+    rows nothing is written.
 
-    Finding the keys takes a scan of the key column. If ``key_series`` groups the incoming keys
-    into a few narrow ranges, those are pushed down, so that the scan grows with the size of the
-    change rather than with the table's whole history.
+    If the incoming text keys start with only a few different stems of ``stem_length`` characters,
+    those are pushed down to the scan. In a table sorted by the key, the search then grows with the
+    size of the change rather than with the table's whole history.
     """
     base = table.current()
-    if not base.number:
-        table.replace_partitions(combine(table.read(release=base)), based_on=base)
+    if not base.folders:
+        table.overwrite(new_rows(None), based_on=base)
         return table.partitions()
 
+    def by_key(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        return lookup(rows, keys.select(key), [key], how, match_nulls=match_nulls)
+
+    stored, partition = table.read(release=base), table.partition_name()
     with cached(incoming):
-        stored = table.read(release=base)
-        if key_series is not None:
-            stored = stored.where(F.isnull(key) | _in_ranges_of(incoming, key, key_series))
-        keys = incoming.select(key).distinct()
-        holders = lookup(stored, keys, [key], "semi", match_nulls=match_nulls)
-        partition = table.partition_by
-        affected = table.partitions_of(holders.select(*partition).union(incoming.select(*partition)))
-        if affected:
-            rows = combine(table.read(affected, base))
-            table.replace_partitions(rows, clear=affected, based_on=base)
+        found = by_key(stored.where(_shares_a_stem(incoming, key, stem_length)), incoming, "semi")
+        counts = found.groupBy(key).agg(
+            F.count("*").alias("copies"), F.collect_set(partition).alias("partitions")
+        )
+        with cached(counts):
+            holding = counts.select(F.explode("partitions"))
+            gaining = incoming.select(*table.partition_by).distinct().select(partition)
+            affected = sorted(name for (name,) in holding.union(gaining).distinct().collect())
+            if affected:
+                old = stored.where(table.in_partitions(affected))
+                new = new_rows(Matches(by_key(old, counts, "semi"), counts))
+                rows = by_key(old, counts, "anti").union(new.select(old.columns))
+                table.replace_partitions(rows, clear=affected, based_on=base)
     return affected
 
 
-def _in_ranges_of(incoming: DataFrame, key: str, key_series: Column) -> Column:
+def _shares_a_stem(incoming: DataFrame, key: str, length: int) -> Column:
     """A condition that every incoming key meets; simply true if the keys are too scattered."""
-    ranges = incoming.groupBy(key_series).agg(F.min(key), F.max(key)).take(_MOST_KEY_RANGES + 1)
-    if len(ranges) > _MOST_KEY_RANGES:
+    if not length:
+        return F.lit(True)
+    stems = incoming.select(F.substring(key, 1, length)).distinct().take(_MOST_STEMS + 1)
+    if len(stems) > _MOST_STEMS:
         return F.lit(True)
     stored_key = F.col(key)
-    return reduce(or_, (stored_key.between(low, high) for _, low, high in ranges), F.lit(False))
+    tests = [
+        stored_key.startswith(stem) if len(stem or "") == length else stored_key.eqNullSafe(stem)
+        for (stem,) in stems
+    ]
+    return reduce(or_, tests, F.lit(False))

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import Day, logical_date
 from orderloom.operators import retention
+from orderloom.operators.frames import stack_rows
 from orderloom.operators.retention import DEFAULT_RETENTION, EXPIRE, FREE, ORPHAN, Retention
-from orderloom.plans.compaction import compact_table
+from orderloom.plans.compaction import compact_tables
 from orderloom.plans.merging import replace_keys
 from orderloom.schemas import DATE, LONG, STRING, schema_of
 from orderloom.sources.files import list_files
@@ -26,6 +27,7 @@ _ACTIONS = schema_of(
     table_name=STRING, action=STRING, file_path=STRING, size_bytes=LONG, snapshot_id=LONG, ds=DATE
 )
 _DELETIONS = schema_of(file_path=STRING, size_bytes=LONG, ds=DATE)
+_VERSION = ["table_name", "snapshot_id"]
 
 
 class UpkeepLog:
@@ -49,13 +51,15 @@ class UpkeepLog:
 def maintain_warehouse(
     warehouse: Warehouse, ds: Day, policy: Retention = DEFAULT_RETENTION, *, delete: bool = False
 ) -> DataFrame:
-    """Run :func:`maintain_stored_tables` on all tables of a warehouse, logging under its root."""
-    upkeep_log = UpkeepLog(warehouse.spark, warehouse.root)
+    """Compact all tables of a warehouse and then :func:`sweep_tables`, logging under its root."""
+    day = _upkeep_date(ds, delete)
     tables = list(warehouse.tables.values())
-    return maintain_stored_tables(tables, upkeep_log, ds, policy, delete=delete)
+    compact_tables(*tables)
+    upkeep_log = UpkeepLog(warehouse.spark, warehouse.root)
+    return sweep_tables(tables, upkeep_log, day, policy, delete=delete)
 
 
-def maintain_stored_tables(
+def sweep_tables(
     tables: Sequence[Table],
     upkeep_log: UpkeepLog,
     ds: Day,
@@ -63,20 +67,22 @@ def maintain_stored_tables(
     *,
     delete: bool = False,
 ) -> DataFrame:
-    """Compact the tables, list the files that no retained release needs, and report per table."""
+    """List the expired releases and the files that no other needs; report per table.
+
+    The tables themselves are not written, so this is safe beside a running job or stream.
+    """
     day = _upkeep_date(ds, delete)
     written = [table for table in tables if table.current().number]
-    for table in written:
-        compact_table(table)
     inventory = take_inventory(upkeep_log.actions.spark, written)
     actions = upkeep_log.record(retention.cleanup_actions(inventory, day, policy), day)
     if delete:
-        upkeep_log.queue_deletions(_only(actions, FREE, ORPHAN), day)
+        releases = _superseded(inventory.snapshots).join(_only(actions, EXPIRE), _VERSION, "semi")
+        upkeep_log.queue_deletions(stack_rows(_only(actions, FREE, ORPHAN), releases), day)
     return retention.upkeep_report(inventory, actions).drop("files_compacted")
 
 
 def maintain_inventory(
-    history: Table,
+    history: Table | DataFrame,
     data_files: DataFrame,
     objects: DataFrame,
     upkeep_log: UpkeepLog,
@@ -91,7 +97,7 @@ def maintain_inventory(
     ``delete``, the files are queued and the expired versions are dropped from ``history``.
     """
     day = _upkeep_date(ds, delete)
-    inventory = Inventory(history.read(), data_files, objects)
+    inventory = Inventory(_versions(history, delete), data_files, objects)
     actions = upkeep_log.record(retention.upkeep_actions(inventory, day, policy), day)
     if delete:
         # Files first: once a version is gone, nothing tells which files it had removed.
@@ -101,10 +107,14 @@ def maintain_inventory(
 
 
 def expire_history(
-    history: Table, ds: Day, policy: Retention = DEFAULT_RETENTION, *, delete: bool = False
+    history: Table | DataFrame,
+    ds: Day,
+    policy: Retention = DEFAULT_RETENTION,
+    *,
+    delete: bool = False,
 ) -> DataFrame:
-    """Rank the stored versions and mark the expired ones. With ``delete``, also drop those."""
-    ranked = retention.rank_versions(history.read(), _upkeep_date(ds, delete), policy)
+    """Rank the versions and mark the expired ones. With ``delete``, also drop those."""
+    ranked = retention.rank_versions(_versions(history, delete), _upkeep_date(ds, delete), policy)
     if delete:
         _drop_versions(history, ranked.where("expired"))
     return ranked
@@ -139,11 +149,24 @@ def _upkeep_date(ds: Day, delete: bool) -> date:
     return day
 
 
+def _versions(history: Table | DataFrame, delete: bool) -> DataFrame:
+    if isinstance(history, Table):
+        return history.read()
+    if delete:
+        raise TypeError("Versions can be dropped only from a history that is a stored table")
+    return history
+
+
 def _only(actions: DataFrame, *kinds: str) -> DataFrame:
     return actions.where(F.col("action").isin(*kinds))
 
 
+def _superseded(releases: DataFrame) -> DataFrame:
+    """All but each table's newest release, which is kept whatever its file's time says."""
+    newest = releases.groupBy("table_name").agg(F.max("snapshot_id").alias("snapshot_id"))
+    return releases.join(newest, _VERSION, "anti")
+
+
 def _drop_versions(history: Table, expired: DataFrame) -> None:
     base = history.current()
-    key = ["table_name", "snapshot_id"]
-    history.overwrite(history.read(release=base).join(expired.select(key), key, "anti"), based_on=base)
+    history.overwrite(history.read(release=base).join(expired, _VERSION, "anti"), based_on=base)

@@ -38,7 +38,7 @@ VALID_ORDERS_SQL = f"SELECT * FROM bronze_orders WHERE {IS_VALID}"
 
 def quarantine_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored quarantine of all landed dates: every row that fails validation, with a reason."""
-    warehouse = open_warehouse(spark, sf_dir, bronze=True)
+    warehouse = open_warehouse(spark, sf_dir, attach=["bronze"])
     quarantine_days(warehouse, *warehouse.landed_dates(), clock=nightly_clock)
     return warehouse.quarantine.read()
 
@@ -66,7 +66,7 @@ def upsert_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def silver_transform(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stored silver after every landed date has been quarantined and merged, oldest first."""
-    warehouse = open_warehouse(spark, sf_dir, bronze=True, silver=True)
+    warehouse = open_warehouse(spark, sf_dir, attach=["bronze"], copy=["silver"])
     clean_orders(warehouse, *warehouse.landed_dates(), clock=nightly_clock)
     return warehouse.silver.read()
 
@@ -80,7 +80,7 @@ def replay_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     No order is duplicated, but the last run wins: ``reverted`` marks the orders that the replay
     of the earliest date took back from their latest version.
     """
-    warehouse = open_warehouse(spark, sf_dir, bronze=True)
+    warehouse = open_warehouse(spark, sf_dir, attach=["bronze"])
     days = warehouse.landed_dates()
     clean_orders(warehouse, *days, clock=nightly_clock)
     latest = warehouse.silver.read().select("order_id", F.struct(*ORDER_CONTENT).alias("latest"))
@@ -111,7 +111,7 @@ def publish_under_concurrent_reads(spark: SparkSession, sf_dir: str) -> DataFram
     One thread merges while another reads the whole table again and again. ``state`` is ``old`` or
     ``new``; a read that mixed the two would show up as ``torn``.
     """
-    warehouse = open_warehouse(spark, sf_dir, bronze=True, silver=True)
+    warehouse = open_warehouse(spark, sf_dir, attach=["bronze"], copy=["silver"])
     seen = [_fingerprint(warehouse.silver)]
     with ThreadPoolExecutor(max_workers=1) as writer:
         merge = writer.submit(
@@ -147,7 +147,7 @@ FROM silver.orders WHERE order_date BETWEEN :first_day AND :last_day GROUP BY or
 
 def sql_over_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows and units per table, partition and status, asked of the catalog tables by name in SQL."""
-    warehouse = open_warehouse(spark, sf_dir, bronze=True, silver=True, catalog=True)
+    warehouse = open_warehouse(spark, sf_dir, copy=["bronze", "silver"], catalog=True)
     dates = warehouse.bronze.partitions() + warehouse.silver.partitions() or [LAST_MERGED_DS]
     return warehouse.sql(_CENSUS, first_day=min(dates), last_day=max(dates))
 

@@ -27,7 +27,7 @@ _BOOKS = f"""
 
 def merge_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored feed of what each daily merge did to each order."""
-    warehouse = open_warehouse(spark, sf_dir, bronze=True)
+    warehouse = open_warehouse(spark, sf_dir, attach=["bronze"])
     publish_changes(warehouse, *warehouse.landed_dates())
     return warehouse.changes.read()
 
@@ -45,7 +45,7 @@ FROM ({_VERSIONS})
 
 def order_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored history of each order's states: the backlog at once, then the latest date on top."""
-    warehouse = open_warehouse(spark, sf_dir, bronze=True)
+    warehouse = open_warehouse(spark, sf_dir, attach=["bronze"])
     days = warehouse.landed_dates()
     extend_history(warehouse, *days[:-1])
     extend_history(warehouse, *days[-1:])

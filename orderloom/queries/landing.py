@@ -1,12 +1,14 @@
 """Landing order files, and reports on them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import Day, nightly_clock
+from orderloom.functions.dates import Day, date_list, nightly_clock
 from orderloom.operators.landing_reports import schema_drift
 from orderloom.plans.clean import quarantine_days
-from orderloom.plans.ingest import ingest_orders, inspect_landing
+from orderloom.plans.ingest import ingest_files, ingest_orders, inspect_landing
 from orderloom.queries.sql_parts import IS_VALID, JSON_LINES, LANDED_ORDERS, ORDER_COLUMNS
 from orderloom.queries.workspace import open_landing_zone, open_warehouse
 from orderloom.schemas import LANDING_LINES, ORDER_FIELDS
@@ -14,6 +16,7 @@ from orderloom.scratch import scratch_path
 from orderloom.sources.datasets import read_dataset
 from orderloom.sources.landing import day_folder, read_json_lines
 from orderloom.sources.table import Table
+from orderloom.sources.warehouse import Warehouse
 
 
 def json_source(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -27,10 +30,8 @@ JSON_SOURCE_SQL = f"SELECT {ORDER_COLUMNS} FROM ({LANDED_ORDERS})"
 
 def bronze_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bronze after each landed date's files have replaced that date."""
-    warehouse = open_warehouse(spark, sf_dir, bronze=True, catalog=True)
-    root, days = open_landing_zone(spark, sf_dir)
-    for day in days:
-        ingest_orders(warehouse, day, day_folder(day), landing_root=root, clock=nightly_clock)
+    warehouse = open_warehouse(spark, sf_dir, copy=["bronze"], catalog=True)
+    _ingest_landing_zone(warehouse, sf_dir)
     return warehouse.bronze.read()
 
 
@@ -44,7 +45,7 @@ FROM ({LANDED_ORDERS})
 
 def bronze_ingest_synthetic(spark: SparkSession, sf_dir: str, ds: Day = "2025-03-23") -> DataFrame:
     """Bronze after an ingest without a source path has replaced one date with sample orders."""
-    warehouse = open_warehouse(spark, sf_dir, bronze=True)
+    warehouse = open_warehouse(spark, sf_dir, copy=["bronze"])
     ingest_orders(warehouse, ds, source_path="", clock=nightly_clock)
     return warehouse.bronze.read()
 
@@ -54,18 +55,16 @@ def reload_redelivered_day(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     A date that is delivered again loses the rejects that no longer apply.
     """
-    warehouse = open_warehouse(spark, sf_dir, bronze=True)
+    warehouse = open_warehouse(spark, sf_dir, copy=["bronze"])
     bronze, quarantine = warehouse.bronze, warehouse.quarantine
     quarantine_days(warehouse, *warehouse.landed_dates(), clock=nightly_clock)
     states = {"bronze_before": bronze.read(), "quarantined_before": quarantine.read()}
 
-    root, days = open_landing_zone(spark, sf_dir)
-    for day in days:
-        ingest_orders(warehouse, day, day_folder(day), landing_root=root, clock=nightly_clock)
+    days = _ingest_landing_zone(warehouse, sf_dir)
     quarantine_days(warehouse, *days, clock=nightly_clock)
     states |= {"bronze_after": bronze.read(), "quarantined_after": quarantine.read()}
 
-    delivered = F.explode(F.lit(days).cast("array<date>")).alias("ingest_ds")
+    delivered = F.explode(date_list(days)).alias("ingest_ds")
     rows = spark.range(1).select(delivered, F.lit("delivered").alias("state"))
     for name, stored in states.items():
         rows = rows.union(stored.select("ingest_ds", F.lit(name)))
@@ -141,3 +140,10 @@ SELECT file_path,
 FROM ({JSON_LINES}) LEFT JOIN objects USING (file_path, line_no)
 GROUP BY file_path
 """
+
+
+def _ingest_landing_zone(warehouse: Warehouse, sf_dir: str) -> list[date]:
+    root, days = open_landing_zone(warehouse.spark, sf_dir)
+    folders = {day: day_folder(day) for day in days}
+    ingest_files(warehouse, folders, landing_root=root, clock=nightly_clock)
+    return days

@@ -113,7 +113,7 @@ FROM counts
 
 def backfill_sales_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored mart, built from silver and then repaired by a backfill of all landed dates."""
-    warehouse = open_warehouse(spark, sf_dir, bronze=True, silver=True)
+    warehouse = open_warehouse(spark, sf_dir, attach=["bronze"], copy=["silver"])
     refresh_sales(warehouse, LAST_MERGED_DS, clock=nightly_clock)
     if days := warehouse.landed_dates():
         backfill(warehouse, days[0], days[-1], clock=nightly_clock)

@@ -1,19 +1,13 @@
 """Compaction, retention and storage reports. None of these queries deletes anything."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderloom.functions.dates import Day
 from orderloom.operators import ancestry, retention, storage
-from orderloom.operators.skew import lookup, running_total
-from orderloom.plans.compaction import compact_table
 from orderloom.plans.upkeep import UpkeepLog, expire_history, maintain_inventory, sweep_orphans
-from orderloom.queries.workspace import LISTING_DS, open_warehouse
-from orderloom.schemas import SNAPSHOTS
+from orderloom.queries.workspace import LISTING_DS
 from orderloom.scratch import scratch_path
 from orderloom.sources.datasets import read_dataset
-from orderloom.sources.inventory import table_files
-from orderloom.sources.table import Table
 
 _MIDNIGHT = f"TIMESTAMPTZ '{LISTING_DS} 00:00:00+00'"
 _IS_OLD = f"committed_at < {_MIDNIGHT} - INTERVAL 168 HOURS"
@@ -35,37 +29,6 @@ _FREED_FILES = """
         WHERE table_name = file.table_name AND NOT expired AND recency_rank > remover.recency_rank)"""
 
 
-def compact_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Compact a bronze table that holds one file per load; per date, its files before and after."""
-    bronze = open_warehouse(spark, sf_dir).bronze
-    landed = read_dataset(spark, sf_dir, "bronze_orders")
-    bronze.replace_partitions(_one_task_per_load(landed), rebalance=False)
-    files_before = table_files(bronze).selectExpr("partition", "true AS before")
-    rewritten = compact_table(bronze)
-    files_after = table_files(bronze).selectExpr("partition", "true AS after")
-
-    rows = bronze.read().selectExpr("string(ingest_ds) AS partition", "true AS row", "quantity")
-    return (
-        rows.unionByName(files_before, allowMissingColumns=True)
-        .unionByName(files_after, allowMissingColumns=True)
-        .groupBy(F.col("partition").cast("date").alias("ingest_ds"))
-        .agg(
-            F.count("before").alias("files_before"),
-            F.bool_or(F.col("partition").isin(rewritten)).alias("rewritten"),
-            F.count("after").alias("files_after"),
-            F.count("row").alias("row_count"),
-            F.zeroifnull(F.sum("quantity")).alias("units"),
-        )
-    )
-
-
-def _one_task_per_load(landed: DataFrame) -> DataFrame:
-    load = ["ingest_ds", "_source"]
-    loads = running_total(landed.select(load).distinct(), [], load, F.lit(1), "load_no")
-    numbered = lookup(landed, loads, load)
-    return numbered.repartitionById(max(loads.count(), 1), F.col("load_no").cast("int") - 1)
-
-
 def compaction_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The partitions of all tables that need compaction, and the size of each rewrite."""
     return storage.compaction_plan(read_dataset(spark, sf_dir, "data_files"))
@@ -84,7 +47,7 @@ GROUP BY 1, 2 HAVING small_files >= 5
 
 def expire_versions(spark: SparkSession, sf_dir: str, ds: Day = LISTING_DS) -> DataFrame:
     """Which table versions expire: those over seven days old and not among the newest five."""
-    return expire_history(_stored_history(spark, sf_dir), ds)
+    return expire_history(read_dataset(spark, sf_dir, "table_snapshots"), ds)
 
 
 EXPIRE_VERSIONS_SQL = f"SELECT *, {_IS_OLD} AND recency_rank > 5 AS expired FROM ({_RANKED_VERSIONS})"
@@ -116,7 +79,7 @@ WHERE modified_at < {_MIDNIGHT} - INTERVAL 72 HOURS AND NOT {_IS_MARKER}
 def maintain_tables(spark: SparkSession, sf_dir: str, ds: Day = LISTING_DS) -> DataFrame:
     """Per table, what the day's upkeep compacts, expires and reclaims, from its stored lists."""
     return maintain_inventory(
-        _stored_history(spark, sf_dir),
+        read_dataset(spark, sf_dir, "table_snapshots"),
         read_dataset(spark, sf_dir, "data_files"),
         read_dataset(spark, sf_dir, "stored_objects"),
         UpkeepLog(spark, scratch_path(spark, "upkeep")),
@@ -207,9 +170,3 @@ SELECT snapshot_id, table_name, arg_max(ancestor_id, steps) AS root_id, max(step
     snapshot_id IN (FROM lineage) AS in_current_lineage
 FROM paths GROUP BY snapshot_id, table_name
 """
-
-
-def _stored_history(spark: SparkSession, sf_dir: str) -> Table:
-    history = Table(spark, scratch_path(spark, "table-snapshots"), SNAPSHOTS)
-    history.overwrite(read_dataset(spark, sf_dir, "table_snapshots"))
-    return history

@@ -1,6 +1,8 @@
 """Scratch warehouses and landing zones filled from the exported datasets."""
 
+from collections.abc import Collection
 from datetime import date
+from typing import Literal
 
 from pyspark.sql import SparkSession
 
@@ -14,31 +16,32 @@ from orderloom.sources.warehouse import Warehouse
 LAST_MERGED_DS = date(2025, 3, 9)
 LISTING_DS = date(2025, 3, 26)
 
+Layer = Literal["bronze", "silver"]
+
 
 def open_warehouse(
     spark: SparkSession,
     sf_dir: str,
     *,
-    bronze: bool = False,
-    silver: bool = False,
+    attach: Collection[Layer] = (),
+    copy: Collection[Layer] = (),
     catalog: bool = False,
 ) -> Warehouse:
-    """A new warehouse that starts with the exported bronze and silver rows, if asked for.
+    """A new warehouse that reads some exported layers in place and starts others as copies.
 
-    With ``catalog``, it takes its table names over from an earlier scratch warehouse, but it
-    refuses to take them from any other table.
+    Only a layer that a job changes has to be copied. With ``catalog``, the warehouse takes its
+    table names over from an earlier scratch warehouse, but never from any other table.
     """
-    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"), catalog=catalog)
+    exported = {layer: read_dataset(spark, sf_dir, f"{layer}_orders") for layer in (*attach, *copy)}
+    attached = {layer: exported[layer] for layer in attach}
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"), catalog=catalog, **attached)
     if catalog:
         for name in warehouse.tables:
             unregister_scratch_table(spark, name)
-    for wanted, table, dataset in (
-        (bronze, warehouse.bronze, "bronze_orders"),
-        (silver, warehouse.silver, "silver_orders"),
-    ):
-        if wanted:
-            warehouse.create(table)
-            table.overwrite(read_dataset(spark, sf_dir, dataset))
+    for layer in copy:
+        table = warehouse.tables[f"{layer}.orders"]
+        warehouse.create(table)
+        table.overwrite(exported[layer])
     return warehouse
 
 

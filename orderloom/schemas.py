@@ -83,7 +83,6 @@ CUSTOMER_SALES = schema_of(
     first_order_date=DATE,
     last_order_date=DATE,
     refreshed_ds=DATE,
-    customer_range=INT,
 )
 
 ORDER_CHANGES = schema_of(

@@ -8,7 +8,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.session import session_settings
+
 _SCRATCH_FOLDER = "orderloom-scratch"
+_CACHE_SETTINGS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,7 +57,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
+    # The rows are read only a few times, which would not repay compressing them.
+    with session_settings(rows.sparkSession, _CACHE_SETTINGS):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()

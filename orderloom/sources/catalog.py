@@ -1,11 +1,12 @@
 """Make stored tables readable by name in SQL."""
 
-import re
 from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from orderloom.functions.sql import sql_name, sql_text
 from orderloom.scratch import is_scratch
 from orderloom.sources.table import Release, Table, partition_values
 
@@ -15,14 +16,14 @@ _RELEASE_PROPERTY = "orderloom.release"
 
 def create_namespace(spark: SparkSession, name: str, location: str) -> None:
     """Create a catalog namespace if it is absent."""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_identifier(name)} LOCATION {_literal(location)}")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {sql_name(name)} LOCATION {sql_text(location)}")
 
 
 def unregister_scratch_table(spark: SparkSession, name: str) -> None:
     """Free a name that points at a scratch table. Its files, and any other table, are kept."""
     if spark.catalog.tableExists(name):
         if is_scratch(_properties(spark, name).get(_PATH_PROPERTY, "")):
-            spark.sql(f"DROP TABLE {_identifier(name)}")
+            spark.sql(f"DROP TABLE {sql_name(name)}")
 
 
 class CatalogTable(Table):
@@ -42,72 +43,68 @@ class CatalogTable(Table):
         sort_by: Sequence[str] = (),
     ) -> None:
         super().__init__(spark, path, schema, partition_by, sort_by)
-        self.name = _identifier(name)
+        self.name = sql_name(name)
 
     def create(self) -> None:
         """Create and register the table if it is absent, and bring the catalog up to date."""
         super().create()
-        self._update_catalog(self.current())
+        self._show(self.current(), self._register())
 
     def append_batch(self, rows: DataFrame, stream_id: str, batch_id: int) -> None:
         raise TypeError(f"{self.name} can't be appended to: a catalog partition has one folder")
 
     def _publish(self, release: Release) -> None:
-        self.create()
+        shown_number = self._register()
         super()._publish(release)
-        self._update_catalog(release)
+        self._show(release, shown_number)
 
-    def _update_catalog(self, release: Release) -> None:
-        shown = self._shown_release()
-        if shown.number == release.number:
-            return
-        added, changes = [], []
-        for name, (folder,) in release.folders.items():
-            location = _literal(f"{self.data_path}/{folder}")
-            if name not in shown.folders:
-                added.append(f"{self._partition_spec(folder)} LOCATION {location}")
-            elif shown.folders[name] != [folder]:
-                changes.append(f"{self._partition_spec(folder)} SET LOCATION {location}")
-        if added:
-            changes.append(f"ADD IF NOT EXISTS {' '.join(added)}")
-        for name, (folder,) in shown.folders.items():
-            if name not in release.folders:
-                changes.append(f"DROP IF EXISTS {self._partition_spec(folder)}")
-        changes.append(f"SET TBLPROPERTIES ('{_RELEASE_PROPERTY}' = '{release.number}')")
-        for change in changes:
-            self.spark.sql(f"ALTER TABLE {self.name} {change}")
-        self.spark.catalog.refreshTable(self.name)
-
-    def _shown_release(self) -> Release:
-        """The release that the catalog shows, after registering the table if it is absent."""
+    def _register(self) -> int:
+        """Add the table to the catalog if it is absent, and return which release that shows."""
         if not self.spark.catalog.tableExists(self.name):
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) USING parquet "
                 f"PARTITIONED BY ({', '.join(self.partition_by)}) "
-                f"LOCATION {_literal(self.data_path)} "
-                f"TBLPROPERTIES ('{_PATH_PROPERTY}' = {_literal(self.path)})"
+                f"LOCATION {sql_text(self.data_path)} "
+                f"TBLPROPERTIES ('{_PATH_PROPERTY}' = {sql_text(self.path)})"
             )
         properties = _properties(self.spark, self.name)
         if properties.get(_PATH_PROPERTY) != self.path:
             raise ValueError(f"{self.name} already names a table other than {self.path}")
-        number = int(properties.get(_RELEASE_PROPERTY, 0))
-        return self._load_release(self._release_path(number)) if number else Release()
+        return int(properties.get(_RELEASE_PROPERTY, 0))
+
+    def _show(self, release: Release, shown_number: int) -> None:
+        """Point the catalog's partitions at a release's folders."""
+        if shown_number == release.number:
+            return
+        # If the catalog missed a release, or was stopped while taking one over, nothing is sure.
+        in_place = set()
+        if 0 < shown_number == release.number - 1:
+            with suppress(FileNotFoundError):
+                in_place = set(self._load_release(self._release_path(shown_number)).folders)
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        known = {self._partition_spec(f"/{levels}") for (levels,) in listed}
+
+        wanted = {self._partition_spec(folder): folder for folder in release.folders}
+        added, changes = [], []
+        for spec, folder in wanted.items():
+            location = sql_text(f"{self.data_path}/{folder}")
+            if spec not in known:
+                added.append(f"{spec} LOCATION {location}")
+            elif folder not in in_place:
+                changes.append(f"{spec} SET LOCATION {location}")
+        if added:
+            changes.append(f"ADD IF NOT EXISTS {' '.join(added)}")
+        if dropped := known - wanted.keys():
+            changes.append(f"DROP IF EXISTS {', '.join(dropped)}")
+        changes.append(f"SET TBLPROPERTIES ('{_RELEASE_PROPERTY}' = '{release.number}')")
+        for change in changes:
+            self.spark.sql(f"ALTER TABLE {self.name} {change}")
+        self.spark.catalog.refreshTable(self.name)
 
     def _partition_spec(self, folder: str) -> str:
         pairs = zip(self.partition_by, partition_values(folder), strict=True)
-        return f"PARTITION ({', '.join(f'{name} = {_literal(value)}' for name, value in pairs)})"
+        return f"PARTITION ({', '.join(f'{name} = {sql_text(value)}' for name, value in pairs)})"
 
 
 def _properties(spark: SparkSession, name: str) -> dict[str, str]:
-    return dict(spark.sql(f"SHOW TBLPROPERTIES {_identifier(name)}").collect())
-
-
-def _identifier(name: str) -> str:
-    if not re.fullmatch(r"\w+(\.\w+)*", name, re.ASCII):
-        raise ValueError(f"Not a plain catalog name: {name!r}")
-    return name
-
-
-def _literal(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {sql_name(name)}").collect())

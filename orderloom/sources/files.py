@@ -53,6 +53,8 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     storage, target = _resolve(spark, path)
+    if not storage.exists(target):
+        raise FileNotFoundError(path)
     stream = storage.open(target)
     try:
         return bytes(stream.readAllBytes()).decode()

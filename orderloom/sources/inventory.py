@@ -1,15 +1,20 @@
-"""The files and releases of stored tables, as DataFrames that upkeep can work on."""
+"""The files and releases of stored tables, as DataFrames that upkeep can work on.
 
-from collections.abc import Sequence
+A table's ``table_name`` is its path here, so two tables can never be mistaken for each other.
+"""
+
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.skew import lookup
 from orderloom.sources.files import list_files, percent_decoded
 from orderloom.sources.table import Release, Table
 
+_DATA_FILE = "(.*)/data/(write=.*)/[^/]+"
+
 
 class Inventory(NamedTuple):
     """The versions of a set of tables, the files they list, and a listing of their storage."""
@@ -19,49 +24,56 @@ class Inventory(NamedTuple):
     objects: DataFrame
 
 
-def table_files(table: Table, release: Release | None = None) -> DataFrame:
-    """The data files of a table's current or given release, each with its ``partition``."""
-    listing = list_files(table.spark, *table.folder_paths(release=release))
-    values = F.regexp_replace(_folder(), "^write=[^/]*/?|[^/=]+=", "")
-    return listing.withColumn("partition", percent_decoded(values))
+def table_files(table: Table) -> DataFrame:
+    """A table's current data files, each with its ``partition``."""
+    values = F.regexp_replace("folder", "^write=[^/]*/?|[^/=]+=", "")
+    return release_files({table: table.current()}).withColumn("partition", percent_decoded(values))
+
+
+def release_files(releases: Mapping[Table, Release]) -> DataFrame:
+    """The data files of one release each of one or more tables."""
+    folders = [
+        f"{table.data_path}/{folder}"
+        for table, release in releases.items()
+        for folder in release.folders
+    ]
+    return _data_files(next(iter(releases)).spark, folders)
 
 
 def take_inventory(spark: SparkSession, tables: Sequence[Table]) -> Inventory:
-    """Describe tables that have been written. Each release is a version, known by its number."""
+    """Describe tables that have been written. Each release is a version, known by its number.
+
+    A file counts as removed by the release after the last that lists it. For a current file that
+    release does not exist yet, so it can't expire.
+    """
     releases = (
-        spark.read.schema("number long, folders map<string, array<string>>")
-        .json([table.release_pattern for table in tables])
+        spark.read.schema("number long, folders array<string>")
+        .json([table.release_pattern for table in tables], mode="FAILFAST")
         .select(
-            _table_name("_metadata.file_path", "releases/[^/]+").alias("table_name"),
-            F.col("number").alias("snapshot_id"),
+            percent_decoded(F.col("_metadata.file_path")).alias("file_path"),
+            F.col("_metadata.file_size").alias("size_bytes"),
             F.col("_metadata.file_modification_time").alias("committed_at"),
-            F.flatten(F.map_values("folders")).alias("folders"),
+            F.col("number").alias("snapshot_id"),
+            "folders",
         )
+        .withColumn("table_name", F.regexp_extract("file_path", "(.*)/releases/", 1))
     )
-    snapshots = releases.drop("folders")
-    successors = snapshots.selectExpr(
-        "table_name", "snapshot_id - 1 AS last_listed", "snapshot_id AS removed_snapshot_id"
-    )
-    last_listed = (
+    folders = (
         releases.select("table_name", "snapshot_id", F.explode("folders").alias("folder"))
         .groupBy("table_name", "folder")
-        .agg(F.max("snapshot_id").alias("last_listed"))
-    )
-    folders = lookup(last_listed, successors, ["table_name", "last_listed"], "left")
-
-    objects = list_files(spark, *(table.data_path for table in tables)).withColumn(
-        "table_name", _table_name("file_path", "data/.+")
-    )
-    data_files = lookup(
-        objects.withColumn("folder", _folder()), folders.drop("table_name"), ["folder"]
+        .agg(F.expr("max(snapshot_id) + 1 AS removed_snapshot_id"))
     )
-    return Inventory(snapshots, data_files, objects)
+    objects = _data_files(spark, [table.data_path for table in tables])
+    # A folder's name is unique, so no file can be taken for an orphan over how a path is spelled.
+    data_files = lookup(objects, folders.drop("table_name"), ["folder"])
+    return Inventory(releases.drop("folders"), data_files, objects)
 
 
-def _folder() -> Column:
-    return F.regexp_extract("file_path", ".*/data/(write=.*)/[^/]+", 1)
-
-
-def _table_name(path: str, below_table: str) -> Column:
-    """``<namespace>.<table>``, from the last two folders of the table's own path."""
-    return F.regexp_replace(path, f".*/([^/]+)/([^/]+)/{below_table}", "$1.$2")
+def _data_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The files that writes left under the folders, with their ``table_name`` and ``folder``."""
+    return (
+        list_files(spark, *folders)
+        .withColumn("table_name", F.regexp_extract("file_path", _DATA_FILE, 1))
+        .withColumn("folder", F.regexp_extract("file_path", _DATA_FILE, 2))
+        .where("folder != ''")
+    )

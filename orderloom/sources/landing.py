@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.functions.dates import Day, logical_date
-from orderloom.functions.json_lines import is_blank, iso_timestamp, json_record
+from orderloom.functions.json_lines import is_blank, iso_timestamp, with_json_record
 from orderloom.schemas import ORDER, STRING, TIMESTAMP, schema_of
 from orderloom.sources import files
 from orderloom.sources.datasets import MICRO_BATCH_BYTES
@@ -35,18 +35,20 @@ def parse_lines(lines: DataFrame, schema: StructType = ORDER) -> DataFrame:
         (iso_timestamp(record[name]) if name in times else record[name]).alias(name)
         for name in schema.names
     ]
-    return (
-        lines.where(~is_blank(line))
-        .withColumn("_record", json_record(line, as_sent))
-        .select(*columns, *(name for name in lines.columns if name != "raw_line"))
-    )
+    records = with_json_record(lines.where(~is_blank(line)), line, as_sent, "_record")
+    return records.select(*columns, *(name for name in lines.columns if name != "raw_line"))
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the files under ``path``, as ``raw_line``."""
+    return spark.read.options(**_TEXT_OPTIONS).text(path).toDF("raw_line")
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | None = ORDER) -> DataFrame:
     """Read the JSON-lines files under ``path``. With no schema, one more pass infers it."""
     if schema is None:
         schema = spark.read.options(**_TEXT_OPTIONS, mode="DROPMALFORMED").json(path).schema
-    return parse_lines(spark.read.options(**_TEXT_OPTIONS).text(path).toDF("raw_line"), schema)
+    return parse_lines(read_lines(spark, path), schema)
 
 
 def stream_lines(

@@ -14,14 +14,15 @@ joined with slashes: ``"2025-03-01"`` or ``"load_normal/2025-03-01"``.
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom.functions.sql import sql_text
 from orderloom.session import session_settings
 from orderloom.sources import files
 
@@ -34,6 +35,10 @@ _WRITE_SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(3 * TARGET_FILE_BYTES),
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+# Every partition gets its own file anyway, so gathering small ones in one task only costs time.
+_PARTITIONED_WRITE_SETTINGS = _WRITE_SETTINGS | {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"
+}
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -42,12 +47,22 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Release:
-    """One published state: each partition's folders, and each stream's last appended batch."""
+    """One published state: the table's folders, and each stream's last appended batch."""
 
     number: int = 0
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    folders: list[str] = field(default_factory=list)
     stream_batches: dict[str, int] = field(default_factory=dict)
 
+    def folders_of(self, partitions: Iterable[object]) -> list[str]:
+        """The folders that hold the named partitions."""
+        names = set(map(str, partitions))
+        return [folder for folder in self.folders if partition_of(folder) in names]
+
+    def changed(self, dropped: Iterable[str], added: Iterable[str]) -> "Release":
+        """The next release, with some folders exchanged for others."""
+        folders = set(self.folders).difference(dropped).union(added)
+        return replace(self, number=self.number + 1, folders=sorted(folders))
+
 
 class Table:
     """A Parquet table with a declared schema. One that was never written reads as empty."""
@@ -79,35 +94,42 @@ class Table:
 
     def partitions(self) -> list[str]:
         """The partitions that hold rows, in order."""
-        return sorted(self.current().folders)
+        return sorted(set(map(partition_of, self.current().folders)))
 
     def partition_name(self) -> Column:
         """The name of the partition that a row falls into."""
-        values = [F.col(name).cast("string") for name in self.partition_by]
-        return F.concat_ws("/", *(F.coalesce(value, F.lit(NULL_PARTITION)) for value in values))
+        values = [f"ifnull(string(`{name}`), '{NULL_PARTITION}')" for name in self.partition_by]
+        return F.concat_ws("/", *map(F.expr, values))
+
+    def in_partitions(self, partitions: Collection[object]) -> Column:
+        """Whether a row is in one of the named partitions. A scan skips all others by it."""
+        if len(self.partition_by) != 1 or NULL_PARTITION in partitions or not partitions:
+            return self.partition_name().isin(*map(str, partitions))
+        column = self.schema[self.partition_by[0]]
+        value_type = column.dataType.simpleString()
+        values = (f"CAST({sql_text(str(name))} AS {value_type})" for name in partitions)
+        return F.expr(f"`{column.name}` IN ({', '.join(values)})")
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into. Only their distinct names are collected."""
         names = rows.select(*self.partition_by).distinct().select(self.partition_name())
         return sorted(name for (name,) in names.collect())
 
-    def folder_paths(
-        self, partitions: Iterable[object] | None = None, release: Release | None = None
-    ) -> list[str]:
-        """Where the named partitions, or all, lie in the current or the given release."""
-        folders = (release or self.current()).folders
-        names = folders if partitions is None else sorted(set(map(str, partitions)))
-        return [f"{self.data_path}/{folder}" for name in names for folder in folders.get(name, [])]
-
     def read(
         self, partitions: Iterable[object] | None = None, release: Release | None = None
     ) -> DataFrame:
         """The rows of the named partitions, or of all. Other partitions are not even listed."""
-        paths = self.folder_paths(partitions, release)
+        release = release or self.current()
+        folders = release.folders if partitions is None else release.folders_of(partitions)
+        return self.read_folders(folders)
+
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        """The rows in some of a release's folders."""
         reader = self.spark.read.schema(self.schema)
-        if not paths:
+        if not folders:
             return reader.parquet().limit(0)
-        return reader.option("basePath", self.data_path).parquet(*paths).select(self.schema.names)
+        paths = [f"{self.data_path}/{folder}" for folder in folders]
+        return reader.option("basePath", self.data_path).parquet(*paths).to(self.schema)
 
     def replace_partitions(
         self,
@@ -125,44 +147,40 @@ class Table:
         own files.
         """
         base = based_on or self.current()
-        cleared = set(map(str, clear))
-        kept = {name: folders for name, folders in base.folders.items() if name not in cleared}
         written = self._write(rows, rebalance)
-        self._publish(Release(base.number + 1, kept | written, base.stream_batches))
+        replaced = base.folders_of([*clear, *map(partition_of, written)])
+        self._publish(base.changed(replaced, written))
 
     def overwrite(self, rows: DataFrame, *, based_on: Release | None = None) -> None:
         """Replace the whole table."""
         base = based_on or self.current()
-        self.replace_partitions(rows, clear=base.folders, based_on=base)
+        self._publish(base.changed(base.folders, self._write(rows, rebalance=True)))
+
+    def replace_folders(self, folders: Iterable[str], rows: DataFrame, based_on: Release) -> None:
+        """Exchange folders for ``rows``, of which each task writes its own files."""
+        self._publish(based_on.changed(folders, self._write(rows, rebalance=False)))
 
     def append_batch(self, rows: DataFrame, stream_id: str, batch_id: int) -> None:
         """Add a stream's micro-batch, unless it was already added before a restart."""
         base = self.current()
-        if batch_id <= base.stream_batches.get(stream_id, -1):
-            return
-        grown = {
-            name: base.folders.get(name, []) + folders
-            for name, folders in self._write(rows, rebalance=True).items()
-        }
-        batches = base.stream_batches | {stream_id: batch_id}
-        self._publish(Release(base.number + 1, base.folders | grown, batches))
-
-    def _write(self, rows: DataFrame, rebalance: bool) -> dict[str, list[str]]:
-        """Write ``rows`` to a fresh folder and return where each partition went."""
+        if batch_id > base.stream_batches.get(stream_id, -1):
+            grown = base.changed([], self._write(rows, rebalance=True))
+            batches = base.stream_batches | {stream_id: batch_id}
+            self._publish(replace(grown, stream_batches=batches))
+
+    def _write(self, rows: DataFrame, rebalance: bool) -> list[str]:
+        """Write ``rows`` to fresh folders, one per partition, and return those."""
         target = f"{self.data_path}/write=w{uuid.uuid4().hex}"
         rows = rows.select(self.schema.names).to(self.schema)
         if rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        with session_settings(rows.sparkSession, _WRITE_SETTINGS):
+        settings = _PARTITIONED_WRITE_SETTINGS if self.partition_by else _WRITE_SETTINGS
+        with session_settings(rows.sparkSession, settings):
             rows.write.partitionBy(*self.partition_by).parquet(target)
-
-        written = {}
-        for path in files.matches(self.spark, target + "/*=*" * len(self.partition_by)):
-            folder = path.removeprefix(f"{self.data_path}/")
-            written["/".join(partition_values(folder))] = [folder]
-        return written
+        paths = files.matches(self.spark, target + "/*=*" * len(self.partition_by))
+        return [path.removeprefix(f"{self.data_path}/") for path in paths]
 
     def _publish(self, release: Release) -> None:
         path = self._release_path(release.number)
@@ -181,3 +199,8 @@ class Table:
 def partition_values(folder: str) -> list[str]:
     """The partition values in a folder name such as ``write=<id>/route=load_normal/ds=<date>``."""
     return [unquote(level.partition("=")[2]) for level in folder.split("/")[1:]]
+
+
+def partition_of(folder: str) -> str:
+    """The name of the partition whose rows a folder holds."""
+    return "/".join(partition_values(folder))

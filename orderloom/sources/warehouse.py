@@ -1,13 +1,13 @@
 """The bronze, silver and gold tables of one shop, under one root folder."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orderloom import schemas
-from orderloom.functions.dates import Day, logical_date
+from orderloom.functions.dates import Day, is_on, logical_date
 from orderloom.sources import files
 from orderloom.sources.catalog import CatalogTable, create_namespace
 from orderloom.sources.table import Table
@@ -15,16 +15,45 @@ from orderloom.sources.table import Table
 NAMESPACES = ("bronze", "silver", "gold")
 
 
+class AttachedLayer:
+    """Rows that another system stores. Jobs read them in place by date and never write them."""
+
+    def __init__(self, rows: DataFrame, date_column: str) -> None:
+        self._rows = rows
+        self._date_column = date_column
+
+    def partitions(self) -> list[str]:
+        """The dates that hold rows, in order."""
+        dates = self._rows.select(self._date_column).distinct().collect()
+        return sorted(str(day) for (day,) in dates)
+
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        """The rows of the given dates, or of all."""
+        if partitions is None:
+            return self._rows
+        return self._rows.where(is_on(self._date_column, partitions))
+
+
 class Warehouse:
     """The tables that the order jobs hand their work over through.
 
     With ``catalog`` on, each table is also registered under a name such as ``silver.orders``.
     ``prefix`` goes in front of the namespaces, so that several shops can share a catalog. All
     state is in the root folder: a new session or catalog picks up where the last one stopped.
+
+    Where another system already keeps ``bronze`` or ``silver``, pass it as a DataFrame, and the
+    jobs downstream read it in place.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, *, catalog: bool = True, prefix: str = ""
+        self,
+        spark: SparkSession,
+        root: str,
+        *,
+        catalog: bool = True,
+        prefix: str = "",
+        bronze: DataFrame | None = None,
+        silver: DataFrame | None = None,
     ) -> None:
         self.spark = spark
         self.root = files.qualified(spark, str(root))
@@ -32,8 +61,14 @@ class Warehouse:
         self._catalog = catalog
         self._prefix = prefix
 
-        self.bronze = self._declare("bronze.orders", schemas.BRONZE, "ingest_ds")
-        self.silver = self._declare("silver.orders", schemas.SILVER, "order_date", ["order_id"])
+        if bronze is None:
+            self.bronze = self._declare("bronze.orders", schemas.BRONZE, "ingest_ds")
+        else:
+            self.bronze = AttachedLayer(bronze, "ingest_ds")
+        if silver is None:
+            self.silver = self._declare("silver.orders", schemas.SILVER, "order_date", ["order_id"])
+        else:
+            self.silver = AttachedLayer(silver, "order_date")
         self.quarantine = self._declare("silver.orders_quarantine", schemas.QUARANTINE, "ingest_ds")
         self.changes = self._declare("silver.order_changes", schemas.ORDER_CHANGES, "ingest_ds")
         self.history = self._declare(
@@ -41,7 +76,7 @@ class Warehouse:
         )
         self.sales = self._declare("gold.daily_product_sales", schemas.PRODUCT_SALES, "order_date")
         self.customers = self._declare(
-            "gold.customer_sales", schemas.CUSTOMER_SALES, "customer_range", ["customer_id"]
+            "gold.customer_sales", schemas.CUSTOMER_SALES, "refreshed_ds", ["customer_id"]
         )
 
     def create(self, *tables: Table) -> None:

@@ -2,11 +2,13 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from orderloom.plans.compaction import compact_tables
 from orderloom.scratch import cached
 from orderloom.session import session_settings
 from orderloom.sources.table import Table
@@ -30,6 +32,10 @@ class StreamJob(ABC):
     """
 
     settings: Mapping[str, str] = {}
+    # A stateful micro-batch is cached, since every evaluation would load its state again.
+    stateful = False
+    # Each append adds small files, which the job compacts itself after this many micro-batches.
+    compact_every = 20
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -61,9 +67,12 @@ class StreamJob(ABC):
         # Batch ids restart with a new checkpoint, and so does the query id.
         stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         table.append_batch(rows, stream_id or self.root, batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            compact_tables(table)
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Streams turn adaptive execution off, but the joins in apply need it to split hot keys.
         adaptive = {"spark.sql.adaptive.enabled": "true"}
-        with session_settings(batch.sparkSession, adaptive), cached(batch):
+        keep = cached if self.stateful else nullcontext
+        with session_settings(batch.sparkSession, adaptive), keep(batch):
             self.apply(batch, batch_id)

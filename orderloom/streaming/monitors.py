@@ -31,6 +31,8 @@ class QualityMonitor(StreamJob):
     row per hour.
     """
 
+    stateful = True
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self.hours = self._table("load_hours", _LOAD_HOURS, [])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import utc_date
 from orderloom.operators.orders import PRECEDENCE, current_orders, rejected_orders, valid_orders
 from orderloom.plans.marts import refresh_dates
-from orderloom.plans.merging import merge_into, order_id_series
+from orderloom.plans.merging import ORDER_ID_STEM, merge_into
 from orderloom.schemas import DATE, PRICED_ORDER, PRODUCT_SALES, QUARANTINE, TIMESTAMP, schema_of
 from orderloom.streaming.job import StreamJob
 
@@ -33,7 +33,7 @@ class LiveOrders(StreamJob):
             "order_id",
             newer_by=PRECEDENCE,
             check_keys=False,
-            key_series=order_id_series(),
+            stem_length=ORDER_ID_STEM,
         )
 
 
@@ -51,4 +51,4 @@ class LiveSales(LiveOrders):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         super().apply(batch, batch_id)
         touched = valid_orders(batch).select(utc_date("order_ts").alias("order_date"))
-        refresh_dates(self.sales, self.silver, touched, F.current_timestamp())
+        refresh_dates(self.sales, self.silver.read(), touched, F.current_timestamp())

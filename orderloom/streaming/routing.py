@@ -15,6 +15,7 @@ class BatchRouter(StreamJob):
     withdraws it for good.
     """
 
+    stateful = True
     # The state is one row per batch, so it is kept on disk rather than on the executors' heaps.
     settings = {
         "spark.sql.streaming.stateStore.providerClass": (

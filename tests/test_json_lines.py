@@ -24,8 +24,10 @@ WELL_FORMED = [
 SPECIAL = [
     '{"note":"' + 'x\\"' * 20_000 + '","quantity":1}',
     '{"note":1,"note":"last"}',
+    '{"huge":1e999,"tiny":-1E-999,"\\u0022 ":" 1"," ":"true"}',
     '{"quantity":1},{"_seal":"1"}] trailing',
     '{"quantity":1,}',
+    '{"order_id":"a\\q,"order_id":"b"}',
     '{"unit_price":NaN}',
     '{"quantity":1}\r',
     " ",

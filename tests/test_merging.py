@@ -2,7 +2,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from orderloom.operators.upsert import upsert
-from orderloom.plans.merging import merge_into, order_id_series, replace_keys
+from orderloom.plans.merging import ORDER_ID_STEM, merge_into, replace_keys
 from orderloom.schemas import SILVER
 from tests.builders import day, frame, stored
 from tests.comparison import assert_same_rows, rows_of
@@ -42,20 +42,22 @@ def test_a_move_rewrites_both_dates_drops_the_emptied_one_and_spares_the_rest(sp
     spared = silver.read([day(2)]).inputFiles()
 
     updates = frame(spark, [stored("x-1", 3), stored("x-3", 3)], SILVER)
-    rewritten = merge_into(silver, updates, "order_id", key_series=order_id_series())
+    rewritten = merge_into(silver, updates, "order_id", stem_length=ORDER_ID_STEM)
 
     assert rewritten == ["2025-03-01", "2025-03-03"]
     assert silver.partitions() == ["2025-03-02", "2025-03-03"]
     assert silver.read([day(2)]).inputFiles() == spared
 
 
-@pytest.mark.parametrize("series", [3, 150, 250])
-def test_key_ranges_find_every_stored_key_however_scattered(spark, warehouse, series):
-    keys = [f"{n % series}-{n}" for n in range(500)] + ["", " 1-1", "\U0001f4e6", "￮", "1-é"]
+@pytest.mark.parametrize("series", [3, 30, 150, 250])
+@pytest.mark.parametrize("digits", [1, 6])
+def test_stems_find_every_stored_key_however_scattered(spark, warehouse, series, digits):
+    keys = [f"{n % series:0{digits}d}-{n}" for n in range(500)]
+    keys += ["", " 1-1", "\U0001f4e6" * digits, "￮", "1-é"]
     target = frame(spark, [stored(key, 1 + n % 20) for n, key in enumerate([None, *keys])], SILVER)
     updates = frame(spark, [stored(key, 25) for key in keys[-series - 5 :]], SILVER)
     warehouse.silver.overwrite(target)
-    merge_into(warehouse.silver, updates, "order_id", key_series=order_id_series())
+    merge_into(warehouse.silver, updates, "order_id", stem_length=ORDER_ID_STEM)
     assert_same_rows(warehouse.silver.read(), upsert(target, updates, "order_id"))
 
 

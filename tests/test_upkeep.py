@@ -9,14 +9,13 @@ from orderloom.operators.ancestry import snapshot_ancestry
 from orderloom.operators.orders import stamp_lineage
 from orderloom.operators.retention import Retention
 from orderloom.plans import upkeep
-from orderloom.plans.compaction import compact_table
-from orderloom.queries.upkeep import compact_files
+from orderloom.plans.compaction import compact_tables
 from orderloom.schemas import BRONZE, DATA_FILES, SNAPSHOTS, STORED_OBJECTS
 from orderloom.sources.inventory import table_files
 from orderloom.sources.synthetic import synthetic_orders
 from orderloom.sources.table import Table
 from tests.builders import at, day, files_under, frame, landed
-from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, rows_of
 
 FUTURE = date(2999, 1, 1)
 
@@ -52,12 +51,12 @@ def test_only_partitions_with_five_small_files_are_compacted(spark, warehouse):
         bronze.append_batch(frame(spark, rows, BRONZE), "loader", batch_id)
     before, spared = bronze.read(), bronze.read([day(1)]).inputFiles()
 
-    assert compact_table(bronze) == ["2025-03-02"]
+    assert compact_tables(bronze) == {bronze: ["2025-03-02"]}
     assert_same_rows(bronze.read(), before)
     assert len(bronze.read([day(2)]).inputFiles()) == 1
     assert bronze.read([day(1)]).inputFiles() == spared
     assert bronze.current().stream_batches == {"loader": 4}
-    assert compact_table(bronze) == []
+    assert compact_tables(bronze) == {bronze: []}
 
 
 def test_a_large_partition_is_compacted_into_even_files_near_the_target(spark, warehouse):
@@ -66,21 +65,26 @@ def test_a_large_partition_is_compacted_into_even_files_near_the_target(spark, w
     bronze.replace_partitions(rows.repartition(24), rebalance=False)
     target = sum(size for (size,) in rows_of(table_files(bronze), "size_bytes")) // 4 + 1
 
-    compact_table(bronze, target_bytes=target)
+    compact_tables(bronze, target_bytes=target)
     sizes = [size for (size,) in rows_of(table_files(bronze), "size_bytes")]
     assert len(sizes) == 4
     assert target / 2 < sizes[0] and sizes[-1] < min(target, sizes[0] * 1.1)
 
 
-@pytest.mark.parametrize("dataset", ["small_data", "odd_data"])
-def test_compacting_one_file_per_load_keeps_every_row(spark, request, dataset):
-    folder = request.getfixturevalue(dataset)
-    expected = """
-        SELECT ingest_ds, count(DISTINCT _source) AS files_before, files_before >= 5 AS rewritten,
-            if(rewritten, 1, files_before) AS files_after, count(*) AS row_count,
-            coalesce(sum(quantity), 0)::BIGINT AS units
-        FROM bronze_orders GROUP BY ingest_ds"""
-    assert_matches_sql(compact_files(spark, folder), expected, folder)
+def test_full_files_of_a_growing_partition_are_not_rewritten(spark, warehouse):
+    bronze = warehouse.bronze
+    bronze.overwrite(stamp_lineage(synthetic_orders(spark, day(1), 20_000), day(1), "test"))
+    (full_file,) = bronze.read().inputFiles()
+    ((target,),) = rows_of(table_files(bronze), "size_bytes")
+    for batch_id in range(5):
+        bronze.append_batch(frame(spark, [landed("late")], BRONZE), "loader", batch_id)
+
+    assert compact_tables(bronze, warehouse.silver, target_bytes=target) == {
+        bronze: ["2025-03-01"],
+        warehouse.silver: [],
+    }
+    assert len(set(bronze.read().inputFiles()) - {full_file}) == 1
+    assert bronze.read().count() == 20_005
 
 
 def test_expired_versions_are_dropped_only_when_told(history):
@@ -139,9 +143,10 @@ def test_warehouse_upkeep_queues_only_what_no_retained_release_needs(spark, ware
 
     report = upkeep.maintain_warehouse(warehouse, day(20), Retention(retain_last=2), delete=True)
 
-    assert rows_of(report.drop("bytes_reclaimed")) == [("bronze.orders", 1, 1, 1)]
+    assert rows_of(report.drop("bytes_reclaimed")) == [(bronze.path, 1, 1, 1)]
     queued = rows_of(upkeep.UpkeepLog(spark, warehouse.root).deletions.read(), "file_path")
-    assert {Path(path).name for (path,) in queued} == {Path(superseded).name, "part"}
+    names = {Path(path).name for (path,) in queued}
+    assert names == {Path(superseded).name, "part", "0000000001.json"}
     assert files_under(tmp_path) >= on_disk
 
 
