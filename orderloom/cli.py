@@ -1,6 +1,5 @@
 """Run one job per call. The exit status is non-zero if the job or the quality gate fails."""
 
-import importlib
 import logging
 import sys
 from argparse import ArgumentParser, Namespace
@@ -14,9 +13,10 @@ from orderloom.operators.retention import DEFAULT_RETENTION, Retention
 from orderloom.operators.transactions import ITEMISED, SIMPLE
 from orderloom.plans import clean, daily, gate, history, ingest, marts, upkeep
 from orderloom.plans.batches import BatchStore, load_batches
+from orderloom.queries import named_queries
 from orderloom.session import build_session
 from orderloom.sources.datasets import read_dataset, stream_parquet
-from orderloom.sources.landing import stream_lines
+from orderloom.sources.landing import read_numbered_lines, stream_lines
 from orderloom.sources.synthetic import SAMPLE_ROWS
 from orderloom.sources.table import Table
 from orderloom.sources.warehouse import Warehouse
@@ -66,7 +66,7 @@ _OPTIONS = {
     "--output": {"help": "new Parquet folder for the result; if absent, its first rows are shown"},
     "statement": {"help": "SQL in which :NAME stands for a --date"},
     "job": {"choices": ["landing", *_STREAMS]},
-    "name": {"help": "module and function in orderloom.queries, such as sales.sales_rollup"},
+    "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of %(choices)s"},
 }
 _DAY = ("--root", "--prefix", "--ds")
 _AGES = ("--retain-days", "--orphan-older-than-days")
@@ -179,6 +179,19 @@ def _history(spark: SparkSession, args: Namespace) -> None:
     history.extend_history(warehouse, args.ds)
 
 
+@_command("reconcile", "--root", "--prefix", "--output")
+def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the dates and products on which the product mart disagrees with silver."""
+    return marts.reconcile_sales(_warehouse(spark, args))
+
+
+@_command("inspect", "--source", "--root", "--ds", "--output")
+def _inspect(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Check a date's files under a landing root, and store their malformed lines for repair."""
+    repairs = Table(spark, f"{args.root}/bronze/malformed_lines", schemas.LANDING_LINES, ["ds"])
+    return ingest.inspect_landing(read_numbered_lines(spark, args.source, args.ds), repairs)
+
+
 @_command("sql", "statement", "--root", "--prefix", "--date", "--output")
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Query the warehouse's tables by name."""
@@ -222,9 +235,15 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     job.start(source, args.interval).awaitTermination()
 
 
+@_command("sweep-stream", "job", "--root", "--ds", *_AGES, "--delete", "--output")
+def _sweep_stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the files that a stream's tables no longer need; the stream may keep running."""
+    tables = [] if args.job == "landing" else _STREAMS[args.job][0](spark, args.root).tables
+    upkeep_log = upkeep.UpkeepLog(spark, args.root)
+    return upkeep.sweep_tables(tables, upkeep_log, args.ds, _policy(args), delete=args.delete)
+
+
 @_command("query", "name", "--data", "--output")
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query on exported datasets."""
-    module, _, function = args.name.partition(".")
-    query = getattr(importlib.import_module(f"orderloom.queries.{module}"), function)
-    return query(spark, args.data)
+    return named_queries()[args.name](spark, args.data)

@@ -22,7 +22,8 @@ def train(silver: DataFrame, path: str) -> None:
     store = ModelStore(silver.sparkSession, path)
     orders = valid_orders(silver)
     usual_price = F.percentile_approx("unit_price", 0.5, 200).alias("usual_price")
-    store.write_table("prices", orders.where("unit_price > 0").groupBy("product_id").agg(usual_price))
+    prices = orders.where("unit_price > 0").groupBy("product_id").agg(usual_price)
+    store.write_table("prices", prices)
 
     counts = (
         _with_kinds(orders, utc_date("updated_at"), store)
@@ -41,7 +42,7 @@ def score(bronze: DataFrame, path: str) -> DataFrame:
     """Each landed day's accepted orders, ranked from the strangest, with the strangest field."""
     store = ModelStore(bronze.sparkSession, path)
     bits = {trait: _surprise(trait, seen) for trait, seen in store.read_parameters().items()}
-    strangest = F.greatest(*(F.struct(bits[trait], F.lit(trait).alias("trait")) for trait in TRAITS))
+    strangest = F.greatest(*(F.struct(bits[name], F.lit(name).alias("trait")) for name in TRAITS))
     scored = _with_kinds(day_versions(bronze), F.col("ingest_ds"), store).select(
         "ingest_ds",
         *ORDER_FIELDS,

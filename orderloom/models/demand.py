@@ -1,7 +1,8 @@
 """Forecast each product's daily units for the coming week.
 
-Single products sell too little to show a trend or a weekly rhythm, so both are learned from the
-whole shop, and each product gets its recent share of the shop's forecast.
+Most products sell too little to show a trend, so that is learned from the whole shop, and each
+product gets its recent share of the shop's next week. A product spreads its units over the week as
+the shop does, and shifts towards its own weekly rhythm as far as its sales bear one out.
 """
 
 import numpy as np
@@ -12,32 +13,39 @@ from orderloom.functions.dates import Day, logical_date
 
 _WEEK = 7
 
+# A product's own rhythm counts as much as the shop's once it sells this many units per weekday.
+_RHYTHM_PRIOR_UNITS = 100
+
 
 def forecast_units(
-    silver: DataFrame, first_day: Day, trend_weeks: int = 4, half_life_days: float = 14.0
+    silver: DataFrame, first_day: Day, trend_weeks: int = 4, half_life_days: float = 28.0
 ) -> DataFrame:
     """``forecast_units`` per known product for the week from ``first_day``, from earlier rows only.
 
     The trend is a line through the last ``trend_weeks`` weekly totals. A sale counts half as much
-    towards a product's share for every ``half_life_days`` of its age.
+    towards shares and rhythms for every ``half_life_days`` of its age.
     """
     start = F.lit(logical_date(first_day))
-    history = silver.where(F.col("order_date") < start).where(F.isnotnull("product_id"))
-    age = F.datediff(start, "order_date")
-
-    shop_units = np.zeros(trend_weeks * _WEEK)
-    recent = history.where(F.col("order_date") >= F.date_sub(start, len(shop_units)))
-    for days_ago, units in recent.groupBy(age).agg(F.sum("quantity")).collect():
-        shop_units[-days_ago] = max(units or 0, 0)
-
-    weight = F.greatest(F.sum(F.col("quantity") * F.pow(0.5, age / half_life_days)), F.lit(0.0))
-    products = history.groupBy("product_id").agg(weight.alias("weight"))
-    share = F.zeroifnull(F.try_divide("weight", products.agg(F.sum("weight")).scalar()))
-    coming_week = F.posexplode(F.lit(_next_week(shop_units).tolist())).alias("day", "shop_units")
-    return products.select("product_id", share.alias("share"), coming_week).select(
+    age, units = F.datediff(start, "order_date"), F.greatest("quantity", F.lit(0))
+    history = silver.where((F.col("order_date") < start) & F.isnotnull("product_id")).select(
+        "product_id",
+        F.least(F.floor((age - 1) / _WEEK), F.lit(trend_weeks)).alias("weeks_back"),
+        F.pmod(-age, _WEEK).alias("day"),
+        units.alias("units"),
+        (units * F.pow(0.5, age / half_life_days)).alias("weight"),
+    )
+    rhythm, units_per_weight = _shop_outlook(history, trend_weeks)
+
+    by_day = [F.expr(f"sum(if(day = {day}, weight, 0))") for day in range(_WEEK)]
+    products = history.groupBy("product_id").agg(
+        F.sum("weight").alias("weight"), F.array(*by_day).alias("by_day")
+    )
+    like_shop = F.col("weight") * F.get(F.lit(rhythm), "day")
+    own_rhythm = (F.col("observed") + _RHYTHM_PRIOR_UNITS) / (like_shop + _RHYTHM_PRIOR_UNITS)
+    return products.select("*", F.posexplode("by_day").alias("day", "observed")).select(
         "product_id",
         F.date_add(start, "day").alias("order_date"),
-        (F.col("share") * F.col("shop_units")).alias("forecast_units"),
+        (like_shop * own_rhythm * units_per_weight).alias("forecast_units"),
     )
 
 
@@ -50,12 +58,17 @@ def with_actuals(forecast: DataFrame, silver: DataFrame) -> DataFrame:
     )
 
 
-def _next_week(daily_units: np.ndarray) -> np.ndarray:
-    """The seven days that follow whole weeks of daily totals. Weeks without sales are skipped."""
-    weeks = daily_units.reshape(-1, _WEEK)
-    totals = weeks.sum(axis=1)
-    trading = np.flatnonzero(totals)
+def _shop_outlook(history: DataFrame, trend_weeks: int) -> tuple[list[float], float]:
+    """Each weekday's share of the shop's weight, and next week's units per unit of weight."""
+    weekly_units, weights = np.zeros(trend_weeks + 1), np.zeros(_WEEK)
+    totals = history.groupBy("weeks_back", "day").agg(F.sum("units"), F.sum("weight"))
+    for weeks_back, day, units, weight in sorted(totals.collect()):
+        weekly_units[weeks_back] += units
+        weights[day] += weight
+
+    trading = np.flatnonzero(weekly_units[:trend_weeks])
     if not trading.size:
-        return np.zeros(_WEEK)
-    trend = np.polyfit(trading, totals[trading], deg=1 if trading.size > 2 else 0)
-    return max(np.polyval(trend, len(weeks)), 0.0) * weeks.sum(axis=0) / totals.sum()
+        return weights.tolist(), 0.0
+    trend = np.polyfit(trading, weekly_units[trading], deg=1 if trading.size > 2 else 0)
+    next_week = max(np.polyval(trend, -1), 0.0)
+    return (weights / weights.sum()).tolist(), float(next_week / weights.sum())

@@ -10,6 +10,8 @@ from orderloom.functions.validation import ORDER_RULES
 from orderloom.operators.skew import lookup
 from orderloom.scratch import cut_lineage
 
+_CARRIED_ON = ["product_id", "all_rows", "keep_from", "keep_to"]
+
 
 def price_bands(silver: DataFrame, deviations: float = 4.0) -> DataFrame:
     """Per product, the prices left once none is over ``deviations`` from the mean of the rest.
@@ -30,7 +32,7 @@ def price_bands(silver: DataFrame, deviations: float = 4.0) -> DataFrame:
     for discarding_passes in count():
         bands = cut_lineage(_bands(remaining, deviations))
         settled.append(bands.where(~has_outliers).withColumn("rounds", F.lit(discarding_passes)))
-        unsettled = bands.where(has_outliers).select("product_id", "all_rows", "keep_from", "keep_to")
+        unsettled = bands.where(has_outliers).select(_CARRIED_ON)
         if unsettled.isEmpty():
             break
         remaining = lookup(prices, unsettled, ["product_id"]).where(

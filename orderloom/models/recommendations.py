@@ -10,14 +10,15 @@ from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.frames import in_fixed_order
 from orderloom.operators.skew import lookup, number_rows, repeat_rows, top_rows
 from orderloom.scratch import cached, cut_lineage
 
 # Products are hashed into this many taste dimensions, which bounds every customer's vector.
 _DIMENSIONS = 4096
 
-# Just enough weight on overall popularity to order the products that a cluster has not bought.
-_POPULARITY_WEIGHT = 0.01
+# A cluster's own orders outweigh all others, which mainly rank the products that it has not bought.
+_OWN_TASTE_WEIGHT = 100
 
 
 def recommend_products(
@@ -65,16 +66,17 @@ def _cluster_customers(purchases: DataFrame, tastes: int, seed: int) -> DataFram
             KMeans(k=tastes, seed=seed, maxIter=10, predictionCol="taste"),
         ]
     )
-    with cached(profiles):
-        clustered = clustering.fit(profiles).transform(profiles)
+    with cached(in_fixed_order(profiles, "customer_id")) as examples:
+        clustered = clustering.fit(examples).transform(examples)
         return cut_lineage(clustered.select("customer_id", "tried", "taste"))
 
 
 def _rank_catalogue(purchases: DataFrame, customers: DataFrame, tastes: int) -> DataFrame:
     """Every product's ``place`` in the liking of every taste."""
-    liking = F.log1p("orders")
+    # Whole numbers add up the same in any order, so ties between products stay ties.
+    liking = F.floor(1000 * F.log1p("orders"))
     per_taste = [
-        F.sum(liking * ((F.col("taste") == taste).cast("int") + _POPULARITY_WEIGHT))
+        F.sum(liking * F.expr(f"if(taste = {taste}, {_OWN_TASTE_WEIGHT}, 1)"))
         for taste in range(tastes)
     ]
     scores = cut_lineage(

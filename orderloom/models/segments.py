@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import Day, logical_date
 from orderloom.functions.money import from_cents
 from orderloom.models.store import ModelStore
+from orderloom.operators.frames import in_fixed_order
 from orderloom.operators.sales import revenue_cents
 
 _MEASURES = ("recency_days", "orders", "revenue")
@@ -42,9 +43,11 @@ def train(habits: DataFrame, path: str, segments: int = 5, seed: int = 0) -> Non
     }
     centres = [[0.0] * len(_MEASURES)]
     if any(spread for _, spread in moments):
-        points = habits.select(array_to_vector(F.array(*_point(scaling))).alias("features"))
+        features = array_to_vector(F.array(*_point(scaling))).alias("features")
+        points = in_fixed_order(habits, "customer_id").select(features)
         fitted = KMeans(k=segments, seed=seed, tol=1e-2).fit(points)
-        centres = sorted((centre.tolist() for centre in fitted.clusterCenters()), key=lambda c: c[-1])
+        centres = [centre.tolist() for centre in fitted.clusterCenters()]
+        centres.sort(key=lambda centre: centre[_MEASURES.index("revenue")])
     ModelStore(habits.sparkSession, path).write_parameters(scaling=scaling, centres=centres)
 
 

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import utc_date
-from orderloom.functions.money import is_finite
+from orderloom.functions.money import from_cents, is_finite
 from orderloom.functions.validation import ORDER_RULES, Rules, breaks, is_valid
-from orderloom.operators.orders import valid_orders
+from orderloom.operators.frames import stack_rows
+from orderloom.operators.orders import PRECEDENCE, valid_orders, with_derived_columns
+from orderloom.operators.sales import revenue_cents
 from orderloom.operators.skew import lookup
 
 # Half a cent of rounding, plus room for floating-point noise.
@@ -83,6 +85,34 @@ def validation_rule_report(bronze: DataFrame, rules: Rules = ORDER_RULES) -> Dat
     )
 
 
+def load_contributions(bronze: DataFrame) -> DataFrame:
+    """Per load, the orders whose current version it brought, and their revenue.
+
+    If the load were withdrawn, its ``sole_orders`` would vanish and the others would fall back to
+    a version from another load. Of two loads with the very same version, the last by name counts.
+    """
+    load = F.struct("ingest_ds", "_source")
+    current = with_derived_columns(
+        valid_orders(bronze)
+        .groupBy("order_id")
+        .agg(
+            F.max(F.struct(*PRECEDENCE, "_source")).alias("newest"),
+            (F.min(load) == F.max(load)).alias("sole"),
+        )
+        .select("newest.*", "sole")
+    )
+    return (
+        stack_rows(current, bronze.selectExpr("ingest_ds", "_source", "true AS landed"))
+        .groupBy("ingest_ds", "_source")
+        .agg(
+            F.count("landed").alias("landed_rows"),
+            F.count("sole").alias("current_orders"),
+            F.count_if("sole").alias("sole_orders"),
+            from_cents(revenue_cents()).alias("revenue"),
+        )
+    )
+
+
 def quarantine_recovery(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """What became of each order that had a row rejected.
 
@@ -95,17 +125,12 @@ def quarantine_recovery(bronze: DataFrame, silver: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("rejected_rows"), F.max("ingest_ds").alias("last_rejected_ds"))
     )
     # Silver's versions are older than any landed day, and have none.
-    versions = (
-        valid_orders(bronze)
-        .select("order_id", "ingest_ds")
-        .unionByName(silver.select("order_id"), allowMissingColumns=True)
-        .withColumn("has_version", F.lit(True))
-    )
+    landed = valid_orders(bronze).select("order_id", "ingest_ds")
+    versions = stack_rows(landed, silver.select("order_id")).withColumn("has_version", F.lit(True))
     recovered_ds = F.expr("min(ingest_ds) FILTER (WHERE ingest_ds >= last_rejected_ds)")
     outcome = F.when(recovered_ds.isNotNull(), "recovered").when(F.bool_or("has_version"), "stale")
     return (
-        lookup(versions, rejected, ["order_id"])
-        .unionByName(rejected, allowMissingColumns=True)
+        stack_rows(lookup(versions, rejected, ["order_id"]), rejected)
         .groupBy(*rejected.columns)
         .agg(recovered_ds.alias("recovered_ds"), outcome.otherwise("lost").alias("outcome"))
     )

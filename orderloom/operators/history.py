@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import SECONDS_PER_HOUR, time_between, utc_date
 from orderloom.functions.money import from_cents, sum_cents
 from orderloom.operators.orders import day_versions, valid_orders
-from orderloom.operators.sales import revenue_cents
+from orderloom.operators.sales import earns_revenue, revenue_cents
 from orderloom.schemas import CANCELLED, ORDER_CONTENT, ORDER_FIELDS, PAID, SHIPPED
 
 
@@ -87,7 +87,7 @@ def order_book_by_day(bronze: DataFrame) -> DataFrame:
         .where("orders > 0")
     )
     run_dates = bronze.select("ingest_ds").distinct().agg(F.collect_list("ingest_ds")).scalar()
-    holds_on = F.expr("filter(run_dates, ds -> ds >= ingest_ds AND (ds >= next_change) IS NOT TRUE)")
+    holds_on = F.expr("filter(run_dates, ds -> ds >= ingest_ds AND ifnull(ds < next_change, true))")
     return levels.withColumn("run_dates", run_dates).select(
         F.explode(holds_on).alias("as_of_ds"), "status", "orders", "units", "order_value"
     )
@@ -112,6 +112,26 @@ def revenue_restatements(versions: DataFrame) -> DataFrame:
     )
 
 
+def replay_impact(versions: DataFrame) -> DataFrame:
+    """Per landed day, what merging only that day again would undo, since the last run wins."""
+    newest_first = Window.partitionBy("order_id").orderBy(F.desc("ingest_ds"))
+    content, earned = F.struct(*ORDER_CONTENT), F.when(earns_revenue(), F.col("amount"))
+    compared = versions.select(
+        "ingest_ds",
+        (content != F.first(content).over(newest_first)).alias("reverted"),
+        (F.col("order_date") != F.first("order_date").over(newest_first)).alias("moved"),
+        earned.alias("earned_then"),
+        F.first(earned).over(newest_first).alias("earned_now"),
+    )
+    revenue_change = sum_cents(F.col("earned_then")) - sum_cents(F.col("earned_now"))
+    return compared.groupBy("ingest_ds").agg(
+        F.count("*").alias("orders"),
+        F.count_if("reverted").alias("reverted_orders"),
+        F.count_if("moved").alias("moved_orders"),
+        from_cents(revenue_change).alias("revenue_change"),
+    )
+
+
 def order_milestones(bronze: DataFrame) -> DataFrame:
     """When each order was first seen, paid, shipped and cancelled, and how long shipping took."""
     milestones = {"paid_at": PAID, "shipped_at": SHIPPED, "cancelled_at": CANCELLED}

@@ -4,7 +4,8 @@ A table's versions are ordered by commit time and then by id. Ages count back fr
 midnight that begins the logical date.
 """
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from orderloom.functions.dates import Day, midnight
 from orderloom.operators.frames import stack_rows
 from orderloom.operators.skew import lookup, number_rows, top_rows
 from orderloom.operators.storage import files_to_compact, is_marker
+from orderloom.scratch import cut_lineage
 from orderloom.sources.inventory import Inventory
 
 # What upkeep does: rewrite a small file, expire a version, delete a file that only expired
@@ -41,9 +43,8 @@ def rank_versions(
 ) -> DataFrame:
     """Number each table's versions from the newest, and mark those that have expired."""
     versions = snapshots.select("snapshot_id", "table_name", "committed_at")
-    return number_rows(versions, ["table_name"], _newest_first(), "recency_rank").withColumn(
-        "expired", _is_old(ds, policy) & (F.col("recency_rank") > policy.retain_last)
-    )
+    ranked = number_rows(versions, ["table_name"], _newest_first(), "recency_rank")
+    return ranked.withColumn("expired", _has_expired(ds, policy))
 
 
 def versions_up_to_oldest_retained(
@@ -89,11 +90,54 @@ def freed_files(data_files: DataFrame, old_versions: DataFrame) -> DataFrame:
     return freed.select("file_path", "table_name", "size_bytes", "removed_at").distinct()
 
 
+def retention_savings(
+    snapshots: DataFrame,
+    data_files: DataFrame,
+    ds: Day,
+    periods: Sequence[int] = (1, 3, 7, 14, 30),
+    policy: Retention = DEFAULT_RETENTION,
+) -> DataFrame:
+    """What all tables together would give up for each choice of ``retain_days`` in ``periods``.
+
+    A file is freed together with the version just before the one that removed it, and at once if
+    there is none. Files are added up per such version, so no file is looked at once per period.
+    Without any version there is nothing to choose, and the result is empty.
+    """
+    ranked = cut_lineage(rank_versions(snapshots, ds, policy))
+    removed = (
+        data_files.select("file_path", "table_name", "removed_snapshot_id", "size_bytes")
+        .distinct()
+        .groupBy("table_name", F.col("removed_snapshot_id").alias("snapshot_id"))
+        .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes"))
+        .join(ranked, ["table_name", "snapshot_id"])
+        .selectExpr("table_name", "recency_rank + 1 AS recency_rank", "files", "bytes")
+    )
+    verdicts = [
+        F.struct(
+            F.lit(days).alias("retain_days"),
+            _has_expired(ds, replace(policy, retain_days=days)).alias("expired"),
+        )
+        for days in sorted(set(periods))
+    ]
+    frees = "committed_at IS NULL OR expired"
+    return (
+        ranked.join(removed, ["table_name", "recency_rank"], "full")
+        .select("committed_at", "files", "bytes", F.inline(F.array(*verdicts)))
+        .groupBy("retain_days")
+        .agg(
+            F.count_if("expired").alias("snapshots_expired"),
+            F.expr(f"ifnull(sum(files) FILTER (WHERE {frees}), 0) AS files_freed"),
+            F.expr(f"ifnull(sum(bytes) FILTER (WHERE {frees}), 0) AS bytes_freed"),
+        )
+    )
+
+
 def orphan_files(
     objects: DataFrame, data_files: DataFrame, ds: Day, policy: Retention = DEFAULT_RETENTION
 ) -> DataFrame:
     """Stored files that no version lists and that are too old to belong to a running writer."""
-    settled = objects.where((F.col("modified_at") < midnight(ds, policy.orphan_days)) & ~is_marker())
+    cut_off = midnight(ds, policy.orphan_days)
+    settled = objects.where((F.col("modified_at") < cut_off) & ~is_marker())
     return settled.join(data_files.select("file_path").distinct(), "file_path", "left_anti")
 
 
@@ -113,7 +157,9 @@ def cleanup_actions(
     return stack_rows(expiries, _file_actions(freed, FREE), _file_actions(orphans, ORPHAN))
 
 
-def upkeep_actions(inventory: Inventory, ds: Day, policy: Retention = DEFAULT_RETENTION) -> DataFrame:
+def upkeep_actions(
+    inventory: Inventory, ds: Day, policy: Retention = DEFAULT_RETENTION
+) -> DataFrame:
     """The files to compact, and the :func:`cleanup_actions` that apply once they are compacted."""
     compactions = _file_actions(files_to_compact(inventory.data_files), COMPACT)
     return stack_rows(compactions, cleanup_actions(inventory, ds, policy, committing=compactions))
@@ -145,5 +191,9 @@ def _is_old(ds: Day, policy: Retention) -> Column:
     return F.col("committed_at") < midnight(ds, policy.retain_days)
 
 
+def _has_expired(ds: Day, policy: Retention) -> Column:
+    return _is_old(ds, policy) & (F.col("recency_rank") > policy.retain_last)
+
+
 def _file_actions(files: DataFrame, action: str) -> DataFrame:
     return files.select("table_name", F.lit(action).alias("action"), "file_path", "size_bytes")

@@ -41,7 +41,7 @@ def distinct_customers(silver: DataFrame, log2_buckets: int = 15) -> DataFrame:
 
 
 def order_value_quantiles(silver: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Per product, actual order values that rank near the median and the 90th and 99th percentile."""
+    """Per product, actual order values near the median and the 90th and 99th percentile."""
     estimates = F.percentile_approx("amount", list(_QUANTILES.values()), math.ceil(1 / rank_error))
     return (
         silver.where(is_finite("amount"))
@@ -84,7 +84,8 @@ def bloom_filter(rows: DataFrame, key: str, bits_per_key: int = 12) -> DataFrame
     probed by a join, so it never has to fit on one machine. At 12 bits per key, about 0.5% of
     unknown keys pass it.
     """
-    blocks = max(1, math.ceil(rows.count() * bits_per_key / (_WORD_BITS * len(_BLOCK_WORDS))))
+    (keys,) = rows.agg(F.approx_count_distinct(key)).first()
+    blocks = max(1, math.ceil(keys * bits_per_key / (_WORD_BITS * len(_BLOCK_WORDS))))
     return (
         rows.where(F.isnotnull(key))
         .groupBy(_block_of(key, blocks))

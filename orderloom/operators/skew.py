@@ -108,10 +108,11 @@ def repeat_rows(rows: DataFrame, times: str, name: str, chunk: int = HOT_GROUP_R
     The rows are first spread over tasks in chunks of at most ``chunk`` repeats.
     """
     firsts = F.expr(f"explode(sequence(1L, {times}, {chunk})) AS _first")
+    repeats = F.expr(f"explode(sequence(_first, least(_first + {chunk} - 1, {times})))")
     return (
         rows.where(f"{times} > 0")
         .select("*", firsts)
         .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_first", *rows.columns)
-        .withColumn(name, F.expr(f"explode(sequence(_first, least(_first + {chunk} - 1, {times})))"))
+        .withColumn(name, repeats)
         .drop("_first")
     )

@@ -45,7 +45,7 @@ def fragmented_partitions(
             *more_aggregates,
         )
         .where(F.col("small_files") >= min_small_files)
-        .withColumn("output_files", F.greatest(F.ceil(F.col("small_bytes") / target_bytes), F.lit(1)))
+        .withColumn("output_files", F.expr(f"greatest(ceil(small_bytes / {target_bytes}), 1)"))
     )
 
 

@@ -16,7 +16,7 @@ def upsert(
     newer_by: Sequence[str] = (),
     check_keys: bool = True,
 ) -> DataFrame:
-    """Replace every column of each target row whose key has an update, and insert the other updates.
+    """Replace each target row whose key has an update, and insert the other updates.
 
     Nothing is deleted: repeated target rows stay repeated, and a null key matches nothing. With
     ``newer_by``, an update replaces only rows that are less by those columns. Two updates for one

@@ -62,7 +62,8 @@ def load_batches(records: DataFrame, flow: Flow, store: BatchStore, *, strict: b
         records = transactions.require_valid_amounts(records, flow)
     with cached(transactions.batch_summaries(records, flow)) as summaries:
         failed = summaries.where("failed").select("batch_id", "record_count", "ds")
-        rejects = lookup(transactions.invalid_records(records, flow).drop("ds"), failed, ["batch_id"])
+        invalid = transactions.invalid_records(records, flow).drop("ds")
+        rejects = lookup(invalid, failed, ["batch_id"])
         replace_keys(store.loaded, summaries, "batch_id", summaries.where("NOT failed"))
         replace_keys(store.rejected, summaries, "batch_id", rejects)
     held_back = store.failed_batches().count()

@@ -37,7 +37,7 @@ def compact_tables(
         tasks, replaced = {}, []
         for partition, folders in fragments[table.path].items():
             if sum(folder.small_files for folder in folders) >= min_small_files:
-                tasks[partition] = math.ceil(sum(folder.bytes for folder in folders) / target_bytes)
+                tasks[partition] = _output_files(folders, target_bytes)
                 replaced += [folder.folder for folder in folders]
         if tasks:
             table.replace_folders(replaced, _deal_out(table, replaced, tasks), based_on=base)
@@ -78,6 +78,7 @@ def _folders_with_small_files(
         by_folder = release_files(releases).groupBy("table_name", "folder")
         folders = by_folder.agg(
             F.count_if(is_small(target_bytes)).alias("small_files"),
+            F.count("*").alias("files"),
             F.sum("size_bytes").alias("bytes"),
         )
         for folder in folders.where("small_files > 0").collect():
@@ -85,6 +86,12 @@ def _folders_with_small_files(
     return fragments
 
 
+def _output_files(folders: Sequence[Row], target_bytes: int) -> int:
+    """As many files as the folders' bytes fill, but fewer than they hold now."""
+    filled = math.ceil(sum(folder.bytes for folder in folders) / target_bytes)
+    return max(1, min(filled, sum(folder.files for folder in folders) - 1))
+
+
 def _deal_out(table: Table, folders: Sequence[str], tasks: Mapping[str, int]) -> DataFrame:
     """The folders' rows, with each partition spread evenly over its own number of tasks.
 

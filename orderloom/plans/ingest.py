@@ -3,12 +3,11 @@
 import logging
 import posixpath
 from collections.abc import Mapping
-from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from orderloom.functions.dates import Clock, Day, logical_date, wall_clock
+from orderloom.operators.frames import stack_rows
 from orderloom.operators.landing_reports import file_report, line_shapes, malformed_lines
 from orderloom.operators.orders import conform, stamp_lineage
 from orderloom.schemas import ORDER
@@ -52,20 +51,20 @@ def ingest_files(
     clock: Clock = wall_clock,
 ) -> int:
     """Replace several dates in bronze at once, each from its path; return their total row count."""
-    days = [logical_date(ds) for ds in source_paths]
-    lines = [
-        stamp_lineage(read_lines(warehouse.spark, posixpath.join(landing_root, path)), ds, path, clock)
-        for ds, path in source_paths.items()
-    ]
-    return _replace_days(warehouse, parse_lines(reduce(DataFrame.union, lines)), days) if days else 0
+    if not source_paths:
+        return 0
+    deliveries = []
+    for ds, path in source_paths.items():
+        lines = read_lines(warehouse.spark, posixpath.join(landing_root, path))
+        deliveries.append(stamp_lineage(lines, ds, path, clock))
+    return _replace_days(warehouse, parse_lines(stack_rows(*deliveries)), *source_paths)
 
 
 def land_orders(
     warehouse: Warehouse, orders: DataFrame, ds: Day, source: str, clock: Clock = wall_clock
 ) -> int:
     """Replace a date in bronze with orders from any source, even none; return its row count."""
-    day = logical_date(ds)
-    return _replace_days(warehouse, stamp_lineage(conform(orders, ORDER), day, source, clock), [day])
+    return _replace_days(warehouse, stamp_lineage(conform(orders, ORDER), ds, source, clock), ds)
 
 
 def inspect_landing(lines: DataFrame, repairs: Table) -> DataFrame:
@@ -75,7 +74,7 @@ def inspect_landing(lines: DataFrame, repairs: Table) -> DataFrame:
     return file_report(shapes)
 
 
-def _replace_days(warehouse: Warehouse, landed: DataFrame, days: list[date]) -> int:
+def _replace_days(warehouse: Warehouse, landed: DataFrame, *days: Day) -> int:
     warehouse.create(warehouse.bronze)
     warehouse.bronze.replace_partitions(landed, clear=days)
     stored = warehouse.bronze.read(days).count()

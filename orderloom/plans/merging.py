@@ -98,7 +98,7 @@ def rewrite_keys(
 
     stored, partition = table.read(release=base), table.partition_name()
     with cached(incoming):
-        found = by_key(stored.where(_shares_a_stem(incoming, key, stem_length)), incoming, "semi")
+        found = by_key(stored.where(shares_a_stem(incoming, key, stem_length)), incoming, "semi")
         counts = found.groupBy(key).agg(
             F.count("*").alias("copies"), F.collect_set(partition).alias("partitions")
         )
@@ -114,7 +114,7 @@ def rewrite_keys(
     return affected
 
 
-def _shares_a_stem(incoming: DataFrame, key: str, length: int) -> Column:
+def shares_a_stem(incoming: DataFrame, key: str, length: int) -> Column:
     """A condition that every incoming key meets; simply true if the keys are too scattered."""
     if not length:
         return F.lit(True)

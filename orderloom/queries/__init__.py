@@ -6,3 +6,33 @@ fresh scratch folder, stamps rows by the nightly clock, and leaves its input unt
 
 The ``*_SQL`` constant beside a query states the same result in DuckDB SQL, for the tests.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+_TOPICS = (
+    "landing",
+    "cleaning",
+    "runs",
+    "sales",
+    "diagnostics",
+    "history",
+    "transactions",
+    "upkeep",
+    "streams",
+    "estimates",
+    "models",
+)
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by the name of its function."""
+    return {
+        name: function
+        for module in (import_module(f"{__name__}.{topic}") for topic in _TOPICS)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

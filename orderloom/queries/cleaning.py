@@ -146,7 +146,7 @@ FROM silver.orders WHERE order_date BETWEEN :first_day AND :last_day GROUP BY or
 
 
 def sql_over_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rows and units per table, partition and status, asked of the catalog tables by name in SQL."""
+    """Rows and units per table, partition and status, asked of the catalog tables in SQL."""
     warehouse = open_warehouse(spark, sf_dir, copy=["bronze", "silver"], catalog=True)
     dates = warehouse.bronze.partitions() + warehouse.silver.partitions() or [LAST_MERGED_DS]
     return warehouse.sql(_CENSUS, first_day=min(dates), last_day=max(dates))

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators import diagnostics, duplicates, profiling
-from orderloom.queries.sql_parts import DAY_VERSIONS, IS_VALID, ORDER_DATE
+from orderloom.queries.sql_parts import (
+    DAY_VERSIONS,
+    EXACT_REVENUE,
+    IS_VALID,
+    ORDER_DATE,
+    newest_valid,
+)
 from orderloom.schemas import ORDER_FIELDS
 from orderloom.sources.datasets import read_dataset
 
@@ -74,6 +80,27 @@ FROM judged GROUP BY 1, 2, 3
 """
 
 
+def load_contributions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each load contributes to today's orders and revenue: the stakes if it proves bad."""
+    return diagnostics.load_contributions(read_dataset(spark, sf_dir, "bronze_orders"))
+
+
+LOAD_CONTRIBUTIONS_SQL = f"""
+WITH deliveries AS (
+    SELECT * EXCLUDE (_source), max(_source) AS _source FROM bronze_orders GROUP BY ALL),
+spread AS (
+    SELECT order_id, count(DISTINCT (ingest_ds, _source)) AS loads
+    FROM bronze_orders WHERE {IS_VALID} GROUP BY 1),
+loads AS (SELECT ingest_ds, _source, count(*) AS landed_rows FROM bronze_orders GROUP BY ALL)
+SELECT ingest_ds, _source, landed_rows, count(order_id) AS current_orders,
+    count(*) FILTER (spread.loads = 1) AS sole_orders, {EXACT_REVENUE}::DOUBLE AS revenue
+FROM loads
+LEFT JOIN ({newest_valid("deliveries", "order_id")}) USING (ingest_ds, _source)
+LEFT JOIN spread USING (order_id)
+GROUP BY 1, 2, 3
+"""
+
+
 def quarantine_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which quarantined orders were repaired, are left at an older version, or never got in."""
     return diagnostics.quarantine_recovery(*_bronze_and_silver(spark, sf_dir))
@@ -173,7 +200,7 @@ FROM numbers QUALIFY missing_count > 0
 
 
 def bronze_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Nulls, cardinality and the dominant value's rows, for every order field of each landed day."""
+    """Nulls, cardinality and the dominant value's rows, per order field and landed day."""
     return profiling.column_profile(read_dataset(spark, sf_dir, "bronze_orders"))
 
 
@@ -190,7 +217,7 @@ BRONZE_COLUMN_PROFILE_SQL = "UNION ALL".join(
 
 
 def feed_mix_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Day-to-day shifts in the product, status and quantity mix that row validation lets through."""
+    """Day-to-day shifts in the product, status and quantity mix that validation lets through."""
     return profiling.mix_drift(read_dataset(spark, sf_dir, "bronze_orders"))
 
 
@@ -212,10 +239,12 @@ shares AS (
     WHERE previous_ds IS NOT NULL
     GROUP BY ds, column_name, previous_ds, n, previous_n, cell)
 SELECT ds AS ingest_ds, column_name, previous_ds, sum(abs(share - previous_share)) / 2 AS distance,
-    count(*) FILTER (previous_share = 0) AS new_values, count(*) FILTER (share = 0) AS vanished_values
+    count(*) FILTER (previous_share = 0) AS new_values,
+    count(*) FILTER (share = 0) AS vanished_values
 FROM shares GROUP BY 1, 2, 3
 """
 
 
 def _bronze_and_silver(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_dataset(spark, sf_dir, "bronze_orders"), read_dataset(spark, sf_dir, "silver_orders")
+    bronze = read_dataset(spark, sf_dir, "bronze_orders")
+    return bronze, read_dataset(spark, sf_dir, "silver_orders")

@@ -43,5 +43,5 @@ def approx_known_order_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def audit_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A repeatable sample of 100 accepted and 100 rejected rows per landed day, to check by hand."""
+    """A repeatable sample of 100 accepted and 100 rejected rows per day, to check by hand."""
     return sampling.audit_sample(read_dataset(spark, sf_dir, "bronze_orders"))

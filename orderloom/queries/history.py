@@ -15,7 +15,9 @@ _VERSIONS = f"""
     FROM ({DAY_VERSIONS}) AS version"""
 
 _CHANGED_FIELDS = "concat_ws(',', {})".format(
-    ", ".join(f"if({name} IS DISTINCT FROM previous.{name}, '{name}', NULL)" for name in ORDER_CONTENT)
+    ", ".join(
+        f"if({name} IS DISTINCT FROM previous.{name}, '{name}', NULL)" for name in ORDER_CONTENT
+    )
 )
 
 _BOOKS = f"""
@@ -44,7 +46,7 @@ FROM ({_VERSIONS})
 
 
 def order_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored history of each order's states: the backlog at once, then the latest date on top."""
+    """The stored history of each order's states: the backlog at once, then the latest date."""
     warehouse = open_warehouse(spark, sf_dir, attach=["bronze"])
     days = warehouse.landed_dates()
     extend_history(warehouse, *days[:-1])
@@ -79,7 +81,8 @@ def revenue_restatements(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 REVENUE_RESTATEMENTS_SQL = f"""
-WITH revenues AS (SELECT as_of_ds, order_date, {EXACT_REVENUE} AS exact FROM ({_BOOKS}) GROUP BY 1, 2),
+WITH revenues AS (
+    SELECT as_of_ds, order_date, {EXACT_REVENUE} AS exact FROM ({_BOOKS}) GROUP BY 1, 2),
 runs AS (
     SELECT ingest_ds, lag(ingest_ds) OVER (ORDER BY ingest_ds) AS previous_ds
     FROM bronze_orders GROUP BY ingest_ds)
@@ -104,6 +107,25 @@ FROM ({_VERSIONS}) WHERE previous IS NOT NULL GROUP BY 1, 2
 """
 
 
+def replay_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each landed day, the corrections and revenue that a replay of it alone would undo."""
+    return history.replay_impact(day_versions(read_dataset(spark, sf_dir, "bronze_orders")))
+
+
+REPLAY_IMPACT_SQL = f"""
+WITH versions AS (
+    SELECT ingest_ds, order_id, order_date, ({ORDER_COLUMNS}) AS fields,
+        if(status <> 'CANCELLED', amount::DECIMAL(28, 2), 0) AS earned
+    FROM ({DAY_VERSIONS})),
+latest AS (FROM versions QUALIFY ingest_ds = max(ingest_ds) OVER (PARTITION BY order_id))
+SELECT versions.ingest_ds, count(*) AS orders,
+    count(*) FILTER (versions.fields IS DISTINCT FROM latest.fields) AS reverted_orders,
+    count(*) FILTER (versions.order_date <> latest.order_date) AS moved_orders,
+    sum(versions.earned - latest.earned)::DOUBLE AS revenue_change
+FROM versions JOIN latest USING (order_id) GROUP BY 1
+"""
+
+
 def order_milestones(spark: SparkSession, sf_dir: str) -> DataFrame:
     """When each order was first seen, paid, shipped and cancelled, and how long shipping took."""
     return history.order_milestones(read_dataset(spark, sf_dir, "bronze_orders"))

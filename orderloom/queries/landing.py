@@ -106,7 +106,7 @@ _JSON_FIELDS = f"""
             WHEN 'BIGINT' THEN 'integer' WHEN 'UBIGINT' THEN 'integer' ELSE lower(field.type)
         END AS json_kind
     FROM ({JSON_LINES}) AS line, json_each(line.doc) AS field
-    QUALIFY row_number() OVER (PARTITION BY file_path, line_no, field.key ORDER BY field.id DESC) = 1
+    QUALIFY field.id = max(field.id) OVER (PARTITION BY file_path, line_no, field.key)
 """
 
 LANDING_SCHEMA_DRIFT_SQL = f"""

@@ -27,7 +27,7 @@ def frequent_product_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def cancellation_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The last week's orders with their risk of cancellation, by a model stored from earlier ones."""
+    """The last week's orders with their risk of cancellation, learned from earlier ones."""
     orders = read_dataset(spark, sf_dir, "silver_orders").where(F.isnotnull("status"))
     model = scratch_path(spark, "cancellation-model")
     cancellation.train(orders.where(F.col("order_date") < HELD_OUT_FROM), model)
@@ -36,7 +36,7 @@ def cancellation_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def product_demand_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each product's daily units in the last week, beside what earlier weeks would have forecast."""
+    """Each product's daily units in the last week, beside the forecast from earlier weeks."""
     silver = read_dataset(spark, sf_dir, "silver_orders")
     held_out = silver.where(F.col("order_date") >= HELD_OUT_FROM)
     return demand.with_actuals(demand.forecast_units(silver, HELD_OUT_FROM), held_out)

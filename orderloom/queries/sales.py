@@ -58,7 +58,8 @@ def sales_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 SALES_ROLLUP_SQL = f"""
 WITH periods AS (
-    SELECT 'week' AS grain, date_trunc('week', order_date)::DATE AS period_start, * FROM silver_orders
+    SELECT 'week' AS grain, date_trunc('week', order_date)::DATE AS period_start, *
+    FROM silver_orders
     UNION ALL SELECT 'month', date_trunc('month', order_date)::DATE, * FROM silver_orders
     UNION ALL SELECT 'all', NULL, * FROM silver_orders)
 SELECT grain, period_start, false AS all_products, product_id, {SALES_MEASURES}
@@ -115,7 +116,8 @@ WITH weeks AS (
     SELECT customer_id, date_trunc('week', order_date)::DATE AS week
     FROM silver_orders WHERE customer_id IS NOT NULL AND status <> 'CANCELLED'),
 cohorts AS (
-    SELECT customer_id, min(week) AS cohort_week, count(*) OVER (PARTITION BY min(week)) AS cohort_size
+    SELECT customer_id, min(week) AS cohort_week,
+        count(*) OVER (PARTITION BY min(week)) AS cohort_size
     FROM weeks GROUP BY customer_id)
 SELECT cohort_week, ((week - cohort_week) // 7)::INT AS weeks_since, cohort_size,
     count(DISTINCT customer_id) AS active_customers, active_customers / cohort_size AS retention

@@ -94,6 +94,7 @@ ITEMISED_BATCHES = """
         total_amount::HUGEINT * 11 / 10 AS total_with_tax,
         if(failed, NULL, count(*) FILTER (amount::HUGEINT * 11 >= 5000)) AS high_value_count,
         total_with_tax >= 5000 AS needs_review,
-        CASE needs_review WHEN true THEN 'load_high_value' WHEN false THEN 'load_normal' END AS route
+        CASE needs_review WHEN true THEN 'load_high_value' WHEN false THEN 'load_normal' END
+            AS route
     FROM itemised_transactions
     GROUP BY batch_id"""

@@ -14,7 +14,8 @@ _WITH_TAX = "amount::HUGEINT * 11 / 10"
 _SIMPLE_BATCHES = """
     SELECT batch_id, min(ds) AS ds, count(*) AS record_count, count(amount) < count(*) AS failed,
         if(failed, NULL, sum(amount) * 11 / 10) AS total, total > 1000 AS needs_review,
-        CASE needs_review WHEN true THEN 'load_high_value' WHEN false THEN 'load_normal' END AS route
+        CASE needs_review WHEN true THEN 'load_high_value' WHEN false THEN 'load_normal' END
+            AS route
     FROM simple_transactions GROUP BY batch_id"""
 
 
@@ -51,7 +52,8 @@ def require_positive_amount(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 INVALID_AMOUNTS_SQL = """
-SELECT batch_id, id, amount, 'Invalid amount for record ' || coalesce(id::VARCHAR, 'None') AS message
+SELECT batch_id, id, amount,
+    'Invalid amount for record ' || coalesce(id::VARCHAR, 'None') AS message
 FROM itemised_transactions WHERE amount IS NULL OR amount <= 0
 """
 
@@ -88,8 +90,9 @@ def review_queue(spark: SparkSession, sf_dir: str) -> DataFrame:
 REVIEW_QUEUE_SQL = f"""
 SELECT dense_rank() OVER (ORDER BY total_amount DESC, batch_id) AS queue_position,
     batch_id, total_with_tax AS batch_total,
-    row_number() OVER (PARTITION BY batch_id ORDER BY amount DESC, id NULLS LAST, customer NULLS LAST)
-        AS record_no,
+    row_number() OVER (
+        PARTITION BY batch_id ORDER BY amount DESC, id NULLS LAST, customer NULLS LAST
+    ) AS record_no,
     id, customer, {_WITH_TAX} AS amount_with_tax, amount_with_tax >= 500 AS high_value
 FROM itemised_transactions JOIN ({ITEMISED_BATCHES}) USING (batch_id) WHERE needs_review
 """

@@ -26,7 +26,8 @@ _FREED_FILES = """
         ON remover.table_name = file.table_name AND remover.snapshot_id = removed_snapshot_id
     WHERE NOT EXISTS (
         SELECT 1 FROM versions
-        WHERE table_name = file.table_name AND NOT expired AND recency_rank > remover.recency_rank)"""
+        WHERE table_name = file.table_name AND NOT expired
+            AND recency_rank > remover.recency_rank)"""
 
 
 def compaction_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -50,7 +51,9 @@ def expire_versions(spark: SparkSession, sf_dir: str, ds: Day = LISTING_DS) -> D
     return expire_history(read_dataset(spark, sf_dir, "table_snapshots"), ds)
 
 
-EXPIRE_VERSIONS_SQL = f"SELECT *, {_IS_OLD} AND recency_rank > 5 AS expired FROM ({_RANKED_VERSIONS})"
+EXPIRE_VERSIONS_SQL = f"""
+SELECT *, {_IS_OLD} AND recency_rank > 5 AS expired FROM ({_RANKED_VERSIONS})
+"""
 
 
 def expired_data_files(spark: SparkSession, sf_dir: str, ds: Day = LISTING_DS) -> DataFrame:
@@ -63,6 +66,26 @@ def expired_data_files(spark: SparkSession, sf_dir: str, ds: Day = LISTING_DS) -
 EXPIRED_DATA_FILES_SQL = f"WITH versions AS ({EXPIRE_VERSIONS_SQL}) {_FREED_FILES}"
 
 
+def retention_savings(spark: SparkSession, sf_dir: str, ds: Day = LISTING_DS) -> DataFrame:
+    """The versions, files and bytes that each of five retention periods would give up."""
+    snapshots = read_dataset(spark, sf_dir, "table_snapshots")
+    return retention.retention_savings(snapshots, read_dataset(spark, sf_dir, "data_files"), ds)
+
+
+RETENTION_SAVINGS_SQL = "UNION ALL".join(
+    f"""(
+    WITH versions AS (
+        SELECT *, committed_at < {_MIDNIGHT} - to_hours(24 * {days}) AND recency_rank > 5 AS expired
+        FROM ({_RANKED_VERSIONS}))
+    SELECT {days} AS retain_days,
+        (SELECT count(*) FROM versions WHERE expired) AS snapshots_expired,
+        count(*) AS files_freed, coalesce(sum(size_bytes), 0)::BIGINT AS bytes_freed
+    FROM ({_FREED_FILES}) HAVING EXISTS (FROM versions))
+    """
+    for days in (1, 3, 7, 14, 30)
+)
+
+
 def orphan_files(spark: SparkSession, sf_dir: str, ds: Day = LISTING_DS) -> DataFrame:
     """Stored files that no version lists and that are too old to belong to a running writer."""
     objects = read_dataset(spark, sf_dir, "stored_objects")
@@ -127,7 +150,7 @@ WHERE stored.size_bytes IS DISTINCT FROM listed.size_bytes
 
 
 def storage_footprint(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each table's bytes as live data, history and unreferenced files, to show where upkeep pays."""
+    """Each table's bytes as live data, history and unreferenced files: where upkeep pays."""
     objects = read_dataset(spark, sf_dir, "stored_objects")
     return storage.storage_footprint(objects, read_dataset(spark, sf_dir, "data_files"))
 
@@ -159,7 +182,8 @@ WITH RECURSIVE links AS (
         ON parent.snapshot_id = child.parent_id AND parent.table_name = child.table_name
     WHERE (parent.committed_at, parent.snapshot_id) < (child.committed_at, child.snapshot_id)),
 paths AS (
-    SELECT snapshot_id, table_name, snapshot_id AS ancestor_id, 0::BIGINT AS steps FROM table_snapshots
+    SELECT snapshot_id, table_name, snapshot_id AS ancestor_id, 0::BIGINT AS steps
+    FROM table_snapshots
     UNION ALL
     SELECT snapshot_id, table_name, parent_id, steps + 1
     FROM paths JOIN links ON child_id = ancestor_id),

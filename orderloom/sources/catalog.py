@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from orderloom.functions.sql import sql_name, sql_text
 from orderloom.scratch import is_scratch
+from orderloom.sources.files import make_folder
 from orderloom.sources.table import Release, Table, partition_values
 
 _PATH_PROPERTY = "orderloom.path"
@@ -27,7 +28,7 @@ def unregister_scratch_table(spark: SparkSession, name: str) -> None:
 
 
 class CatalogTable(Table):
-    """A partitioned table that is also registered, for reading, as an external catalog table.
+    """A table that is also registered, for reading, as an external catalog table.
 
     Each publish points the catalog's partitions at their new folders. SQL readers see every
     partition whole, but a change to several partitions reaches them one partition at a time.
@@ -61,10 +62,14 @@ class CatalogTable(Table):
     def _register(self) -> int:
         """Add the table to the catalog if it is absent, and return which release that shows."""
         if not self.spark.catalog.tableExists(self.name):
+            partition = ", ".join(self.partition_by)
+            layout = f"PARTITIONED BY ({partition})" if partition else ""
+            # Until its first release the table points at a folder that stays empty.
+            nowhere = f"{self.path}/unpublished"
+            make_folder(self.spark, nowhere)
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) USING parquet "
-                f"PARTITIONED BY ({', '.join(self.partition_by)}) "
-                f"LOCATION {sql_text(self.data_path)} "
+                f"{layout} LOCATION {sql_text(nowhere)} "
                 f"TBLPROPERTIES ('{_PATH_PROPERTY}' = {sql_text(self.path)})"
             )
         properties = _properties(self.spark, self.name)
@@ -73,33 +78,39 @@ class CatalogTable(Table):
         return int(properties.get(_RELEASE_PROPERTY, 0))
 
     def _show(self, release: Release, shown_number: int) -> None:
-        """Point the catalog's partitions at a release's folders."""
+        """Point the catalog at a release's folders. If this is stopped, the next call ends it."""
         if shown_number == release.number:
             return
-        # If the catalog missed a release, or was stopped while taking one over, nothing is sure.
+        if self.partition_by:
+            changes = self._partition_changes(release, shown_number)
+        else:
+            changes = [f"SET LOCATION {self._location(folder)}" for folder in release.folders]
+        for change in [*changes, f"SET TBLPROPERTIES ('{_RELEASE_PROPERTY}' = {release.number})"]:
+            self.spark.sql(f"ALTER TABLE {self.name} {change}")
+        self.spark.catalog.refreshTable(self.name)
+
+    def _partition_changes(self, release: Release, shown_number: int) -> list[str]:
         in_place = set()
-        if 0 < shown_number == release.number - 1:
-            with suppress(FileNotFoundError):
-                in_place = set(self._load_release(self._release_path(shown_number)).folders)
+        with suppress(FileNotFoundError):
+            in_place = set(self._load_release(self._release_path(shown_number)).folders)
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         known = {self._partition_spec(f"/{levels}") for (levels,) in listed}
-
         wanted = {self._partition_spec(folder): folder for folder in release.folders}
+
         added, changes = [], []
         for spec, folder in wanted.items():
-            location = sql_text(f"{self.data_path}/{folder}")
             if spec not in known:
-                added.append(f"{spec} LOCATION {location}")
+                added.append(f"{spec} LOCATION {self._location(folder)}")
             elif folder not in in_place:
-                changes.append(f"{spec} SET LOCATION {location}")
+                changes.append(f"{spec} SET LOCATION {self._location(folder)}")
         if added:
             changes.append(f"ADD IF NOT EXISTS {' '.join(added)}")
         if dropped := known - wanted.keys():
             changes.append(f"DROP IF EXISTS {', '.join(dropped)}")
-        changes.append(f"SET TBLPROPERTIES ('{_RELEASE_PROPERTY}' = '{release.number}')")
-        for change in changes:
-            self.spark.sql(f"ALTER TABLE {self.name} {change}")
-        self.spark.catalog.refreshTable(self.name)
+        return changes
+
+    def _location(self, folder: str) -> str:
+        return sql_text(f"{self.data_path}/{folder}")
 
     def _partition_spec(self, folder: str) -> str:
         pairs = zip(self.partition_by, partition_values(folder), strict=True)

@@ -2,18 +2,20 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.functions.dates import Day, logical_date
 from orderloom.functions.json_lines import is_blank, iso_timestamp, with_json_record
-from orderloom.schemas import ORDER, STRING, TIMESTAMP, schema_of
+from orderloom.operators.skew import running_total
+from orderloom.schemas import LANDING_LINES, ORDER, STRING, TIMESTAMP, schema_of
 from orderloom.sources import files
 from orderloom.sources.datasets import MICRO_BATCH_BYTES
 
 ORDERS_FOLDER = "landing/orders"
 
+_ALL_DAYS = f"{ORDERS_FOLDER}/dt=*"
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 
@@ -51,26 +53,25 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType | None =
     return parse_lines(read_lines(spark, path), schema)
 
 
+def read_numbered_lines(spark: SparkSession, landing_root: str, *days: Day) -> DataFrame:
+    """The lines of some dates' files, or of all, with the columns of ``LANDING_LINES``.
+
+    A large file is read and numbered by many tasks.
+    """
+    folders = [day_folder(ds) for ds in days] or [_ALL_DAYS]
+    text = spark.read.options(**_TEXT_OPTIONS).text([f"{landing_root}/{name}" for name in folders])
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    lines = _with_origin(text, place)
+    numbered = running_total(lines, ["file_path"], ["place"], F.lit(1), "line_no")
+    return numbered.select(LANDING_LINES.names)
+
+
 def stream_lines(
     spark: SparkSession, landing_root: str, batch_bytes: int = MICRO_BATCH_BYTES
 ) -> DataFrame:
-    """Lines of order files as the files appear: ``raw_line``, ``ds`` and ``file_path``.
-
-    ``file_path`` is relative to the root. A restored file goes by the path it first had.
-    """
-    path = files.percent_decoded(F.col("_metadata.file_path"))
-    relative = F.regexp_extract(path, f"/({ORDERS_FOLDER}/dt=.*)", 1)
-    origin = files.percent_decoded(F.regexp_extract("relative", "/origin=([^/]+)/", 1))
-    return (
-        spark.readStream.options(**_TEXT_OPTIONS, maxBytesPerTrigger=batch_bytes)
-        .text(f"{landing_root}/{ORDERS_FOLDER}/dt=*")
-        .select("value", relative.alias("relative"))
-        .select(
-            F.col("value").alias("raw_line"),
-            F.regexp_extract("relative", "/dt=([^/]+)/", 1).cast("date").alias("ds"),
-            F.coalesce(F.nullif(origin, F.lit("")), "relative").alias("file_path"),
-        )
-    )
+    """Lines of order files as the files appear: ``raw_line``, ``ds`` and ``file_path``."""
+    reader = spark.readStream.options(**_TEXT_OPTIONS, maxBytesPerTrigger=batch_bytes)
+    return _with_origin(reader.text(f"{landing_root}/{_ALL_DAYS}"))
 
 
 def restore_files(lines: DataFrame, landing_root: str) -> list[date]:
@@ -83,3 +84,16 @@ def restore_files(lines: DataFrame, landing_root: str) -> list[date]:
     by_file.write.partitionBy("dt", "origin").text(target)
     folders = files.matches(lines.sparkSession, f"{target}/dt=*")
     return [logical_date(folder.rpartition("=")[2]) for folder in folders]
+
+
+def _with_origin(text: DataFrame, *more: Column) -> DataFrame:
+    """Lines with their date and their path below the root. A restored file keeps its first path."""
+    path = files.percent_decoded(F.col("_metadata.file_path"))
+    relative = F.regexp_extract(path, f"/({ORDERS_FOLDER}/dt=.*)", 1).alias("file_path")
+    first_path = files.percent_decoded(F.regexp_extract("file_path", "/origin=([^/]+)/", 1))
+    return text.select(F.col("value").alias("raw_line"), relative, *more).withColumns(
+        {
+            "ds": F.regexp_extract("file_path", "/dt=([^/]+)/", 1).cast("date"),
+            "file_path": F.coalesce(F.nullif(first_path, F.lit("")), "file_path"),
+        }
+    )

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,6 +16,23 @@ from orderloom.sources.table import Table
 NAMESPACES = ("bronze", "silver", "gold")
 
 
+class _Layout(NamedTuple):
+    schema: StructType
+    partition_by: Sequence[str]
+    sort_by: Sequence[str] = ()
+
+
+_LAYOUTS = {
+    "bronze.orders": _Layout(schemas.BRONZE, ["ingest_ds"]),
+    "silver.orders": _Layout(schemas.SILVER, ["order_date"], ["order_id"]),
+    "silver.orders_quarantine": _Layout(schemas.QUARANTINE, ["ingest_ds"]),
+    "silver.order_changes": _Layout(schemas.ORDER_CHANGES, ["ingest_ds"]),
+    "silver.order_history": _Layout(schemas.ORDER_HISTORY, ["valid_from"], ["order_id"]),
+    "gold.daily_product_sales": _Layout(schemas.PRODUCT_SALES, ["order_date"]),
+    "gold.customer_sales": _Layout(schemas.CUSTOMER_SALES, []),
+}
+
+
 class AttachedLayer:
     """Rows that another system stores. Jobs read them in place by date and never write them."""
 
@@ -61,23 +79,13 @@ class Warehouse:
         self._catalog = catalog
         self._prefix = prefix
 
-        if bronze is None:
-            self.bronze = self._declare("bronze.orders", schemas.BRONZE, "ingest_ds")
-        else:
-            self.bronze = AttachedLayer(bronze, "ingest_ds")
-        if silver is None:
-            self.silver = self._declare("silver.orders", schemas.SILVER, "order_date", ["order_id"])
-        else:
-            self.silver = AttachedLayer(silver, "order_date")
-        self.quarantine = self._declare("silver.orders_quarantine", schemas.QUARANTINE, "ingest_ds")
-        self.changes = self._declare("silver.order_changes", schemas.ORDER_CHANGES, "ingest_ds")
-        self.history = self._declare(
-            "silver.order_history", schemas.ORDER_HISTORY, "valid_from", ["order_id"]
-        )
-        self.sales = self._declare("gold.daily_product_sales", schemas.PRODUCT_SALES, "order_date")
-        self.customers = self._declare(
-            "gold.customer_sales", schemas.CUSTOMER_SALES, "refreshed_ds", ["customer_id"]
-        )
+        self.bronze = self._layer("bronze.orders", bronze)
+        self.silver = self._layer("silver.orders", silver)
+        self.quarantine = self._declare("silver.orders_quarantine")
+        self.changes = self._declare("silver.order_changes")
+        self.history = self._declare("silver.order_history")
+        self.sales = self._declare("gold.daily_product_sales")
+        self.customers = self._declare("gold.customer_sales")
 
     def create(self, *tables: Table) -> None:
         """Create the namespaces and the given tables, or all tables, where they are absent."""
@@ -95,11 +103,13 @@ class Warehouse:
         """Run SQL over the created tables, with each ``:name`` bound to a checked date."""
         return self.spark.sql(statement, {name: logical_date(ds) for name, ds in dates.items()})
 
-    def _declare(
-        self, name: str, schema: StructType, partition: str, sort_by: Sequence[str] = ()
-    ) -> Table:
-        path = f"{self.root}/{name.replace('.', '/')}"
-        layout = (self.spark, path, schema, [partition], sort_by)
-        table = CatalogTable(self._prefix + name, *layout) if self._catalog else Table(*layout)
+    def _layer(self, name: str, attached: DataFrame | None) -> Table | AttachedLayer:
+        if attached is None:
+            return self._declare(name)
+        return AttachedLayer(attached, *_LAYOUTS[name].partition_by)
+
+    def _declare(self, name: str) -> Table:
+        place = (self.spark, f"{self.root}/{name.replace('.', '/')}", *_LAYOUTS[name])
+        table = CatalogTable(self._prefix + name, *place) if self._catalog else Table(*place)
         self.tables[name] = table
         return table

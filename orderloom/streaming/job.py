@@ -1,13 +1,15 @@
 """What all streaming jobs share: a root folder, a checkpoint and a trigger."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
-from contextlib import nullcontext
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from orderloom.operators.skew import lookup
 from orderloom.plans.compaction import compact_tables
 from orderloom.scratch import cached
 from orderloom.session import session_settings
@@ -24,6 +26,22 @@ def start_stream(writer: DataStreamWriter, root: str, interval: str | None) -> S
     return writer.option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger).start()
 
 
+@contextmanager
+def marking_new(rows: DataFrame, table: Table, key: Sequence[str]) -> Iterator[DataFrame]:
+    """Add ``is_new`` to rows that are unique by ``key``: their partition does not hold it yet.
+
+    The stored rows are first cut down to the batch's keys, so a small batch never shuffles them.
+    """
+    if not table.current().folders:
+        yield rows.withColumn("is_new", F.lit(True))
+        return
+    with cached(rows):
+        stored = table.read(table.partitions_of(rows)).select(*key)
+        shared = lookup(stored, rows.select(*key), key, "semi", match_nulls=True)
+        seen = shared.distinct().withColumn("is_new", F.lit(False))
+        yield lookup(rows, seen, key, "left", match_nulls=True).fillna({"is_new": True})
+
+
 class StreamJob(ABC):
     """A stream whose micro-batches are applied to tables under one root folder.
 
@@ -57,7 +75,11 @@ class StreamJob(ABC):
         """Bring the tables up to date with one micro-batch."""
 
     def _table(
-        self, name: str, schema: StructType, partition_by: Sequence[str], sort_by: Sequence[str] = ()
+        self,
+        name: str,
+        schema: StructType,
+        partition_by: Sequence[str],
+        sort_by: Sequence[str] = (),
     ) -> Table:
         table = Table(self.spark, f"{self.root}/{name}", schema, partition_by, sort_by)
         self.tables.append(table)

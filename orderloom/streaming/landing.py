@@ -8,7 +8,7 @@ from orderloom.functions.dates import Clock, wall_clock
 from orderloom.schemas import BRONZE, DATE, ORDER, schema_of
 from orderloom.sources.datasets import stream_parquet
 from orderloom.sources.landing import parse_lines
-from orderloom.streaming.job import StreamJob, start_stream
+from orderloom.streaming.job import StreamJob, marking_new, start_stream
 
 
 class LiveBronze:
@@ -52,7 +52,5 @@ class ResendFilter(StreamJob):
         return stream.select(self.deliveries.schema.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        emitted = self.deliveries.read(self.deliveries.partitions_of(batch))
-        marked = batch.withColumn("seen", F.lit(False)).union(emitted.withColumn("seen", F.lit(True)))
-        contents = marked.groupBy(batch.columns).agg(F.bool_or("seen").alias("seen"))
-        self._append_once(self.deliveries, contents.where("NOT seen"), batch_id)
+        with marking_new(batch.distinct(), self.deliveries, batch.columns) as contents:
+            self._append_once(self.deliveries, contents.where("is_new"), batch_id)

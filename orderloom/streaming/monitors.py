@@ -9,7 +9,7 @@ from orderloom.operators.orders import valid_orders
 from orderloom.operators.quality import QUARANTINE_LIMIT
 from orderloom.plans.merging import replace_keys
 from orderloom.schemas import BOOLEAN, DATE, DOUBLE, LONG, STRING, TIMESTAMP, schema_of
-from orderloom.streaming.job import StreamJob
+from orderloom.streaming.job import StreamJob, marking_new
 
 LATE_AFTER_HOURS = 24
 
@@ -17,7 +17,12 @@ _LOAD_HOURS = schema_of(
     window_start=TIMESTAMP, landed_rows=LONG, invalid_rows=LONG, invalid_ratio=DOUBLE, alert=BOOLEAN
 )
 _ORDER_ARRIVALS = schema_of(
-    window_start=TIMESTAMP, order_id=STRING, deliveries=LONG, late_deliveries=LONG, order_date=DATE
+    window_start=TIMESTAMP,
+    order_id=STRING,
+    deliveries=LONG,
+    late_deliveries=LONG,
+    is_new=BOOLEAN,
+    order_date=DATE,
 )
 _ORDER_HOURS = schema_of(
     window_start=TIMESTAMP, deliveries=LONG, orders=LONG, late_deliveries=LONG, order_date=DATE
@@ -53,7 +58,7 @@ class HourlyOrders(StreamJob):
     """Publishes in ``hours`` the deliveries, distinct orders and late deliveries per order hour.
 
     An exact distinct count has to remember every order of every hour. That memory is the table
-    ``arrivals``, from which the dates that a micro-batch touches are counted again.
+    ``arrivals``. It marks an order's first arrival in an hour, so the figures are plain sums.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -70,16 +75,18 @@ class HourlyOrders(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = batch.groupBy("order_date", "window_start", "order_id").agg(
+        key = ["order_date", "window_start", "order_id"]
+        arrivals = batch.groupBy(*key).agg(
             F.count("*").alias("deliveries"), F.count_if("late").alias("late_deliveries")
         )
-        self._append_once(self.arrivals, arrivals, batch_id)
+        with marking_new(arrivals, self.arrivals, key) as marked:
+            self._append_once(self.arrivals, marked, batch_id)
         if dates := self.hours.partitions_of(batch):
             hours = self.arrivals.read(dates).groupBy("order_date", "window_start")
             self.hours.replace_partitions(
                 hours.agg(
                     F.sum("deliveries").alias("deliveries"),
-                    F.count_distinct("order_id").alias("orders"),
+                    F.count_if("is_new").alias("orders"),
                     F.sum("late_deliveries").alias("late_deliveries"),
                 )
             )

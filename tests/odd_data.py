@@ -99,8 +99,8 @@ def _silver(rng: random.Random) -> list[dict]:
         }
         for number in range(260)
     ]
-    nothing_to_sum = rows[0] | {"product_id": 99, "customer_id": 99, "quantity": None, "amount": None}
-    return rows + rows[:20] + [nothing_to_sum]
+    nothing_to_sum = {"product_id": 99, "customer_id": 99, "quantity": None, "amount": None}
+    return rows + rows[:20] + [rows[0] | nothing_to_sum]
 
 
 def _lines(rng: random.Random) -> list[dict]:
@@ -181,7 +181,9 @@ def _data_files(rng: random.Random, snapshots: list[dict]) -> list[dict]:
 
 def _objects(rng: random.Random, data_files: list[dict]) -> list[dict]:
     strays = ["_root/data/1.PARQUET", "_root/data/é 1", "a/_SUCCESS", "a/.1.crc", "_top", "a/"]
-    objects = [file | {"size_bytes": rng.choice([file["size_bytes"]] * 9 + [5])} for file in data_files]
+    objects = [
+        file | {"size_bytes": rng.choice([file["size_bytes"]] * 9 + [5])} for file in data_files
+    ]
     objects = objects[10:] + [
         {"file_path": f"{path}{copy or ''}", "table_name": table, "size_bytes": size}
         for copy, (table, size) in enumerate([("busy", 7), ("idle", 9), ("only stored", 0)])

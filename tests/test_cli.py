@@ -2,6 +2,7 @@ import pytest
 
 from orderloom.cli import main
 from orderloom.schemas import BRONZE
+from orderloom.sources.landing import day_folder
 from orderloom.streaming.monitors import QualityMonitor
 from tests.builders import landed, order, write_json_lines, write_parquet
 from tests.comparison import rows_of
@@ -19,6 +20,9 @@ def test_jobs_hand_over_through_the_stored_tables(spark, tmp_path, shop, capsys)
     assert "gold not empty" in capsys.readouterr().err
     for command in ("clean", "aggregate", "gate", "customers", "history", "maintain"):
         assert main([command, *day]) == 0
+    assert main(["reconcile", *shop]) == 0
+    customers = spark.table(f"{shop[-1]}gold.customer_sales")
+    assert rows_of(customers.groupBy().sum("orders")) == [(300,)]
 
     statement = f"SELECT sum(orders) FROM {shop[-1]}gold.daily_product_sales WHERE order_date = :ds"
     output = str(tmp_path / "answer")
@@ -40,7 +44,8 @@ def test_a_bad_date_is_refused_before_anything_runs(tmp_path, shop):
 
 def test_a_batch_load_shows_the_records_to_fix(spark, tmp_path, odd_data, capsys):
     source = f"{odd_data}/itemised_transactions.parquet"
-    assert main(["load-batches", "--flow", "itemised", "--source", source, "--root", str(tmp_path)]) == 0
+    options = ["--flow", "itemised", "--source", source, "--root", str(tmp_path)]
+    assert main(["load-batches", *options]) == 0
     assert "Invalid amount for record" in capsys.readouterr().out
 
 
@@ -48,9 +53,21 @@ def test_a_stream_works_off_its_folder(spark, tmp_path):
     write_parquet(tmp_path / "in" / "rows.parquet", [landed("a")] * 19 + [landed(None)], BRONZE)
     root = str(tmp_path / "monitor")
     assert main(["stream", "quality", "--source", str(tmp_path / "in"), "--root", root]) == 0
-    assert rows_of(QualityMonitor(spark, root).hours.read(), "invalid_ratio", "alert") == [(0.05, True)]
+    hours = QualityMonitor(spark, root).hours.read()
+    assert rows_of(hours, "invalid_ratio", "alert") == [(0.05, True)]
+    assert main(["sweep-stream", "quality", "--root", root, "--ds", "2025-03-01"]) == 0
+
+
+def test_inspecting_a_date_names_its_first_broken_line(spark, tmp_path):
+    lines = [order("a"), "", "{cut off for the test", order("b")]
+    write_json_lines(tmp_path / day_folder("2025-03-01") / "a.json", lines)
+    output = str(tmp_path / "report")
+    options = ["--source", str(tmp_path), "--root", str(tmp_path / "shop"), "--output", output]
+    assert main(["inspect", *options, "--ds", "2025-03-01"]) == 0
+    report = rows_of(spark.read.parquet(output))
+    assert report == [("landing/orders/dt=2025-03-01/a.json", 4, 1, 1, 3, 0, 0)]
 
 
 def test_a_query_is_found_by_name(spark, small_data, capsys):
-    assert main(["query", "sales.touched_partitions", "--data", small_data]) == 0
+    assert main(["query", "touched_partitions", "--data", small_data]) == 0
     assert "rows_to_read" in capsys.readouterr().out

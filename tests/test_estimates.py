@@ -58,7 +58,8 @@ def test_the_filter_passes_every_stored_id_and_few_others(spark, folder):
     )
     answers = rows_of(estimates.approx_known_order_filter(spark, folder))
     assert [key for key, _ in answers] == [key for key, _ in truth]
-    outcomes = Counter((known, maybe) for (_, known), (_, maybe) in zip(truth, answers, strict=True))
+    known = dict(truth)
+    outcomes = Counter((known[key], maybe) for key, maybe in answers)
     assert outcomes[True, True] > 0 == outcomes[True, False]
     assert outcomes[False, True] <= 0.02 * outcomes[False, False] + 1
 

@@ -30,7 +30,8 @@ def test_the_feed_published_day_by_day_equals_the_whole_feed(warehouse, versions
         publish_changes(warehouse, ds)
     feed = warehouse.changes.read()
     assert_same_rows(feed, change_feed(versions))
-    assert rows_of(feed.where("ingest_ds > '2025-03-01'"), "change_kind", "changed_fields", "moved") == [
+    later = feed.where("ingest_ds > '2025-03-01'")
+    assert rows_of(later, "change_kind", "changed_fields", "moved") == [
         ("unchanged", "", False),
         ("update", "quantity,order_ts", True),
         ("update", "status", False),
@@ -55,7 +56,8 @@ def test_a_redelivered_latest_date_reopens_the_versions_it_had_closed(spark, war
     extend_history(warehouse, *DAYS)
     warehouse.bronze.replace_partitions(frame(spark, [landed("new", on=4)], BRONZE))
     extend_history(warehouse, day(4))
-    assert_same_rows(warehouse.history.read(), version_history(day_versions(warehouse.bronze.read())))
+    rebuilt = version_history(day_versions(warehouse.bronze.read()))
+    assert_same_rows(warehouse.history.read(), rebuilt)
 
     with pytest.raises(ValueError, match="2025-03-04"):
         extend_history(warehouse, day(2))

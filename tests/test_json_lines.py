@@ -1,4 +1,4 @@
-"""Line parsing, against Python's own JSON reader. All lines are made up and corrupted on purpose."""
+"""Line parsing, against Python's JSON reader. All lines are made up and corrupted on purpose."""
 
 import json
 import random
@@ -10,7 +10,8 @@ from orderloom.functions.json_lines import iso_timestamp
 from orderloom.operators.landing_reports import schema_drift
 from orderloom.plans.ingest import inspect_landing
 from orderloom.schemas import LANDING_LINES, STRING, schema_of
-from orderloom.sources.landing import parse_lines, read_json_lines
+from orderloom.session import session_settings
+from orderloom.sources.landing import day_folder, parse_lines, read_json_lines, read_numbered_lines
 from orderloom.sources.table import Table
 from tests.builders import at, day, frame, order, write_json_lines
 from tests.comparison import rows_of
@@ -101,7 +102,9 @@ def test_only_a_well_typed_value_of_a_well_formed_object_is_read(spark):
 def test_schema_drift_counts_each_name_by_its_last_value(spark):
     lines = damaged_lines()
     expected = Counter(
-        (name, KINDS[type(value)]) for line in lines for name, value in (as_object(line) or {}).items()
+        (name, KINDS[type(value)])
+        for line in lines
+        for name, value in (as_object(line) or {}).items()
     )
     drift = schema_drift(landing_lines(spark, lines))
     assert rows_of(drift, "field_name", "json_kind", "line_count") == sorted(
@@ -140,3 +143,16 @@ def test_files_can_be_read_with_an_inferred_schema(spark, tmp_path):
     write_json_lines(tmp_path / "orders.json", [order("a", channel="web"), "", "cut {"])
     inferred = read_json_lines(spark, str(tmp_path), schema=None)
     assert rows_of(inferred, "order_id", "channel") == [(None, None), ("a", "web")]
+
+
+def test_lines_keep_their_numbers_when_a_file_is_read_by_many_tasks(spark, tmp_path):
+    names = {number: f"{day_folder(day(number))}part {number}.json" for number in (1, 2, 3)}
+    for name in names.values():
+        write_json_lines(tmp_path / name, [f"line {n}" * (n % 7) for n in range(1, 2001)])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        lines = read_numbered_lines(spark, tmp_path, day(1), day(3))
+    assert rows_of(lines) == [
+        (names[number], n, day(number), f"line {n}" * (n % 7))
+        for number in (1, 3)
+        for n in range(1, 2001)
+    ]

@@ -31,8 +31,9 @@ def test_upsert_with_a_guard_ignores_older_updates(spark):
 
 
 def test_two_updates_for_one_key_fail_the_merge(spark, warehouse):
+    updates = frame(spark, [stored("a", 1), stored("a", 2)], SILVER)
     with pytest.raises(PySparkException, match="More than one update for order_id a"):
-        merge_into(warehouse.silver, frame(spark, [stored("a", 1), stored("a", 2)], SILVER), "order_id")
+        merge_into(warehouse.silver, updates, "order_id")
     assert warehouse.silver.partitions() == []
 
 
@@ -72,4 +73,5 @@ def test_replace_keys_deletes_the_keys_that_have_no_new_rows(spark, warehouse):
     warehouse.silver.overwrite(frame(spark, [stored("a"), stored("b"), stored(None)], SILVER))
     incoming = frame(spark, [stored("a", 2), stored(None, 2)], SILVER)
     replace_keys(warehouse.silver, incoming, "order_id", incoming.where("order_id IS NULL"))
-    assert rows_of(warehouse.silver.read(), "order_id", "order_date") == [(None, day(2)), ("b", day(1))]
+    left = rows_of(warehouse.silver.read(), "order_id", "order_date")
+    assert left == [(None, day(2)), ("b", day(1))]

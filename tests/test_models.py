@@ -43,7 +43,8 @@ def test_price_bands_equal_brute_force(spark, request, dataset):
     folder = request.getfixturevalue(dataset)
     usable = silver_of(folder).query("0 <= unit_price < inf")
     assert rows_of(models.product_price_bands(spark, folder)) == [
-        (product, *clipped(prices.tolist())) for product, prices in usable.groupby("product_id").unit_price
+        (product, *clipped(prices.tolist()))
+        for product, prices in usable.groupby("product_id").unit_price
     ]
 
 
@@ -60,7 +61,8 @@ def test_price_bands_peel_outliers_that_hide_each_other(spark):
 @pytest.mark.parametrize("dataset", ["small_data", "odd_data"])
 def test_frequent_sets_equal_brute_force(spark, request, dataset):
     folder = request.getfixturevalue(dataset)
-    usable = silver_of(folder).dropna(subset=["product_id", "status"]).query("status != 'CANCELLED'")
+    known = silver_of(folder).dropna(subset=["product_id", "status"])
+    usable = known.query("status != 'CANCELLED'")
     baskets = usable.groupby(["customer_id", "order_date"]).product_id.agg(set)
     counts = Counter(
         products
@@ -93,7 +95,7 @@ def test_cancellation_risk_ranks_and_is_calibrated_on_the_held_out_week(spark, d
 
 
 @pytest.mark.parametrize("learned_from", ["true", "status = 'NEW'", "false"])
-def test_every_odd_order_gets_a_risk_that_ignores_its_status(spark, odd_data, tmp_path, learned_from):
+def test_odd_orders_get_a_risk_that_ignores_their_status(spark, odd_data, tmp_path, learned_from):
     orders = read_dataset(spark, odd_data, "silver_orders")
     cancellation.train(orders.where(learned_from), tmp_path)
     risks = cancellation.score(orders, tmp_path).select("risk").toArrow()
@@ -122,13 +124,26 @@ def test_the_forecast_is_sane_on_odd_rows_and_blind_to_the_future(spark, odd_dat
     assert_same_rows(demand.forecast_units(past, HELD_OUT_FROM), forecast)
 
 
+def test_a_best_seller_keeps_its_own_weekly_rhythm(spark):
+    weekend = [day(1), day(2), day(8), day(9), day(15), day(16), day(22), day(23)]
+    rows = [stored("a", on, product_id=1, quantity=9000) for on in range(1, 22)]
+    rows += [stored("b", on.day, product_id=2, quantity=9000) for on in weekend]
+    forecast = demand.forecast_units(frame(spark, rows, SILVER), day(22))
+    assert rows_of(forecast) == [
+        (product, day(on), pytest.approx(9000 * (product == 1 or day(on) in weekend), abs=90))
+        for product in (1, 2)
+        for on in range(22, 29)
+    ]
+
+
 def test_five_segments_explain_most_of_the_spread(spark, data):
     customers = models.customer_segments(spark, data).toArrow().to_pandas()
     points = np.log1p(customers[["recency_days", "orders", "revenue"]])
     points = (points - points.mean()) / points.std(ddof=0)
     within = points - points.groupby(customers.segment).transform("mean")
 
-    assert dict(customers[["customer_id", "orders"]].values) == dict(silver_of(data).customer_id.value_counts())
+    orders = dict(silver_of(data).customer_id.value_counts())
+    assert dict(customers[["customer_id", "orders"]].values) == orders
     assert set(customers.segment) == set(range(5))
     assert (within**2).values.sum() <= 0.3 * (points**2).values.sum()
 
@@ -147,7 +162,9 @@ def test_stored_segments_place_new_customers_beside_their_like(spark, odd_data,
 def picks_and_purchases(spark, folder):
     orders = silver_of(folder).dropna(subset=["customer_id", "product_id"])
     held_out = orders.order_date >= HELD_OUT_FROM
-    tried, later = (orders[rows].groupby("customer_id").product_id.agg(set) for rows in (~held_out, held_out))
+    tried, later = (
+        orders[rows].groupby("customer_id").product_id.agg(set) for rows in (~held_out, held_out)
+    )
     picks = {customer: [] for customer in tried.index}
     for customer, rank, product in rows_of(models.product_recommendations(spark, folder)):
         picks[customer].append(product)
@@ -182,7 +199,7 @@ def test_planted_mistakes_outrank_ordinary_orders_and_name_their_field(spark, tm
     anomalies.train(frame(spark, usual + [stored(None, unit_price=math.nan)], SILVER), tmp_path)
     mistakes = {"unit_price": 1000.0, "quantity": 500, "status": "new ", "order_ts": at(28)}
     arrivals = [landed(f"fine{n}", unit_price=10.0, quantity=1 + n % 3) for n in range(50)]
-    arrivals += [landed(name, **{"unit_price": 10.0, name: value}) for name, value in mistakes.items()]
+    arrivals += [landed(name, unit_price=10.0) | {name: value} for name, value in mistakes.items()]
 
     ranked = anomalies.score(frame(spark, arrivals + [landed("bad", quantity=0)], BRONZE), tmp_path)
     assert rows_of(ranked, "anomaly_rank") == [(n + 1,) for n in range(len(arrivals))]

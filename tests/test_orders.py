@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -70,4 +71,4 @@ def test_ingest_without_a_source_replaces_one_date_with_even_sample_orders(spark
     assert set(sample["_source"]) == {"synthetic"}
     assert set(sample["_ingested_at"]) == {at(23, 23, 30)}
     cells = Counter(zip(sample["quantity"], sample["status"], strict=True))
-    assert all(400 < cells[quantity, status] < 600 for quantity in range(1, 6) for status in STATUSES)
+    assert all(400 < cells[cell] < 600 for cell in product(range(1, 6), STATUSES))

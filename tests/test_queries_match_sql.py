@@ -43,6 +43,7 @@ STATED_IN_SQL = {
     diagnostics.run_counts: diagnostics.RUN_COUNTS_SQL,
     diagnostics.late_arrival_profile: diagnostics.LATE_ARRIVAL_PROFILE_SQL,
     diagnostics.validation_rule_report: diagnostics.VALIDATION_RULE_REPORT_SQL,
+    diagnostics.load_contributions: diagnostics.LOAD_CONTRIBUTIONS_SQL,
     diagnostics.quarantine_recovery: diagnostics.QUARANTINE_RECOVERY_SQL,
     diagnostics.silver_failing_rows: diagnostics.SILVER_FAILING_ROWS_SQL,
     diagnostics.duplicate_delivery_report: diagnostics.DUPLICATE_DELIVERY_REPORT_SQL,
@@ -55,6 +56,7 @@ STATED_IN_SQL = {
     history.order_book_by_day: history.ORDER_BOOK_BY_DAY_SQL,
     history.revenue_restatements: history.REVENUE_RESTATEMENTS_SQL,
     history.status_transitions: history.STATUS_TRANSITIONS_SQL,
+    history.replay_impact: history.REPLAY_IMPACT_SQL,
     history.order_milestones: history.ORDER_MILESTONES_SQL,
     transactions.flat_tax_records: transactions.FLAT_TAX_RECORDS_SQL,
     transactions.itemised_tax_tiers: transactions.ITEMISED_TAX_TIERS_SQL,
@@ -67,6 +69,7 @@ STATED_IN_SQL = {
     upkeep.compaction_plan: upkeep.COMPACTION_PLAN_SQL,
     upkeep.expire_versions: upkeep.EXPIRE_VERSIONS_SQL,
     upkeep.expired_data_files: upkeep.EXPIRED_DATA_FILES_SQL,
+    upkeep.retention_savings: upkeep.RETENTION_SAVINGS_SQL,
     upkeep.orphan_files: upkeep.ORPHAN_FILES_SQL,
     upkeep.maintain_tables: upkeep.MAINTAIN_TABLES_SQL,
     upkeep.missing_data_files: upkeep.MISSING_DATA_FILES_SQL,

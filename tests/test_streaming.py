@@ -69,9 +69,10 @@ def test_a_crash_after_any_write_leaves_no_trace(spark, odd_data, tmp_path, monk
         share = list(range(number, len(shuffled), len(crash_points)))
         pq.write_table(shuffled.take(share), inbox / f"{number}.parquet")
         if table:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
+            with monkeypatch.context() as patch:
                 crash_after_publishing(patch, table)
-                job.start(stream_dataset(spark, tmp_path, dataset)).awaitTermination()
+                with pytest.raises(StreamingQueryException, match="crash"):
+                    job.start(stream_dataset(spark, tmp_path, dataset)).awaitTermination()
         job.start(stream_dataset(spark, tmp_path, dataset)).awaitTermination()
 
     for name, sql in EXPECTED_TABLES[job_type].items():

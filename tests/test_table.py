@@ -19,7 +19,8 @@ from tests.comparison import rows_of
 
 @pytest.fixture
 def silver(spark, warehouse):
-    warehouse.silver.overwrite(frame(spark, [stored("a", 1), stored("b", 2), stored("c", 3)], SILVER))
+    rows = [stored("a", 1), stored("b", 2), stored("c", 3)]
+    warehouse.silver.overwrite(frame(spark, rows, SILVER))
     return warehouse.silver
 
 

@@ -34,7 +34,8 @@ def test_tax_is_exact_and_the_high_tier_starts_at_500(spark):
 def test_a_flow_can_have_another_tax_rate(spark):
     flow = replace(ITEMISED, tax_percent=25)
     summary = transactions.batch_summaries(records(spark, {1: [399, 400, 3201]}), flow)
-    assert rows_of(summary, "total_with_tax", "high_value_count", "needs_review") == [(5000.0, 2, True)]
+    figures = rows_of(summary, "total_with_tax", "high_value_count", "needs_review")
+    assert figures == [(5000.0, 2, True)]
 
 
 @pytest.mark.parametrize(
@@ -47,19 +48,23 @@ def test_one_threshold_is_strict_and_the_other_inclusive(spark, flow, highest_no
 
 
 def test_without_batch_keys_the_whole_input_is_one_batch(spark):
-    whole = transactions.batch_summaries(records(spark, {1: [50, 454], 2: [455, 1000]}), ITEMISED, [])
+    batches = records(spark, {1: [50, 454], 2: [455, 1000]})
+    whole = transactions.batch_summaries(batches, ITEMISED, [])
     assert rows_of(whole) == [(day(1), 4, 1959, 195.9, 2154.9, 2, "load_normal", False, False)]
 
 
 def test_a_total_beyond_a_long_is_still_flagged(spark):
     summary = transactions.batch_summaries(records(spark, {1: [2**63 - 1] * 2}), SIMPLE)
-    assert rows_of(summary, "total_with_tax", "needs_review") == [(pytest.approx(1.1 * 2**64), True)]
+    figures = rows_of(summary, "total_with_tax", "needs_review")
+    assert figures == [(pytest.approx(1.1 * 2**64), True)]
 
 
 def test_a_retry_reroutes_repairs_and_withdraws_but_never_loads_twice(spark, tmp_path):
     store = BatchStore(spark, tmp_path)
-    assert load_batches(records(spark, {1: [10], 2: [5, 0], 3: [10], 4: [10]}), ITEMISED, store) == 1
-    assert load_batches(records(spark, {1: [9000], 2: [5, 5], 3: [10, None]}), ITEMISED, store) == 1
+    first = records(spark, {1: [10], 2: [5, 0], 3: [10], 4: [10]})
+    retry = records(spark, {1: [9000], 2: [5, 5], 3: [10, None]})
+    assert load_batches(first, ITEMISED, store) == 1
+    assert load_batches(retry, ITEMISED, store) == 1
 
     assert rows_of(store.outcomes(), "batch_id", "route", "failed") == [
         (1, "load_high_value", False),
@@ -68,7 +73,8 @@ def test_a_retry_reroutes_repairs_and_withdraws_but_never_loads_twice(spark, tmp
         (4, "load_normal", False),
     ]
     assert store.loaded.partitions() == ["load_high_value/2025-03-01", "load_normal/2025-03-01"]
-    assert rows_of(store.rejected.read(), "batch_id", "message") == [(3, "Invalid amount for record 2")]
+    rejected = rows_of(store.rejected.read(), "batch_id", "message")
+    assert rejected == [(3, "Invalid amount for record 2")]
 
 
 @pytest.mark.parametrize("amount", [0, -1, None])

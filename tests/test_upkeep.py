@@ -93,14 +93,16 @@ def test_expired_versions_are_dropped_only_when_told(history):
     assert history.read().count() == 16
 
     upkeep.expire_history(history, day(20), delete=True)
-    assert_same_rows(history.read().select("snapshot_id"), ranked.where("NOT expired").select("snapshot_id"))
+    retained = rows_of(ranked.where("NOT expired"), "snapshot_id")
+    assert rows_of(history.read(), "snapshot_id") == retained
     assert upkeep.expire_history(history, day(20)).where("expired").isEmpty()
 
 
 def test_orphans_under_a_root_are_queued_when_told_and_never_removed(spark, tmp_path, upkeep_log):
     root = tmp_path / "table"
     root.mkdir()
-    for name, written_on in {"old": 16, "young": 18, "listed": 1, "_SUCCESS": 1, ".old.crc": 1}.items():
+    written = {"old": 16, "young": 18, "listed": 1, "_SUCCESS": 1, ".old.crc": 1}
+    for name, written_on in written.items():
         (root / name).write_text("x")
         backdate([root / name], at(written_on))
     listed = frame(spark, [{"file_path": f"file:{root}/listed"}], DATA_FILES)
@@ -125,7 +127,8 @@ def test_repeated_inventory_upkeep_keeps_what_it_queued(spark, history, upkeep_l
     assert upkeep_log.deletions.partitions() == []
     for _ in range(2):
         upkeep.maintain_inventory(*inputs, day(20), delete=True)
-        assert rows_of(upkeep_log.deletions.read(), "file_path") == [("freed early",), ("freed last",)]
+        queued = rows_of(upkeep_log.deletions.read(), "file_path")
+        assert queued == [("freed early",), ("freed last",)]
         assert history.read().count() == 12
 
 
