@@ -18,21 +18,23 @@ _RHYTHM_PRIOR_UNITS = 100
 
 
 def forecast_units(
-    silver: DataFrame, first_day: Day, trend_weeks: int = 4, half_life_days: float = 28.0
+    silver: DataFrame, first_day: Day, trend_weeks: int = 4, half_life_weeks: float = 4.0
 ) -> DataFrame:
     """``forecast_units`` per known product for the week from ``first_day``, from earlier rows only.
 
     The trend is a line through the last ``trend_weeks`` weekly totals. A sale counts half as much
-    towards shares and rhythms for every ``half_life_days`` of its age.
+    towards shares and rhythms for every ``half_life_weeks`` of its age.
     """
     start = F.lit(logical_date(first_day))
     age, units = F.datediff(start, "order_date"), F.greatest("quantity", F.lit(0))
+    # Sales age by whole weeks, so that no weekday is favoured for lying nearer to the start.
+    weeks_back = F.floor((age - 1) / _WEEK)
     history = silver.where((F.col("order_date") < start) & F.isnotnull("product_id")).select(
         "product_id",
-        F.least(F.floor((age - 1) / _WEEK), F.lit(trend_weeks)).alias("weeks_back"),
+        F.least(weeks_back, F.lit(trend_weeks)).alias("weeks_back"),
         F.pmod(-age, _WEEK).alias("day"),
         units.alias("units"),
-        (units * F.pow(0.5, age / half_life_days)).alias("weight"),
+        (units * F.pow(0.5, weeks_back / half_life_weeks)).alias("weight"),
     )
     rhythm, units_per_weight = _shop_outlook(history, trend_weeks)
 

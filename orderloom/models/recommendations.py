@@ -5,12 +5,11 @@ is paired with another, and no customer is scored against the whole catalogue.
 """
 
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.frames import in_fixed_order
+from orderloom.models.clustering import in_fixed_order, k_means
 from orderloom.operators.skew import lookup, number_rows, repeat_rows, top_rows
 from orderloom.scratch import cached, cut_lineage
 
@@ -63,7 +62,7 @@ def _cluster_customers(purchases: DataFrame, tastes: int, seed: int) -> DataFram
             HashingTF(inputCol="terms", outputCol="counts", numFeatures=_DIMENSIONS),
             IDF(inputCol="counts", outputCol="weights"),
             Normalizer(inputCol="weights", outputCol="features"),
-            KMeans(k=tastes, seed=seed, maxIter=10, predictionCol="taste"),
+            k_means(tastes, seed).setMaxIter(10).setPredictionCol("taste"),
         ]
     )
     with cached(in_fixed_order(profiles, "customer_id")) as examples:

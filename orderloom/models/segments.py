@@ -1,14 +1,13 @@
 """Group customers by how recently, how often and how much they order."""
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import Day, logical_date
 from orderloom.functions.money import from_cents
+from orderloom.models.clustering import in_fixed_order, k_means
 from orderloom.models.store import ModelStore
-from orderloom.operators.frames import in_fixed_order
 from orderloom.operators.sales import revenue_cents
 
 _MEASURES = ("recency_days", "orders", "revenue")
@@ -45,7 +44,7 @@ def train(habits: DataFrame, path: str, segments: int = 5, seed: int = 0) -> Non
     if any(spread for _, spread in moments):
         features = array_to_vector(F.array(*_point(scaling))).alias("features")
         points = in_fixed_order(habits, "customer_id").select(features)
-        fitted = KMeans(k=segments, seed=seed, tol=1e-2).fit(points)
+        fitted = k_means(segments, seed).setTol(1e-2).fit(points)
         centres = [centre.tolist() for centre in fitted.clusterCenters()]
         centres.sort(key=lambda centre: centre[_MEASURES.index("revenue")])
     ModelStore(habits.sparkSession, path).write_parameters(scaling=scaling, centres=centres)

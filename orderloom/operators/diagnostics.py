@@ -9,7 +9,7 @@ from orderloom.functions.validation import ORDER_RULES, Rules, breaks, is_valid
 from orderloom.operators.frames import stack_rows
 from orderloom.operators.orders import PRECEDENCE, valid_orders, with_derived_columns
 from orderloom.operators.sales import revenue_cents
-from orderloom.operators.skew import lookup
+from orderloom.operators.skew import hot_keys, lookup
 
 # Half a cent of rounding, plus room for floating-point noise.
 _AMOUNT_TOLERANCE = 0.006
@@ -126,7 +126,8 @@ def quarantine_recovery(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     )
     # Silver's versions are older than any landed day, and have none.
     landed = valid_orders(bronze).select("order_id", "ingest_ds")
-    versions = stack_rows(landed, silver.select("order_id")).withColumn("has_version", F.lit(True))
+    days = stack_rows(landed, silver.select("order_id")).distinct()
+    versions = days.withColumn("has_version", F.lit(True))
     recovered_ds = F.expr("min(ingest_ds) FILTER (WHERE ingest_ds >= last_rejected_ds)")
     outcome = F.when(recovered_ds.isNotNull(), "recovered").when(F.bool_or("has_version"), "stale")
     return (
@@ -152,7 +153,8 @@ def silver_failing_rows(silver: DataFrame) -> DataFrame:
         "wrong_date": utc_date("order_ts") != F.col("order_date"),
     }
     found = F.array_compact(F.array(*(F.when(test, name) for name, test in problems.items())))
-    return lookup(silver, repeated_ids, ["order_id"], "left").select(
+    hot = hot_keys(silver, ["order_id"])
+    return lookup(silver, repeated_ids, ["order_id"], "left", hot=hot).select(
         F.explode(found).alias("problem"),
         *("order_id", "customer_id", "quantity", "unit_price", "amount", "order_ts", "order_date"),
     )

@@ -1,13 +1,14 @@
 """Orders that came more than once, and order numbers that never came."""
 
-from functools import reduce
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import periods_since_epoch, time_between
 from orderloom.functions.money import is_finite
-from orderloom.operators.skew import lookup
+from orderloom.operators.frames import stack_rows
+from orderloom.operators.skew import hot_keys, lookup
 from orderloom.schemas import ORDER_CONTENT
 
 _PURCHASE = ("customer_id", "product_id", "quantity", "unit_price")
@@ -15,9 +16,11 @@ _PURCHASE = ("customer_id", "product_id", "quantity", "unit_price")
 # A regular order id: the day as eight digits, then the order's number on that day.
 _REGULAR_ID = r"\A[0-9]{8}-[0-9]{1,18}\z"
 
-# Numbers are compared within blocks of 2**16, those within blocks of 2**38, and those within the
-# 2**60 that hold any 18 digits. However the numbers lie, no window exceeds 2**22 rows.
-_BLOCK_BITS = (16, 38, 60)
+# Numbers are packed into words of 32. Those are compared within blocks of 2**21 numbers, those
+# within blocks of 2**40, and those within the 2**60 that hold any 18 digits. However the numbers
+# lie, no window exceeds 2**20 rows.
+_WORD_BITS = 32
+_BLOCK_BITS = (21, 40, 60)
 
 
 def duplicate_deliveries(bronze: DataFrame) -> DataFrame:
@@ -31,7 +34,7 @@ def duplicate_deliveries(bronze: DataFrame) -> DataFrame:
     by_content, by_load = [*key, *ORDER_CONTENT], [*key, "load"]
     # Each content counts in the last load that held it, so that per-load counts add up.
     loads = (
-        lookup(bronze, repeated, key, "semi")
+        lookup(bronze, repeated, key, "semi", hot=hot_keys(bronze, key))
         .withColumn("load", F.unix_micros("_ingested_at"))
         .groupingSets([by_content, by_load], *by_content, "load")
         .agg(
@@ -77,8 +80,9 @@ def double_submitted_orders(silver: DataFrame, gap_seconds: int = 60) -> DataFra
         .where("burst_rows > 1")
         .select(*_PURCHASE, "slot", "burst")
     )
+    slot = [*_PURCHASE, "slot"]
     return (
-        lookup(orders, crowded_slots, [*_PURCHASE, "slot"])
+        lookup(orders, crowded_slots, slot, hot=hot_keys(orders, slot))
         .groupBy(*_PURCHASE, "burst")
         .agg(
             F.min("order_ts").alias("first_ts"),
@@ -93,47 +97,52 @@ def double_submitted_orders(silver: DataFrame, gap_seconds: int = 60) -> DataFra
 
 def order_id_gaps(*tables: DataFrame) -> DataFrame:
     """The runs of order numbers, from 0 up to each day's greatest, that none of the tables has."""
-    ids = reduce(DataFrame.unionByName, (table.select("order_id") for table in tables))
-    numbers = ids.where(F.col("order_id").rlike(_REGULAR_ID)).select(
-        F.substring_index("order_id", "-", 1).alias("id_day"),
-        F.substring_index("order_id", "-", -1).cast("long").alias("number"),
+    ids = stack_rows(*(table.select("order_id") for table in tables))
+    number = "bigint(substring_index(order_id, '-', -1))"
+    words = (
+        ids.where(F.col("order_id").rlike(_REGULAR_ID))
+        .selectExpr("substring_index(order_id, '-', 1) AS id_day", f"{number} AS number")
+        .groupBy("id_day", F.expr(f"number - number % {_WORD_BITS} AS base"))
+        .agg(F.expr(f"bit_or(1L << int(number % {_WORD_BITS})) AS seen"))
     )
-    spans = _unbroken_runs(numbers)
-
-    neighbours = []
-    for bits in _BLOCK_BITS:
-        blocked = spans.withColumn("block", F.shiftright("first", bits))
-        before = F.lag("last").over(Window.partitionBy("id_day", "block").orderBy("first"))
-        neighbours.append(blocked.select("id_day", before.alias("before"), "first"))
-        spans = blocked.groupBy("id_day", "block").agg(
-            F.min("first").alias("first"), F.max("last").alias("last")
-        )
-    neighbours.append(spans.select("id_day", F.lit(-1).alias("before"), "first"))
-
     return (
-        reduce(DataFrame.unionByName, neighbours)
+        stack_rows(_neighbours_within(words), *_neighbours_between(words))
         .selectExpr(
             "id_day",
             "before + 1 AS gap_start",
-            "first - 1 AS gap_end",
-            "first - before - 1 AS missing_count",
+            "after - 1 AS gap_end",
+            "after - before - 1 AS missing_count",
         )
         .where("missing_count > 0")
     )
 
 
-def _unbroken_runs(numbers: DataFrame) -> DataFrame:
-    """The ``first`` and ``last`` of each day's runs of numbers, cut at every multiple of 64.
+def _neighbours_within(words: DataFrame) -> DataFrame:
+    """Each number as ``before``, with the next that its word holds as ``after``."""
+    higher = "(seen >> (place + 1))"
+    return (
+        words.where(f"bit_count(seen) < {_WORD_BITS}")
+        .withColumn("place", F.expr(f"explode(sequence(0, {_WORD_BITS - 1}))"))
+        .where(f"getbit(seen, place) = 1 AND {higher} > 0")
+        .selectExpr("id_day", "base + place AS before", f"{_lowest_bit(higher)} AS skipped")
+        .selectExpr("id_day", "before", "before + skipped + 1 AS after")
+    )
+
 
-    Each 64 numbers are packed into one word before the shuffle, which also removes repeats.
-    """
-    words = numbers.groupBy("id_day", F.expr("number & ~63 AS base")).agg(
-        F.expr("bit_or(1L << int(number & 63)) AS seen")
+def _neighbours_between(words: DataFrame) -> Iterator[DataFrame]:
+    """The numbers on both sides of each border between words. A day starts after -1."""
+    spans = words.selectExpr(
+        "id_day", f"base + {_lowest_bit('seen')} AS first", "base + length(bin(seen)) - 1 AS last"
     )
+    for bits in _BLOCK_BITS:
+        blocked = spans.withColumn("block", F.shiftright("first", bits))
+        before = F.lag("last").over(Window.partitionBy("id_day", "block").orderBy("first"))
+        yield blocked.select("id_day", before.alias("before"), F.col("first").alias("after"))
+        spans = blocked.groupBy("id_day", "block").agg(
+            F.min("first").alias("first"), F.max("last").alias("last")
+        )
+    yield spans.selectExpr("id_day", "-1L AS before", "first AS after")
 
-    def numbers_in(bits: str) -> Column:
-        places = f"filter(sequence(0, 63), place -> getbit({bits}, place) = 1)"
-        return F.expr(f"transform({places}, place -> base + place)")
 
-    runs = F.arrays_zip(numbers_in("seen & ~(seen << 1)"), numbers_in("seen & ~(seen >>> 1)"))
-    return words.select("id_day", F.inline(runs).alias("first", "last"))
+def _lowest_bit(word: str) -> str:
+    return f"bit_count(({word} & -{word}) - 1)"

@@ -1,4 +1,4 @@
-"""Ways of arranging rows that several operators share."""
+"""Stacking tables, so that one aggregate can do the work of a join."""
 
 from functools import reduce
 
@@ -8,9 +8,3 @@ from pyspark.sql import DataFrame
 def stack_rows(*parts: DataFrame) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null there."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
-
-
-def in_fixed_order(rows: DataFrame, unique_key: str) -> DataFrame:
-    """Spread and sort rows by a unique key, so that seeded draws don't depend on file layout."""
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(tasks, unique_key).sortWithinPartitions(unique_key)

@@ -62,8 +62,10 @@ def heavy_keys(
     value. A second pass counts only those, so the long tail is never shuffled.
     """
     as_text = rows.select(*(F.col(name).cast("string") for name in columns))
+    # One task merges all summaries, so there is one per core rather than one per file split.
     candidates = (
-        as_text.freqItems(list(columns), share / 2)
+        as_text.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+        .freqItems(list(columns), share / 2)
         .toDF(*columns)
         .unpivot([], list(columns), "column_name", "values")
         .select("column_name", F.explode("values").alias("key_value"))

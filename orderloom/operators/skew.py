@@ -1,6 +1,7 @@
 """Joins and numbering that stay parallel when one key holds a large share of all rows."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,10 +10,26 @@ from orderloom.scratch import cut_lineage
 
 HOT_GROUP_ROWS = 100_000
 _MOST_HOT_GROUPS = 10_000
+# How often a key at the limit is expected in the sample that looks for hot keys.
+_SIGHTINGS = 100
 
 Order = Sequence[Column | str]
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_GROUP_ROWS) -> Column | None:
+    """A condition that singles out the keys with about ``hot_rows`` rows or more, if there are any.
+
+    It only chooses between two exact ways of doing the same work, so counting a thin sample of the
+    keys is enough. It holds for at most 10,000 keys; any other has under 1/10,000 of the rows.
+    """
+    fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    share = min(_SIGHTINGS / hot_rows, 1.0)
+    sightings = rows.select(*keys).sample(share, seed=0).groupBy(F.expr(fingerprint)).count()
+    frequent = sightings.where(f"count > {share * hot_rows}").orderBy(F.desc("count"))
+    found = ", ".join(f"{value}L" for value, _ in frequent.take(_MOST_HOT_GROUPS))
+    return F.expr(f"{fingerprint} IN ({found})") if found else None
+
+
 def lookup(
     rows: DataFrame,
     entries: DataFrame,
@@ -20,17 +37,27 @@ def lookup(
     how: str = "inner",
     *,
     match_nulls: bool = False,
+    hot: Column | None = None,
 ) -> DataFrame:
     """Join ``rows``, where a key may be hot, to ``entries``, which has one row per key.
 
     Adaptive execution splits a hot key across tasks only if both sides come straight from the
     join's own shuffles, which an aggregate on the same key does not. A null-safe comparison
     partitions differently from any such aggregate, so the split is always available.
+
+    It goes by compressed bytes, though, and so can overlook many copies of one row. Where those
+    may occur, pass :func:`hot_keys` as ``hot``: their rows then stay where they are, and only
+    their few entries are broadcast.
     """
+    if hot is not None:
+        typed = entries.withColumns({k: F.col(k).cast(rows.schema[k].dataType) for k in keys})
+        join = partial(lookup, keys=keys, how=how, match_nulls=match_nulls)
+        in_place = join(rows.where(hot), F.broadcast(typed.where(hot)))
+        return join(rows.where(~hot), entries).union(in_place)
+
     aliases = {key: f"_entry_{key}" for key in keys}
     if not match_nulls:
-        for key in keys:
-            entries = entries.where(F.isnotnull(key))
+        entries = entries.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
     same_key = [F.equal_null(key, alias) for key, alias in aliases.items()]
     return rows.join(entries.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
@@ -49,19 +76,15 @@ def number_rows(
 ) -> DataFrame:
     """Number all rows of each group from 1, without sorting a large group in one task.
 
-    Group sizes are counted first. Ordinary groups take a plain window. In groups of over
-    ``hot_rows`` rows, copies are folded together, numbered by :func:`running_total` and unfolded.
+    Ordinary groups take a plain window. In the :func:`hot_keys`, copies are folded together,
+    numbered by :func:`running_total` and unfolded.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
-    # A group that misses this list has under 1/10,000 of the rows, which a window can take.
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > hot_rows)
-    largest = sizes.orderBy(F.desc("_size")).limit(_MOST_HOT_GROUPS).select(*keys).toArrow()
-    if not largest.num_rows:
+    is_hot = hot_keys(rows, keys, hot_rows)
+    if is_hot is None:
         return rows.withColumn(name, place)
 
-    hot_keys = F.broadcast(rows.sparkSession.createDataFrame(largest))
-    ordinary = lookup(rows, hot_keys, keys, "left_anti", match_nulls=True)
-    hot = lookup(rows, hot_keys, keys, "left_semi", match_nulls=True)
+    ordinary, hot = rows.where(~is_hot), rows.where(is_hot)
     folded = hot.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     ends = running_total(folded, keys, [*order, *rows.columns], F.col("_copies"), "_end")
     unfolded = repeat_rows(ends, "_copies", "_copy", hot_rows).select(

@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.skew import lookup, number_rows, running_total
+from orderloom.operators.skew import hot_keys, lookup, number_rows, running_total
 
 # Labels of the two routes and of the two value tiers.
 HIGH_VALUE_ROUTE, NORMAL_ROUTE = "load_high_value", "load_normal"
@@ -75,7 +75,7 @@ def require_valid_amounts(records: DataFrame, flow: Flow = ITEMISED) -> DataFram
 
 def accepted_records(records: DataFrame, flow: Flow = ITEMISED) -> DataFrame:
     """The records of the batches that pass, marked ``valid``."""
-    passing = lookup(records, _failed_batches(records, flow), ["batch_id"], "left_anti")
+    passing = _with_failures(records, flow, "anti")
     return passing.withColumn("valid", F.lit(True))
 
 
@@ -142,10 +142,9 @@ def daily_route_totals(records: DataFrame, flow: Flow) -> DataFrame:
 
 def customer_tax_totals(records: DataFrame, flow: Flow = ITEMISED) -> DataFrame:
     """Each customer's loaded amounts and tax, and their records held back in failed batches."""
-    failed = _failed_batches(records, flow).withColumn("held", F.lit(True))
     loaded = F.when(F.isnull("held"), F.col("amount"))
     return (
-        lookup(records, failed, ["batch_id"], "left")
+        _with_failures(records, flow, "left")
         .groupBy("customer")
         .agg(
             F.count(loaded).alias("record_count"),
@@ -193,8 +192,10 @@ def _money_totals(total: Column, flow: Flow) -> list[Column]:
     ]
 
 
-def _failed_batches(records: DataFrame, flow: Flow) -> DataFrame:
-    return invalid_records(records, flow).select("batch_id").distinct()
+def _with_failures(records: DataFrame, flow: Flow, how: str) -> DataFrame:
+    """Join the records to the batches that fail, which are marked ``held``."""
+    failed = invalid_records(records, flow).selectExpr("batch_id", "true AS held").distinct()
+    return lookup(records, failed, ["batch_id"], how, hot=hot_keys(records, ["batch_id"]))
 
 
 def _complaint() -> Column:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.skew import lookup
@@ -15,12 +15,14 @@ def upsert(
     *,
     newer_by: Sequence[str] = (),
     check_keys: bool = True,
+    hot: Column | None = None,
 ) -> DataFrame:
     """Replace each target row whose key has an update, and insert the other updates.
 
     Nothing is deleted: repeated target rows stay repeated, and a null key matches nothing. With
     ``newer_by``, an update replaces only rows that are less by those columns. Two updates for one
-    key fail the job; turn ``check_keys`` off to save a shuffle where there can't be any.
+    key fail the job; turn ``check_keys`` off to save a shuffle where there can't be any. ``hot``
+    may name the target's hot keys; see :func:`orderloom.operators.skew.lookup`.
     """
     columns = target.columns
     updates = updates.select(*columns)
@@ -31,9 +33,10 @@ def upsert(
     applies = update.isNotNull()
     if newer_by:
         applies &= F.struct(*(update[name].alias(name) for name in newer_by)) > F.struct(*newer_by)
-    matched = lookup(target, updates.select(key, F.struct("*").alias("_update")), [key], "left")
+    by_key = updates.select(key, F.struct("*").alias("_update"))
+    matched = lookup(target, by_key, [key], "left", hot=hot)
     kept = matched.select(F.when(applies, update).otherwise(F.struct(*columns)).alias("_row"))
-    inserted = lookup(updates, target.select(key).distinct(), [key], "left_anti")
+    inserted = updates.join(target.select(key).distinct(), key, "anti")
     return kept.select("_row.*").unionByName(inserted)
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from orderloom.functions.dates import Day, is_on, logical_date
 from orderloom.operators.history import change_feed, version_history
 from orderloom.operators.orders import day_versions
-from orderloom.operators.skew import lookup
-from orderloom.plans.merging import ORDER_ID_STEM, Matches, rewrite_keys
+from orderloom.operators.skew import hot_keys, lookup
+from orderloom.plans.merging import ORDER_ID_STEM, Matches, rewrite_keys, shares_a_stem
 from orderloom.schemas import ORDER_FIELDS
 from orderloom.sources.table import Table
 from orderloom.sources.warehouse import Warehouse
@@ -21,7 +21,10 @@ def publish_changes(warehouse: Warehouse, *days: Day) -> None:
     landed = warehouse.bronze.read(dates)
     if earlier := [day for day in _other_dates(warehouse.bronze, dates) if day < max(dates)]:
         orders = landed.select("order_id").distinct()
-        landed = landed.union(lookup(warehouse.bronze.read(earlier), orders, ["order_id"], "semi"))
+        same_months = shares_a_stem(landed, "order_id", ORDER_ID_STEM)
+        past = warehouse.bronze.read(earlier).where(same_months)
+        hot = hot_keys(past, ["order_id"])
+        landed = landed.union(lookup(past, orders, ["order_id"], "semi", hot=hot))
     feed = change_feed(day_versions(landed)).where(is_on("ingest_ds", dates))
     warehouse.changes.replace_partitions(feed, clear=dates)
 

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.skew import lookup, repeat_rows
+from orderloom.operators.skew import hot_keys, lookup, repeat_rows
 from orderloom.operators.upsert import require_unique, upsert
 from orderloom.scratch import cached
 from orderloom.sources.table import Table
@@ -55,7 +55,7 @@ def merge_into(
         repeats = repeat_rows(lookup(updates, surplus, [key]), "_surplus", "_copy")
         return updates.union(repeats.drop("_surplus", "_copy"))
 
-    return rewrite_keys(table, updates, key, new_rows, stem_length=stem_length)
+    return rewrite_keys(table, updates, key, new_rows, stem_length=stem_length, split_hot=True)
 
 
 def replace_keys(
@@ -77,6 +77,7 @@ def rewrite_keys(
     *,
     match_nulls: bool = False,
     stem_length: int = 0,
+    split_hot: bool = False,
 ) -> list[str]:
     """Replace the stored rows of the keys in ``incoming`` with what ``new_rows`` makes of them.
 
@@ -86,26 +87,29 @@ def rewrite_keys(
 
     If the incoming text keys start with only a few different stems of ``stem_length`` characters,
     those are pushed down to the scan. In a table sorted by the key, the search then grows with the
-    size of the change rather than with the table's whole history.
+    size of the change rather than with the table's whole history. Set ``split_hot`` for a table
+    that may hold a key any number of times.
     """
     base = table.current()
     if not base.folders:
         table.overwrite(new_rows(None), based_on=base)
         return table.partitions()
 
-    def by_key(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        return lookup(rows, keys.select(key), [key], how, match_nulls=match_nulls)
-
-    stored, partition = table.read(release=base), table.partition_name()
+    stored, partition = table.read(release=base), list(table.partition_by)
     with cached(incoming):
-        found = by_key(stored.where(shares_a_stem(incoming, key, stem_length)), incoming, "semi")
+        searched = stored.where(F.isnull(key) | shares_a_stem(incoming, key, stem_length))
+        hot = hot_keys(searched, [key]) if split_hot else None
+
+        def by_key(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+            return lookup(rows, keys.select(key), [key], how, match_nulls=match_nulls, hot=hot)
+
+        found = by_key(searched, incoming, "semi")
         counts = found.groupBy(key).agg(
-            F.count("*").alias("copies"), F.collect_set(partition).alias("partitions")
+            F.count("*").alias("copies"), F.collect_set(F.struct(partition)).alias("partitions")
         )
         with cached(counts):
-            holding = counts.select(F.explode("partitions"))
-            gaining = incoming.select(*table.partition_by).distinct().select(partition)
-            affected = sorted(name for (name,) in holding.union(gaining).distinct().collect())
+            holding = counts.select(F.explode("partitions")).select("col.*")
+            affected = table.partitions_of(holding.union(incoming.select(partition)))
             if affected:
                 old = stored.where(table.in_partitions(affected))
                 new = new_rows(Matches(by_key(old, counts, "semi"), counts))

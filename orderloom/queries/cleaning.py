@@ -10,6 +10,7 @@ from orderloom.functions.dates import nightly_clock
 from orderloom.functions.money import from_cents
 from orderloom.operators import orders
 from orderloom.operators.sales import revenue_cents
+from orderloom.operators.skew import hot_keys
 from orderloom.operators.upsert import upsert
 from orderloom.plans.clean import clean_orders, merge_days, quarantine_days
 from orderloom.queries.sql_parts import (
@@ -61,7 +62,7 @@ def upsert_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A dry run of the merge: silver as the backlog would leave it, with nothing written."""
     updates = orders.silver_updates(read_dataset(spark, sf_dir, "bronze_orders"), nightly_clock)
     silver = read_dataset(spark, sf_dir, "silver_orders")
-    return upsert(silver, updates, "order_id", check_keys=False)
+    return upsert(silver, updates, "order_id", check_keys=False, hot=hot_keys(silver, ["order_id"]))
 
 
 def silver_transform(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ ORDER_DATE = "timezone('UTC', order_ts)::DATE"
 NIGHTLY_CLOCK = "timezone('UTC', ingest_ds + TIME '23:30:00')"
 
 _EXACT_AMOUNT = "CASE WHEN isfinite(amount) THEN amount::VARCHAR::DECIMAL(28, 8) END"
-EXACT_REVENUE = f"round(coalesce(sum({_EXACT_AMOUNT}) FILTER (status <> 'CANCELLED'), 0), 2)"
+UNROUNDED_REVENUE = f"coalesce(sum({_EXACT_AMOUNT}) FILTER (status <> 'CANCELLED'), 0)"
+EXACT_REVENUE = f"round({UNROUNDED_REVENUE}, 2)"
 CANCELLED_ORDERS = "count(*) FILTER (status = 'CANCELLED')"
 
 SALES_MEASURES = f"""

@@ -28,7 +28,7 @@ Job = TypeVar("Job", bound=StreamJob)
 
 def stream_bronze_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bronze after the order files have been landed as a stream, each line exactly once."""
-    landing_root, _ = open_landing_zone(spark, sf_dir)
+    landing_root, _ = open_landing_zone(spark, sf_dir, keep_paths=True)
     bronze = LiveBronze(spark, scratch_path(spark, "stream"))
     bronze.start(stream_lines(spark, landing_root)).awaitTermination()
     return bronze.read().drop("_ingested_at")

@@ -45,7 +45,9 @@ def open_warehouse(
     return warehouse
 
 
-def open_landing_zone(spark: SparkSession, sf_dir: str) -> tuple[str, list[date]]:
+def open_landing_zone(
+    spark: SparkSession, sf_dir: str, keep_paths: bool = False
+) -> tuple[str, list[date]]:
     """The root of a new landing zone that holds the exported lines as files, and its dates."""
     root = scratch_path(spark, "landing")
-    return root, restore_files(read_dataset(spark, sf_dir, "landing_lines"), root)
+    return root, restore_files(read_dataset(spark, sf_dir, "landing_lines"), root, keep_paths)

@@ -74,14 +74,16 @@ def stream_lines(
     return _with_origin(reader.text(f"{landing_root}/{_ALL_DAYS}"))
 
 
-def restore_files(lines: DataFrame, landing_root: str) -> list[date]:
+def restore_files(lines: DataFrame, landing_root: str, keep_paths: bool = False) -> list[date]:
     """Write archived lines back as files in a new landing zone, and return the dates it holds.
 
-    Each original file becomes a folder named after it, so a large one is written by many tasks.
+    With ``keep_paths``, each original file becomes a folder named after it, so that its lines can
+    be traced to it and a large one is still written by many tasks.
     """
     target = f"{landing_root}/{ORDERS_FOLDER}"
-    by_file = lines.select("raw_line", F.col("ds").alias("dt"), F.col("file_path").alias("origin"))
-    by_file.write.partitionBy("dt", "origin").text(target)
+    filed = lines.selectExpr("raw_line", "ds AS dt", "file_path AS origin")
+    levels = ["dt", "origin"] if keep_paths else ["dt"]
+    filed.select("raw_line", *levels).write.partitionBy(levels).text(target)
     folders = files.matches(lines.sparkSession, f"{target}/dt=*")
     return [logical_date(folder.rpartition("=")[2]) for folder in folders]
 

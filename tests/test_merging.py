@@ -1,5 +1,6 @@
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from orderloom.operators.upsert import upsert
 from orderloom.plans.merging import ORDER_ID_STEM, merge_into, replace_keys
@@ -75,3 +76,20 @@ def test_replace_keys_deletes_the_keys_that_have_no_new_rows(spark, warehouse):
     replace_keys(warehouse.silver, incoming, "order_id", incoming.where("order_id IS NULL"))
     left = rows_of(warehouse.silver.read(), "order_id", "order_date")
     assert left == [(None, day(2)), ("b", day(1))]
+
+
+@pytest.mark.parametrize("hot_id", ["20250301-0", None])
+def test_a_merge_keeps_every_copy_of_a_key_with_a_third_of_all_rows(spark, warehouse, hot_id):
+    rows = [stored(hot_id, 1), stored(hot_id, 2), stored("twice", 1), stored("twice", 3)]
+    copies = frame(spark, rows[:1], SILVER).withColumn("n", F.expr("explode(sequence(1, 450000))"))
+    order_id = F.expr("if(n % 3 = 0, order_id, concat('20250301-', n))")
+    target = copies.withColumn("order_id", order_id).drop("n").union(frame(spark, rows, SILVER))
+    warehouse.silver.overwrite(target)
+    updates = frame(spark, [stored(key, 4) for key in (hot_id, "twice", "20250301-1")], SILVER)
+
+    merge_into(warehouse.silver, updates, "order_id", stem_length=ORDER_ID_STEM)
+    per_date = dict(rows_of(warehouse.silver.read().groupBy("order_date").count()))
+    if hot_id:
+        assert per_date == {day(1): 299_999, day(4): 150_005}
+    else:
+        assert per_date == {day(1): 450_000, day(2): 1, day(4): 4}

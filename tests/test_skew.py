@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.skew import lookup, number_rows, repeat_rows, running_total
+from orderloom.operators.skew import hot_keys, lookup, number_rows, repeat_rows, running_total
 from orderloom.session import session_settings
 from tests.comparison import assert_same_rows, rows_of
 
@@ -57,3 +57,27 @@ def test_lookup_spreads_a_hot_key_over_tasks_even_against_an_aggregate(spark, ho
         sizes = [row[1] for row in per_task.collect()]
     assert sum(sizes) == 300_000
     assert max(sizes) < 30_000
+
+
+@pytest.mark.parametrize("match_nulls", [False, True])
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_setting_hot_keys_aside_changes_no_result(skewed, how, match_nulls):
+    rows = skewed.withColumn("key", F.col("key").cast("int"))
+    entries = skewed.groupBy("key").count().where("key IS NULL OR key % 2 = 0")
+    hot = hot_keys(rows, ["key"], hot_rows=500)
+    assert set(rows_of(rows.where(hot), "key")) == {(None,), (0,)}
+    assert_same_rows(
+        lookup(rows, entries, ["key"], how, match_nulls=match_nulls, hot=hot),
+        lookup(rows, entries, ["key"], how, match_nulls=match_nulls),
+    )
+
+
+def test_copies_of_one_row_are_joined_in_place_even_without_adaptive_execution(spark):
+    rows = spark.range(0, 600_000, 1, 16).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    assert hot_keys(rows.where("key > 0"), ["key"]) is None
+    static = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, static):
+        joined = lookup(rows, rows.distinct(), ["key"], hot=hot_keys(rows, ["key"]))
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 600_000
+    assert max(sizes) < 60_000
