@@ -6,8 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import Day, logical_date
+from orderloom.functions.dates import Day, date_list
 from orderloom.functions.money import sum_cents
+from orderloom.functions.sql import sql_text
+from orderloom.operators.frames import stack_rows
 from orderloom.operators.sales import earns_revenue
 
 QUARANTINE_LIMIT = 0.05
@@ -44,65 +46,53 @@ def quality_metrics(
 
     ``bronze_rows`` and ``quarantine_ratio`` describe that date, the others the whole tables.
     """
-    dates = F.lit(sorted(set(map(logical_date, days)))).cast("array<date>")
-    return (
-        _table_metrics(silver, gold)
-        .withColumn("ds", F.explode(dates))
-        .join(_day_metrics(bronze, quarantine), "ds", "left")
-        .withColumn("bronze_rows", F.zeroifnull("bronze_rows"))
+    totals = _totals_per_date(bronze, quarantine, silver, gold).selectExpr(
+        "ifnull(sum(surplus_ids), 0) AS surplus_ids",
+        "ifnull(sum(null_keys), 0) AS null_keys",
+        "ifnull(sum(negative_amounts), 0) AS negative_amounts",
+        "ifnull(sum(gold_rows), 0) AS gold_rows",
+        "ifnull(abs(sum(gap_cents)) / 100, 0) AS revenue_gap",
+        "map_from_entries(collect_list((day, load)) FILTER (WHERE load.landed > 0)) AS loads",
+    )
+    return totals.withColumn("ds", F.explode(date_list(days))).selectExpr(
+        "* EXCEPT (loads)",
+        "ifnull(loads[ds].landed, 0) AS bronze_rows",
+        "loads[ds].rejected / loads[ds].landed AS quarantine_ratio",
     )
 
 
 def evaluate_checks(metrics: DataFrame, checks: Sequence[Check] = CHECKS) -> DataFrame:
     """One row per date and check, with the observed value. A null observation fails."""
-    verdicts = [
-        F.struct(
-            F.lit(number).alias("check_no"),
-            F.lit(check.name).alias("check_name"),
-            F.col(check.metric).cast("double").alias("observed"),
-            F.expr(f"({check.metric} {check.condition}) IS TRUE").alias("passed"),
-        )
-        for number, check in enumerate(checks, start=1)
-    ]
-    return metrics.select("ds", F.inline(F.array(*verdicts)))
-
-
-def _day_metrics(bronze: DataFrame, quarantine: DataFrame) -> DataFrame:
-    landed = bronze.select("ingest_ds", F.lit(True).alias("landed"))
-    rejected = quarantine.select("ingest_ds", F.lit(False).alias("landed"))
-    bronze_rows, rejected_rows = F.count_if("landed"), F.count_if(~F.col("landed"))
-    return (
-        landed.unionByName(rejected)
-        .groupBy(F.col("ingest_ds").alias("ds"))
-        .agg(
-            bronze_rows.alias("bronze_rows"),
-            F.try_divide(rejected_rows, bronze_rows).alias("quarantine_ratio"),
-        )
+    verdicts = ", ".join(
+        f"({number} AS check_no, {sql_text(name)} AS check_name, double({metric}) AS observed, "
+        f"({metric} {condition}) IS TRUE AS passed)"
+        for number, (name, metric, condition) in enumerate(checks, start=1)
     )
+    return metrics.selectExpr("ds", f"inline(array({verdicts}))")
 
 
-def _table_metrics(silver: DataFrame, gold: DataFrame) -> DataFrame:
-    """One row. Revenue is netted per date first, as grand totals can outgrow exact cents."""
+def _totals_per_date(
+    bronze: DataFrame, quarantine: DataFrame, silver: DataFrame, gold: DataFrame
+) -> DataFrame:
+    """All tables in one aggregate. Revenue is netted here, as grand totals outgrow exact cents."""
     orders = silver.select(
-        "order_date",
-        F.expr("order_id IS NULL OR customer_id IS NULL").alias("null_key"),
-        F.expr("amount < 0").alias("negative"),
+        F.col("order_date").alias("day"),
+        F.expr("order_id IS NULL OR customer_id IS NULL AS null_key"),
+        F.expr("amount < 0 AS negative"),
         F.when(earns_revenue(), F.negative("amount")).alias("revenue"),
     )
-    groups = gold.select("order_date", "revenue", F.lit(True).alias("in_gold"))
-    per_date = (
-        orders.unionByName(groups, allowMissingColumns=True)
-        .groupBy("order_date")
-        .agg(
-            F.count_if("null_key").alias("null_keys"),
-            F.count_if("negative").alias("negative_amounts"),
-            F.count_if("in_gold").alias("gold_rows"),
-            sum_cents(F.col("revenue")).alias("gap_cents"),
-        )
+    facts = stack_rows(
+        orders,
+        silver.select("order_id").dropna().distinct().selectExpr("true AS distinct_id"),
+        gold.selectExpr("order_date AS day", "revenue", "true AS in_gold"),
+        bronze.selectExpr("ingest_ds AS day", "true AS landed"),
+        quarantine.selectExpr("ingest_ds AS day", "true AS rejected"),
     )
-    ids = silver.agg((F.count("*") - F.count_distinct("order_id")).alias("surplus_ids"))
-    counts = ("surplus_ids", "null_keys", "negative_amounts", "gold_rows")
-    return per_date.unionByName(ids, allowMissingColumns=True).agg(
-        *(F.zeroifnull(F.sum(name)).alias(name) for name in counts),
-        (F.abs(F.zeroifnull(F.sum("gap_cents"))) / 100).alias("revenue_gap"),
+    return facts.groupBy("day").agg(
+        F.expr("count(null_key) - count(distinct_id) AS surplus_ids"),
+        F.expr("count_if(null_key) AS null_keys"),
+        F.expr("count_if(negative) AS negative_amounts"),
+        F.expr("count(in_gold) AS gold_rows"),
+        F.expr("(count(landed) AS landed, count(rejected) AS rejected) AS load"),
+        sum_cents(F.col("revenue")).alias("gap_cents"),
     )

@@ -22,7 +22,8 @@ from orderloom.sources.table import Table
 # Order ids begin with their year and month, so a day's ids have only a few such stems.
 ORDER_ID_STEM = len("yyyyMM")
 
-_MOST_STEMS = 40
+_MOST_STEMS = 2000
+_MOST_STEMS_PUSHED_DOWN = 40
 
 
 class Matches(NamedTuple):
@@ -52,6 +53,8 @@ def merge_into(
         if newer_by:
             return upsert(matches.rows, updates, key, newer_by=newer_by, check_keys=False)
         surplus = matches.counts.where("copies > 1").selectExpr(key, "copies - 1 AS _surplus")
+        if surplus.isEmpty():
+            return updates
         repeats = repeat_rows(lookup(updates, surplus, [key]), "_surplus", "_copy")
         return updates.union(repeats.drop("_surplus", "_copy"))
 
@@ -85,10 +88,9 @@ def rewrite_keys(
     ``incoming`` or of the matches. A partition that is left empty is dropped, and with no incoming
     rows nothing is written.
 
-    If the incoming text keys start with only a few different stems of ``stem_length`` characters,
-    those are pushed down to the scan. In a table sorted by the key, the search then grows with the
-    size of the change rather than with the table's whole history. Set ``split_hot`` for a table
-    that may hold a key any number of times.
+    Given a ``stem_length``, only stored keys that begin like an incoming one are compared in full.
+    In a table sorted by the key, the search then grows with the size of the change rather than with
+    the table's whole history. Set ``split_hot`` if the table may hold a key any number of times.
     """
     base = table.current()
     if not base.folders:
@@ -119,15 +121,21 @@ def rewrite_keys(
 
 
 def shares_a_stem(incoming: DataFrame, key: str, length: int) -> Column:
-    """A condition that every incoming key meets; simply true if the keys are too scattered."""
+    """A condition that every non-null incoming key meets, and that few others do.
+
+    Parquet can skip pages by it if the keys have few stems. With more, it still spares rows a
+    shuffle, and if the keys are too scattered even for that, it is simply true.
+    """
     if not length:
         return F.lit(True)
-    stems = incoming.select(F.substring(key, 1, length)).distinct().take(_MOST_STEMS + 1)
+    stem = f"substring(`{key}`, 1, {length})"
+    found = incoming.selectExpr(f"{stem} AS stem").dropna().distinct().take(_MOST_STEMS + 1)
+    stems = sorted(row.stem for row in found)
     if len(stems) > _MOST_STEMS:
         return F.lit(True)
-    stored_key = F.col(key)
+    if len(stems) > _MOST_STEMS_PUSHED_DOWN:
+        return F.expr(stem).isin(stems)
     tests = [
-        stored_key.startswith(stem) if len(stem or "") == length else stored_key.eqNullSafe(stem)
-        for (stem,) in stems
+        F.col(key).startswith(text) if len(text) == length else F.col(key) == text for text in stems
     ]
     return reduce(or_, tests, F.lit(False))

@@ -6,7 +6,7 @@ listing or root can never make a job destroy data.
 """
 
 from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,8 @@ from orderloom.operators.retention import DEFAULT_RETENTION, EXPIRE, FREE, ORPHA
 from orderloom.plans.compaction import compact_tables
 from orderloom.plans.merging import replace_keys
 from orderloom.schemas import DATE, LONG, STRING, schema_of
-from orderloom.sources.files import list_files
+from orderloom.session import small_frame
+from orderloom.sources.files import first_match_time, list_files
 from orderloom.sources.inventory import Inventory, take_inventory
 from orderloom.sources.table import Table
 from orderloom.sources.warehouse import Warehouse
@@ -27,6 +28,13 @@ _ACTIONS = schema_of(
     table_name=STRING, action=STRING, file_path=STRING, size_bytes=LONG, snapshot_id=LONG, ds=DATE
 )
 _DELETIONS = schema_of(file_path=STRING, size_bytes=LONG, ds=DATE)
+_SWEEP_REPORT = schema_of(
+    table_name=STRING,
+    snapshots_expired=LONG,
+    files_freed=LONG,
+    orphan_files=LONG,
+    bytes_reclaimed=LONG,
+)
 _VERSION = ["table_name", "snapshot_id"]
 
 
@@ -69,16 +77,20 @@ def sweep_tables(
 ) -> DataFrame:
     """List the expired releases and the files that no other needs; report per table.
 
-    The tables themselves are not written, so this is safe beside a running job or stream.
+    The tables themselves are not written, so this is safe beside a running job or stream. A table
+    is not even listed until its first release is old enough for anything to be due.
     """
     day = _upkeep_date(ds, delete)
-    written = [table for table in tables if table.current().number]
-    inventory = take_inventory(upkeep_log.actions.spark, written)
+    cut_off = day - timedelta(days=min(policy.retain_days, policy.orphan_days))
+    due = [table for table in tables if _published_before(table, cut_off)]
+    if not due:
+        return small_frame(upkeep_log.actions.spark, [], _SWEEP_REPORT)
+    inventory = take_inventory(upkeep_log.actions.spark, due)
     actions = upkeep_log.record(retention.cleanup_actions(inventory, day, policy), day)
     if delete:
         releases = _superseded(inventory.snapshots).join(_only(actions, EXPIRE), _VERSION, "semi")
         upkeep_log.queue_deletions(stack_rows(_only(actions, FREE, ORPHAN), releases), day)
-    return retention.upkeep_report(inventory, actions).drop("files_compacted")
+    return retention.upkeep_report(inventory, actions).select(_SWEEP_REPORT.names)
 
 
 def maintain_inventory(
@@ -149,6 +161,11 @@ def _upkeep_date(ds: Day, delete: bool) -> date:
     return day
 
 
+def _published_before(table: Table, day: date) -> bool:
+    first = first_match_time(table.spark, table.release_pattern)
+    return first is not None and first.date() < day
+
+
 def _versions(history: Table | DataFrame, delete: bool) -> DataFrame:
     if isinstance(history, Table):
         return history.read()

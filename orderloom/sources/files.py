@@ -1,6 +1,7 @@
 """File access on any storage that the session can reach. Nothing here removes a file."""
 
 import uuid
+from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,6 +51,13 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return found[-1].getPath().toString() if found else None
 
 
+def first_match_time(spark: SparkSession, pattern: str) -> datetime | None:
+    """When the first path in name order that matches a glob pattern was last modified."""
+    storage, target = _resolve(spark, pattern)
+    found = storage.globStatus(target)
+    return datetime.fromtimestamp(found[0].getModificationTime() / 1000, UTC) if found else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     storage, target = _resolve(spark, path)

@@ -157,6 +157,14 @@ def test_upkeep_of_an_empty_warehouse_reports_nothing(warehouse):
     assert upkeep.maintain_warehouse(warehouse, day(1)).isEmpty()
 
 
+def test_a_table_is_swept_once_it_is_older_than_the_orphan_age(spark, warehouse, tmp_path):
+    warehouse.bronze.overwrite(frame(spark, [landed("a")], BRONZE))
+    backdate(files_under(tmp_path), at(2))
+    assert upkeep.maintain_warehouse(warehouse, day(5)).isEmpty()
+    report = upkeep.maintain_warehouse(warehouse, day(6))
+    assert rows_of(report) == [(warehouse.bronze.path, 0, 0, 0, 0)]
+
+
 def test_nothing_is_deleted_for_a_future_date(spark, warehouse, history, upkeep_log):
     files, objects = frame(spark, [], DATA_FILES), frame(spark, [], STORED_OBJECTS)
     for job in (
