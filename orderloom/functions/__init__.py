@@ -1 +1 @@
-"""Column expressions for dates, money, order validity and JSON lines."""
+"""Column expressions for dates, money, order validity and JSON lines, and SQL quoting."""

@@ -16,7 +16,7 @@ from orderloom.functions.dates import hour_of_day
 from orderloom.functions.money import is_finite
 from orderloom.models.store import ModelStore
 from orderloom.operators.sales import is_cancelled
-from orderloom.operators.skew import lookup
+from orderloom.operators.skew import hot_keys, lookup
 
 # A rate starts at the overall rate, weighted as if that many orders had shown it.
 _PRIOR_ORDERS = {"customer_id": 10, "product_id": 30}
@@ -63,9 +63,11 @@ def score(orders: DataFrame, path: str) -> DataFrame:
 
 
 def _with_records(orders: DataFrame, store: ModelStore) -> DataFrame:
-    for key in _PRIOR_ORDERS:
-        orders = lookup(orders, store.read_table(key), [key], "left")
-    return orders
+    """Add the stored counts. A marketplace account's orders are joined where they lie."""
+    customer = ["customer_id"]
+    hot = hot_keys(orders, customer)
+    orders = lookup(orders, store.read_table("customer_id"), customer, "left", hot=hot)
+    return lookup(orders, store.read_table("product_id"), ["product_id"], "left")
 
 
 def _features(

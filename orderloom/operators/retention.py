@@ -6,6 +6,7 @@ midnight that begins the logical date.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +16,20 @@ from orderloom.operators.frames import stack_rows
 from orderloom.operators.skew import lookup, number_rows, top_rows
 from orderloom.operators.storage import files_to_compact, is_marker
 from orderloom.scratch import cut_lineage
-from orderloom.sources.inventory import Inventory
 
 # What upkeep does: rewrite a small file, expire a version, delete a file that only expired
 # versions needed, or delete a file that no version ever listed.
 COMPACT, EXPIRE, FREE, ORPHAN = "compact", "expire", "free", "orphan"
 
 
+class Inventory(NamedTuple):
+    """The versions of a set of tables, the files they list, and a listing of their storage."""
+
+    snapshots: DataFrame
+    data_files: DataFrame
+    objects: DataFrame
+
+
 @dataclass(frozen=True)
 class Retention:
     """How long things are kept. ``orphan_days`` must outlast the longest-running writer."""
@@ -62,7 +70,7 @@ def versions_up_to_oldest_retained(
     newest = top_rows(versions, ["table_name"], _newest_first(), policy.retain_last, "place")
     if committing is not None:
         taken = committing.select("table_name", F.lit(policy.retain_last).alias("place"))
-        newest = newest.join(taken.distinct(), ["table_name", "place"], "left_anti")
+        newest = newest.join(taken.distinct(), ["table_name", "place"], "anti")
 
     position = F.struct("committed_at", "snapshot_id")
     retained = versions.where(~_is_old(ds, policy)).unionByName(newest.drop("place"))
@@ -85,9 +93,8 @@ def freed_files(data_files: DataFrame, old_versions: DataFrame) -> DataFrame:
         F.col("snapshot_id").alias("removed_snapshot_id"),
         F.col("committed_at").alias("removed_at"),
     )
-    removed = data_files.where(F.isnotnull("removed_snapshot_id"))
-    freed = lookup(removed, removals, ["table_name", "removed_snapshot_id"])
-    return freed.select("file_path", "table_name", "size_bytes", "removed_at").distinct()
+    freed = lookup(_removed_files(data_files), removals, ["table_name", "removed_snapshot_id"])
+    return freed.select("file_path", "table_name", "size_bytes", "removed_at")
 
 
 def retention_savings(
@@ -105,8 +112,7 @@ def retention_savings(
     """
     ranked = cut_lineage(rank_versions(snapshots, ds, policy))
     removed = (
-        data_files.select("file_path", "table_name", "removed_snapshot_id", "size_bytes")
-        .distinct()
+        _removed_files(data_files)
         .groupBy("table_name", F.col("removed_snapshot_id").alias("snapshot_id"))
         .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes"))
         .join(ranked, ["table_name", "snapshot_id"])
@@ -138,7 +144,7 @@ def orphan_files(
     """Stored files that no version lists and that are too old to belong to a running writer."""
     cut_off = midnight(ds, policy.orphan_days)
     settled = objects.where((F.col("modified_at") < cut_off) & ~is_marker())
-    return settled.join(data_files.select("file_path").distinct(), "file_path", "left_anti")
+    return settled.join(data_files.select("file_path").distinct(), "file_path", "anti")
 
 
 def cleanup_actions(
@@ -195,5 +201,10 @@ def _has_expired(ds: Day, policy: Retention) -> Column:
     return _is_old(ds, policy) & (F.col("recency_rank") > policy.retain_last)
 
 
+def _removed_files(data_files: DataFrame) -> DataFrame:
+    removed = data_files.where(F.isnotnull("removed_snapshot_id"))
+    return removed.select("file_path", "table_name", "removed_snapshot_id", "size_bytes").distinct()
+
+
 def _file_actions(files: DataFrame, action: str) -> DataFrame:
     return files.select("table_name", F.lit(action).alias("action"), "file_path", "size_bytes")

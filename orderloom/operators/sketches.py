@@ -72,7 +72,7 @@ def heavy_keys(
     )
     return (
         as_text.unpivot([], list(columns), "column_name", "key_value")
-        .join(F.broadcast(candidates), ["column_name", "key_value"], "left_semi")
+        .join(F.broadcast(candidates), ["column_name", "key_value"], "semi")
         .groupBy("column_name", "key_value")
         .agg(F.count("*").alias("estimated_rows"))
         .where(F.col("estimated_rows") / rows.agg(F.count("*")).scalar() >= share)

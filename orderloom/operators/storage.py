@@ -4,14 +4,12 @@
 storage listing with one row per path. Paths are compared exactly.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.skew import lookup
-from orderloom.sources.table import TARGET_FILE_BYTES
 
+TARGET_FILE_BYTES = 128 * 1024 * 1024
 MIN_SMALL_FILES = 5
 
 _PARTITION = ("table_name", "partition_date")
@@ -27,40 +25,31 @@ def is_small(target_bytes: int = TARGET_FILE_BYTES) -> Column:
     return F.col("size_bytes") < target_bytes * 3 // 4
 
 
-def fragmented_partitions(
-    files: DataFrame,
-    partition: Sequence[str],
-    *more_aggregates: Column,
-    target_bytes: int = TARGET_FILE_BYTES,
-    min_small_files: int = MIN_SMALL_FILES,
-) -> DataFrame:
-    """The partitions with enough small files to compact, and how many files those would fill."""
-    small = is_small(target_bytes)
+def compaction_plan(data_files: DataFrame) -> DataFrame:
+    """The partitions of all tables with enough small files, and how many files those would fill."""
+
+    def of_small_files(column: str) -> Column:
+        return F.sum(F.when(is_small(), F.col(column)))
+
     return (
-        files.groupBy(*partition)
+        _current_files(data_files)
+        .groupBy(*_PARTITION)
         .agg(
             F.count("*").alias("current_files"),
-            F.count_if(small).alias("small_files"),
-            F.sum(F.when(small, F.col("size_bytes"))).alias("small_bytes"),
-            *more_aggregates,
+            F.count_if(is_small()).alias("small_files"),
+            of_small_files("size_bytes").alias("small_bytes"),
+            of_small_files("record_count").alias("small_records"),
         )
-        .where(F.col("small_files") >= min_small_files)
-        .withColumn("output_files", F.expr(f"greatest(ceil(small_bytes / {target_bytes}), 1)"))
+        .where(F.col("small_files") >= MIN_SMALL_FILES)
+        .withColumn("output_files", F.expr(f"greatest(ceil(small_bytes / {TARGET_FILE_BYTES}), 1)"))
     )
 
 
-def compaction_plan(data_files: DataFrame) -> DataFrame:
-    """The partitions of all tables that need compaction, with the size of each rewrite."""
-    small_records = F.sum(F.when(is_small(), F.col("record_count"))).alias("small_records")
-    return fragmented_partitions(_current_files(data_files), _PARTITION, small_records)
-
-
 def files_to_compact(data_files: DataFrame) -> DataFrame:
     """The small current files of the partitions in :func:`compaction_plan`."""
-    small = _current_files(data_files).where(is_small())
-    return lookup(
-        small, fragmented_partitions(small, _PARTITION), _PARTITION, "left_semi", match_nulls=True
-    )
+    small = data_files.where(is_small())
+    fragmented = compaction_plan(small)
+    return lookup(_current_files(small), fragmented, _PARTITION, "semi", match_nulls=True)
 
 
 def missing_files(data_files: DataFrame, objects: DataFrame) -> DataFrame:

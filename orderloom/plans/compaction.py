@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderloom.operators.frames import stack_rows
-from orderloom.operators.storage import MIN_SMALL_FILES, is_small
+from orderloom.operators.storage import MIN_SMALL_FILES, TARGET_FILE_BYTES, is_small
 from orderloom.schemas import INT, STRING, schema_of
 from orderloom.session import small_frame
 from orderloom.sources.inventory import release_files, table_files
-from orderloom.sources.table import TARGET_FILE_BYTES, Release, Table, partition_of
+from orderloom.sources.table import Release, Table, partition_of
 
 log = logging.getLogger(__name__)
 

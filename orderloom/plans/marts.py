@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import Clock, Day, logical_date, wall_clock
 from orderloom.operators import sales
-from orderloom.operators.skew import lookup
+from orderloom.operators.skew import hot_keys, lookup
 from orderloom.scratch import cached
 from orderloom.sources.table import Table
 from orderloom.sources.warehouse import Warehouse
@@ -53,7 +53,8 @@ def refresh_customers(warehouse: Warehouse, ds: Day) -> int:
     """Refresh the customer mart, or build it if it is empty; return the customers refreshed.
 
     A customer is recomputed if one of their orders was written since the start of ``ds``, or if
-    they lost an order to someone else. With no such customer, nothing is written.
+    they lost an order to someone else. With no such customer, nothing is written. Active customers
+    are spread over all ids, so the mart has no partitions and the other rows are copied across.
     """
     day = logical_date(ds)
     mart = warehouse.customers
@@ -63,11 +64,12 @@ def refresh_customers(warehouse: Warehouse, ds: Day) -> int:
         mart.overwrite(customer_rows(orders, day), based_on=base)
         refreshed = mart.read().count()
     else:
-        published = mart.read(release=base)
+        published, key = mart.read(release=base), ["customer_id"]
         with cached(sales.stale_customers(orders, published, day)) as stale:
             if refreshed := stale.count():
-                kept = lookup(published, stale, ["customer_id"], "anti", match_nulls=True)
-                changed = lookup(orders, stale, ["customer_id"], "semi", match_nulls=True)
+                hot = hot_keys(orders, key)
+                changed = lookup(orders, stale, key, "semi", match_nulls=True, hot=hot)
+                kept = lookup(published, stale, key, "anti", match_nulls=True)
                 mart.overwrite(kept.unionByName(customer_rows(changed, day)), based_on=base)
     log.info("Refreshed %d customer(s) for %s", refreshed, day)
     return refreshed

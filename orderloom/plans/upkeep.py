@@ -20,7 +20,7 @@ from orderloom.plans.merging import replace_keys
 from orderloom.schemas import DATE, LONG, STRING, schema_of
 from orderloom.session import small_frame
 from orderloom.sources.files import first_match_time, list_files
-from orderloom.sources.inventory import Inventory, take_inventory
+from orderloom.sources.inventory import take_inventory
 from orderloom.sources.table import Table
 from orderloom.sources.warehouse import Warehouse
 
@@ -109,7 +109,7 @@ def maintain_inventory(
     ``delete``, the files are queued and the expired versions are dropped from ``history``.
     """
     day = _upkeep_date(ds, delete)
-    inventory = Inventory(_versions(history, delete), data_files, objects)
+    inventory = retention.Inventory(_versions(history, delete), data_files, objects)
     actions = upkeep_log.record(retention.upkeep_actions(inventory, day, policy), day)
     if delete:
         # Files first: once a version is gone, nothing tells which files it had removed.

@@ -96,6 +96,8 @@ class CatalogTable(Table):
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         known = {self._partition_spec(f"/{levels}") for (levels,) in listed}
         wanted = {self._partition_spec(folder): folder for folder in release.folders}
+        if len(wanted) < len(release.folders):
+            raise ValueError(f"{self.path} was appended to; a catalog partition has one folder")
 
         added, changes = [], []
         for spec, folder in wanted.items():

@@ -4,11 +4,11 @@ A table's ``table_name`` is its path here, so two tables can never be mistaken f
 """
 
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.operators.retention import Inventory
 from orderloom.operators.skew import lookup
 from orderloom.sources.files import list_files, percent_decoded
 from orderloom.sources.table import Release, Table
@@ -16,14 +16,6 @@ from orderloom.sources.table import Release, Table
 _DATA_FILE = "(.*)/data/(write=.*)/[^/]+"
 
 
-class Inventory(NamedTuple):
-    """The versions of a set of tables, the files they list, and a listing of their storage."""
-
-    snapshots: DataFrame
-    data_files: DataFrame
-    objects: DataFrame
-
-
 def table_files(table: Table) -> DataFrame:
     """A table's current data files, each with its ``partition``."""
     values = F.regexp_replace("folder", "^write=[^/]*/?|[^/=]+=", "")

@@ -23,17 +23,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.functions.sql import sql_text
-from orderloom.session import session_settings
+from orderloom.operators.storage import TARGET_FILE_BYTES
+from orderloom.session import PARQUET_SETTINGS, session_settings, small_frame
 from orderloom.sources import files
 
-TARGET_FILE_BYTES = 128 * 1024 * 1024
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Spark sizes write tasks by shuffled bytes, which are about three times the Parquet they become.
-_WRITE_SETTINGS = {
+_WRITE_SETTINGS = PARQUET_SETTINGS | {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(3 * TARGET_FILE_BYTES),
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 # Every partition gets its own file anyway, so gathering small ones in one task only costs time.
 _PARTITIONED_WRITE_SETTINGS = _WRITE_SETTINGS | {
@@ -125,11 +124,10 @@ class Table:
 
     def read_folders(self, folders: Collection[str]) -> DataFrame:
         """The rows in some of a release's folders."""
-        reader = self.spark.read.schema(self.schema)
         if not folders:
-            return reader.parquet().limit(0)
-        paths = [f"{self.data_path}/{folder}" for folder in folders]
-        return reader.option("basePath", self.data_path).parquet(*paths).to(self.schema)
+            return small_frame(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.data_path)
+        return reader.parquet(*(f"{self.data_path}/{folder}" for folder in folders)).to(self.schema)
 
     def replace_partitions(
         self,

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.dates import Clock, wall_clock
 from orderloom.schemas import BRONZE, DATE, ORDER, schema_of
+from orderloom.session import PARQUET_SETTINGS, session_settings
 from orderloom.sources.datasets import stream_parquet
 from orderloom.sources.landing import parse_lines
 from orderloom.streaming.job import StreamJob, marking_new, start_stream
@@ -26,7 +27,8 @@ class LiveBronze:
         lineage = {"ingest_ds": ds, "_ingested_at": self._clock(ds), "_source": F.col("file_path")}
         landed = parse_lines(lines).withColumns(lineage).select(BRONZE.names)
         writer = landed.writeStream.format("parquet").partitionBy("ingest_ds")
-        return start_stream(writer.option("path", self.path), self.root, interval)
+        with session_settings(lines.sparkSession, PARQUET_SETTINGS):
+            return start_stream(writer.option("path", self.path), self.root, interval)
 
     def read(self) -> DataFrame:
         """The rows of all finished micro-batches."""

@@ -10,9 +10,12 @@ from orderloom.plans.daily import backfill, run_day
 from orderloom.plans.gate import QualityGateError
 from orderloom.plans.ingest import ingest_orders, land_orders
 from orderloom.plans.marts import reconcile_sales, refresh_customers, refresh_sales
+from orderloom.queries.cleaning import MERGED_SILVER_SQL, QUARANTINE_ORDERS_SQL
+from orderloom.queries.runs import BACKFILL_SALES_MART_SQL
+from orderloom.queries.workspace import open_warehouse
 from orderloom.schemas import BRONZE, ORDER
 from tests.builders import at, day, frame, landed, order, write_json_lines
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 
 ACCEPTED_ON_THE_FIRST = [
     order("A", quantity=2, unit_price=10.0, status="PAID"),
@@ -116,6 +119,21 @@ def test_a_backfill_equals_daily_merges_and_can_be_repeated(backlog):
         assert mart_of(backlog) == FINAL_MART
 
 
+def test_odd_days_merged_and_refreshed_one_by_one_end_like_a_rebuild(spark, odd_data):
+    warehouse = open_warehouse(spark, odd_data, attach=["bronze"], copy=["silver"])
+    for ds in warehouse.landed_dates():
+        clean_orders(warehouse, ds, clock=nightly_clock)
+        refresh_sales(warehouse, ds, clock=nightly_clock)
+        refresh_customers(warehouse, ds)
+
+    assert_matches_sql(warehouse.silver.read(), MERGED_SILVER_SQL, odd_data)
+    assert_matches_sql(warehouse.quarantine.read(), QUARANTINE_ORDERS_SQL, odd_data)
+    mart = warehouse.sales.read().drop("computed_at")
+    assert_matches_sql(mart, BACKFILL_SALES_MART_SQL, odd_data)
+    customers = warehouse.customers.read().drop("refreshed_ds")
+    assert_same_rows(customers, customer_sales(warehouse.silver.read()))
+
+
 def test_a_backfill_runs_only_forward(warehouse):
     with pytest.raises(ValueError, match="forward"):
         backfill(warehouse, day(2), day(1))

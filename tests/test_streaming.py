@@ -108,6 +108,15 @@ def test_alerts_follow_stream_time_and_late_rows(feed):
     assert alerts_after(landed("a", on=4, status="PAID")) == []
 
 
+def test_a_stream_compacts_what_it_appends_and_still_remembers_it(feed, monkeypatch):
+    monkeypatch.setattr(ResendFilter, "compact_every", 5)
+    for order_id in "abcdea":
+        job = feed(ResendFilter, [landed(order_id)])
+    deliveries = job.deliveries.read()
+    assert len(deliveries.inputFiles()) == 1
+    assert rows_of(deliveries, "order_id") == [(order_id,) for order_id in "abcde"]
+
+
 def test_landing_resumes_with_only_the_new_files(spark, tmp_path):
     def land(number, name, lines):
         write_json_lines(tmp_path / day_folder(day(number)) / name, lines)

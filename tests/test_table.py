@@ -117,6 +117,25 @@ def test_a_catalog_catches_up_on_what_was_published_without_it(spark, warehouse,
     assert ids(spark.table(f"{prefix}silver.orders")) == "b"
 
 
+def test_a_catalog_catches_up_after_the_release_it_showed_has_expired(
+    spark, warehouse, silver, prefix, tmp_path
+):
+    registered = Warehouse(spark, warehouse.root, prefix=prefix)
+    registered.create()
+    silver.overwrite(silver.read([day(1), day(3)]).withColumn("order_id", F.upper("order_id")))
+    min(tmp_path.glob("warehouse/silver/orders/releases/*.json")).unlink()
+    registered.create()
+    assert ids(spark.table(f"{prefix}silver.orders")) == "AC"
+
+
+def test_a_catalog_refuses_a_partition_that_it_could_show_only_in_part(
+    spark, warehouse, silver, prefix
+):
+    silver.append_batch(silver.read(), "stream", 0)
+    with pytest.raises(ValueError, match="one folder"):
+        Warehouse(spark, warehouse.root, prefix=prefix).create()
+
+
 def test_a_name_is_never_taken_from_another_table(spark, tmp_path, prefix):
     Warehouse(spark, tmp_path / "first", prefix=prefix).create()
     unregister_scratch_table(spark, f"{prefix}bronze.orders")

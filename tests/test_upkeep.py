@@ -98,6 +98,29 @@ def test_expired_versions_are_dropped_only_when_told(history):
     assert upkeep.expire_history(history, day(20)).where("expired").isEmpty()
 
 
+def test_exported_versions_can_be_reported_on_but_not_dropped(history):
+    assert upkeep.expire_history(history.read(), day(20)).where("expired").count() == 4
+    with pytest.raises(TypeError, match="stored table"):
+        upkeep.expire_history(history.read(), day(20), delete=True)
+
+
+def test_the_current_release_is_never_queued_whatever_its_file_time(spark, tmp_path, upkeep_log):
+    table = Table(spark, tmp_path / "copied here+é", BRONZE, ["ingest_ds"])
+    for order_id in "abc":
+        table.overwrite(frame(spark, [landed(order_id)], BRONZE))
+    backdate(files_under(tmp_path), at(2))
+    backdate([max(tmp_path.rglob("releases/0*.json"))], at(1))
+
+    upkeep.sweep_tables([table], upkeep_log, day(20), Retention(retain_last=1), delete=True)
+    for (path,) in rows_of(upkeep_log.deletions.read(), "file_path"):
+        Path(path.removeprefix("file:")).unlink()
+    assert rows_of(table.read(), "order_id") == [("c",)]
+    assert [path.name for path in sorted(tmp_path.glob("copied*/releases/0*"))] == [
+        "0000000002.json",
+        "0000000003.json",
+    ]
+
+
 def test_orphans_under_a_root_are_queued_when_told_and_never_removed(spark, tmp_path, upkeep_log):
     root = tmp_path / "table"
     root.mkdir()
