@@ -2,20 +2,25 @@
 
 History tells how often each kind of price, quantity, status and delay occurs. An order's score is
 the sum of the surprises, in bits, of its four kinds: a kind seen once in a thousand orders adds
-ten bits.
+ten bits. Kinds are orders of magnitude and known statuses, so there are few at any size of history.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import utc_date
 from orderloom.models.store import ModelStore
 from orderloom.operators.orders import day_versions, valid_orders
-from orderloom.operators.skew import lookup, running_total
+from orderloom.operators.skew import lookup
 from orderloom.schemas import ORDER_FIELDS, STATUSES
+from orderloom.scratch import cut_lineage
 
 TRAITS = ("unit_price", "quantity", "status", "order_ts")
 
+_KINDS = [f"{trait}_kind" for trait in TRAITS]
+# Kinds that no number of doublings can reach.
+_FREE, _UNKNOWN_PRODUCT, _FUTURE = -10_001, -10_002, -10_003
+
 
 def train(silver: DataFrame, path: str) -> None:
     """Learn usual prices and how often each kind occurs, and store both in a new folder."""
@@ -27,54 +32,65 @@ def train(silver: DataFrame, path: str) -> None:
 
     counts = (
         _with_kinds(orders, utc_date("updated_at"), store)
-        .unpivot([], [F.col(f"{trait}_kind").alias(trait) for trait in TRAITS], "trait", "kind")
+        .groupBy(_KINDS)
+        .count()
+        .toDF(*TRAITS, "orders")
+        .unpivot("orders", TRAITS, "trait", "kind")
         .groupBy("trait", "kind")
-        .agg(F.count("*").alias("orders"))
+        .sum("orders")
     )
-    seen: dict[str, dict[str, int]] = {trait: {} for trait in TRAITS}
-    # Kinds are orders of magnitude and known statuses, so there are few at any size of history.
+    seen: dict[str, dict[int, int]] = {trait: {} for trait in TRAITS}
     for trait, kind, orders_of_kind in counts.collect():
         seen[trait][kind] = orders_of_kind
     store.write_parameters(**seen)
 
 
 def score(bronze: DataFrame, path: str) -> DataFrame:
-    """Each landed day's accepted orders, ranked from the strangest, with the strangest field."""
+    """Each landed day's accepted orders, ranked from the strangest, with the strangest field.
+
+    Orders of the same kinds share a score and a rank, so only the day's few mixes of kinds are
+    scored and ranked, and the orders themselves are never sorted.
+    """
     store = ModelStore(bronze.sparkSession, path)
+    mix = ["ingest_ds", *_KINDS]
+    accepted = _with_kinds(day_versions(bronze), F.col("ingest_ds"), store)
+    orders = cut_lineage(accepted.select(*mix, *ORDER_FIELDS))
+
     bits = {trait: _surprise(trait, seen) for trait, seen in store.read_parameters().items()}
     strangest = F.greatest(*(F.struct(bits[name], F.lit(name).alias("trait")) for name in TRAITS))
-    scored = _with_kinds(day_versions(bronze), F.col("ingest_ds"), store).select(
-        "ingest_ds",
-        *ORDER_FIELDS,
-        sum(bits.values()).alias("anomaly_score"),
-        strangest["trait"].alias("strangest_field"),
+    by_score = Window.partitionBy("ingest_ds").orderBy(F.desc("anomaly_score"))
+    stranger = F.sum("count").over(by_score) - F.sum("count").over(by_score.rangeBetween(0, 0))
+    mixes = (
+        orders.groupBy(mix)
+        .count()
+        .withColumns({"anomaly_score": sum(bits.values()), "strangest_field": strangest["trait"]})
+        .withColumn("anomaly_rank", stranger + 1)
     )
-    order = [F.desc("anomaly_score"), "order_id"]
-    return running_total(scored, ["ingest_ds"], order, F.lit(1), "anomaly_rank")
+    return lookup(orders, cut_lineage(mixes), mix).drop(*_KINDS, "count")
 
 
 def _with_kinds(orders: DataFrame, arrived_on: Column, store: ModelStore) -> DataFrame:
     """Add a ``<trait>_kind`` column per trait. Prices count as multiples of the product's usual."""
-    price, status = F.col("unit_price"), F.col("status")
+    price = F.col("unit_price")
     delay = F.datediff(arrived_on, utc_date("order_ts"))
 
     def doublings(ratio: Column) -> Column:
-        return F.rint(F.log2(ratio)).try_cast("int").cast("string")
+        return F.rint(F.log2(ratio)).try_cast("int")
 
     kinds = {
-        "unit_price_kind": F.when(price == 0, "free").otherwise(
-            F.coalesce(doublings(price / F.col("usual_price")), F.lit("unknown product"))
+        "unit_price_kind": F.when(price == 0, _FREE).otherwise(
+            F.coalesce(doublings(price / F.col("usual_price")), F.lit(_UNKNOWN_PRODUCT))
         ),
         "quantity_kind": doublings(F.col("quantity")),
-        "status_kind": F.when(status.isin(*STATUSES), status).otherwise("unknown"),
-        "order_ts_kind": F.when(delay < 0, "future").otherwise(doublings(delay + 1)),
+        "status_kind": F.zeroifnull(F.array_position(F.lit(list(STATUSES)), F.col("status"))),
+        "order_ts_kind": F.when(delay < 0, _FUTURE).otherwise(doublings(delay + 1)),
     }
     return lookup(orders, store.read_table("prices"), ["product_id"], "left").withColumns(kinds)
 
 
 def _surprise(trait: str, seen: dict[str, int]) -> Column:
     """The bits of surprise at an order's kind. One never seen counts as half an order."""
-    kinds = F.lit(list(seen)).cast("array<string>")
+    kinds = F.lit(list(seen)).cast("array<long>")
     counts = F.lit(list(seen.values())).cast("array<double>")
     orders = F.coalesce(F.map_from_arrays(kinds, counts)[F.col(f"{trait}_kind")], F.lit(0.5))
     return F.log2((sum(seen.values()) + 1) / orders)

@@ -17,10 +17,12 @@ from orderloom.functions.money import is_finite
 from orderloom.models.store import ModelStore
 from orderloom.operators.sales import is_cancelled
 from orderloom.operators.skew import hot_keys, lookup
+from orderloom.scratch import cut_lineage
 
 # A rate starts at the overall rate, weighted as if that many orders had shown it.
 _PRIOR_ORDERS = {"customer_id": 10, "product_id": 30}
 _NIGHT_ENDS_AT = 6
+_GRID_STEP = 0.1
 
 
 def train(orders: DataFrame, path: str) -> None:
@@ -40,10 +42,8 @@ def train(orders: DataFrame, path: str) -> None:
     features = _features(overall_rate, own_orders=1, own_cancelled=F.col("label"))
     weights, intercept = [0.0] * len(features), math.log(overall_rate / (1 - overall_rate))
     if 0 < cancelled < seen:
-        examples = _with_records(labelled, store).select(
-            "label", array_to_vector(F.array(*features.values())).alias("features")
-        )
-        fitted = LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples)
+        examples = _tally(_with_records(labelled, store), features)
+        fitted = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(examples)
         weights, intercept = fitted.coefficients.toArray().tolist(), fitted.intercept
     store.write_parameters(
         overall_rate=overall_rate,
@@ -62,6 +62,16 @@ def score(orders: DataFrame, path: str) -> DataFrame:
     return _with_records(orders, store).select(*orders.columns, risk.alias("risk"))
 
 
+def _tally(orders: DataFrame, features: dict[str, Column]) -> DataFrame:
+    """Count the orders per label and cell of a fine grid over the features.
+
+    The fit then iterates over the cells, whose number is bounded, and reads the orders only once.
+    """
+    cell = [(F.rint(x / _GRID_STEP) * _GRID_STEP).alias(name) for name, x in features.items()]
+    cells = cut_lineage(orders.groupBy("label", *cell).count())
+    return cells.select("label", "count", array_to_vector(F.array(*features)).alias("features"))
+
+
 def _with_records(orders: DataFrame, store: ModelStore) -> DataFrame:
     """Add the stored counts. A marketplace account's orders are joined where they lie."""
     customer = ["customer_id"]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import Day, midnight
 from orderloom.functions.money import from_cents, is_finite, sum_cents
+from orderloom.operators.frames import stack_rows
 from orderloom.schemas import CANCELLED
 
 # Figures that add up across groups, from which every measure follows.
@@ -66,12 +67,15 @@ def daily_product_sales(orders: DataFrame) -> DataFrame:
 
 def customer_sales(orders: DataFrame) -> DataFrame:
     """Each customer's totals, number of different products and first and last order date."""
-    return orders.groupBy("customer_id").agg(
-        F.count("*").alias("orders"),
+    # Products are told apart on their own, or all totals would be shuffled once per product.
+    tried = orders.selectExpr("customer_id", "product_id AS tried_product").distinct()
+    facts = stack_rows(orders.withColumn("is_order", F.lit(True)), tried)
+    return facts.groupBy("customer_id").agg(
+        F.count("is_order").alias("orders"),
         F.sum("quantity").alias("units"),
         from_cents(revenue_cents()).alias("revenue"),
         F.count_if(is_cancelled()).alias("cancelled_orders"),
-        F.count_distinct("product_id").alias("products"),
+        F.count("tried_product").alias("products"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )

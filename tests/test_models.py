@@ -202,7 +202,11 @@ def test_planted_mistakes_outrank_ordinary_orders_and_name_their_field(spark, tm
     arrivals += [landed(name, unit_price=10.0) | {name: value} for name, value in mistakes.items()]
 
     ranked = anomalies.score(frame(spark, arrivals + [landed("bad", quantity=0)], BRONZE), tmp_path)
-    assert rows_of(ranked, "anomaly_rank") == [(n + 1,) for n in range(len(arrivals))]
+    scores = [score for (score,) in rows_of(ranked, "anomaly_score")]
+    assert len(scores) == len(arrivals)
+    assert rows_of(ranked, "anomaly_score", "anomaly_rank") == [
+        (score, 1 + sum(other > score for other in scores)) for score in scores
+    ]
     assert rows_of(ranked.where("anomaly_rank <= 4"), "order_id", "strangest_field") == [
         (name, name) for name in sorted(mistakes)
     ]
@@ -210,7 +214,7 @@ def test_planted_mistakes_outrank_ordinary_orders_and_name_their_field(spark, tm
 
 def test_prices_a_hundred_times_too_high_rank_near_the_top(spark, data):
     scored = models.order_anomaly_scores(spark, data).toArrow().to_pandas()
-    place = scored.anomaly_rank / scored.groupby("ingest_ds").anomaly_rank.transform("max")
+    place = scored.anomaly_rank / scored.groupby("ingest_ds").anomaly_rank.transform("size")
     mis_scaled = scored.unit_price > 500
     assert mis_scaled.any()
     assert place[mis_scaled].median() < 0.03
