@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import periods_since_epoch, time_between
 from orderloom.functions.money import is_finite
 from orderloom.operators.frames import stack_rows
-from orderloom.operators.skew import hot_keys, lookup
+from orderloom.operators.skew import HOT_GROUP_ROWS, lookup, split_hot_groups
 from orderloom.schemas import ORDER_CONTENT
 
 _PURCHASE = ("customer_id", "product_id", "quantity", "unit_price")
@@ -23,18 +23,22 @@ _WORD_BITS = 32
 _BLOCK_BITS = (21, 40, 60)
 
 
-def duplicate_deliveries(bronze: DataFrame) -> DataFrame:
+def duplicate_deliveries(bronze: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Orders delivered more than once in a day.
 
     ``ambiguous`` means that the day's last load holds different contents for the order, so load
     time alone can't tell which is newest.
     """
     key = ["ingest_ds", "order_id"]
-    repeated = bronze.groupBy(*key).count().where("count > 1").select(*key)
+    deliveries = bronze.where(F.isnotnull("order_id")).select(*key, *ORDER_CONTENT, "_ingested_at")
+    ordinary, hot = split_hot_groups(deliveries, key, hot_rows)
+    copies = F.count("*").over(Window.partitionBy(key))
+    repeated = ordinary.withColumn("copies", copies).where("copies > 1").drop("copies")
+
     by_content, by_load = [*key, *ORDER_CONTENT], [*key, "load"]
     # Each content counts in the last load that held it, so that per-load counts add up.
     loads = (
-        lookup(bronze, repeated, key, "semi", hot=hot_keys(bronze, key))
+        repeated.union(hot)
         .withColumn("load", F.unix_micros("_ingested_at"))
         .groupingSets([by_content, by_load], *by_content, "load")
         .agg(
@@ -45,44 +49,41 @@ def duplicate_deliveries(bronze: DataFrame) -> DataFrame:
         .groupBy(*key, "loaded_at")
         .agg(F.sum("contents").alias("contents"), F.sum("deliveries").alias("deliveries"))
     )
-    return loads.groupBy(*key).agg(
+    report = loads.groupBy(*key).agg(
         F.sum("deliveries").alias("deliveries"),
         F.sum("contents").alias("distinct_contents"),
         F.count("*").alias("loads"),
         (F.max_by("contents", "loaded_at") > 1).alias("ambiguous"),
     )
+    return report.where("deliveries > 1")
 
 
-def double_submitted_orders(silver: DataFrame, gap_seconds: int = 60) -> DataFrame:
+def double_submitted_orders(
+    silver: DataFrame, gap_seconds: int = 60, hot_rows: int = HOT_GROUP_ROWS
+) -> DataFrame:
     """Bursts of one purchase under several order ids, each within ``gap_seconds`` of the last.
 
-    Orders in the same ``gap_seconds``-long slot always share a burst, so bursts are chained from
-    slots, whose number is bounded by the calendar however often a purchase is repeated.
+    Orders in the same ``gap_seconds``-long slot always share a burst. A hot purchase is therefore
+    chained by its slots, whose number is bounded by the calendar, rather than order by order.
     """
     orders = (
         silver.dropna(subset=["order_id", "order_ts", *_PURCHASE])
         .where(is_finite("unit_price"))
         .select("order_id", "order_ts", *_PURCHASE)
-        .withColumn("slot", periods_since_epoch("order_ts", gap_seconds))
-    )
-    in_time = Window.partitionBy(*_PURCHASE).orderBy("slot")
-    pause = time_between(F.lag("last_ts").over(in_time), "first_ts")
-    crowded_slots = (
-        orders.groupBy(*_PURCHASE, "slot")
-        .agg(
-            F.min("order_ts").alias("first_ts"),
-            F.max("order_ts").alias("last_ts"),
-            F.count("*").alias("rows"),
-        )
-        .withColumn("after_pause", pause > gap_seconds)
-        .withColumn("burst", F.count_if("after_pause").over(in_time))
-        .withColumn("burst_rows", F.sum("rows").over(Window.partitionBy(*_PURCHASE, "burst")))
-        .where("burst_rows > 1")
-        .select(*_PURCHASE, "slot", "burst")
     )
+    ordinary, hot = split_hot_groups(orders, _PURCHASE, hot_rows)
+    instants = ordinary.selectExpr("*", "order_ts AS first_ts", "order_ts AS last_ts", "1 AS rows")
+
     slot = [*_PURCHASE, "slot"]
+    slotted = hot.withColumn("slot", periods_since_epoch("order_ts", gap_seconds)).distinct()
+    slots = slotted.groupBy(slot).agg(
+        F.min("order_ts").alias("first_ts"),
+        F.max("order_ts").alias("last_ts"),
+        F.count("*").alias("rows"),
+    )
+    in_hot_bursts = lookup(slotted, _chain_bursts(slots, gap_seconds), slot)
     return (
-        lookup(orders, crowded_slots, slot, hot=hot_keys(orders, slot))
+        stack_rows(_chain_bursts(instants, gap_seconds), in_hot_bursts)
         .groupBy(*_PURCHASE, "burst")
         .agg(
             F.min("order_ts").alias("first_ts"),
@@ -117,6 +118,18 @@ def order_id_gaps(*tables: DataFrame) -> DataFrame:
     )
 
 
+def _chain_bursts(spans: DataFrame, gap_seconds: int) -> DataFrame:
+    """Number the ``burst`` of each span of a purchase's ``rows``, and leave out lone rows."""
+    in_time = Window.partitionBy(*_PURCHASE).orderBy("first_ts")
+    follows = time_between(F.lag("last_ts").over(in_time), "first_ts") <= gap_seconds
+    followed = time_between("last_ts", F.lead("first_ts").over(in_time)) <= gap_seconds
+    return (
+        spans.withColumns({"opens": ~follows.eqNullSafe(True), "followed": followed})
+        .where("rows > 1 OR followed OR NOT opens")
+        .withColumn("burst", F.count_if("opens").over(in_time))
+    )
+
+
 def _neighbours_within(words: DataFrame) -> DataFrame:
     """Each number as ``before``, with the next that its word holds as ``after``."""
     higher = "(seen >> (place + 1))"

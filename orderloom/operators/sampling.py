@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.validation import is_valid
-from orderloom.operators.skew import lookup, top_rows
+from orderloom.operators.skew import lookup
 from orderloom.schemas import ORDER_FIELDS
+from orderloom.scratch import cut_lineage
 
-_UNIFORM_BITS = 52
+_STRETCHES = 2**14
 
 
 def audit_sample(bronze: DataFrame, n: int = 100, seed: int = 0) -> DataFrame:
@@ -21,28 +22,39 @@ def audit_sample(bronze: DataFrame, n: int = 100, seed: int = 0) -> DataFrame:
 def stratified_sample(rows: DataFrame, strata: Sequence[str], n: int, seed: int = 0) -> DataFrame:
     """Draw ``n`` rows of each stratum without replacement, and add its size as ``stratum_rows``.
 
-    Every row gets a random arrival time from a hash of its content, and the first ``n`` to arrive
-    are drawn, so row order and partitioning don't matter. Copies of a row are separate candidates.
-    Only the first ``n`` of them could be drawn, and their times are generated directly: while
-    ``k`` copies are left, the wait for the next is exponential with rate ``k``.
+    A stratum's rows are lined up by a hash of their content and drawn at even steps from a random
+    start. Every row, copies included, has the same chance, and row order and partitioning don't
+    matter. The line is never built: counts per stretch of it tell which stretches hold a draw, and
+    only the rows in those are shuffled.
     """
     # The hash skips nulls, so the flags tell (null, 1) from (1, null).
-    fingerprint = F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns))
-    candidates = (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_fingerprint", fingerprint)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(n)))))
+    content = F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns))
+    lined_up = rows.withColumn("_hash", content).withColumn("_stretch", F.pmod("_hash", _STRETCHES))
+    stretch = [*strata, "_stretch"]
+    size, count = F.col("stratum_rows"), F.col("_count")
+
+    def draws_ending_at(end: Column) -> Column:
+        """The number of draws among the ``_count`` rows that precede place ``end``."""
+        start = F.pmod(F.xxhash64(F.lit(seed), *strata), size)
+        draws = F.least(size, F.lit(n))
+        earlier = F.call_function("div", (end - count) * draws + start, size)
+        return F.call_function("div", end * draws + start, size) - earlier
+
+    stratum = Window.partitionBy(*strata)
+    drawn_stretches = cut_lineage(
+        lined_up.groupBy(stretch)
+        .agg(F.count("*").alias("_count"))
+        .withColumn("stratum_rows", F.sum(count).over(stratum))
+        .withColumn("_end", F.sum(count).over(stratum.orderBy("_stretch")))
+        .where(draws_ending_at(F.col("_end")) > 0)
+        .select(*stretch, size, F.expr("_end - _count AS _before"))
     )
-
-    def after_next_wait(elapsed: Column, copy: Column) -> Column:
-        noise = F.shiftrightunsigned(F.xxhash64("_fingerprint", copy), 64 - _UNIFORM_BITS)
-        return elapsed - F.log((noise + 0.5) / 2**_UNIFORM_BITS) / (F.col("_copies") - copy + 1)
-
-    arrival = F.aggregate(F.sequence(F.lit(1), "_copy"), F.lit(0.0), after_next_wait)
-    timed = candidates.select(*rows.columns, arrival.alias("_arrival"))
-    drawn = top_rows(timed, strata, ["_arrival", *rows.columns], n, "_place")
-    sizes = rows.groupBy(*strata).agg(F.count("*").alias("stratum_rows"))
-    return lookup(drawn, sizes, strata, match_nulls=True).select(
-        *strata, "stratum_rows", *(name for name in rows.columns if name not in strata)
+    in_line = Window.partitionBy(stretch).orderBy("_hash", *rows.columns)
+    return (
+        lookup(lined_up, drawn_stretches, stretch, match_nulls=True)
+        .groupBy(*lined_up.columns, size, "_before")
+        .agg(F.count("*").alias("_count"))
+        .withColumn("_draws", draws_ending_at(F.col("_before") + F.sum(count).over(in_line)))
+        .withColumn("_draw", F.expr("explode(array_repeat(0, int(_draws)))"))
+        .select(*strata, size, *(name for name in rows.columns if name not in strata))
     )

@@ -30,6 +30,17 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_GROUP_ROW
     return F.expr(f"{fingerprint} IN ({found})") if found else None
 
 
+def split_hot_groups(
+    rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_GROUP_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of the groups that a window can take, and the rows of the :func:`hot_keys`.
+
+    Without hot keys, the optimizer removes whatever is built on the second part.
+    """
+    hot = hot_keys(rows, keys, hot_rows)
+    return (rows, rows.limit(0)) if hot is None else (rows.where(~hot), rows.where(hot))
+
+
 def lookup(
     rows: DataFrame,
     entries: DataFrame,

@@ -32,7 +32,10 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put the caller's own back."""
+    """Apply SQL settings for the length of a block, then put the caller's own back.
+
+    All threads of the session see them, so use it only for settings that can't change a result.
+    """
     previous = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():

@@ -40,6 +40,10 @@ class AttachedLayer:
         self._rows = rows
         self._date_column = date_column
 
+    def create(self) -> None:
+        """Refuse, which stops any job that was about to write the layer."""
+        raise TypeError("An attached layer can only be read")
+
     def partitions(self) -> list[str]:
         """The dates that hold rows, in order."""
         dates = self._rows.select(self._date_column).distinct().collect()

@@ -99,3 +99,9 @@ def test_copies_are_drawn_as_often_as_distinct_rows_and_row_order_does_not_matte
     assert (values == -1).mean() == pytest.approx(1 / 3, abs=0.04)
     assert values[values >= 0].mean() == pytest.approx(30_000, rel=0.06)
     assert_same_rows(stratified_sample(rows.orderBy(F.desc("value")), ["stratum"], 100), sample)
+
+
+def test_every_row_of_a_stratum_has_the_same_chance(spark):
+    rows = spark.range(20_000).selectExpr("id DIV 10 AS stratum", "least(id % 10, 6) AS value")
+    draws = Counter(value for (value,) in rows_of(stratified_sample(rows, ["stratum"], 3), "value"))
+    assert draws == pytest.approx(dict.fromkeys(range(6), 600) | {6: 2400}, rel=0.12)

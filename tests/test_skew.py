@@ -2,9 +2,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from orderloom.operators.duplicates import double_submitted_orders, duplicate_deliveries
 from orderloom.operators.skew import hot_keys, lookup, number_rows, repeat_rows, running_total
+from orderloom.queries import diagnostics
 from orderloom.session import session_settings
-from tests.comparison import assert_same_rows, rows_of
+from orderloom.sources.datasets import read_dataset
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -81,3 +84,12 @@ def test_copies_of_one_row_are_joined_in_place_even_without_adaptive_execution(s
         sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 600_000
     assert max(sizes) < 60_000
+
+
+@pytest.mark.parametrize("hot_rows", [1, 3])
+def test_duplicate_reports_are_the_same_for_groups_that_count_as_hot(spark, odd_data, hot_rows):
+    bronze, silver = (read_dataset(spark, odd_data, f"{x}_orders") for x in ("bronze", "silver"))
+    deliveries = duplicate_deliveries(bronze, hot_rows)
+    assert_matches_sql(deliveries, diagnostics.DUPLICATE_DELIVERY_REPORT_SQL, odd_data)
+    bursts = double_submitted_orders(silver, hot_rows=hot_rows)
+    assert_matches_sql(bursts, diagnostics.DOUBLE_SUBMITTED_ORDERS_SQL, odd_data)
