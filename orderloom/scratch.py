@@ -3,15 +3,18 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.session import session_settings
+from orderloom.sources.files import resolve
 
 _SCRATCH_FOLDER = "orderloom-scratch"
 _CACHE_SETTINGS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+# Once a step is stored, nothing reads its shuffle files again, not even after a lost executor.
+_STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,10 +48,18 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the table gives the optimizer a true size and can be read by column.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_path(rows.sparkSession, "step"))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Hand out a :func:`cut_lineage` whose tables lie in a new folder that goes with the block."""
+    folder = scratch_path(spark, "steps")
+    try:
+        yield lambda rows: _store(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        storage, own_folder = resolve(spark, folder)
+        storage.delete(own_folder, True)
 
 
 @contextmanager
@@ -64,3 +75,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    with session_settings(spark, _STEP_SETTINGS):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -28,39 +28,39 @@ def percent_decoded(path: Column) -> Column:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme, as listings spell it."""
-    storage, target = _resolve(spark, path)
+    storage, target = resolve(spark, path)
     return storage.makeQualified(target).toString()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents if they are absent."""
-    storage, target = _resolve(spark, path)
+    storage, target = resolve(spark, path)
     storage.mkdirs(target)
 
 
 def matches(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in name order."""
-    storage, target = _resolve(spark, pattern)
+    storage, target = resolve(spark, pattern)
     return [status.getPath().toString() for status in storage.globStatus(target) or []]
 
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last path in name order that matches a glob pattern."""
-    storage, target = _resolve(spark, pattern)
+    storage, target = resolve(spark, pattern)
     found = storage.globStatus(target)
     return found[-1].getPath().toString() if found else None
 
 
 def first_match_time(spark: SparkSession, pattern: str) -> datetime | None:
     """When the first path in name order that matches a glob pattern was last modified."""
-    storage, target = _resolve(spark, pattern)
+    storage, target = resolve(spark, pattern)
     found = storage.globStatus(target)
     return datetime.fromtimestamp(found[0].getModificationTime() / 1000, UTC) if found else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
-    storage, target = _resolve(spark, path)
+    storage, target = resolve(spark, path)
     if not storage.exists(target):
         raise FileNotFoundError(path)
     stream = storage.open(target)
@@ -72,7 +72,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a small text file appear whole, or raise ``FileExistsError`` if the name is taken."""
-    storage, target = _resolve(spark, path)
+    storage, target = resolve(spark, path)
     draft = target.suffix(f".{uuid.uuid4().hex}.draft")
     stream = storage.create(draft, False)
     try:
@@ -83,6 +83,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path as it knows it."""
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
