@@ -6,30 +6,22 @@ a toxic document is toxic, the worst of a clean one is a hard clean example, and
 fitting chooses them anew. A document's score comes from its two worst sentences.
 """
 
-import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from heapq import nlargest
-from itertools import chain
+from itertools import compress, pairwise, repeat
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.frames import map_texts, project, utf8
+from orderloom.llm.sentences import WORD_LETTERS, Sentences, split_sentences
 from orderloom.llm.string_kernel import SentenceMachine, fit_sentence_machine
 from orderloom.operators.frames import stack_rows
 from orderloom.scratch import temporary_tables
 
-_SENTENCE_END = re.compile(r"[.!?]\s")
-_NOT_A_LETTER = re.compile(r"[^\w\s]|[\d_]")
-_SPACED_LETTERS = re.compile(r"(?: \w){4,}\b")
-# Longer sentences and words are read in parts, so that no example is larger than their product.
-_SENTENCE_WORDS = 24
-_WORD_LETTERS = 48
-_LONG_WORD = re.compile(rf"(\w{{{_WORD_LETTERS}}})")
 # Inflected forms of an insult share their first letters, and so share their evidence.
-_STEM_LETTERS = (5, 7, _WORD_LETTERS)
+_STEM_LETTERS = (5, 7, WORD_LETTERS)
 _MOST_CUES = 2_000
 _MOST_CACHED_WORDS = 500_000
 
@@ -37,23 +29,6 @@ Sentence = tuple[str, ...]
 Rated = tuple[float, Sentence]
 
 
-def sentences(text: bytes) -> list[list[str]]:
-    """The words of each sentence in lower case, without what is put in to disguise them.
-
-    Digits and marks are taken out of words, and four or more single letters in a row are one word.
-    """
-    lines = _SENTENCE_END.sub("\n", text.decode(errors="replace").lower())
-    letters = " " + _NOT_A_LETTER.sub("", lines).replace("\n", "\n ")
-    joined = _SPACED_LETTERS.sub(lambda run: " " + run[0].replace(" ", ""), letters)
-    found = []
-    for line in joined.split("\n"):
-        words = line.split()
-        if len(line) > _WORD_LETTERS and max(map(len, words), default=0) > _WORD_LETTERS:
-            words = _LONG_WORD.sub(r"\1 ", line).split()
-        found += (words[at : at + _SENTENCE_WORDS] for at in range(0, len(words), _SENTENCE_WORDS))
-    return found
-
-
 class _Rater:
     """Finds the two sentences of each text whose distinct words have the highest sum of margins."""
 
@@ -62,17 +37,26 @@ class _Rater:
         self._known: dict[str, float] = {}
 
     def __call__(self, texts: list[bytes]) -> list[list[Rated]]:
+        split = split_sentences(texts)
+        margins = np.bincount(split.sentence, self._margins_of(split.vocabulary)[split.words])
+        # A batch orders the terms of each sum, which must not decide between equal sentences.
+        margins = margins.round(9)
+        worst_first = np.lexsort((-margins, split.text_of))
+        rated = []
+        for first, end in _sentence_ranges(split, len(texts)):
+            two = [(margins[at], split.spelled(at, at + 1)) for at in worst_first[first:end][:2]]
+            rated.append(two + [(0.0, ())] * (2 - len(two)))
+        return rated
+
+    def _margins_of(self, words: list[str]) -> np.ndarray:
         if len(self._known) > _MOST_CACHED_WORDS:
             self._known.clear()
-        documents = [sentences(text) for text in texts]
-        new = list(set(chain.from_iterable(chain(*documents))).difference(self._known))
-        self._known.update(zip(new, self._word_margins(new).tolist(), strict=True))
-        return [self._worst(document) for document in documents]
-
-    def _worst(self, document: list[list[str]]) -> list[Rated]:
-        distinct = map(tuple, map(dict.fromkeys, document))
-        rated = ((sum(map(self._known.__getitem__, words)), words) for words in distinct)
-        return (nlargest(2, rated) + [(0.0, ())] * 2)[:2]
+        margins = np.fromiter(map(self._known.get, words, repeat(np.nan)), float, len(words))
+        places = np.flatnonzero(np.isnan(margins))
+        new = [words[place] for place in places.tolist()]
+        margins[places] = self._word_margins(new)
+        self._known.update(zip(new, margins[places].tolist(), strict=True))
+        return margins
 
 
 @dataclass(frozen=True)
@@ -130,18 +114,21 @@ def fit_toxicity_model(
         clean: set[Sentence] = {()}
         bias = -np.inf
         for _ in range(rounds):
-            witnesses = set()
-            for is_toxic, ((_, first), (margin, second)) in zip(toxic, worst, strict=True):
-                if not is_toxic:
-                    clean |= {first, second}
-                else:
-                    witnesses |= {first, second} if margin + bias > 0 else {first}
-            examples_by_kind = sorted(witnesses - {()}), sorted(clean)
-            machine = fit_sentence_machine(*examples_by_kind, landmarks=landmarks, cost=cost)
+            clean |= {words for two in compress(worst, ~toxic) for _, words in two}
+            witnesses = _witnesses(compress(worst, toxic), bias)
+            machine = fit_sentence_machine(witnesses, sorted(clean), landmarks=landmarks, cost=cost)
             (worst, toxic), bias = _rate(examples, machine.word_margins), machine.bias
     return ToxicityModel(machine, _calibrate(_evidence(worst, bias), toxic))
 
 
+def _witnesses(worst: Iterator[list[Rated]], bias: float) -> list[Sentence]:
+    """The worst sentence of each toxic text, and its second worst if that is found toxic too."""
+    found = set()
+    for (_, first), (margin, second) in worst:
+        found |= {first, second} if margin + bias > 0 else {first}
+    return sorted(found - {()})
+
+
 def _sample(texts: DataFrame, marks: DataFrame, docs_per_class: int) -> DataFrame:
     labelled = marks.dropna().groupBy("id").agg(F.max("toxic").alias("toxic"))
     present = labelled.join(texts.select("id").distinct(), "id")
@@ -158,11 +145,14 @@ def _sample(texts: DataFrame, marks: DataFrame, docs_per_class: int) -> DataFram
 def _cues(examples: DataFrame) -> dict[str, float]:
     """The stems found in the most toxic examples per clean one, which give training its start."""
 
-    def stems(text: bytes) -> list[str]:
-        words = set(chain.from_iterable(sentences(text)))
-        return list({word[:letters] for word in words for letters in _STEM_LETTERS})
+    def stems(texts: list[bytes]) -> list[set[str]]:
+        split = split_sentences(texts)
+        return [
+            {word[:letters] for word in split.spelled(first, end) for letters in _STEM_LETTERS}
+            for first, end in _sentence_ranges(split, len(texts))
+        ]
 
-    found = map_texts(F.col("text"), "array<string>", lambda texts: list(map(stems, texts)))
+    found = map_texts(F.col("text"), "array<string>", stems)
     strength = F.count_if("toxic") / (F.count_if(~F.col("toxic")) + 1)
     strongest = (
         examples.select("toxic", F.explode(found).alias("stem"))
@@ -173,6 +163,10 @@ def _cues(examples: DataFrame) -> dict[str, float]:
     return dict(strongest.take(_MOST_CUES))
 
 
+def _sentence_ranges(split: Sentences, texts: int) -> Iterator[tuple[int, int]]:
+    return pairwise(np.searchsorted(split.text_of, np.arange(texts + 1)).tolist())
+
+
 def _cue_margins(words: Sequence[str], cues: Mapping[str, float]) -> np.ndarray:
     """Cubed, so that one strong cue outweighs a sentence of weak ones."""
     strengths = [max(cues.get(word[:letters], 0) for letters in _STEM_LETTERS) for word in words]
