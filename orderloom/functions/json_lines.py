@@ -17,12 +17,12 @@ _NEXT_STRING = rf'\G([^"]*+){_JSON_STRING}'
 _NEEDS_CARE = r"[\\\x00-\x1f]"
 _STRINGS_ARE_SOUND = rf'\A(?:[^"]++|{_JSON_STRING})*+\z'
 
-_DATE = r"\d{4}-\d\d-\d\d"
-_MINUTE = r"\d\d:\d\d"
-_SECONDS = r":\d\d(?:\.\d+)?"
 _ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
-_COMPLETE_TIME = rf"\A{_DATE}T{_MINUTE}{_SECONDS}(?:{_ZONE})\z"
-_ANY_TIME = rf"\A({_DATE})(?:[T ]({_MINUTE})({_SECONDS})?({_ZONE})?)?\z"
+_COMPLETE_TIME = rf"\A\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:{_ZONE})\z"
+# Without dashes a date needs its time, or any number of eight digits would pass for one.
+_DATE = r"(?=\d{4}-\d\d-|\d{8}T)(\d{4})-?(\d\d)-?(\d\d)"
+_CLOCK = r"(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?"
+_ANY_TIME = rf"\A{_DATE}(?:[T ]{_CLOCK}({_ZONE})?)?\z"
 
 
 def is_blank(line: Column) -> Column:
@@ -72,12 +72,10 @@ def iso_timestamp(text: Column) -> Column:
 
     A bare cast would also take ``2025`` or ``10:15``, and would apply the session's time zone.
     """
-
-    def part(group: int, default: str | None) -> Column:
-        found = F.nullif(F.regexp_extract(text, _ANY_TIME, group), F.lit(""))
-        return F.coalesce(found, F.lit(default))
-
-    completed = F.concat(part(1, None), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
+    spelled_out = F.regexp_replace(text, _ANY_TIME, "$1-$2-$3T$4:$5:$6.$7$8")
+    # Parts that were left out are zero, and the zone is UTC.
+    zeroed = F.regexp_replace(spelled_out, r"(?<=[T:.])(?!\d)", "00")
+    completed = F.when(text.rlike(_ANY_TIME), F.regexp_replace(zeroed, r"(\.\d+)\z", "$1Z"))
     return F.when(text.rlike(_COMPLETE_TIME), text).otherwise(completed).try_cast("timestamp")
 
 

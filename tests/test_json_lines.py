@@ -134,6 +134,11 @@ def test_times_are_iso_8601_and_default_to_utc(spark):
         "2025-03-02T10:15-0100": at(2, 11, 15),
         "2025-03-02T10:15:00+02": at(2, 8, 15),
         "2025-03-02": at(2),
+        "20250323T101500Z": at(23, 10, 15),
+        "20250323T1015-01": at(23, 11, 15),
+        "2025-03-23T10:15:00,5Z": at(23, 10, 15, 0, 500_000),
+        "2025-03-23T10Z": at(23, 10),
+        "20250323": None,
     } | dict.fromkeys(["2025-13-40T10:00:00Z", "02/03/2025 10:15", "2025", "10:15", "now", ""])
     texts = frame(spark, [{"text": text} for text in cases], schema_of(text=STRING))
     assert dict(rows_of(texts.select("text", iso_timestamp(F.col("text")).alias("at")))) == cases
