@@ -44,6 +44,15 @@ def sum_cents(amount: Column) -> Column:
     return F.coalesce(F.sum(cents) + F.sum(parts) / _PARTS_PER_CENT, F.lit(0.0))
 
 
+def sum_exact_cents(amount: Column) -> Column:
+    """Aggregate: the total of amounts in whole cents, as a decimal; 0 if there are none.
+
+    For totals from which amounts are taken out again, where a double would not get back the cents
+    that a huge one had crowded out. Amounts of 10**26 or more count as not finite and are skipped.
+    """
+    return F.zeroifnull(F.sum(F.rint(amount * 100).try_cast("decimal(28,0)")))
+
+
 def from_cents(cents: Column | str) -> Column:
     """Currency units for a number of cents, with half cents rounded away from zero."""
-    return F.round(cents) / 100
+    return F.round(cents).cast("double") / 100

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import SECONDS_PER_HOUR, time_between, utc_date
-from orderloom.functions.money import from_cents, sum_cents
+from orderloom.functions.money import from_cents, sum_cents, sum_exact_cents
 from orderloom.operators.orders import day_versions, valid_orders
-from orderloom.operators.sales import earns_revenue, revenue_cents
+from orderloom.operators.sales import earns_revenue
 from orderloom.schemas import CANCELLED, ORDER_CONTENT, ORDER_FIELDS, PAID, SHIPPED
 
 
@@ -74,7 +74,7 @@ def order_book_by_day(bronze: DataFrame) -> DataFrame:
         .agg(
             F.sum("sign").alias("orders"),
             F.sum("quantity").alias("units"),
-            sum_cents(F.col("amount")).alias("cents"),
+            sum_exact_cents(F.col("amount")).alias("cents"),
         )
         .select(
             "status",
@@ -99,7 +99,7 @@ def revenue_restatements(versions: DataFrame) -> DataFrame:
     return (
         _entries_and_exits(versions)
         .groupBy("ingest_ds", "order_date")
-        .agg(revenue_cents().alias("change"))
+        .agg(sum_exact_cents(F.when(earns_revenue(), F.col("amount"))).alias("change"))
         .withColumn("after", F.sum("change").over(so_far))
         .where("order_date < ingest_ds AND change != 0")
         .select(
