@@ -3,6 +3,9 @@
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 
+_ROWS_PER_TASK = 200_000
+_FEWEST_TASKS = 8
+
 
 def k_means(clusters: int, seed: int) -> KMeans:
     """An estimator that also copes with fewer distinct points than clusters.
@@ -13,6 +16,6 @@ def k_means(clusters: int, seed: int) -> KMeans:
 
 
 def in_fixed_order(rows: DataFrame, unique_key: str) -> DataFrame:
-    """Spread and sort rows by a unique key, so that seeded draws don't depend on file layout."""
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    """Spread and sort rows by a unique key, so that seeded draws depend on the rows alone."""
+    tasks = max(rows.count() // _ROWS_PER_TASK, _FEWEST_TASKS)
     return rows.repartition(tasks, unique_key).sortWithinPartitions(unique_key)

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import periods_of
 from orderloom.functions.money import is_finite
 
 KEY_COLUMNS = ("order_id", "customer_id", "product_id")
+_SKETCH_BRANCHES = 512
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _BLOCK_WORDS = ("word_0", "word_1", "word_2", "word_3")
@@ -58,24 +59,33 @@ def heavy_keys(
 ) -> DataFrame:
     """The non-null values that occur in at least ``share`` of all rows, with their row counts.
 
-    A frequent-items summary names at most ``2 / share`` candidates per column and misses no heavy
-    value. A second pass counts only those, so the long tail is never shuffled.
+    Frequent-items sketches name ``2 / share`` candidates per column and miss no heavy value. A
+    second pass counts only those, and all others as one, so the long tail is never shuffled.
     """
     as_text = rows.select(*(F.col(name).cast("string") for name in columns))
-    # One task merges all summaries, so there is one per core rather than one per file split.
+    values = as_text.unpivot([], list(columns), "column_name", "key_value")
+    most = math.ceil(2 / share)
+    tracked = 8 * most
+    # Sketches are merged in two levels, so that no task gets one from every other task.
+    sketch = F.expr(f"approx_top_k_accumulate(key_value, {tracked}) AS sketch")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most}) AS top")
     candidates = (
-        as_text.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
-        .freqItems(list(columns), share / 2)
-        .toDF(*columns)
-        .unpivot([], list(columns), "column_name", "values")
-        .select("column_name", F.explode("values").alias("key_value"))
+        values.dropna()
+        .withColumn("branch", F.spark_partition_id() % _SKETCH_BRANCHES)
+        .groupBy("column_name", "branch")
+        .agg(sketch)
+        .groupBy("column_name")
+        .agg(top)
+        .select("column_name", F.explode("top.item").alias("key_value"), F.lit(True).alias("named"))
     )
+    all_rows = F.sum("estimated_rows").over(Window.partitionBy("column_name"))
     return (
-        as_text.unpivot([], list(columns), "column_name", "key_value")
-        .join(F.broadcast(candidates), ["column_name", "key_value"], "semi")
-        .groupBy("column_name", "key_value")
+        values.join(F.broadcast(candidates), ["column_name", "key_value"], "left")
+        .groupBy("column_name", F.when(F.col("named"), F.col("key_value")).alias("key_value"))
         .agg(F.count("*").alias("estimated_rows"))
-        .where(F.col("estimated_rows") / rows.agg(F.count("*")).scalar() >= share)
+        .withColumn("heavy", F.col("estimated_rows") / all_rows >= share)
+        .where("heavy AND key_value IS NOT NULL")
+        .drop("heavy")
     )
 
 

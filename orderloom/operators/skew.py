@@ -1,6 +1,6 @@
 """Joins and numbering that stay parallel when one key holds a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -107,7 +107,14 @@ def number_rows(
 def running_total(
     rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str
 ) -> DataFrame:
-    """The sum of a non-null ``value`` over each row and those before it in its group.
+    """:func:`running_totals` of a single ``value``, in column ``name``."""
+    return running_totals(rows, keys, order, {name: value})
+
+
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Order, values: Mapping[str, Column]
+) -> DataFrame:
+    """The sums of non-null ``values`` over each row and those before it in its group.
 
     With no keys the whole input is one group. The rows are cut into ordered slices of even size,
     each slice is summed on its own, and a group carries its total on from the slices before.
@@ -118,22 +125,24 @@ def running_total(
     )
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     # Only a slice's first group can have begun earlier: at most one row per shuffle partition.
+    totals = {f"_carried_{name}": F.sum(value) for name, value in values.items()}
     carried = (
         sliced.groupBy("_slice", *keys)
-        .agg(F.sum(value).alias("_total"))
-        .select("_slice", *keys, F.sum("_total").over(earlier).alias("_carried"))
-        .where(F.isnotnull("_carried"))
+        .agg(*(total.alias(name) for name, total in totals.items()))
+        .withColumns({name: F.sum(name).over(earlier) for name in totals})
+        .dropna(subset=list(totals))
     )
     so_far = (
         Window.partitionBy("_slice", *keys)
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return (
-        lookup(sliced, F.broadcast(carried), ["_slice", *keys], "left", match_nulls=True)
-        .withColumn(name, F.zeroifnull("_carried") + F.sum(value).over(so_far))
-        .drop("_slice", "_carried")
-    )
+    sums = {
+        name: F.zeroifnull(f"_carried_{name}") + F.sum(value).over(so_far)
+        for name, value in values.items()
+    }
+    joined = lookup(sliced, F.broadcast(carried), ["_slice", *keys], "left", match_nulls=True)
+    return joined.withColumns(sums).drop("_slice", *totals)
 
 
 def repeat_rows(rows: DataFrame, times: str, name: str, chunk: int = HOT_GROUP_ROWS) -> DataFrame:
@@ -141,12 +150,14 @@ def repeat_rows(rows: DataFrame, times: str, name: str, chunk: int = HOT_GROUP_R
 
     The rows are first spread over tasks in chunks of at most ``chunk`` repeats.
     """
+    # The chunks are tiny until they are repeated, so adaptive execution must not gather them.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     firsts = F.expr(f"explode(sequence(1L, {times}, {chunk})) AS _first")
     repeats = F.expr(f"explode(sequence(_first, least(_first + {chunk} - 1, {times})))")
     return (
         rows.where(f"{times} > 0")
         .select("*", firsts)
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_first", *rows.columns)
+        .repartition(tasks, "_first", *rows.columns)
         .withColumn(name, repeats)
         .drop("_first")
     )
