@@ -2,8 +2,10 @@
 
 import logging
 import sys
+import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,14 +13,14 @@ from orderloom import schemas
 from orderloom.functions.dates import logical_date, nightly_clock, wall_clock
 from orderloom.operators.retention import DEFAULT_RETENTION, Retention
 from orderloom.operators.transactions import ITEMISED, SIMPLE
-from orderloom.plans import clean, daily, gate, history, ingest, marts, upkeep
+from orderloom.plans import clean, daily, gate, history, ingest, marts, upkeep, withdrawal
 from orderloom.plans.batches import BatchStore, load_batches
 from orderloom.queries import named_queries
 from orderloom.session import build_session
 from orderloom.sources.datasets import read_dataset, stream_parquet
 from orderloom.sources.landing import read_numbered_lines, stream_lines
 from orderloom.sources.synthetic import SAMPLE_ROWS
-from orderloom.sources.table import Table
+from orderloom.sources.table import Table, open_folder
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming.landing import LiveBronze, ResendFilter
 from orderloom.streaming.monitors import HourlyOrders, QualityMonitor
@@ -43,7 +45,19 @@ _STREAMS = {
 _OPTIONS = {
     "--root": {"required": True, "help": "folder that holds the tables"},
     "--prefix": {"default": "", "help": "text in front of the catalog namespaces"},
+    "--bronze": {"help": "catalog name of your own table, or a Parquet folder to read"},
+    "--silver": {"help": "catalog name of your own table"},
+    "--quarantine": {"help": "catalog name of your own table; created if absent"},
+    "--sales": {"help": "catalog name of your own table; created if absent"},
+    "--reader-seconds": {
+        "type": float,
+        "help": "publish through views <table>_published, whose queries take at most this long",
+    },
+    "--recount": {"action": "store_true", "help": "also find changes that no merge has made"},
+    "--version-column": {"help": "partition column whose dates are versions that may expire"},
+    "--listed": {"required": True, "help": "Parquet table of the file_path of every file in use"},
     "--ds": {"required": True, "type": logical_date, "help": "the run's date, as YYYY-MM-DD"},
+    "--load": {"required": True, "help": "the load's _source in bronze"},
     "--through": {"type": logical_date, "help": "last date; by default the latest landed"},
     "--source-path": {"help": "JSON-lines files; sample orders are landed if absent or empty"},
     "--sample-rows": {"type": int, "default": SAMPLE_ROWS, "help": "number of sample orders"},
@@ -66,10 +80,13 @@ _OPTIONS = {
     "--output": {"help": "new Parquet folder for the result; if absent, its first rows are shown"},
     "statement": {"help": "SQL in which :NAME stands for a --date"},
     "job": {"choices": ["landing", *_STREAMS]},
+    "stream": {"choices": list(_STREAMS)},
     "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of %(choices)s"},
 }
-_DAY = ("--root", "--prefix", "--ds")
+_TABLES = ("--root", "--prefix", "--bronze", "--silver", "--quarantine", "--sales")
+_DAY = (*_TABLES, "--reader-seconds", "--ds")
 _AGES = ("--retain-days", "--orphan-older-than-days")
+_UPKEEP = ("--root", "--ds", *_AGES, "--delete", "--output")
 
 _commands: dict[str, tuple[Command, Sequence[str]]] = {}
 
@@ -111,18 +128,23 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    return Warehouse(spark, args.root, prefix=args.prefix)
+    layers = {name: getattr(args, name) for name in ("bronze", "silver", "quarantine", "sales")}
+    if "/" in (args.bronze or ""):
+        layers["bronze"] = spark.read.schema(schemas.BRONZE).parquet(args.bronze)
+    seconds = getattr(args, "reader_seconds", None)
+    drain = None if seconds is None else partial(time.sleep, seconds)
+    return Warehouse(spark, args.root, prefix=args.prefix, drain_readers=drain, **layers)
 
 
 def _policy(args: Namespace) -> Retention:
     return Retention(retain_days=args.retain_days, orphan_days=args.orphan_older_than_days)
 
 
-@_command("run", *_DAY, "--source-path", "--nightly-clock", *_AGES)
+@_command("run", *_DAY, "--source-path", "--nightly-clock", *_AGES, "--delete")
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Ingest, clean, aggregate, gate and maintain one date."""
-    warehouse = _warehouse(spark, args)
-    daily.run_day(warehouse, args.ds, args.source_path, clock=args.clock, policy=_policy(args))
+    options = {"clock": args.clock, "policy": _policy(args), "delete": args.delete}
+    daily.run_day(_warehouse(spark, args), args.ds, args.source_path, **options)
 
 
 @_command("ingest", *_DAY, "--source-path", "--sample-rows", "--nightly-clock")
@@ -140,10 +162,10 @@ def _clean(spark: SparkSession, args: Namespace) -> None:
     clean.clean_orders(_warehouse(spark, args), args.ds, clock=args.clock)
 
 
-@_command("aggregate", *_DAY, "--nightly-clock")
+@_command("aggregate", *_DAY, "--nightly-clock", "--recount")
 def _aggregate(spark: SparkSession, args: Namespace) -> None:
     """Refresh the order dates of the product mart that changed."""
-    marts.refresh_sales(_warehouse(spark, args), args.ds, clock=args.clock)
+    marts.refresh_sales(_warehouse(spark, args), args.ds, clock=args.clock, recount=args.recount)
 
 
 @_command("gate", *_DAY)
@@ -165,10 +187,16 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     daily.backfill(_warehouse(spark, args), args.ds, args.through, clock=args.clock)
 
 
-@_command("customers", *_DAY)
+@_command("withdraw", *_DAY, "--load", "--nightly-clock")
+def _withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Take one load of a date back out of bronze, quarantine, silver and the product mart."""
+    withdrawal.withdraw(_warehouse(spark, args), args.ds, args.load, clock=args.clock)
+
+
+@_command("customers", *_DAY, "--recount")
 def _customers(spark: SparkSession, args: Namespace) -> None:
     """Refresh the customers whose orders changed."""
-    marts.refresh_customers(_warehouse(spark, args), args.ds)
+    marts.refresh_customers(_warehouse(spark, args), args.ds, recount=args.recount)
 
 
 @_command("history", *_DAY)
@@ -179,7 +207,7 @@ def _history(spark: SparkSession, args: Namespace) -> None:
     history.extend_history(warehouse, args.ds)
 
 
-@_command("reconcile", "--root", "--prefix", "--output")
+@_command("reconcile", *_TABLES, "--output")
 def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the dates and products on which the product mart disagrees with silver."""
     return marts.reconcile_sales(_warehouse(spark, args))
@@ -192,7 +220,7 @@ def _inspect(spark: SparkSession, args: Namespace) -> DataFrame:
     return ingest.inspect_landing(read_numbered_lines(spark, args.source, args.ds), repairs)
 
 
-@_command("sql", "statement", "--root", "--prefix", "--date", "--output")
+@_command("sql", "statement", *_TABLES, "--date", "--output")
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Query the warehouse's tables by name."""
     warehouse = _warehouse(spark, args)
@@ -208,11 +236,11 @@ def _load_batches(spark: SparkSession, args: Namespace) -> DataFrame:
     return store.rejected.read()
 
 
-@_command("maintain-inventory", "--data", "--root", "--ds", *_AGES, "--delete", "--output")
+@_command("maintain-inventory", "--data", *_UPKEEP)
 def _maintain_inventory(spark: SparkSession, args: Namespace) -> DataFrame:
     """Plan the upkeep of other tables from their exported versions, files and storage listing."""
     versions = Table(spark, f"{args.root}/upkeep/table_snapshots", schemas.SNAPSHOTS)
-    versions.overwrite(read_dataset(spark, args.data, "table_snapshots"))
+    upkeep.add_new_versions(versions, read_dataset(spark, args.data, "table_snapshots"))
     return upkeep.maintain_inventory(
         versions,
         read_dataset(spark, args.data, "data_files"),
@@ -224,6 +252,22 @@ def _maintain_inventory(spark: SparkSession, args: Namespace) -> DataFrame:
     )
 
 
+@_command("maintain-folder", "--source", "--version-column", *_UPKEEP)
+def _maintain_folder(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compact any partitioned Parquet folder, and list the files that it no longer needs."""
+    table = open_folder(spark, args.source, args.version_column)
+    upkeep_log = upkeep.UpkeepLog(spark, args.root)
+    return upkeep.maintain_table(table, upkeep_log, args.ds, _policy(args), delete=args.delete)
+
+
+@_command("orphans", "--source", "--listed", *_UPKEEP)
+def _orphans(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the old files under a folder that a table of the files in use does not name."""
+    queue = upkeep.UpkeepLog(spark, args.root) if args.delete else None
+    listed = spark.read.parquet(args.listed)
+    return upkeep.sweep_orphans(args.source, listed, args.ds, _policy(args), delete_through=queue)
+
+
 @_command("stream", "job", "--source", "--root", "--interval")
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a stream: landing reads a landing root, the others a Parquet folder."""
@@ -235,10 +279,10 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     job.start(source, args.interval).awaitTermination()
 
 
-@_command("sweep-stream", "job", "--root", "--ds", *_AGES, "--delete", "--output")
+@_command("sweep-stream", "stream", *_UPKEEP)
 def _sweep_stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the files that a stream's tables no longer need; the stream may keep running."""
-    tables = [] if args.job == "landing" else _STREAMS[args.job][0](spark, args.root).tables
+    tables = _STREAMS[args.stream][0](spark, args.root).tables
     upkeep_log = upkeep.UpkeepLog(spark, args.root)
     return upkeep.sweep_tables(tables, upkeep_log, args.ds, _policy(args), delete=args.delete)
 

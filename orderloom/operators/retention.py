@@ -4,14 +4,15 @@ A table's versions are ordered by commit time and then by id. Ages count back fr
 midnight that begins the logical date.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import Day, midnight
+from orderloom.functions.dates import Day, logical_date, midnight
 from orderloom.operators.frames import stack_rows
 from orderloom.operators.skew import lookup, number_rows, top_rows
 from orderloom.operators.storage import files_to_compact, is_marker
@@ -42,6 +43,12 @@ class Retention:
         if self.retain_days < 0 or self.retain_last < 1 or self.orphan_days < 1:
             raise ValueError(f"{self} could give up current or half-written files")
 
+    def expired(self, versions: Iterable[Day], ds: Day) -> list[date]:
+        """Those of one table's daily versions that have expired on ``ds``."""
+        cut_off = logical_date(ds) - timedelta(days=self.retain_days)
+        older = sorted(map(logical_date, versions))[: -self.retain_last]
+        return [version for version in older if version < cut_off]
+
 
 DEFAULT_RETENTION = Retention()
 
@@ -138,40 +145,47 @@ def retention_savings(
     )
 
 
+def settled_files(objects: DataFrame, ds: Day, policy: Retention = DEFAULT_RETENTION) -> DataFrame:
+    """The files, markers aside, that are too old to belong to a running writer."""
+    return objects.where((F.col("modified_at") < midnight(ds, policy.orphan_days)) & ~is_marker())
+
+
 def orphan_files(
     objects: DataFrame, data_files: DataFrame, ds: Day, policy: Retention = DEFAULT_RETENTION
 ) -> DataFrame:
-    """Stored files that no version lists and that are too old to belong to a running writer."""
-    cut_off = midnight(ds, policy.orphan_days)
-    settled = objects.where((F.col("modified_at") < cut_off) & ~is_marker())
-    return settled.join(data_files.select("file_path").distinct(), "file_path", "anti")
+    """The :func:`settled_files` that no version lists."""
+    listed = data_files.select("file_path").distinct()
+    return settled_files(objects, ds, policy).join(listed, "file_path", "anti")
 
 
-def cleanup_actions(
+def upkeep_actions(
     inventory: Inventory,
     ds: Day,
     policy: Retention = DEFAULT_RETENTION,
-    committing: DataFrame | None = None,
+    keep: Callable[[DataFrame], DataFrame] = cut_lineage,
 ) -> DataFrame:
-    """One row per version to expire and per file to delete."""
-    old_versions = versions_up_to_oldest_retained(inventory.snapshots, ds, policy, committing)
+    """One row per file to compact, and per version to expire and file to delete after that.
+
+    The two lists that are needed twice are computed once, by passing them through ``keep``.
+    """
+    compactions = keep(file_actions(files_to_compact(inventory.data_files), COMPACT))
+    old_versions = keep(
+        versions_up_to_oldest_retained(inventory.snapshots, ds, policy, committing=compactions)
+    )
     expiries = old_versions.where("expired").select(
         "table_name", F.lit(EXPIRE).alias("action"), "snapshot_id"
     )
-    freed = freed_files(inventory.data_files, old_versions)
+    freed = file_actions(freed_files(inventory.data_files, old_versions), FREE)
     orphans = orphan_files(inventory.objects, inventory.data_files, ds, policy)
-    return stack_rows(expiries, _file_actions(freed, FREE), _file_actions(orphans, ORPHAN))
+    return stack_rows(compactions, expiries, freed, file_actions(orphans, ORPHAN))
 
 
-def upkeep_actions(
-    inventory: Inventory, ds: Day, policy: Retention = DEFAULT_RETENTION
-) -> DataFrame:
-    """The files to compact, and the :func:`cleanup_actions` that apply once they are compacted."""
-    compactions = _file_actions(files_to_compact(inventory.data_files), COMPACT)
-    return stack_rows(compactions, cleanup_actions(inventory, ds, policy, committing=compactions))
+def file_actions(files: DataFrame, action: str) -> DataFrame:
+    """The same action for each of some files."""
+    return files.select("table_name", F.lit(action).alias("action"), "file_path", "size_bytes")
 
 
-def upkeep_report(inventory: Inventory, actions: DataFrame) -> DataFrame:
+def upkeep_report(inventory: Iterable[DataFrame], actions: DataFrame) -> DataFrame:
     """Per table of the inventory, the number of actions of each kind and the bytes they free."""
     tables = (part.select("table_name") for part in inventory)
     action = F.col("action")
@@ -204,7 +218,3 @@ def _has_expired(ds: Day, policy: Retention) -> Column:
 def _removed_files(data_files: DataFrame) -> DataFrame:
     removed = data_files.where(F.isnotnull("removed_snapshot_id"))
     return removed.select("file_path", "table_name", "removed_snapshot_id", "size_bytes").distinct()
-
-
-def _file_actions(files: DataFrame, action: str) -> DataFrame:
-    return files.select("table_name", F.lit(action).alias("action"), "file_path", "size_bytes")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import Day, midnight
 from orderloom.functions.money import from_cents, is_finite, sum_cents
-from orderloom.operators.frames import stack_rows
 from orderloom.schemas import CANCELLED
 
 # Figures that add up across groups, from which every measure follows.
@@ -67,18 +66,23 @@ def daily_product_sales(orders: DataFrame) -> DataFrame:
 
 def customer_sales(orders: DataFrame) -> DataFrame:
     """Each customer's totals, number of different products and first and last order date."""
-    # Products are told apart on their own, or all totals would be shuffled once per product.
-    tried = orders.selectExpr("customer_id", "product_id AS tried_product").distinct()
-    facts = stack_rows(orders.withColumn("is_order", F.lit(True)), tried)
-    return facts.groupBy("customer_id").agg(
-        F.count("is_order").alias("orders"),
+    by_product = orders.groupBy("customer_id", "product_id").agg(
+        F.count("*").alias("orders"),
         F.sum("quantity").alias("units"),
-        from_cents(revenue_cents()).alias("revenue"),
+        revenue_cents().alias("revenue_cents"),
         F.count_if(is_cancelled()).alias("cancelled_orders"),
-        F.count("tried_product").alias("products"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
+    return by_product.groupBy("customer_id").agg(
+        F.sum("orders").alias("orders"),
+        F.sum("units").alias("units"),
+        from_cents(F.round(F.sum("revenue_cents"), 6)).alias("revenue"),
+        F.sum("cancelled_orders").alias("cancelled_orders"),
+        F.count("product_id").alias("products"),
+        F.min("first_order_date").alias("first_order_date"),
+        F.max("last_order_date").alias("last_order_date"),
+    )
 
 
 def changed_since(silver: DataFrame, ds: Day) -> DataFrame:
@@ -108,18 +112,10 @@ def touched_partitions(silver: DataFrame, ds: Day) -> DataFrame:
     return per_date.where("changed_rows > 0")
 
 
-def miscounted_dates(silver: DataFrame, mart: DataFrame) -> DataFrame:
-    """The order dates for which the product mart counts more or fewer orders than silver holds.
-
-    An order that moves to another date leaves no changed row behind, so this is how the date it
-    left is found. Counting by the partition column reads only the files' footers.
-    """
-    return _stale_groups(silver, mart, "order_date", changed=F.lit(False))
-
-
-def stale_customers(silver: DataFrame, mart: DataFrame, ds: Day) -> DataFrame:
-    """The customers with an order changed since ``ds``, or whose orders the mart miscounts."""
-    return _stale_groups(silver, mart, "customer_id", _is_changed(ds))
+def miscounted(silver: DataFrame, mart: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` for which a mart counts more or fewer orders than silver holds."""
+    balance = silver.select(key, F.lit(1).alias("orders")).union(mart.selectExpr(key, "-orders"))
+    return balance.groupBy(key).agg(F.sum("orders").alias("gap")).where("gap != 0").select(key)
 
 
 def reconcile_mart(mart: DataFrame, silver: DataFrame) -> DataFrame:
@@ -146,16 +142,5 @@ def reconcile_mart(mart: DataFrame, silver: DataFrame) -> DataFrame:
     return gaps.where("orders_gap != 0 OR units_gap != 0 OR revenue_gap != 0 OR cancelled_gap != 0")
 
 
-def _stale_groups(silver: DataFrame, mart: DataFrame, key: str, changed: Column) -> DataFrame:
-    return (
-        silver.select(key, F.lit(1).alias("orders"), changed.alias("changed"))
-        .union(mart.selectExpr(key, "-orders", "false"))
-        .groupBy(key)
-        .agg(F.expr("sum(orders) != 0 OR bool_or(changed) AS stale"))
-        .where("stale")
-        .select(key)
-    )
-
-
 def _is_changed(ds: Day) -> Column:
     return F.col("updated_at") >= midnight(ds)

@@ -20,9 +20,9 @@ def is_marker(path: str = "file_path") -> Column:
     return F.substring(F.substring_index(path, "/", -1), 1, 1).isin("_", ".")
 
 
-def is_small(target_bytes: int = TARGET_FILE_BYTES) -> Column:
+def is_small(target_bytes: int = TARGET_FILE_BYTES, size: str = "size_bytes") -> Column:
     """Whether a file is under three quarters of the target size."""
-    return F.col("size_bytes") < target_bytes * 3 // 4
+    return F.col(size) < target_bytes * 3 // 4
 
 
 def compaction_plan(data_files: DataFrame) -> DataFrame:

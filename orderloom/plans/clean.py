@@ -1,10 +1,11 @@
 """Turn landed days into the current state of every order."""
 
 import logging
+from functools import partial
 
 from orderloom.functions.dates import Clock, Day, logical_date, wall_clock
 from orderloom.operators.orders import rejected_orders, silver_updates
-from orderloom.plans.merging import ORDER_ID_STEM, merge_into
+from orderloom.plans.merging import merge_into
 from orderloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -39,9 +40,15 @@ def merge_days(warehouse: Warehouse, *days: Day, clock: Clock = wall_clock) -> l
     """
     dates = [logical_date(ds) for ds in days]
     warehouse.create(warehouse.silver)
-    updates = silver_updates(warehouse.bronze.read(dates), clock)
+    if not dates:
+        return []
+    warehouse.merge_log.begin(max(dates))
     rewritten = merge_into(
-        warehouse.silver, updates, "order_id", check_keys=False, stem_length=ORDER_ID_STEM
+        warehouse.silver,
+        silver_updates(warehouse.bronze.read(dates), clock),
+        "order_id",
+        check_keys=False,
+        before_replacing=partial(warehouse.merge_log.record, max(dates)),
     )
     log.info("Merged %d landed date(s) into %d order date(s)", len(dates), len(rewritten))
     return rewritten

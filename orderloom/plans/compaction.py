@@ -1,20 +1,21 @@
-"""Rewrite the fragmented partitions of stored tables into few large files."""
+"""Rewrite the small files of stored tables into few large ones."""
 
 import logging
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.frames import stack_rows
 from orderloom.operators.storage import MIN_SMALL_FILES, TARGET_FILE_BYTES, is_small
 from orderloom.schemas import INT, STRING, schema_of
+from orderloom.scratch import cut_lineage
 from orderloom.session import small_frame
-from orderloom.sources.inventory import release_files, table_files
-from orderloom.sources.table import Release, Table, partition_of
+from orderloom.sources.inventory import table_files
+from orderloom.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -26,24 +27,17 @@ def compact_tables(
 ) -> dict[Table, list[str]]:
     """Compact the partitions with enough small files, and return their names. No row changes.
 
-    Only folders that hold a small file are rewritten, so the full files that an earlier compaction
-    made of a growing partition stay as they are. A partition gets as many tasks as its rewritten
-    bytes fill files, so a huge one is compacted in parallel too.
+    Only the small files are read and rewritten; full ones keep their paths. A partition gets as
+    many tasks as its small files fill large ones, so a huge one is compacted in parallel too.
     """
-    releases = {table: table.current() for table in tables}
-    fragments = _folders_with_small_files(releases, target_bytes)
-    compacted = {}
-    for table, base in releases.items():
-        tasks, replaced = {}, []
-        for partition, folders in fragments[table.path].items():
-            if sum(folder.small_files for folder in folders) >= min_small_files:
-                tasks[partition] = _output_files(folders, target_bytes)
-                replaced += [folder.folder for folder in folders]
-        if tasks:
-            table.replace_folders(replaced, _deal_out(table, replaced, tasks), based_on=base)
-            log.info("Compacted %d partition(s) of %s", len(tasks), table.path)
-        compacted[table] = sorted(tasks)
-    return compacted
+    for table in tables:
+        table.recover()
+    tasks = _output_files(tables, target_bytes, min_small_files)
+    for table in tables:
+        if partitions := tasks[table.path]:
+            _compact(table, partitions, target_bytes)
+            log.info("Compacted %d partition(s) of %s", len(partitions), table.path)
+    return {table: sorted(tasks[table.path]) for table in tables}
 
 
 def compact_and_audit(table: Table, **sums: str) -> DataFrame:
@@ -51,7 +45,7 @@ def compact_and_audit(table: Table, **sums: str) -> DataFrame:
 
     Each keyword names a figure of the report and the column of which it is the total.
     """
-    files_before = table_files(table).selectExpr("partition", "true AS before")
+    files_before = cut_lineage(table_files(table).selectExpr("partition", "true AS before"))
     rewritten = compact_tables(table)[table]
     files_after = table_files(table).selectExpr("partition", "true AS after")
     partition = table.partition_name().alias("partition")
@@ -69,39 +63,37 @@ def compact_and_audit(table: Table, **sums: str) -> DataFrame:
     )
 
 
-def _folders_with_small_files(
-    releases: Mapping[Table, Release], target_bytes: int
-) -> dict[str, dict[str, list[Row]]]:
-    """Their sizes by table path and partition. There are no more than the releases name."""
-    fragments = defaultdict(lambda: defaultdict(list))
-    if releases:
-        by_folder = release_files(releases).groupBy("table_name", "folder")
-        folders = by_folder.agg(
-            F.count_if(is_small(target_bytes)).alias("small_files"),
-            F.count("*").alias("files"),
-            F.sum("size_bytes").alias("bytes"),
+def _output_files(
+    tables: tuple[Table, ...], target_bytes: int, min_small_files: int
+) -> dict[str, dict[str, int]]:
+    """By table path and partition, as many files as the small ones fill, but fewer than those."""
+    wanted = defaultdict(dict)
+    if listings := [table_files(table) for table in tables if table.partitions()]:
+        small = stack_rows(*listings).where(is_small(target_bytes))
+        totals = small.groupBy("table_name", "partition").agg(
+            F.count("*").alias("files"), F.sum("size_bytes")
         )
-        for folder in folders.where("small_files > 0").collect():
-            fragments[folder.table_name][partition_of(folder.folder)].append(folder)
-    return fragments
+        for path, partition, files, size in totals.where(f"files >= {min_small_files}").collect():
+            wanted[path][partition] = max(1, min(math.ceil(size / target_bytes), files - 1))
+    return wanted
 
 
-def _output_files(folders: Sequence[Row], target_bytes: int) -> int:
-    """As many files as the folders' bytes fill, but fewer than they hold now."""
-    filled = math.ceil(sum(folder.bytes for folder in folders) / target_bytes)
-    return max(1, min(filled, sum(folder.files for folder in folders) - 1))
+def _compact(table: Table, tasks: Mapping[str, int], target_bytes: int) -> None:
+    full = table_files(table, tasks).where(~is_small(target_bytes)).select("file_path")
+    rows = table.read(tasks).where(is_small(target_bytes, "_metadata.file_size"))
+    spare = [path for (path,) in full.collect()]
+    table.rewrite(_deal_out(table, rows, tasks), tasks, rebalance=False, spare=spare)
 
 
-def _deal_out(table: Table, folders: Sequence[str], tasks: Mapping[str, int]) -> DataFrame:
-    """The folders' rows, with each partition spread evenly over its own number of tasks.
+def _deal_out(table: Table, rows: DataFrame, tasks: Mapping[str, int]) -> DataFrame:
+    """The rows, with each partition spread evenly over its own number of tasks.
 
     A row's task follows from its place in the old files, so a retried task gets the same rows.
     """
     first_tasks = accumulate(tasks.values(), initial=0)
     ranges = [(partition, next(first_tasks), count) for partition, count in tasks.items()]
     return (
-        table.read_folders(folders)
-        .withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+        rows.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
         .withColumn("_partition", table.partition_name())
         .join(small_frame(table.spark, ranges, _TASK_RANGES), "_partition")
         .repartitionById(sum(tasks.values()), F.expr("int(_first_task + pmod(_place, _tasks))"))

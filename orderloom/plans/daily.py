@@ -21,12 +21,14 @@ def run_day(
     landing_root: str = "",
     clock: Clock = wall_clock,
     policy: Retention = DEFAULT_RETENTION,
+    delete: bool = False,
     after_step: Callable[[str], None] | None = None,
 ) -> None:
     """Ingest, quarantine, merge, aggregate, gate and maintain one logical date.
 
     Steps hand over only through stored tables, so a run that stopped anywhere is simply started
     again. A failed gate raises ``QualityGateError`` and blocks upkeep; nothing is rolled back.
+    With ``delete``, upkeep queues the files that it finds needless instead of only listing them.
     ``after_step`` is told the name of each finished step, and may raise to stop the run there.
     """
     day = logical_date(ds)
@@ -38,7 +40,7 @@ def run_day(
         "merge": partial(merge_days, clock=clock),
         "aggregate": partial(refresh_sales, clock=clock),
         "gate": enforce_quality,
-        "upkeep": partial(maintain_warehouse, policy=policy),
+        "upkeep": partial(maintain_warehouse, policy=policy, delete=delete),
     }
     for name, step in steps.items():
         step(warehouse, day)
@@ -51,13 +53,16 @@ def backfill(
 ) -> int:
     """Merge the landed dates from ``first`` on and repair the mart; return the dates refreshed.
 
-    ``last`` defaults to the latest landed date. Stopping short of a date that was already merged
-    undoes its corrections, because the last merge wins. However long the backlog, silver and the
-    mart are each rewritten once, and a stopped backfill is simply started again.
+    ``last`` defaults to the latest landed date. The last merge wins, so the backfill carries on
+    through any later date that was already merged, whose corrections it would otherwise undo.
+    However long the backlog, silver and the mart are each rewritten once, and a stopped backfill is
+    simply started again.
     """
     start, end = logical_date(first), last and logical_date(last)
     if end and end < start:
         raise ValueError(f"A backfill runs forward, but {end} is before {start}")
+    if end:
+        end = max([end, *warehouse.merge_log.merged_dates()])
     days = [day for day in warehouse.landed_dates() if start <= day <= (end or day)]
     if not days:
         return 0

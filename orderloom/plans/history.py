@@ -3,29 +3,37 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderloom.functions.dates import Day, is_on, logical_date
 from orderloom.operators.history import change_feed, version_history
 from orderloom.operators.orders import day_versions
-from orderloom.operators.skew import hot_keys, lookup
-from orderloom.plans.merging import ORDER_ID_STEM, Matches, rewrite_keys, shares_a_stem
+from orderloom.operators.skew import lookup
+from orderloom.plans.merging import Matches, rewrite_keys
 from orderloom.schemas import ORDER_FIELDS
 from orderloom.sources.table import Table
 from orderloom.sources.warehouse import Warehouse
 
 
 def publish_changes(warehouse: Warehouse, *days: Day) -> None:
-    """Replace the change feed of one or more landed dates."""
+    """Replace the change feed of one or more landed dates.
+
+    No earlier date of bronze is read. What the orders were before comes from the stored history,
+    which :func:`extend_history` must have brought up to those earlier dates.
+    """
     dates = [logical_date(ds) for ds in days]
     warehouse.create(warehouse.changes)
-    landed = warehouse.bronze.read(dates)
-    if earlier := [day for day in _other_dates(warehouse.bronze, dates) if day < max(dates)]:
-        orders = landed.select("order_id").distinct()
-        same_months = shares_a_stem(landed, "order_id", ORDER_ID_STEM)
-        past = warehouse.bronze.read(earlier).where(same_months)
-        hot = hot_keys(past, ["order_id"])
-        landed = landed.union(lookup(past, orders, ["order_id"], "semi", hot=hot))
-    feed = change_feed(day_versions(landed)).where(is_on("ingest_ds", dates))
+    if not dates:
+        return
+    first, landed = min(dates), warehouse.landed_dates()
+    versions = day_versions(warehouse.bronze.read(d for d in landed if first <= d <= max(dates)))
+    versions = versions.select(*ORDER_FIELDS, "ingest_ds")
+    if any(day < first for day in landed):
+        recorded = [day for day in _other_dates(warehouse.history, dates) if day < first]
+        still_valid = F.col("is_current") | (F.col("valid_to") >= first)
+        before = _as_versions(warehouse.history.read(recorded).where(still_valid))
+        versions = versions.union(lookup(before, versions.select("order_id"), ["order_id"], "semi"))
+    feed = change_feed(versions).where(is_on("ingest_ds", dates))
     warehouse.changes.replace_partitions(feed, clear=dates)
 
 
@@ -53,7 +61,7 @@ def extend_history(warehouse: Warehouse, *days: Day) -> None:
             versions = versions.union(_as_versions(matches.rows.where(~is_on("valid_from", dates))))
         return version_history(versions)
 
-    rewrite_keys(history, incoming, "order_id", new_rows, stem_length=ORDER_ID_STEM)
+    rewrite_keys(history, incoming, "order_id", new_rows)
 
 
 def _as_versions(periods: DataFrame) -> DataFrame:

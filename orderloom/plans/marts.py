@@ -1,76 +1,81 @@
-"""Refresh the gold marts from silver, recomputing only what changed."""
+"""Refresh the gold marts from silver, recomputing only what changed.
+
+What changed is known from the rows written since a date, and from the merge log, which says where
+the rows they replaced were. Changes that other programs make leave no such trace; ``recount`` finds
+them by counting all of silver, and is always on for a silver table that the user named.
+"""
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import Clock, Day, logical_date, wall_clock
 from orderloom.operators import sales
-from orderloom.operators.skew import hot_keys, lookup
+from orderloom.operators.skew import lookup
 from orderloom.scratch import cached
 from orderloom.sources.table import Table
-from orderloom.sources.warehouse import Warehouse
+from orderloom.sources.warehouse import AttachedLayer, Warehouse
 
 log = logging.getLogger(__name__)
 
 
 def refresh_sales(
-    warehouse: Warehouse, ds: Day, *, since: Day | None = None, clock: Clock = wall_clock
+    warehouse: Warehouse,
+    ds: Day,
+    *,
+    since: Day | None = None,
+    clock: Clock = wall_clock,
+    recount: bool = False,
 ) -> int:
     """Refresh the daily product mart, and return the number of order dates refreshed.
 
     A date is recomputed if one of its rows was written since the start of ``since``, by default
-    ``ds``, or if it lost an order or is missing from the mart.
+    ``ds``, or if it lost an order since then or is missing from the mart.
     """
-    day = logical_date(ds)
-    warehouse.create(warehouse.sales)
-    orders = warehouse.silver.read()
-    changed = sales.changed_since(orders, since or day)
-    refreshed = refresh_dates(warehouse.sales, orders, changed, clock(F.lit(day)))
-    log.info("Refreshed the sales of %d order date(s) for %s", len(refreshed), day)
-    return len(refreshed)
+    day, mart, silver = logical_date(ds), warehouse.sales, warehouse.silver
+    warehouse.create(mart)
+    published = set(mart.partitions())
+    # A stored table's dates are known from its folders, but an attached one's take a scan.
+    unmatched = isinstance(silver, Table) or not published
+    stale = published ^ set(silver.partitions()) if unmatched else set()
+    if published:
+        changed = _stale(warehouse, mart, "order_date", since or day, recount)
+        stale.update(mart.partitions_of(changed))
+    refresh_dates(mart, silver, stale, clock(F.lit(day)))
+    log.info("Refreshed the sales of %d order date(s) for %s", len(stale), day)
+    return len(stale)
 
 
 def refresh_dates(
-    mart: Table, orders: DataFrame, changed: DataFrame, computed_at: Column
-) -> list[str]:
-    """Recompute the dates that occur in ``changed`` or that the mart miscounts; return them.
-
-    A date without orders is dropped from the mart.
-    """
-    base = mart.current()
-    miscounted = sales.miscounted_dates(orders, mart.read(release=base))
-    stale = mart.partitions_of(changed.select("order_date").union(miscounted))
-    if stale:
-        figures = sales.daily_product_sales(orders.where(mart.in_partitions(stale)))
-        stamped = figures.withColumn("computed_at", computed_at)
-        mart.replace_partitions(stamped, clear=stale, based_on=base)
-    return stale
+    mart: Table, silver: Table | AttachedLayer, dates: Collection[str], computed_at: Column
+) -> None:
+    """Recompute some order dates, reading no other. A date without orders leaves the mart."""
+    if dates:
+        figures = sales.daily_product_sales(silver.read(dates))
+        mart.replace_partitions(figures.withColumn("computed_at", computed_at), clear=dates)
 
 
-def refresh_customers(warehouse: Warehouse, ds: Day) -> int:
+def refresh_customers(warehouse: Warehouse, ds: Day, *, recount: bool = False) -> int:
     """Refresh the customer mart, or build it if it is empty; return the customers refreshed.
 
     A customer is recomputed if one of their orders was written since the start of ``ds``, or if
     they lost an order to someone else. With no such customer, nothing is written. Active customers
     are spread over all ids, so the mart has no partitions and the other rows are copied across.
     """
-    day = logical_date(ds)
-    mart = warehouse.customers
+    day, mart, key = logical_date(ds), warehouse.customers, "customer_id"
     warehouse.create(mart)
-    base, orders = mart.current(), warehouse.silver.read()
-    if not base.folders:
-        mart.overwrite(customer_rows(orders, day), based_on=base)
+    orders = warehouse.silver.read()
+    if not mart.partitions():
+        mart.rewrite(customer_rows(orders, day))
         refreshed = mart.read().count()
     else:
-        published, key = mart.read(release=base), ["customer_id"]
-        with cached(sales.stale_customers(orders, published, day)) as stale:
+        with cached(_stale(warehouse, mart, key, day, recount).distinct()) as stale:
             if refreshed := stale.count():
-                hot = hot_keys(orders, key)
-                changed = lookup(orders, stale, key, "semi", match_nulls=True, hot=hot)
-                kept = lookup(published, stale, key, "anti", match_nulls=True)
-                mart.overwrite(kept.unionByName(customer_rows(changed, day)), based_on=base)
+                changed = lookup(orders, stale, [key], "semi", match_nulls=True)
+                kept = lookup(mart.read(), stale, [key], "anti", match_nulls=True)
+                mart.rewrite(kept.unionByName(customer_rows(changed, day)))
     log.info("Refreshed %d customer(s) for %s", refreshed, day)
     return refreshed
 
@@ -83,3 +88,13 @@ def customer_rows(orders: DataFrame, ds: Day) -> DataFrame:
 def reconcile_sales(warehouse: Warehouse) -> DataFrame:
     """Where the stored product mart disagrees with silver. Neither table is changed."""
     return sales.reconcile_mart(warehouse.sales.read(), warehouse.silver.read())
+
+
+def _stale(warehouse: Warehouse, mart: Table, key: str, since: Day, recount: bool) -> DataFrame:
+    """The values of ``key`` whose rows in the mart are out of date, some of them repeated."""
+    orders = warehouse.silver.read()
+    left = warehouse.merge_log.since(logical_date(since))
+    stale = sales.changed_since(orders, since).select(key).union(left.select(key))
+    if recount or warehouse.shares_silver:
+        return stale.union(sales.miscounted(orders, mart.read(), key))
+    return stale

@@ -1,36 +1,29 @@
 """Keyed changes to stored tables that rewrite only the partitions they affect.
 
-A change is made in two passes. The first reads only the key column, to find which incoming keys
-are stored and where. The second rewrites those partitions. It joins them to the keys that were
+A change is made in two passes. The first reads only the key column, once, to find which incoming
+keys are stored and where. The second rewrites those partitions. It joins them to the keys that were
 found, which are far fewer than all incoming ones, so Spark can mostly spare the stored rows a
-shuffle by key. Each function returns the names of the partitions, and publishes them all at once.
+shuffle by key. Each function returns the names of the partitions.
 """
 
-from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.skew import hot_keys, lookup, repeat_rows
+from orderloom.operators.skew import HOT_GROUP_ROWS, hot_keys, lookup, repeat_rows
 from orderloom.operators.upsert import require_unique, upsert
 from orderloom.scratch import cached
 from orderloom.sources.table import Table
 
-# Order ids begin with their year and month, so a day's ids have only a few such stems.
-ORDER_ID_STEM = len("yyyyMM")
-
-_MOST_STEMS = 2000
-_MOST_STEMS_PUSHED_DOWN = 40
-
 
 class Matches(NamedTuple):
     """What a table holds of some keys: their ``rows``, and in ``counts`` each key's ``copies``."""
 
     rows: DataFrame
     counts: DataFrame
+    most_copies: int
 
 
 def merge_into(
@@ -40,9 +33,12 @@ def merge_into(
     *,
     newer_by: Sequence[str] = (),
     check_keys: bool = True,
-    stem_length: int = 0,
+    before_replacing: Callable[[DataFrame], None] | None = None,
 ) -> list[str]:
-    """Upsert ``updates`` into a table; see :func:`orderloom.operators.upsert.upsert`."""
+    """Upsert ``updates`` into a table; see :func:`orderloom.operators.upsert.upsert`.
+
+    ``before_replacing`` is shown the stored rows that have an update, while they are still there.
+    """
     updates = updates.select(table.schema.names)
     if check_keys:
         updates = require_unique(updates, key)
@@ -50,26 +46,33 @@ def merge_into(
     def new_rows(matches: Matches | None) -> DataFrame:
         if matches is None:
             return updates
+        if before_replacing:
+            before_replacing(matches.rows)
         if newer_by:
             return upsert(matches.rows, updates, key, newer_by=newer_by, check_keys=False)
-        surplus = matches.counts.where("copies > 1").selectExpr(key, "copies - 1 AS _surplus")
-        if surplus.isEmpty():
+        if matches.most_copies == 1:
             return updates
+        surplus = matches.counts.where("copies > 1").selectExpr(key, "copies - 1 AS _surplus")
         repeats = repeat_rows(lookup(updates, surplus, [key]), "_surplus", "_copy")
         return updates.union(repeats.drop("_surplus", "_copy"))
 
-    return rewrite_keys(table, updates, key, new_rows, stem_length=stem_length, split_hot=True)
+    return rewrite_keys(table, updates, key, new_rows)
 
 
 def replace_keys(
-    table: Table, incoming: DataFrame, key: str, rows: DataFrame | None = None
+    table: Table,
+    incoming: DataFrame,
+    key: str,
+    rows: DataFrame | None = None,
+    *,
+    within: Iterable[object] | None = None,
 ) -> list[str]:
     """Swap all stored rows of the keys in ``incoming`` for ``rows``, by default ``incoming``.
 
     A key that ``rows`` lacks is thereby deleted. Null counts as a key like any other.
     """
-    replacements = incoming if rows is None else rows
-    return rewrite_keys(table, incoming, key, lambda _: replacements, match_nulls=True)
+    new = incoming if rows is None else rows
+    return rewrite_keys(table, incoming, key, lambda _: new, match_nulls=True, within=within)
 
 
 def rewrite_keys(
@@ -79,63 +82,45 @@ def rewrite_keys(
     new_rows: Callable[[Matches | None], DataFrame],
     *,
     match_nulls: bool = False,
-    stem_length: int = 0,
-    split_hot: bool = False,
+    within: Iterable[object] | None = None,
 ) -> list[str]:
     """Replace the stored rows of the keys in ``incoming`` with what ``new_rows`` makes of them.
 
-    ``new_rows`` gets ``None`` if the table is empty. Its rows must lie in the partitions of
-    ``incoming`` or of the matches. A partition that is left empty is dropped, and with no incoming
-    rows nothing is written.
-
-    Given a ``stem_length``, only stored keys that begin like an incoming one are compared in full.
-    In a table sorted by the key, the search then grows with the size of the change rather than with
-    the table's whole history. Set ``split_hot`` if the table may hold a key any number of times.
+    ``new_rows`` gets ``None`` if none of the keys is stored. Its rows must lie in the partitions of
+    ``incoming`` or of the matches. With no incoming rows nothing is written. Where the keys say in
+    which partitions they can be, old or new, name those as ``within``, and no other is searched.
     """
-    base = table.current()
-    if not base.folders:
-        table.overwrite(new_rows(None), based_on=base)
+    table.recover()
+    if not table.partitions():
+        table.replace_partitions(new_rows(None))
         return table.partitions()
 
-    stored, partition = table.read(release=base), list(table.partition_by)
+    partition = table.partition_name().alias("partition")
+    # Copies of a key collapse before the shuffle, so no key can be hot in the search.
+    places = table.read(within).groupBy(key, *table.partition_by).count()
     with cached(incoming):
-        searched = stored.where(F.isnull(key) | shares_a_stem(incoming, key, stem_length))
-        hot = hot_keys(searched, [key]) if split_hot else None
-
-        def by_key(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-            return lookup(rows, keys.select(key), [key], how, match_nulls=match_nulls, hot=hot)
-
-        found = by_key(searched, incoming, "semi")
+        found = lookup(places, incoming.select(key), [key], "semi", match_nulls=match_nulls)
         counts = found.groupBy(key).agg(
-            F.count("*").alias("copies"), F.collect_set(F.struct(partition)).alias("partitions")
+            F.sum("count").alias("copies"), F.collect_set(partition).alias("partitions")
         )
         with cached(counts):
-            holding = counts.select(F.explode("partitions")).select("col.*")
-            affected = table.partitions_of(holding.union(incoming.select(partition)))
+            held = counts.select(F.explode("partitions").alias("partition"), "copies")
+            touched = held.union(incoming.select(partition, F.lit(0))).groupBy("partition")
+            affected = dict(touched.max("copies").collect())
             if affected:
-                old = stored.where(table.in_partitions(affected))
-                new = new_rows(Matches(by_key(old, counts, "semi"), counts))
-                rows = by_key(old, counts, "anti").union(new.select(old.columns))
-                table.replace_partitions(rows, clear=affected, based_on=base)
-    return affected
-
-
-def shares_a_stem(incoming: DataFrame, key: str, length: int) -> Column:
-    """A condition that every non-null incoming key meets, and that few others do.
-
-    Parquet can skip pages by it if the keys have few stems. With more, it still spares rows a
-    shuffle, and if the keys are too scattered even for that, it is simply true.
-    """
-    if not length:
-        return F.lit(True)
-    stem = f"substring(`{key}`, 1, {length})"
-    found = incoming.selectExpr(f"{stem} AS stem").dropna().distinct().take(_MOST_STEMS + 1)
-    stems = sorted(row.stem for row in found)
-    if len(stems) > _MOST_STEMS:
-        return F.lit(True)
-    if len(stems) > _MOST_STEMS_PUSHED_DOWN:
-        return F.expr(stem).isin(stems)
-    tests = [
-        F.col(key).startswith(text) if len(text) == length else F.col(key) == text for text in stems
-    ]
-    return reduce(or_, tests, F.lit(False))
+                rows, matches = table.read(affected), None
+                if most_copies := max(affected.values()):
+                    rows, matches = _take_out(rows, counts, key, most_copies, match_nulls)
+                table.rewrite(rows.union(new_rows(matches).select(rows.columns)), affected)
+    return sorted(affected)
+
+
+def _take_out(
+    stored: DataFrame, counts: DataFrame, key: str, most_copies: int, match_nulls: bool
+) -> tuple[DataFrame, Matches]:
+    hot = hot_keys(stored, [key]) if most_copies >= HOT_GROUP_ROWS else None
+    others, matched = (
+        lookup(stored, counts.select(key), [key], how, match_nulls=match_nulls, hot=hot)
+        for how in ("anti", "semi")
+    )
+    return others, Matches(matched, counts, most_copies)

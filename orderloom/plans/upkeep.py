@@ -6,7 +6,8 @@ listing or root can never make a job destroy data.
 """
 
 from collections.abc import Sequence
-from datetime import UTC, date, datetime, timedelta
+from contextlib import ExitStack
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +16,14 @@ from orderloom.functions.dates import Day, logical_date
 from orderloom.operators import retention
 from orderloom.operators.frames import stack_rows
 from orderloom.operators.retention import DEFAULT_RETENTION, EXPIRE, FREE, ORPHAN, Retention
+from orderloom.operators.skew import lookup
 from orderloom.plans.compaction import compact_tables
 from orderloom.plans.merging import replace_keys
 from orderloom.schemas import DATE, LONG, STRING, schema_of
+from orderloom.scratch import cached, cut_lineage
 from orderloom.session import small_frame
-from orderloom.sources.files import first_match_time, list_files
-from orderloom.sources.inventory import take_inventory
+from orderloom.sources.files import list_files
+from orderloom.sources.inventory import leftover_files, table_files
 from orderloom.sources.table import Table
 from orderloom.sources.warehouse import Warehouse
 
@@ -28,13 +31,7 @@ _ACTIONS = schema_of(
     table_name=STRING, action=STRING, file_path=STRING, size_bytes=LONG, snapshot_id=LONG, ds=DATE
 )
 _DELETIONS = schema_of(file_path=STRING, size_bytes=LONG, ds=DATE)
-_SWEEP_REPORT = schema_of(
-    table_name=STRING,
-    snapshots_expired=LONG,
-    files_freed=LONG,
-    orphan_files=LONG,
-    bytes_reclaimed=LONG,
-)
+_EXPIRIES = schema_of(table_name=STRING, action=STRING, snapshot_id=LONG)
 _VERSION = ["table_name", "snapshot_id"]
 
 
@@ -61,7 +58,7 @@ def maintain_warehouse(
 ) -> DataFrame:
     """Compact all tables of a warehouse and then :func:`sweep_tables`, logging under its root."""
     day = _upkeep_date(ds, delete)
-    tables = list(warehouse.tables.values())
+    tables = [*warehouse.tables.values(), warehouse.merge_log]
     compact_tables(*tables)
     upkeep_log = UpkeepLog(warehouse.spark, warehouse.root)
     return sweep_tables(tables, upkeep_log, day, policy, delete=delete)
@@ -75,22 +72,39 @@ def sweep_tables(
     *,
     delete: bool = False,
 ) -> DataFrame:
-    """List the expired releases and the files that no other needs; report per table.
+    """List each table's expired versions and what failed writes left behind; report per table.
 
-    The tables themselves are not written, so this is safe beside a running job or stream. A table
-    is not even listed until its first release is old enough for anything to be due.
+    Only a versioned table has versions: its dated partitions, whose ids are their dates as
+    ``yyyyMMdd``. The tables themselves are not written, so this is safe beside a running job.
     """
-    day = _upkeep_date(ds, delete)
-    cut_off = day - timedelta(days=min(policy.retain_days, policy.orphan_days))
-    due = [table for table in tables if _published_before(table, cut_off)]
-    if not due:
-        return small_frame(upkeep_log.actions.spark, [], _SWEEP_REPORT)
-    inventory = take_inventory(upkeep_log.actions.spark, due)
-    actions = upkeep_log.record(retention.cleanup_actions(inventory, day, policy), day)
+    day, spark = _upkeep_date(ds, delete), upkeep_log.actions.spark
+    expiries, needless = [], []
+    for table in tables:
+        if table.versioned and (expired := policy.expired(table.partitions(), day)):
+            expiries += [(table.path, EXPIRE, int(f"{version:%Y%m%d}")) for version in expired]
+            needless.append(retention.file_actions(table_files(table, expired), FREE))
+    leftovers = retention.settled_files(stack_rows(*map(leftover_files, tables)), day, policy)
+    needless.append(retention.file_actions(leftovers, ORPHAN))
+
+    actions = upkeep_log.record(stack_rows(small_frame(spark, expiries, _EXPIRIES), *needless), day)
     if delete:
-        releases = _superseded(inventory.snapshots).join(_only(actions, EXPIRE), _VERSION, "semi")
-        upkeep_log.queue_deletions(stack_rows(_only(actions, FREE, ORPHAN), releases), day)
-    return retention.upkeep_report(inventory, actions).select(_SWEEP_REPORT.names)
+        upkeep_log.queue_deletions(_only(actions, FREE, ORPHAN), day)
+    names = small_frame(spark, [(table.path,) for table in tables], schema_of(table_name=STRING))
+    return retention.upkeep_report([names], actions)
+
+
+def maintain_table(
+    table: Table,
+    upkeep_log: UpkeepLog,
+    ds: Day,
+    policy: Retention = DEFAULT_RETENTION,
+    *,
+    delete: bool = False,
+) -> DataFrame:
+    """Compact one table, such as a folder that another program wrote, and then sweep it."""
+    day = _upkeep_date(ds, delete)
+    compact_tables(table)
+    return sweep_tables([table], upkeep_log, day, policy, delete=delete)
 
 
 def maintain_inventory(
@@ -110,7 +124,11 @@ def maintain_inventory(
     """
     day = _upkeep_date(ds, delete)
     inventory = retention.Inventory(_versions(history, delete), data_files, objects)
-    actions = upkeep_log.record(retention.upkeep_actions(inventory, day, policy), day)
+    with ExitStack() as caches:
+        planned = retention.upkeep_actions(
+            inventory, day, policy, keep=lambda rows: caches.enter_context(cached(rows))
+        )
+        actions = upkeep_log.record(planned, day)
     if delete:
         # Files first: once a version is gone, nothing tells which files it had removed.
         upkeep_log.queue_deletions(_only(actions, FREE, ORPHAN), day)
@@ -118,6 +136,19 @@ def maintain_inventory(
     return retention.upkeep_report(inventory, actions)
 
 
+def add_new_versions(history: Table, exported: DataFrame) -> None:
+    """Add the exported versions that a stored history lacks, but none that it has let expire.
+
+    Expiry drops a table's oldest versions, so those before its oldest stored one are not added.
+    """
+    history.recover()
+    stored, position = history.read(), F.struct("committed_at", "snapshot_id")
+    oldest = stored.groupBy("table_name").agg(F.min(position).alias("oldest"))
+    unknown = lookup(exported.join(stored, _VERSION, "anti"), oldest, ["table_name"], "left")
+    new = unknown.where(F.isnull("oldest") | (position > F.col("oldest"))).drop("oldest")
+    history.rewrite(stored.unionByName(new))
+
+
 def expire_history(
     history: Table | DataFrame,
     ds: Day,
@@ -161,29 +192,19 @@ def _upkeep_date(ds: Day, delete: bool) -> date:
     return day
 
 
-def _published_before(table: Table, day: date) -> bool:
-    first = first_match_time(table.spark, table.release_pattern)
-    return first is not None and first.date() < day
-
-
 def _versions(history: Table | DataFrame, delete: bool) -> DataFrame:
-    if isinstance(history, Table):
-        return history.read()
-    if delete:
+    """The versions as they are now, even if some are about to be dropped."""
+    if not delete:
+        return history.read() if isinstance(history, Table) else history
+    if not isinstance(history, Table):
         raise TypeError("Versions can be dropped only from a history that is a stored table")
-    return history
+    history.recover()
+    return cut_lineage(history.read())
 
 
 def _only(actions: DataFrame, *kinds: str) -> DataFrame:
     return actions.where(F.col("action").isin(*kinds))
 
 
-def _superseded(releases: DataFrame) -> DataFrame:
-    """All but each table's newest release, which is kept whatever its file's time says."""
-    newest = releases.groupBy("table_name").agg(F.max("snapshot_id").alias("snapshot_id"))
-    return releases.join(newest, _VERSION, "anti")
-
-
 def _drop_versions(history: Table, expired: DataFrame) -> None:
-    base = history.current()
-    history.overwrite(history.read(release=base).join(expired, _VERSION, "anti"), based_on=base)
+    history.overwrite(history.read().join(expired.select(_VERSION), _VERSION, "anti"))

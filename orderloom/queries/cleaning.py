@@ -1,8 +1,5 @@
 """Validating, de-duplicating and merging landed orders."""
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +21,9 @@ from orderloom.queries.sql_parts import (
 )
 from orderloom.queries.workspace import LAST_MERGED_DS, open_warehouse
 from orderloom.schemas import DOUBLE, LONG, ORDER_CONTENT, PRICED_ORDER, STRING, schema_of
+from orderloom.scratch import cut_lineage
 from orderloom.session import small_frame
 from orderloom.sources.datasets import read_dataset
-from orderloom.sources.table import Table
 
 
 def valid_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -84,10 +81,11 @@ def replay_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse = open_warehouse(spark, sf_dir, attach=["bronze"])
     days = warehouse.landed_dates()
     clean_orders(warehouse, *days, clock=nightly_clock)
-    latest = warehouse.silver.read().select("order_id", F.struct(*ORDER_CONTENT).alias("latest"))
+    content = F.struct(*ORDER_CONTENT)
+    latest = cut_lineage(warehouse.silver.read().select("order_id", content.alias("latest")))
     for day in days[-1:] + days[:1]:
         clean_orders(warehouse, day, clock=nightly_clock)
-    reverted = F.struct(*ORDER_CONTENT) != F.col("latest")
+    reverted = content != F.col("latest")
     replayed = warehouse.silver.read().join(latest, "order_id")
     return replayed.select(*PRICED_ORDER.names, reverted.alias("reverted"))
 
@@ -109,31 +107,30 @@ _STATES_SEEN = schema_of(state=STRING, row_count=LONG, revenue=DOUBLE, checksum=
 def publish_under_concurrent_reads(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every different content of silver that a reader sees while the backlog is being merged.
 
-    One thread merges while another reads the whole table again and again. ``state`` is ``old`` or
+    The reader asks the view ``silver.orders_published`` by name: before the merge, each time that
+    the merge has switched the view and waits for readers, and after it. ``state`` is ``old`` or
     ``new``; a read that mixed the two would show up as ``torn``.
     """
-    warehouse = open_warehouse(spark, sf_dir, attach=["bronze"], copy=["silver"])
-    seen = [_fingerprint(warehouse.silver)]
-    with ThreadPoolExecutor(max_workers=1) as writer:
-        merge = writer.submit(
-            inheritable_thread_target(spark)(merge_days),
-            warehouse,
-            *warehouse.landed_dates(),
-            clock=nightly_clock,
-        )
-        while not merge.done():
-            seen.append(_fingerprint(warehouse.silver))
-        merge.result()
-    seen.append(_fingerprint(warehouse.silver))
+    seen: list[Row] = []
+
+    def read() -> None:
+        seen.append(_fingerprint(spark.table("silver.orders_published")))
+
+    warehouse = open_warehouse(
+        spark, sf_dir, attach=["bronze"], copy=["silver"], catalog=True, drain_readers=read
+    )
+    read()
+    merge_days(warehouse, *warehouse.landed_dates(), clock=nightly_clock)
+    read()
 
     names = {seen[0]: "old", seen[-1]: "new"}
     states = [(names.get(content, "torn"), *content) for content in dict.fromkeys(seen)]
     return small_frame(spark, states, _STATES_SEEN)
 
 
-def _fingerprint(silver: Table) -> Row:
+def _fingerprint(silver: DataFrame) -> Row:
     checksum = F.zeroifnull(F.xxhash64(F.sum(F.hash("*").cast("decimal(28,0)"))))
-    return silver.read().agg(F.count("*"), from_cents(revenue_cents()), checksum).first()
+    return silver.agg(F.count("*"), from_cents(revenue_cents()), checksum).first()
 
 
 _CENSUS = """

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import Day, date_list, nightly_clock
+from orderloom.operators.frames import stack_rows
 from orderloom.operators.landing_reports import schema_drift
 from orderloom.plans.clean import quarantine_days
 from orderloom.plans.ingest import ingest_files, ingest_orders, inspect_landing
 from orderloom.queries.sql_parts import IS_VALID, JSON_LINES, LANDED_ORDERS, ORDER_COLUMNS
 from orderloom.queries.workspace import open_landing_zone, open_warehouse
 from orderloom.schemas import LANDING_LINES, ORDER_FIELDS
-from orderloom.scratch import scratch_path
+from orderloom.scratch import cut_lineage, scratch_path
 from orderloom.sources.datasets import read_dataset
 from orderloom.sources.landing import day_folder, read_json_lines
 from orderloom.sources.table import Table
@@ -56,24 +57,28 @@ def reload_redelivered_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     A date that is delivered again loses the rejects that no longer apply.
     """
     warehouse = open_warehouse(spark, sf_dir, copy=["bronze"])
-    bronze, quarantine = warehouse.bronze, warehouse.quarantine
     quarantine_days(warehouse, *warehouse.landed_dates(), clock=nightly_clock)
-    states = {"bronze_before": bronze.read(), "quarantined_before": quarantine.read()}
+    before = cut_lineage(_rows_by_date(warehouse, "before"))
 
     days = _ingest_landing_zone(warehouse, sf_dir)
     quarantine_days(warehouse, *days, clock=nightly_clock)
-    states |= {"bronze_after": bronze.read(), "quarantined_after": quarantine.read()}
+    after = _rows_by_date(warehouse, "after")
 
-    delivered = F.explode(date_list(days)).alias("ingest_ds")
-    rows = spark.range(1).select(delivered, F.lit("delivered").alias("state"))
-    for name, stored in states.items():
-        rows = rows.union(stored.select("ingest_ds", F.lit(name)))
+    delivered = spark.range(1).select(F.explode(date_list(days)).alias("ingest_ds"))
+    rows = stack_rows(delivered.withColumn("delivered", F.lit(True)), before, after)
+    counts = [*before.columns[1:], *after.columns[1:]]
     return rows.groupBy("ingest_ds").agg(
-        F.bool_or(F.col("state") == "delivered").alias("reloaded"),
-        *(F.count_if(F.col("state") == name).alias(name) for name in states),
+        (F.count("delivered") > 0).alias("reloaded"),
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in counts),
     )
 
 
+def _rows_by_date(warehouse: Warehouse, moment: str) -> DataFrame:
+    layers = {f"bronze_{moment}": warehouse.bronze, f"quarantined_{moment}": warehouse.quarantine}
+    ones = (table.read().selectExpr("ingest_ds", f"1 AS {name}") for name, table in layers.items())
+    return stack_rows(*ones).groupBy("ingest_ds").agg(*(F.count(n).alias(n) for n in layers))
+
+
 RELOAD_REDELIVERED_DAY_SQL = f"""
 WITH stored AS (
     SELECT ingest_ds, count(*) AS n, count(*) FILTER (NOT {IS_VALID}) AS bad

@@ -1,4 +1,4 @@
-"""The daily chain from end to end, its restart, and a backfill."""
+"""The daily chain from end to end, on its own or on named tables, and ways to repair it."""
 
 from contextlib import suppress
 from datetime import date
@@ -7,18 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import nightly_clock
+from orderloom.functions.validation import is_valid
+from orderloom.plans.clean import clean_orders
 from orderloom.plans.daily import backfill, run_day
-from orderloom.plans.gate import QualityGateError
+from orderloom.plans.gate import QualityGateError, enforce_quality
 from orderloom.plans.marts import refresh_sales
+from orderloom.plans.withdrawal import withdraw
 from orderloom.queries.sql_parts import (
+    CURRENT_ORDERS,
     IS_VALID,
     LANDED_ORDERS,
     MERGED_SILVER,
+    ORDER_COLUMNS,
     newest_valid,
     product_sales,
 )
 from orderloom.queries.workspace import LAST_MERGED_DS, open_landing_zone, open_warehouse
-from orderloom.schemas import BOOLEAN, DATE, LONG, schema_of
+from orderloom.schemas import BOOLEAN, DATE, LONG, ORDER_CONTENT, schema_of
+from orderloom.scratch import cut_lineage
 from orderloom.session import small_frame
 from orderloom.sources.landing import day_folder
 from orderloom.sources.warehouse import Warehouse
@@ -58,7 +64,7 @@ def daily_run_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     warehouse_root = open_warehouse(spark, sf_dir).root
     root, days = open_landing_zone(spark, sf_dir)
-    outcomes = small_frame(spark, [], _RUN_OUTCOME)
+    outcomes = []
     for day in days:
         finished: list[str] = []
         attempts = [_stop_before_merge, finished.append] if day == days[-1] else [finished.append]
@@ -73,11 +79,9 @@ def daily_run_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
                     clock=nightly_clock,
                     after_step=after_step,
                 )
-        outcome = _stored_counts(warehouse, day).select(
-            F.lit(day), "*", F.lit("gate" in finished), F.lit("upkeep" in finished)
-        )
-        outcomes = outcomes.union(outcome)
-    return outcomes
+        counts = _stored_counts(warehouse, day).first()
+        outcomes.append((day, *counts, "gate" in finished, "upkeep" in finished))
+    return small_frame(spark, outcomes, _RUN_OUTCOME)
 
 
 def _stop_before_merge(step: str) -> None:
@@ -121,3 +125,82 @@ def backfill_sales_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 BACKFILL_SALES_MART_SQL = product_sales(f"({MERGED_SILVER})")
+
+_SHOP_TABLES = {
+    "bronze": "shop.raw_orders",
+    "silver": "shop.orders",
+    "quarantine": "shop.rejects",
+    "sales": "shop.sales",
+}
+_SHOP_CENSUS = """
+SELECT table_name, partition_date, count(*) AS row_count, ifnull(sum(units), 0) AS units
+FROM (
+    SELECT 'shop.raw_orders', ingest_ds, quantity FROM shop.raw_orders
+    UNION ALL SELECT 'shop.orders', order_date, quantity FROM shop.orders
+    UNION ALL SELECT 'shop.rejects', ingest_ds, quantity FROM shop.rejects
+    UNION ALL SELECT 'shop.sales', order_date, units FROM shop.sales
+) AS stored(table_name, partition_date, units)
+GROUP BY table_name, partition_date
+"""
+
+
+def run_on_catalog_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What plain SQL sees in a shop's own four tables once the jobs have run on them by name.
+
+    The backlog is cleaned and aggregated in place, and its last date is gated. The verdicts are
+    logged; a failed gate rolls nothing back.
+    """
+    warehouse = open_warehouse(spark, sf_dir, copy=["bronze", "silver"], names=_SHOP_TABLES)
+    days = warehouse.landed_dates() or [LAST_MERGED_DS]
+    clean_orders(warehouse, *days, clock=nightly_clock)
+    refresh_sales(warehouse, days[-1], since=days[0], clock=nightly_clock)
+    with suppress(QualityGateError):
+        enforce_quality(warehouse, days[-1])
+    return spark.sql(_SHOP_CENSUS)
+
+
+SHOP_CENSUS_SQL = f"""
+WITH merged AS ({MERGED_SILVER})
+SELECT table_name, partition_date, count(*) AS row_count, coalesce(sum(units), 0)::BIGINT AS units
+FROM (
+    SELECT 'shop.raw_orders', ingest_ds, quantity FROM bronze_orders
+    UNION ALL SELECT 'shop.orders', order_date, quantity FROM merged
+    UNION ALL SELECT 'shop.rejects', ingest_ds, quantity FROM bronze_orders WHERE NOT {IS_VALID}
+    UNION ALL
+    SELECT 'shop.sales', order_date, sum(quantity) FROM merged GROUP BY order_date, product_id
+) AS stored(table_name, partition_date, units)
+GROUP BY ALL
+"""
+
+
+def withdraw_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What becomes of each stored order when the load with the most invalid rows is withdrawn."""
+    warehouse = open_warehouse(spark, sf_dir, copy=["bronze"])
+    backfill(warehouse, date.min, clock=nightly_clock)
+    content = F.struct(*ORDER_CONTENT)
+    before = cut_lineage(warehouse.silver.read().select("order_id", content.alias("before")))
+
+    load = ["ingest_ds", "_source"]
+    loads = warehouse.bronze.read().groupBy(load).agg(F.count_if(~is_valid()).alias("invalid"))
+    if worst := loads.orderBy(F.desc("invalid"), *load).select(load).first():
+        withdraw(warehouse, *worst, clock=nightly_clock)
+
+    outcome = F.when(F.isnull("order_date"), "removed").when(content != F.col("before"), "reverted")
+    return before.join(warehouse.silver.read(), "order_id", "left").select(
+        "order_id", outcome.otherwise("unchanged").alias("outcome"), *ORDER_CONTENT, "order_date"
+    )
+
+
+WITHDRAW_LOAD_SQL = f"""
+WITH worst AS (
+    SELECT ingest_ds, _source FROM bronze_orders GROUP BY ALL
+    ORDER BY count(*) FILTER (NOT {IS_VALID}) DESC, ingest_ds, _source LIMIT 1),
+remaining AS (FROM bronze_orders ANTI JOIN worst USING (ingest_ds, _source)),
+earlier AS (SELECT order_id, ({ORDER_COLUMNS}) AS fields FROM ({CURRENT_ORDERS}))
+SELECT order_id,
+    CASE WHEN order_date IS NULL THEN 'removed'
+        WHEN ({ORDER_COLUMNS}) IS DISTINCT FROM fields THEN 'reverted'
+        ELSE 'unchanged' END AS outcome,
+    {", ".join(ORDER_CONTENT)}, order_date
+FROM earlier LEFT JOIN ({newest_valid("remaining", "order_id")}) USING (order_id)
+"""

@@ -67,7 +67,7 @@ FROM bronze_orders GROUP BY 1
 
 def stream_drop_resends(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The order stream without identical same-day resends; real corrections pass."""
-    return _work_off(ResendFilter, spark, sf_dir).deliveries.read()
+    return _work_off(ResendFilter, spark, sf_dir).deliveries.read().drop("_batch")
 
 
 STREAM_DROP_RESENDS_SQL = f"SELECT DISTINCT {ORDER_COLUMNS}, ingest_ds FROM bronze_orders"
@@ -89,7 +89,7 @@ FROM bronze_orders WHERE {IS_VALID} GROUP BY 1
 def stream_batch_routing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The itemised batches that stay loaded once all their records have streamed in."""
     router = _work_off(BatchRouter, spark, sf_dir, "itemised_transactions")
-    return router.loaded.read().drop("needs_review", "ds")
+    return router.loaded.read().drop("needs_review", "ds", "id_range")
 
 
 STREAM_BATCH_ROUTING_SQL = f"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.dates import Day
-from orderloom.operators import ancestry, retention, storage
+from orderloom.operators import ancestry, restore, retention, storage
 from orderloom.plans.upkeep import UpkeepLog, expire_history, maintain_inventory, sweep_orphans
 from orderloom.queries.workspace import LISTING_DS
 from orderloom.scratch import scratch_path
@@ -194,3 +194,33 @@ SELECT snapshot_id, table_name, arg_max(ancestor_id, steps) AS root_id, max(step
     snapshot_id IN (FROM lineage) AS in_current_lineage
 FROM paths GROUP BY snapshot_id, table_name
 """
+
+
+def restore_points(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each table held at every stored version, and whether it could be rolled back to it."""
+    names = ("table_snapshots", "data_files", "stored_objects")
+    inventory = retention.Inventory(*(read_dataset(spark, sf_dir, name) for name in names))
+    return restore.restore_points(inventory)
+
+
+RESTORE_POINTS_SQL = f"""
+WITH versions AS ({_RANKED_VERSIONS}),
+files AS (
+    SELECT file.*, adder.recency_rank AS added, remover.recency_rank AS removed,
+        stored.file_path IS NULL AS damaged
+    FROM (SELECT DISTINCT * FROM data_files) AS file
+    LEFT JOIN versions AS adder
+        ON adder.table_name = file.table_name AND adder.snapshot_id = added_snapshot_id
+    LEFT JOIN versions AS remover
+        ON remover.table_name = file.table_name AND remover.snapshot_id = removed_snapshot_id
+    LEFT JOIN stored_objects AS stored
+        ON stored.file_path = file.file_path AND stored.size_bytes = file.size_bytes)
+SELECT snapshot_id, versions.table_name, committed_at, count(file_path) AS file_count,
+    coalesce(sum(record_count), 0)::BIGINT AS total_records,
+    coalesce(sum(size_bytes), 0)::BIGINT AS total_bytes,
+    count(*) FILTER (damaged) AS damaged_files, damaged_files = 0 AS restorable
+FROM versions LEFT JOIN files
+    ON files.table_name = versions.table_name
+    AND recency_rank <= coalesce(added, recency_rank) AND recency_rank > coalesce(removed, 0)
+GROUP BY 1, 2, 3
+"""

@@ -1,13 +1,13 @@
 """Scratch warehouses and landing zones filled from the exported datasets."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
 from typing import Literal
 
 from pyspark.sql import SparkSession
 
 from orderloom.scratch import scratch_path
-from orderloom.sources.catalog import unregister_scratch_table
+from orderloom.sources.catalog import create_namespace, unregister_scratch_table
 from orderloom.sources.datasets import read_dataset
 from orderloom.sources.landing import restore_files
 from orderloom.sources.warehouse import Warehouse
@@ -26,15 +26,23 @@ def open_warehouse(
     attach: Collection[Layer] = (),
     copy: Collection[Layer] = (),
     catalog: bool = False,
+    names: Mapping[str, str] | None = None,
+    drain_readers: Callable[[], object] | None = None,
 ) -> Warehouse:
     """A new warehouse that reads some exported layers in place and starts others as copies.
 
-    Only a layer that a job changes has to be copied. With ``catalog``, the warehouse takes its
-    table names over from an earlier scratch warehouse, but never from any other table.
+    Only a layer that a job changes has to be copied. With ``catalog``, or with ``names`` for its
+    layers, the warehouse takes its table names over from an earlier scratch warehouse, but never
+    from any other table.
     """
+    root = scratch_path(spark, "warehouse")
     exported = {layer: read_dataset(spark, sf_dir, f"{layer}_orders") for layer in (*attach, *copy)}
-    attached = {layer: exported[layer] for layer in attach}
-    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"), catalog=catalog, **attached)
+    layers = {layer: exported[layer] for layer in attach}
+    for layer, name in (names or {}).items():
+        create_namespace(spark, name.partition(".")[0], root)
+        unregister_scratch_table(spark, name)
+        layers[layer] = name
+    warehouse = Warehouse(spark, root, catalog=catalog, drain_readers=drain_readers, **layers)
     if catalog:
         for name in warehouse.tables:
             unregister_scratch_table(spark, name)

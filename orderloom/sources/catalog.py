@@ -1,18 +1,15 @@
-"""Make stored tables readable by name in SQL."""
+"""Stored tables that SQL knows by name."""
 
-from collections.abc import Sequence
-from contextlib import suppress
+import json
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orderloom.functions.sql import sql_name, sql_text
 from orderloom.scratch import is_scratch
-from orderloom.sources.files import make_folder
-from orderloom.sources.table import Release, Table, partition_values
-
-_PATH_PROPERTY = "orderloom.path"
-_RELEASE_PROPERTY = "orderloom.release"
+from orderloom.sources.files import qualified
+from orderloom.sources.table import Table
 
 
 def create_namespace(spark: SparkSession, name: str, location: str) -> None:
@@ -20,19 +17,23 @@ def create_namespace(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {sql_name(name)} LOCATION {sql_text(location)}")
 
 
+def location_of(spark: SparkSession, name: str) -> str | None:
+    """The folder of a catalog table, if there is such a table."""
+    if not spark.catalog.tableExists(name):
+        return None
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {sql_name(name)}").collect()
+    found = [row.data_type for row in described if row.col_name == "Location"]
+    return qualified(spark, found[-1]) if found else None
+
+
 def unregister_scratch_table(spark: SparkSession, name: str) -> None:
     """Free a name that points at a scratch table. Its files, and any other table, are kept."""
-    if spark.catalog.tableExists(name):
-        if is_scratch(_properties(spark, name).get(_PATH_PROPERTY, "")):
-            spark.sql(f"DROP TABLE {sql_name(name)}")
+    if is_scratch(location_of(spark, name) or "") and _describe(spark, name)["type"] == "EXTERNAL":
+        spark.sql(f"DROP TABLE {sql_name(name)}")
 
 
 class CatalogTable(Table):
-    """A table that is also registered, for reading, as an external catalog table.
-
-    Each publish points the catalog's partitions at their new folders. SQL readers see every
-    partition whole, but a change to several partitions reaches them one partition at a time.
-    """
+    """A table that is also an ordinary catalog table, which SQL may read and insert into."""
 
     def __init__(
         self,
@@ -45,79 +46,108 @@ class CatalogTable(Table):
     ) -> None:
         super().__init__(spark, path, schema, partition_by, sort_by)
         self.name = sql_name(name)
+        self._registered = False
 
     def create(self) -> None:
-        """Create and register the table if it is absent, and bring the catalog up to date."""
+        """Create and register the table if it is absent. One that exists must have this layout."""
         super().create()
-        self._show(self.current(), self._register())
-
-    def append_batch(self, rows: DataFrame, stream_id: str, batch_id: int) -> None:
-        raise TypeError(f"{self.name} can't be appended to: a catalog partition has one folder")
-
-    def _publish(self, release: Release) -> None:
-        shown_number = self._register()
-        super()._publish(release)
-        self._show(release, shown_number)
-
-    def _register(self) -> int:
-        """Add the table to the catalog if it is absent, and return which release that shows."""
-        if not self.spark.catalog.tableExists(self.name):
+        if self.spark.catalog.tableExists(self.name):
+            self._check_layout()
+        else:
             partition = ", ".join(self.partition_by)
             layout = f"PARTITIONED BY ({partition})" if partition else ""
-            # Until its first release the table points at a folder that stays empty.
-            nowhere = f"{self.path}/unpublished"
-            make_folder(self.spark, nowhere)
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) USING parquet "
-                f"{layout} LOCATION {sql_text(nowhere)} "
-                f"TBLPROPERTIES ('{_PATH_PROPERTY}' = {sql_text(self.path)})"
+                f"CREATE TABLE {self.name} ({self.schema.toDDL()}) USING parquet "
+                f"{layout} LOCATION {sql_text(self.path)}"
             )
-        properties = _properties(self.spark, self.name)
-        if properties.get(_PATH_PROPERTY) != self.path:
+            self._register_partitions()
+        self._registered = True
+
+    def _check_layout(self) -> None:
+        """Rewriting a table by another layout would lose columns or hide rows."""
+        if location_of(self.spark, self.name) != self.path:
             raise ValueError(f"{self.name} already names a table other than {self.path}")
-        return int(properties.get(_RELEASE_PROPERTY, 0))
-
-    def _show(self, release: Release, shown_number: int) -> None:
-        """Point the catalog at a release's folders. If this is stopped, the next call ends it."""
-        if shown_number == release.number:
-            return
-        if self.partition_by:
-            changes = self._partition_changes(release, shown_number)
-        else:
-            changes = [f"SET LOCATION {self._location(folder)}" for folder in release.folders]
-        for change in [*changes, f"SET TBLPROPERTIES ('{_RELEASE_PROPERTY}' = {release.number})"]:
-            self.spark.sql(f"ALTER TABLE {self.name} {change}")
+        described = _describe(self.spark, self.name)
+        columns = {field.name: field.dataType for field in self.spark.table(self.name).schema}
+        if (
+            described.get("provider", "").lower() != "parquet"
+            or tuple(described.get("partition_columns", ())) != self.partition_by
+            or "num_buckets" in described
+            or columns != {field.name: field.dataType for field in self.schema}
+        ):
+            raise ValueError(
+                f"{self.name} must be an unbucketed Parquet table of ({self.schema.toDDL()}), "
+                f"partitioned by {list(self.partition_by)}"
+            )
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        if not self._registered:
+            self.create()
+        super()._write(rows, mode)
+        self._register_partitions()
+
+    def _empty(self, folder: str) -> None:
+        super()._empty(folder)
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {self._partition_spec(folder)}")
+
+    def _published(self) -> None:
         self.spark.catalog.refreshTable(self.name)
 
-    def _partition_changes(self, release: Release, shown_number: int) -> list[str]:
-        in_place = set()
-        with suppress(FileNotFoundError):
-            in_place = set(self._load_release(self._release_path(shown_number)).folders)
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        known = {self._partition_spec(f"/{levels}") for (levels,) in listed}
-        wanted = {self._partition_spec(folder): folder for folder in release.folders}
-        if len(wanted) < len(release.folders):
-            raise ValueError(f"{self.path} was appended to; a catalog partition has one folder")
-
-        added, changes = [], []
-        for spec, folder in wanted.items():
-            if spec not in known:
-                added.append(f"{spec} LOCATION {self._location(folder)}")
-            elif folder not in in_place:
-                changes.append(f"{spec} SET LOCATION {self._location(folder)}")
-        if added:
-            changes.append(f"ADD IF NOT EXISTS {' '.join(added)}")
-        if dropped := known - wanted.keys():
-            changes.append(f"DROP IF EXISTS {', '.join(dropped)}")
-        return changes
-
-    def _location(self, folder: str) -> str:
-        return sql_text(f"{self.data_path}/{folder}")
+    def _register_partitions(self) -> None:
+        if self.partition_by and (folders := self.folders().values()):
+            specs = " ".join(map(self._partition_spec, folders))
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {specs}")
+        self.spark.catalog.refreshTable(self.name)
 
     def _partition_spec(self, folder: str) -> str:
-        pairs = zip(self.partition_by, partition_values(folder), strict=True)
+        pairs = zip(self.partition_by, self._partition_values(folder), strict=True)
         return f"PARTITION ({', '.join(f'{name} = {sql_text(value)}' for name, value in pairs)})"
 
 
-def _properties(spark: SparkSession, name: str) -> dict[str, str]:
-    return dict(spark.sql(f"SHOW TBLPROPERTIES {sql_name(name)}").collect())
+class ViewedTable(CatalogTable):
+    """A catalog table with a ``view`` that shows every change all at once.
+
+    An overwrite replaces partitions one by one. Before it begins, one catalog operation points the
+    view at the staged rows and the untouched partitions; afterwards another points it back at the
+    table. ``drain`` is called after both, and must wait until queries begun earlier have ended.
+    """
+
+    def __init__(self, name: str, *layout: object, drain: Callable[[], object]) -> None:
+        super().__init__(name, *layout)
+        self.view = f"{self.name}_published"
+        self._drain = drain
+
+    def create(self) -> None:
+        """Create the table and its view where they are absent."""
+        super().create()
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.view} AS {self._select(self.name)}")
+
+    def replace_partitions(
+        self, rows: DataFrame, clear: Iterable[object] = (), *, rebalance: bool = True
+    ) -> None:
+        self.recover()
+        self.rewrite(rows, clear, rebalance=rebalance)
+
+    def _publish(self, staged: Table, clear: Sequence[str]) -> None:
+        self.create()
+        written = staged.partitions()
+        changed = ", ".join(map(sql_text, {*clear, *written}))
+        untouched = f"NOT array_contains(array({changed}), {self._partition_name_sql()})"
+        parts = [f"{self._select(self.name)} WHERE {untouched}"]
+        if written:
+            parts.append(self._select(f"parquet.`{staged.path.replace('`', '``')}`"))
+        self._show(" UNION ALL ".join(parts))
+        super()._publish(staged, clear)
+        self._show(self._select(self.name))
+
+    def _show(self, query: str) -> None:
+        self.spark.sql(f"ALTER VIEW {self.view} AS {query}")
+        self._drain()
+
+    def _select(self, source: str) -> str:
+        typed = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
+        return f"SELECT {', '.join(typed)} FROM {source}"
+
+
+def _describe(spark: SparkSession, name: str) -> dict:
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {sql_name(name)} AS JSON").first()[0])

@@ -1,7 +1,6 @@
 """File access on any storage that the session can reach. Nothing here removes a file."""
 
 import uuid
-from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,11 +50,20 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return found[-1].getPath().toString() if found else None
 
 
-def first_match_time(spark: SparkSession, pattern: str) -> datetime | None:
-    """When the first path in name order that matches a glob pattern was last modified."""
-    storage, target = resolve(spark, pattern)
-    found = storage.globStatus(target)
-    return datetime.fromtimestamp(found[0].getModificationTime() / 1000, UTC) if found else None
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    storage, target = resolve(spark, path)
+    return storage.exists(target)
+
+
+def move_if_present(spark: SparkSession, path: str, destination: str) -> None:
+    """Give a file a new path, unless it has already left the old one. Nothing is overwritten."""
+    storage, source = resolve(spark, path)
+    _, target = resolve(spark, destination)
+    if storage.exists(source):
+        storage.mkdirs(target.getParent())
+        if storage.exists(target) or not storage.rename(source, target):
+            raise OSError(f"Could not move {path} to {destination}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

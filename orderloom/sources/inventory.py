@@ -1,71 +1,38 @@
-"""The files and releases of stored tables, as DataFrames that upkeep can work on.
+"""The files of stored tables, as DataFrames that upkeep can work on.
 
 A table's ``table_name`` is its path here, so two tables can never be mistaken for each other.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.retention import Inventory
-from orderloom.operators.skew import lookup
-from orderloom.sources.files import list_files, percent_decoded
-from orderloom.sources.table import Release, Table
+from orderloom.sources.files import list_files, matches, percent_decoded
+from orderloom.sources.table import Table
 
-_DATA_FILE = "(.*)/data/(write=.*)/[^/]+"
+# Where Spark keeps the files of a write until it commits them. A listing skips such names.
+_UNCOMMITTED = ("_temporary/*/task_*", "_temporary/*/_temporary/*")
 
 
-def table_files(table: Table) -> DataFrame:
-    """A table's current data files, each with its ``partition``."""
-    values = F.regexp_replace("folder", "^write=[^/]*/?|[^/=]+=", "")
-    return release_files({table: table.current()}).withColumn("partition", percent_decoded(values))
+def table_files(table: Table, partitions: Iterable[object] | None = None) -> DataFrame:
+    """The data files of the named partitions or of all, with ``table_name`` and ``partition``."""
+    folder = F.substr("file_path", F.lit(len(table.path) + 2))
+    values = F.regexp_replace(folder, "/?[^/]*$|[^/=]+=", "")
+    return list_files(table.spark, *table.folders(partitions).values()).withColumns(
+        {"table_name": F.lit(table.path), "partition": percent_decoded(values)}
+    )
 
 
-def release_files(releases: Mapping[Table, Release]) -> DataFrame:
-    """The data files of one release each of one or more tables."""
+def leftover_files(table: Table) -> DataFrame:
+    """What writes to a table left behind or are still at, but for what a recovery will need."""
+    writes = (table.path, f"{table.path}/.spark-staging-*", f"{table.staging_path}/*/rows")
+    patterns = [*writes[1:], *(f"{write}/{inner}" for write in writes for inner in _UNCOMMITTED)]
+    needed = tuple(table.pending_stages())
     folders = [
-        f"{table.data_path}/{folder}"
-        for table, release in releases.items()
-        for folder in release.folders
+        folder
+        for pattern in patterns
+        for folder in matches(table.spark, pattern)
+        if not folder.startswith(needed)
     ]
-    return _data_files(next(iter(releases)).spark, folders)
-
-
-def take_inventory(spark: SparkSession, tables: Sequence[Table]) -> Inventory:
-    """Describe tables that have been written. Each release is a version, known by its number.
-
-    A file counts as removed by the release after the last that lists it. For a current file that
-    release does not exist yet, so it can't expire.
-    """
-    releases = (
-        spark.read.schema("number long, folders array<string>")
-        .json([table.release_pattern for table in tables], mode="FAILFAST")
-        .select(
-            percent_decoded(F.col("_metadata.file_path")).alias("file_path"),
-            F.col("_metadata.file_size").alias("size_bytes"),
-            F.col("_metadata.file_modification_time").alias("committed_at"),
-            F.col("number").alias("snapshot_id"),
-            "folders",
-        )
-        .withColumn("table_name", F.regexp_extract("file_path", "(.*)/releases/", 1))
-    )
-    folders = (
-        releases.select("table_name", "snapshot_id", F.explode("folders").alias("folder"))
-        .groupBy("table_name", "folder")
-        .agg(F.expr("max(snapshot_id) + 1 AS removed_snapshot_id"))
-    )
-    objects = _data_files(spark, [table.data_path for table in tables])
-    # A folder's name is unique, so no file can be taken for an orphan over how a path is spelled.
-    data_files = lookup(objects, folders.drop("table_name"), ["folder"])
-    return Inventory(releases.drop("folders"), data_files, objects)
-
-
-def _data_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """The files that writes left under the folders, with their ``table_name`` and ``folder``."""
-    return (
-        list_files(spark, *folders)
-        .withColumn("table_name", F.regexp_extract("file_path", _DATA_FILE, 1))
-        .withColumn("folder", F.regexp_extract("file_path", _DATA_FILE, 2))
-        .where("folder != ''")
-    )
+    return list_files(table.spark, *folders).withColumn("table_name", F.lit(table.path))

@@ -1,33 +1,26 @@
-"""Partitioned Parquet tables that are changed by write-then-publish.
+"""Ordinary partitioned Parquet folders with a declared schema, changed by Spark's own writes.
 
-Overwriting partitions in place shows readers half-written days, and a crash in the middle of it
-loses rows. Here Spark writes the new partitions to a fresh folder instead, and one small release
-file then says which folders make up the table::
-
-    <path>/data/write=<id>/order_date=2025-03-01/part-*.parquet
-    <path>/releases/0000000042.json
-
-Readers see all of a change or none of it, a stopped job leaves the table as it was, and a
-DataFrame keeps reading the rows it was opened on. Partitions are named by their values as text,
-joined with slashes: ``"2025-03-01"`` or ``"load_normal/2025-03-01"``.
+Any Parquet reader sees a table's current rows. Partitions are named by their values as text,
+joined with slashes: ``"2025-03-01"`` or ``"load_normal/2025-03-01"``. A table has one writer at a
+time.
 """
 
 import json
+import posixpath
 import uuid
-from collections.abc import Collection, Iterable, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.functions.sql import sql_text
 from orderloom.operators.storage import TARGET_FILE_BYTES
 from orderloom.session import PARQUET_SETTINGS, session_settings, small_frame
 from orderloom.sources import files
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_DATA_FILE = "[!_.]*"
 
 # Spark sizes write tasks by shuffled bytes, which are about three times the Parquet they become.
 _WRITE_SETTINGS = PARQUET_SETTINGS | {
@@ -38,33 +31,15 @@ _WRITE_SETTINGS = PARQUET_SETTINGS | {
 _PARTITIONED_WRITE_SETTINGS = _WRITE_SETTINGS | {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"
 }
-
-
-class ConcurrentWriteError(RuntimeError):
-    """Another job changed the table first. Nothing was published; run the job again."""
-
-
-@dataclass(frozen=True)
-class Release:
-    """One published state: the table's folders, and each stream's last appended batch."""
-
-    number: int = 0
-    folders: list[str] = field(default_factory=list)
-    stream_batches: dict[str, int] = field(default_factory=dict)
-
-    def folders_of(self, partitions: Iterable[object]) -> list[str]:
-        """The folders that hold the named partitions."""
-        names = set(map(str, partitions))
-        return [folder for folder in self.folders if partition_of(folder) in names]
-
-    def changed(self, dropped: Iterable[str], added: Iterable[str]) -> "Release":
-        """The next release, with some folders exchanged for others."""
-        folders = set(self.folders).difference(dropped).union(added)
-        return replace(self, number=self.number + 1, folders=sorted(folders))
+# Staged files already have the right size, so no task may get just a part of one.
+_WHOLE_FILES = {"spark.sql.files.maxPartitionBytes": "4g", "spark.sql.files.openCostInBytes": "1g"}
 
 
 class Table:
-    """A Parquet table with a declared schema. One that was never written reads as empty."""
+    """A Parquet table with a declared schema. One that was never written reads as empty.
+
+    In a ``versioned`` table each partition is a dated version, which upkeep may let expire.
+    """
 
     def __init__(
         self,
@@ -73,132 +48,188 @@ class Table:
         schema: StructType,
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        versioned: bool = False,
     ) -> None:
         self.spark = spark
         self.path = files.qualified(spark, str(path))
-        self.data_path = f"{self.path}/data"
-        self.release_pattern = f"{self.path}/releases/*.json"
+        self.staging_path = "/_staging/".join(posixpath.split(self.path))
         self.schema = schema
         self.partition_by = tuple(partition_by)
         self.sort_by = tuple(sort_by)
+        self.versioned = versioned
 
     def create(self) -> None:
         """Create the table if it is absent; an existing one keeps its rows."""
-        files.make_folder(self.spark, self.data_path)
-
-    def current(self) -> Release:
-        """The newest release."""
-        newest = files.last_match(self.spark, self.release_pattern)
-        return self._load_release(newest) if newest else Release()
+        files.make_folder(self.spark, self.path)
+
+    def folders(self, partitions: Iterable[object] | None = None) -> dict[str, str]:
+        """The folder of each partition that holds rows, among the named ones or all."""
+        pattern = self.path + "/*=*" * len(self.partition_by)
+        # An emptied partition keeps its folder, with the marker of the write that emptied it.
+        marked = set(map(posixpath.dirname, files.matches(self.spark, f"{pattern}/_SUCCESS")))
+        found = {self._partition_in(path): path for path in files.matches(self.spark, pattern)}
+        wanted = found.keys() if partitions is None else found.keys() & map(str, partitions)
+        return {
+            name: found[name]
+            for name in sorted(wanted)
+            if found[name] not in marked | {self.path} or self._a_file_in(found[name])
+        }
 
     def partitions(self) -> list[str]:
-        """The partitions that hold rows, in order."""
-        return sorted(set(map(partition_of, self.current().folders)))
+        """The partitions that hold rows, in order. An unpartitioned table's is named ``""``."""
+        return list(self.folders())
 
     def partition_name(self) -> Column:
         """The name of the partition that a row falls into."""
-        values = [f"ifnull(string(`{name}`), '{NULL_PARTITION}')" for name in self.partition_by]
-        return F.concat_ws("/", *map(F.expr, values))
-
-    def in_partitions(self, partitions: Collection[object]) -> Column:
-        """Whether a row is in one of the named partitions. A scan skips all others by it."""
-        if len(self.partition_by) != 1 or NULL_PARTITION in partitions or not partitions:
-            return self.partition_name().isin(*map(str, partitions))
-        column = self.schema[self.partition_by[0]]
-        value_type = column.dataType.simpleString()
-        values = (f"CAST({sql_text(str(name))} AS {value_type})" for name in partitions)
-        return F.expr(f"`{column.name}` IN ({', '.join(values)})")
+        return F.expr(self._partition_name_sql())
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into. Only their distinct names are collected."""
         names = rows.select(*self.partition_by).distinct().select(self.partition_name())
         return sorted(name for (name,) in names.collect())
 
-    def read(
-        self, partitions: Iterable[object] | None = None, release: Release | None = None
-    ) -> DataFrame:
-        """The rows of the named partitions, or of all. Other partitions are not even listed."""
-        release = release or self.current()
-        folders = release.folders if partitions is None else release.folders_of(partitions)
-        return self.read_folders(folders)
-
-    def read_folders(self, folders: Collection[str]) -> DataFrame:
-        """The rows in some of a release's folders."""
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        """The rows of the named partitions, or of all. Other partitions' files are not listed."""
+        folders = self.folders(partitions).values()
         if not folders:
             return small_frame(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.data_path)
-        return reader.parquet(*(f"{self.data_path}/{folder}" for folder in folders)).to(self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).to(self.schema)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows as new files."""
+        self.recover()
+        self._write(self._rebalanced(rows), "append")
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the whole table with ``rows``, which may be made from it."""
+        self.recover()
+        if stored := self.partitions():
+            self.rewrite(rows, stored)
+        else:
+            self._replace(self._rebalanced(rows), {})
 
     def replace_partitions(
+        self, rows: DataFrame, clear: Iterable[object] = (), *, rebalance: bool = True
+    ) -> None:
+        """Replace the partitions that occur in ``rows`` and leave all others untouched.
+
+        Partitions named in ``clear`` are replaced even if ``rows`` has nothing for them, which
+        empties them. With ``rebalance`` off, each task of ``rows`` writes its own files. After a
+        stop, write the same rows again; for rows made from this table, use :meth:`rewrite`.
+        """
+        self.recover()
+        self._replace(self._rebalanced(rows) if rebalance else rows, self.folders(clear))
+
+    def rewrite(
         self,
         rows: DataFrame,
         clear: Iterable[object] = (),
         *,
-        based_on: Release | None = None,
         rebalance: bool = True,
+        spare: Collection[str] = (),
     ) -> None:
-        """Replace the partitions that occur in ``rows`` and leave all others untouched.
+        """Like :meth:`replace_partitions`, for rows that a half-finished overwrite would lose.
 
-        Partitions named in ``clear`` are replaced even if ``rows`` has nothing for them, which
-        drops them. Pass the release that ``rows`` was derived from as ``based_on`` to fail rather
-        than undo another job's change. With ``rebalance`` off, each task of ``rows`` writes its
-        own files.
+        They are staged beside the table first, and :meth:`recover` finishes the overwrite after a
+        stop. The files named in ``spare`` outlast the overwrite of their partition.
         """
-        base = based_on or self.current()
-        written = self._write(rows, rebalance)
-        replaced = base.folders_of([*clear, *map(partition_of, written)])
-        self._publish(base.changed(replaced, written))
-
-    def overwrite(self, rows: DataFrame, *, based_on: Release | None = None) -> None:
-        """Replace the whole table."""
-        base = based_on or self.current()
-        self._publish(base.changed(base.folders, self._write(rows, rebalance=True)))
-
-    def replace_folders(self, folders: Iterable[str], rows: DataFrame, based_on: Release) -> None:
-        """Exchange folders for ``rows``, of which each task writes its own files."""
-        self._publish(based_on.changed(folders, self._write(rows, rebalance=False)))
-
-    def append_batch(self, rows: DataFrame, stream_id: str, batch_id: int) -> None:
-        """Add a stream's micro-batch, unless it was already added before a restart."""
-        base = self.current()
-        if batch_id > base.stream_batches.get(stream_id, -1):
-            grown = base.changed([], self._write(rows, rebalance=True))
-            batches = base.stream_batches | {stream_id: batch_id}
-            self._publish(replace(grown, stream_batches=batches))
-
-    def _write(self, rows: DataFrame, rebalance: bool) -> list[str]:
-        """Write ``rows`` to fresh folders, one per partition, and return those."""
-        target = f"{self.data_path}/write=w{uuid.uuid4().hex}"
-        rows = rows.select(self.schema.names).to(self.schema)
-        if rebalance:
-            rows = rows.hint("rebalance", *self.partition_by)
+        stage = f"{self.staging_path}/{uuid.uuid4().hex}"
+        self._staged(stage)._write(self._rebalanced(rows) if rebalance else rows, "append")
+        orders = {"clear": list(map(str, clear)), "spare": list(spare)}
+        files.create_text(self.spark, f"{stage}/pending.json", json.dumps(orders))
+        self._finish(stage)
+        storage, own_folder = files.resolve(self.spark, stage)
+        storage.delete(own_folder, True)
+
+    def pending_stages(self) -> list[str]:
+        """The folders of rewrites that are staged in full but not yet known to be in the table."""
+        pending = files.matches(self.spark, f"{self.staging_path}/*/pending.json")
+        return list(map(posixpath.dirname, pending))
+
+    def recover(self) -> None:
+        """Finish a rewrite that was stopped. Do this before reading rows to rewrite them."""
+        for stage in self.pending_stages():
+            self._finish(stage)
+
+    def _finish(self, stage: str) -> None:
+        """Overwrite the table from a stage. Every step can be repeated."""
+        orders = json.loads(files.read_text(self.spark, f"{stage}/pending.json"))
+        # Spared files wait beside the stage, never in it: only what a run made goes with its stage.
+        shelters = {path: f"{stage}.spared-{n}" for n, path in enumerate(orders["spare"])}
+        for path, shelter in shelters.items():
+            files.move_if_present(self.spark, path, shelter)
+        self._publish(self._staged(stage), orders["clear"])
+        for path, shelter in shelters.items():
+            files.move_if_present(self.spark, shelter, path)
+        files.move_if_present(self.spark, f"{stage}/pending.json", f"{stage}/finished.json")
+        self._published()
+
+    def _publish(self, staged: "Table", clear: Sequence[str]) -> None:
+        with session_settings(self.spark, _WHOLE_FILES):
+            self._replace(staged.read(), self.folders(set(clear) - set(staged.partitions())))
+
+    def _published(self) -> None:
+        """Called once a rewrite is wholly in the table."""
+
+    def _replace(self, rows: DataFrame, clear: Mapping[str, str]) -> None:
+        """Overwrite dynamically, then empty the folders of ``clear`` that got no new rows."""
+        old_files = {name: self._a_file_in(folder) for name, folder in clear.items()}
+        self._write(rows, "overwrite")
+        for name, old_file in old_files.items():
+            if old_file and files.exists(self.spark, old_file):
+                self._empty(clear[name])
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        rows = rows.select(*(F.col(f"`{name}`") for name in self.schema.names)).to(self.schema)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         settings = _PARTITIONED_WRITE_SETTINGS if self.partition_by else _WRITE_SETTINGS
         with session_settings(rows.sparkSession, settings):
-            rows.write.partitionBy(*self.partition_by).parquet(target)
-        paths = files.matches(self.spark, target + "/*=*" * len(self.partition_by))
-        return [path.removeprefix(f"{self.data_path}/") for path in paths]
+            writer = rows.write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self.path, mode, list(self.partition_by))
 
-    def _publish(self, release: Release) -> None:
-        path = self._release_path(release.number)
-        try:
-            files.create_text(self.spark, path, json.dumps(asdict(release)))
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self.path} was changed by another job") from error
+    def _empty(self, folder: str) -> None:
+        """Overwrite one partition with no rows. Partitioning them again spares it an empty file."""
+        writer = self.read([]).write.option("partitionOverwriteMode", "static")
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(folder, "overwrite", list(self.partition_by))
 
-    def _release_path(self, number: int) -> str:
-        return f"{self.path}/releases/{number:010d}.json"
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *self.partition_by)
 
-    def _load_release(self, path: str) -> Release:
-        return Release(**json.loads(files.read_text(self.spark, path)))
+    def _staged(self, stage: str) -> "Table":
+        return Table(self.spark, f"{stage}/rows", self.schema, self.partition_by, self.sort_by)
 
+    def _a_file_in(self, folder: str) -> str | None:
+        return files.last_match(self.spark, f"{folder}/{_DATA_FILE}")
 
-def partition_values(folder: str) -> list[str]:
-    """The partition values in a folder name such as ``write=<id>/route=load_normal/ds=<date>``."""
-    return [unquote(level.partition("=")[2]) for level in folder.split("/")[1:]]
+    def _partition_values(self, folder: str) -> list[str]:
+        levels = folder.removeprefix(self.path).split("/")[1:]
+        return [unquote(level.partition("=")[2]) for level in levels]
 
+    def _partition_in(self, folder: str) -> str:
+        return "/".join(self._partition_values(folder))
 
-def partition_of(folder: str) -> str:
-    """The name of the partition whose rows a folder holds."""
-    return "/".join(partition_values(folder))
+    def _partition_name_sql(self) -> str:
+        values = [f"ifnull(string(`{name}`), '{NULL_PARTITION}')" for name in self.partition_by]
+        return f"concat_ws({', '.join([repr('/'), *values])})"
+
+
+def open_folder(spark: SparkSession, path: str, version_column: str | None = None) -> Table:
+    """The Parquet table that another program wrote to a folder, with the columns of all its files.
+
+    Partition values are kept as text, so that a rewrite spells every folder as it was. A
+    ``version_column`` must be the only partition column and hold dates.
+    """
+    if files.exists(spark, f"{path}/_spark_metadata"):
+        raise ValueError(f"{path} belongs to a stream, whose log would not know rewritten files")
+    partition_by: list[str] = []
+    while folder := files.last_match(spark, f"{path}{'/*=*' * (len(partition_by) + 1)}"):
+        partition_by.append(unquote(posixpath.basename(folder).partition("=")[0]))
+    if version_column and partition_by != [version_column]:
+        raise ValueError(f"{path} is partitioned by {partition_by}, not by {version_column} alone")
+    as_text = {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
+    with session_settings(spark, as_text):
+        schema = spark.read.parquet(str(path), mergeSchema=True).schema
+    return Table(spark, path, schema, partition_by, versioned=bool(version_column))

@@ -1,6 +1,6 @@
 """The bronze, silver and gold tables of one shop, under one root folder."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 from orderloom import schemas
 from orderloom.functions.dates import Day, is_on, logical_date
 from orderloom.sources import files
-from orderloom.sources.catalog import CatalogTable, create_namespace
+from orderloom.sources.catalog import CatalogTable, ViewedTable, create_namespace, location_of
+from orderloom.sources.merge_log import MergeLog
 from orderloom.sources.table import Table
 
 NAMESPACES = ("bronze", "silver", "gold")
@@ -63,8 +64,12 @@ class Warehouse:
     ``prefix`` goes in front of the namespaces, so that several shops can share a catalog. All
     state is in the root folder: a new session or catalog picks up where the last one stopped.
 
-    Where another system already keeps ``bronze`` or ``silver``, pass it as a DataFrame, and the
-    jobs downstream read it in place.
+    Each of the four main tables may instead be the user's own, given by its catalog name. The jobs
+    work on it in place, and create it under the root if it is absent. ``bronze`` and ``silver`` may
+    also be DataFrames, which are only read.
+
+    Given ``drain_readers``, each catalog table gets a view ``<name>_published`` that shows every
+    change all at once; see :class:`orderloom.sources.catalog.ViewedTable`.
     """
 
     def __init__(
@@ -74,30 +79,41 @@ class Warehouse:
         *,
         catalog: bool = True,
         prefix: str = "",
-        bronze: DataFrame | None = None,
-        silver: DataFrame | None = None,
+        bronze: DataFrame | str | None = None,
+        silver: DataFrame | str | None = None,
+        quarantine: str | None = None,
+        sales: str | None = None,
+        drain_readers: Callable[[], object] | None = None,
     ) -> None:
         self.spark = spark
         self.root = files.qualified(spark, str(root))
         self.tables: dict[str, Table] = {}
         self._catalog = catalog
         self._prefix = prefix
+        self._drain_readers = drain_readers
 
         self.bronze = self._layer("bronze.orders", bronze)
         self.silver = self._layer("silver.orders", silver)
-        self.quarantine = self._declare("silver.orders_quarantine")
-        self.changes = self._declare("silver.order_changes")
-        self.history = self._declare("silver.order_history")
-        self.sales = self._declare("gold.daily_product_sales")
-        self.customers = self._declare("gold.customer_sales")
+        self.quarantine = self._layer("silver.orders_quarantine", quarantine)
+        self.changes = self._layer("silver.order_changes")
+        self.history = self._layer("silver.order_history")
+        self.sales = self._layer("gold.daily_product_sales", sales)
+        self.customers = self._layer("gold.customer_sales")
+        self.merge_log = MergeLog(spark, f"{self.root}/silver/merge_log")
+        self.shares_silver = isinstance(silver, str)
 
     def create(self, *tables: Table) -> None:
-        """Create the namespaces and the given tables, or all tables, where they are absent."""
+        """Create the namespaces and the given tables, or all tables, where they are absent.
+
+        Naming a table means being its writer, so a write to it that was stopped is finished too.
+        """
         if self._catalog:
             for namespace in NAMESPACES:
                 create_namespace(self.spark, self._prefix + namespace, f"{self.root}/{namespace}")
         for table in tables or self.tables.values():
             table.create()
+        for table in tables:
+            table.recover()
 
     def landed_dates(self) -> list[date]:
         """The logical dates that bronze holds rows for, oldest first."""
@@ -107,13 +123,17 @@ class Warehouse:
         """Run SQL over the created tables, with each ``:name`` bound to a checked date."""
         return self.spark.sql(statement, {name: logical_date(ds) for name, ds in dates.items()})
 
-    def _layer(self, name: str, attached: DataFrame | None) -> Table | AttachedLayer:
-        if attached is None:
-            return self._declare(name)
-        return AttachedLayer(attached, *_LAYOUTS[name].partition_by)
-
-    def _declare(self, name: str) -> Table:
-        place = (self.spark, f"{self.root}/{name.replace('.', '/')}", *_LAYOUTS[name])
-        table = CatalogTable(self._prefix + name, *place) if self._catalog else Table(*place)
+    def _layer(self, name: str, given: DataFrame | str | None = None) -> Table | AttachedLayer:
+        layout = _LAYOUTS[name]
+        if isinstance(given, DataFrame):
+            return AttachedLayer(given, *layout.partition_by)
+        path = given and location_of(self.spark, given) or f"{self.root}/{name.replace('.', '/')}"
+        place, known_as = (self.spark, path, *layout), given or self._prefix + name
+        if not given and not self._catalog:
+            table = Table(*place)
+        elif self._drain_readers:
+            table = ViewedTable(known_as, *place, drain=self._drain_readers)
+        else:
+            table = CatalogTable(known_as, *place)
         self.tables[name] = table
         return table

@@ -11,10 +11,14 @@ from pyspark.sql.types import StructType
 
 from orderloom.operators.skew import lookup
 from orderloom.plans.compaction import compact_tables
+from orderloom.schemas import STRING, schema_of
 from orderloom.scratch import cached
 from orderloom.session import session_settings
 from orderloom.sources.table import Table
 
+# The column that says which micro-batch appended a row.
+_BATCH = "_batch"
+
 
 def start_stream(writer: DataStreamWriter, root: str, interval: str | None) -> StreamingQuery:
     """Start or resume a stream from its checkpoint under ``root``.
@@ -32,7 +36,7 @@ def marking_new(rows: DataFrame, table: Table, key: Sequence[str]) -> Iterator[D
 
     The stored rows are first cut down to the batch's keys, so a small batch never shuffles them.
     """
-    if not table.current().folders:
+    if not table.partitions():
         yield rows.withColumn("is_new", F.lit(True))
         return
     with cached(rows):
@@ -59,9 +63,11 @@ class StreamJob(ABC):
         self.spark = spark
         self.root = str(root)
         self.tables: list[Table] = []
+        self._may_replay = True
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the job on a streaming DataFrame; see :func:`start_stream`."""
+        self._may_replay = True
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._run_batch)
         with session_settings(stream.sparkSession, self.settings):
             return start_stream(writer, self.root, interval)
@@ -85,16 +91,34 @@ class StreamJob(ABC):
         self.tables.append(table)
         return table
 
+    def _appended_table(self, name: str, schema: StructType, partition_by: Sequence[str]) -> Table:
+        """A table for :meth:`_append_once`."""
+        return self._table(name, schema_of(schema, **{_BATCH: STRING}), partition_by)
+
     def _append_once(self, table: Table, rows: DataFrame, batch_id: int) -> None:
-        # Batch ids restart with a new checkpoint, and so does the query id.
-        stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        table.append_batch(rows, stream_id or self.root, batch_id)
+        table.append(rows.withColumn(_BATCH, F.lit(self._batch_name(batch_id))))
         if (batch_id + 1) % self.compact_every == 0:
             compact_tables(table)
 
+    def _batch_name(self, batch_id: int) -> str:
+        # Batch ids restart with a new checkpoint, and so does the query id.
+        return f"{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/{batch_id}"
+
+    def _prepare_replay(self, batch_id: int) -> None:
+        """Finish stopped rewrites, and take back what this micro-batch had appended before."""
+        appended_before = F.col(_BATCH) == self._batch_name(batch_id)
+        for table in self.tables:
+            table.recover()
+            if _BATCH in table.schema.names and table.partitions():
+                if held := table.partitions_of(table.read().where(appended_before)):
+                    table.rewrite(table.read(held).where(~appended_before), held)
+
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Streams turn adaptive execution off, but the joins in apply need it to split hot keys.
         adaptive = {"spark.sql.adaptive.enabled": "true"}
         keep = cached if self.stateful else nullcontext
         with session_settings(batch.sparkSession, adaptive), keep(batch):
+            if self._may_replay:
+                self._prepare_replay(batch_id)
+                self._may_replay = False
             self.apply(batch, batch_id)

@@ -11,6 +11,8 @@ from orderloom.sources.datasets import stream_parquet
 from orderloom.sources.landing import parse_lines
 from orderloom.streaming.job import StreamJob, marking_new, start_stream
 
+DELIVERY = schema_of(ORDER, ingest_ds=DATE)
+
 
 class LiveBronze:
     """A bronze table that Spark's file sink appends to, each line exactly once."""
@@ -48,10 +50,10 @@ class ResendFilter(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.deliveries = self._table("deliveries", schema_of(ORDER, ingest_ds=DATE), ["ingest_ds"])
+        self.deliveries = self._appended_table("deliveries", DELIVERY, ["ingest_ds"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(self.deliveries.schema.names)
+        return stream.select(DELIVERY.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with marking_new(batch.distinct(), self.deliveries, batch.columns) as contents:

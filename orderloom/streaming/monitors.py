@@ -63,7 +63,7 @@ class HourlyOrders(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.arrivals = self._table("order_arrivals", _ORDER_ARRIVALS, ["order_date"])
+        self.arrivals = self._appended_table("order_arrivals", _ORDER_ARRIVALS, ["order_date"])
         self.hours = self._table("order_hours", _ORDER_HOURS, ["order_date"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:

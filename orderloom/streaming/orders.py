@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import utc_date
 from orderloom.operators.orders import PRECEDENCE, current_orders, rejected_orders, valid_orders
 from orderloom.plans.marts import refresh_dates
-from orderloom.plans.merging import ORDER_ID_STEM, merge_into
+from orderloom.plans.merging import merge_into
 from orderloom.schemas import DATE, PRICED_ORDER, PRODUCT_SALES, QUARANTINE, TIMESTAMP, schema_of
 from orderloom.streaming.job import StreamJob
 
@@ -23,7 +23,7 @@ class LiveOrders(StreamJob):
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self.silver = self._table("orders", LIVE_SILVER, ["order_date"], ["order_id"])
-        self.quarantine = self._table("orders_quarantine", QUARANTINE, ["ingest_ds"])
+        self.quarantine = self._appended_table("orders_quarantine", QUARANTINE, ["ingest_ds"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._append_once(self.quarantine, rejected_orders(batch), batch_id)
@@ -33,22 +33,32 @@ class LiveOrders(StreamJob):
             "order_id",
             newer_by=PRECEDENCE,
             check_keys=False,
-            stem_length=ORDER_ID_STEM,
+            before_replacing=self._before_replacing,
         )
 
+    def _before_replacing(self, stored: DataFrame) -> None:
+        """Called with the rows of silver that a micro-batch may replace."""
+
 
 class LiveSales(LiveOrders):
     """Also keeps the daily product mart ``sales`` live.
 
     The dates that a micro-batch's orders lie on or have left are recomputed, which retracts what
-    a corrected order had contributed before.
+    a corrected order had contributed before. No other date is read. The dates they leave wait in
+    ``stale`` until then, because a replay would no longer find the orders there.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self.sales = self._table("daily_product_sales", PRODUCT_SALES, ["order_date"])
+        self.stale = self._table("stale_dates", schema_of(order_date=DATE), [])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         super().apply(batch, batch_id)
         touched = valid_orders(batch).select(utc_date("order_ts").alias("order_date"))
-        refresh_dates(self.sales, self.silver.read(), touched, F.current_timestamp())
+        dates = self.sales.partitions_of(touched.union(self.stale.read()))
+        refresh_dates(self.sales, self.silver, dates, F.current_timestamp())
+        self.stale.replace_partitions(self.stale.read([]))
+
+    def _before_replacing(self, stored: DataFrame) -> None:
+        self.stale.append(stored.select("order_date").distinct())

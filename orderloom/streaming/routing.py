@@ -1,18 +1,25 @@
 """Route transaction batches while their records are still arriving."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.operators.transactions import ITEMISED, Flow, batch_summaries
 from orderloom.plans.batches import LOADED_BATCH
 from orderloom.plans.merging import replace_keys
+from orderloom.schemas import INT, schema_of
 from orderloom.streaming.job import StreamJob
 
+# Batches that arrive together have ids close together. The ranges wrap around, so that even
+# scattered ids make no more than 256 of them.
+_ID_RANGE = "int(pmod(batch_id div 1000000, 256))"
+_ROUTED_BATCH = schema_of(LOADED_BATCH, id_range=INT)
+
 
 class BatchRouter(StreamJob):
     """Keeps in ``loaded`` the summary of every batch that has passed so far, under its route.
 
     A batch that outgrows the threshold moves to the other route, and one bad record, however late,
-    withdraws it for good.
+    withdraws it for good. A micro-batch reads and rewrites only the ranges of its own batch ids.
     """
 
     stateful = True
@@ -27,10 +34,13 @@ class BatchRouter(StreamJob):
     def __init__(self, spark: SparkSession, root: str, flow: Flow = ITEMISED) -> None:
         super().__init__(spark, root)
         self.flow = flow
-        self.loaded = self._table("loaded", LOADED_BATCH, ["route", "ds"])
+        self.loaded = self._table("loaded", _ROUTED_BATCH, ["route", "id_range"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return batch_summaries(stream, self.flow)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        replace_keys(self.loaded, batch, "batch_id", batch.where("NOT failed"))
+        summaries = batch.withColumn("id_range", F.expr(_ID_RANGE))
+        ranges = {str(number) for (number,) in summaries.select("id_range").distinct().collect()}
+        near = [name for name in self.loaded.partitions() if name.rpartition("/")[2] in ranges]
+        replace_keys(self.loaded, summaries, "batch_id", summaries.where("NOT failed"), within=near)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import add_hours, utc_date
 from orderloom.operators.orders import valid_orders
-from orderloom.plans.merging import ORDER_ID_STEM, Matches, replace_keys, rewrite_keys
+from orderloom.plans.merging import Matches, replace_keys, rewrite_keys
 from orderloom.schemas import DATE, NEW, STATUSES, STRING, TIMESTAMP, schema_of
 from orderloom.session import small_frame
 from orderloom.streaming.job import StreamJob
@@ -68,7 +68,7 @@ class UnpaidOrders(StreamJob):
         def new_rows(matches: Matches | None) -> DataFrame:
             return _earliest(matches.rows.unionByName(news)) if matches else news
 
-        return rewrite_keys(self.watched, news, "order_id", new_rows, stem_length=ORDER_ID_STEM)
+        return rewrite_keys(self.watched, news, "order_id", new_rows)
 
     def _falls_due(self, opened_on: str, before: datetime | None, now: datetime) -> bool:
         """Whether an order opened on that date can have its deadline between the two times."""

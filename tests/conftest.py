@@ -1,11 +1,13 @@
 import os
 import uuid
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from orderloom.session import build_session
+from orderloom.sources.table import Table
 from orderloom.sources.warehouse import Warehouse
 from tests.odd_data import write_odd_datasets
 
@@ -54,3 +56,17 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 def prefix() -> str:
     """Keeps one test's catalog namespaces apart from all others."""
     return f"t{uuid.uuid4().hex[:8]}_"
+
+
+@pytest.fixture
+def reads(monkeypatch: pytest.MonkeyPatch) -> dict[str, list[list[str]]]:
+    """By table path, the partitions of each read that had any."""
+    seen, read = defaultdict(list), Table.read
+
+    def recorded_read(table, partitions=None):
+        if folders := table.folders(partitions):
+            seen[table.path].append(list(folders))
+        return read(table, folders)
+
+    monkeypatch.setattr(Table, "read", recorded_read)
+    return seen

@@ -1,10 +1,10 @@
 import pytest
 
 from orderloom.cli import main
-from orderloom.schemas import BRONZE
+from orderloom.schemas import BRONZE, SILVER
 from orderloom.sources.landing import day_folder
 from orderloom.streaming.monitors import QualityMonitor
-from tests.builders import landed, order, write_json_lines, write_parquet
+from tests.builders import frame, landed, order, stored, write_json_lines, write_parquet
 from tests.comparison import rows_of
 
 
@@ -30,6 +30,41 @@ def test_jobs_hand_over_through_the_stored_tables(spark, tmp_path, shop, capsys)
     assert rows_of(spark.read.parquet(output)) == [(300,)]
 
 
+def test_jobs_run_in_place_on_tables_named_by_the_user(spark, shop, prefix):
+    names = {layer: f"{prefix}my_{layer}" for layer in ("bronze", "silver", "quarantine", "sales")}
+    raw = frame(spark, [landed("a", on=2, quantity=3)], BRONZE)
+    raw.write.partitionBy("ingest_ds").saveAsTable(names["bronze"])
+    current = frame(spark, [stored("a", 5), stored("b", 1)], SILVER)
+    current.write.partitionBy("order_date").saveAsTable(names["silver"])
+
+    options = [*shop, "--ds", "2025-03-02", *(f"--{layer}={n}" for layer, n in names.items())]
+    for command in ("clean", "aggregate", "gate"):
+        assert main([command, *options]) == 0
+    assert rows_of(spark.sql(f"SHOW PARTITIONS {names['silver']}")) == [("order_date=2025-03-01",)]
+    assert rows_of(spark.table(names["sales"]), "orders", "units") == [(2, 4)]
+
+    by_hand = frame(spark, [stored("c", 1)], SILVER)
+    spark.sql(f"INSERT INTO {names['silver']} BY NAME SELECT * FROM {{rows}}", rows=by_hand)
+    assert main(["aggregate", *options, "--ds", "2999-01-01"]) == 0
+    assert rows_of(spark.table(names["sales"]), "orders", "units") == [(3, 5)]
+
+
+def test_jobs_read_bronze_that_a_stream_has_landed(tmp_path, shop):
+    write_json_lines(tmp_path / day_folder("2025-03-01") / "a.json", [order("a")])
+    assert main(["stream", "landing", "--source", str(tmp_path), "--root", f"{tmp_path}/live"]) == 0
+    options = [*shop, "--ds", "2025-03-01", "--bronze", f"{tmp_path}/live/orders"]
+    assert [main([command, *options]) for command in ("clean", "aggregate", "gate")] == [0, 0, 0]
+
+
+def test_a_second_deleting_run_expires_nothing(spark, tmp_path, small_data):
+    options = ["--data", small_data, "--root", str(tmp_path), "--ds", "2025-03-26", "--delete"]
+    expired = []
+    for output in (f"{tmp_path}/first", f"{tmp_path}/second"):
+        assert main(["maintain-inventory", *options, "--output", output]) == 0
+        expired += spark.read.parquet(output).groupBy().sum("snapshots_expired").first()
+    assert expired[0] > 0 == expired[1]
+
+
 def test_a_failed_gate_fails_the_run_and_lists_the_checks(tmp_path, shop, capsys):
     write_json_lines(tmp_path / "in" / "orders.json", [order("a"), order("b", quantity=0)])
     assert main(["run", *shop, "--ds", "2025-03-01", "--source-path", str(tmp_path / "in")]) == 1

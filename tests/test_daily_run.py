@@ -1,20 +1,26 @@
 """Three days of a made-up shop, through the whole chain."""
 
+import os
+
 import pytest
 from pyspark.errors import AnalysisException
 
 from orderloom.functions.dates import nightly_clock
+from orderloom.operators import sales
+from orderloom.operators.retention import Retention
 from orderloom.operators.sales import customer_sales
 from orderloom.plans.clean import clean_orders
 from orderloom.plans.daily import backfill, run_day
 from orderloom.plans.gate import QualityGateError
 from orderloom.plans.ingest import ingest_orders, land_orders
 from orderloom.plans.marts import reconcile_sales, refresh_customers, refresh_sales
+from orderloom.plans.upkeep import UpkeepLog
+from orderloom.plans.withdrawal import withdraw
 from orderloom.queries.cleaning import MERGED_SILVER_SQL, QUARANTINE_ORDERS_SQL
 from orderloom.queries.runs import BACKFILL_SALES_MART_SQL
 from orderloom.queries.workspace import open_warehouse
 from orderloom.schemas import BRONZE, ORDER
-from tests.builders import at, day, frame, landed, order, write_json_lines
+from tests.builders import at, day, files_under, frame, landed, order, write_json_lines
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 
 ACCEPTED_ON_THE_FIRST = [
@@ -108,7 +114,7 @@ def test_a_run_stopped_after_its_merge_still_drops_the_date_that_an_order_left(w
 def test_a_backfill_equals_daily_merges_and_can_be_repeated(backlog):
     for number in DELIVERIES:
         clean_orders(backlog, day(number), clock=nightly_clock)
-    day_by_day = [backlog.silver.read(), backlog.quarantine.read()]
+    day_by_day = [backlog.silver.read().toArrow(), backlog.quarantine.read().toArrow()]
     for table in (backlog.silver, backlog.quarantine):
         table.overwrite(table.read([]))
 
@@ -139,6 +145,53 @@ def test_a_backfill_runs_only_forward(warehouse):
         backfill(warehouse, day(2), day(1))
 
 
+def test_a_short_backfill_cannot_undo_a_later_merged_date(backlog):
+    backfill(backlog, day(1), day(2), clock=nightly_clock)
+    backfill(backlog, day(1), day(1), clock=nightly_clock)
+    orders = backlog.silver.read().where("order_id IN ('A', 'L')")
+    assert rows_of(orders, "status", "order_date") == [("CANCELLED", day(1)), ("PAID", day(2))]
+
+
+def test_a_refresh_aggregates_no_untouched_date(backlog, monkeypatch):
+    backfill(backlog, day(1), day(2), clock=nightly_clock)
+    clean_orders(backlog, day(3), clock=nightly_clock)
+    aggregated, aggregate = [], sales.daily_product_sales
+
+    def recorded(orders):
+        aggregated.extend(rows_of(orders, "order_id"))
+        return aggregate(orders)
+
+    monkeypatch.setattr(sales, "daily_product_sales", recorded)
+    monkeypatch.delattr(sales, "miscounted")
+    assert refresh_sales(backlog, day(3)) == 2
+    assert aggregated == [("L",)] and mart_of(backlog) == FINAL_MART
+
+
+def test_a_date_that_only_lost_an_order_is_refreshed(spark, backlog):
+    backfill(backlog, day(1), clock=nightly_clock)
+    land_orders(backlog, frame(spark, [order("D", order_ts=at(4))], ORDER), day(4), "moved")
+    for _ in range(2):
+        clean_orders(backlog, day(4), clock=nightly_clock)
+    assert refresh_sales(backlog, day(4)) == 2
+    assert reconcile_sales(backlog).isEmpty()
+
+
+def test_a_daily_run_compacts_expires_and_finds_orphans(spark, warehouse, tmp_path):
+    for number in range(1, 6):
+        warehouse.bronze.append(frame(spark, [landed("early")], BRONZE))
+        warehouse.merge_log.begin(day(number))
+    leftover = tmp_path / "warehouse/silver/orders/.spark-staging-1/part"
+    write_json_lines(leftover, ["the leftover of a crash, made up for the test"])
+    os.utime(leftover, (0, 0))
+    write_json_lines(tmp_path / "in" / "orders.json", DELIVERIES[2])
+
+    run_day(warehouse, day(20), str(tmp_path / "in"), policy=Retention(retain_last=4), delete=True)
+    log = UpkeepLog(spark, warehouse.root)
+    assert len(warehouse.bronze.read([day(1)]).inputFiles()) == 1
+    assert rows_of(log.actions.read(), "action") == [("expire",), ("expire",), ("orphan",)]
+    assert rows_of(log.deletions.read(), "file_path") == [(f"file:{leftover}",)]
+
+
 def test_merging_an_old_date_again_undoes_newer_corrections(backlog):
     clean_orders(backlog, day(1), day(2))
     assert clean_orders(backlog, day(1)) == 3
@@ -161,14 +214,14 @@ def test_a_blank_delivery_empties_its_date_but_a_wrong_path_does_not(backlog, tm
     assert backlog.landed_dates() == [day(1), day(3)]
 
 
-def test_marts_write_nothing_when_nothing_changed(backlog):
+def test_marts_write_nothing_when_nothing_changed(backlog, tmp_path):
     backfill(backlog, day(1), clock=nightly_clock)
     refresh_customers(backlog, day(3))
-    releases = backlog.sales.current(), backlog.customers.current()
+    on_disk = files_under(tmp_path)
 
     assert refresh_sales(backlog, day(4)) == 0
     refresh_customers(backlog, day(4))
-    assert (backlog.sales.current(), backlog.customers.current()) == releases
+    assert files_under(tmp_path) == on_disk
 
 
 def test_a_customer_who_loses_their_only_order_leaves_the_mart(backlog):
@@ -180,3 +233,22 @@ def test_a_customer_who_loses_their_only_order_leaves_the_mart(backlog):
     mart, rebuilt = backlog.customers.read(), customer_sales(backlog.silver.read())
     assert rows_of(mart, "customer_id", "refreshed_ds") == [(1, day(2)), (2, day(2)), (8, day(3))]
     assert_same_rows(mart.select(rebuilt.columns), rebuilt)
+
+
+def test_a_stopped_withdrawal_ends_as_if_the_load_had_never_landed(spark, backlog, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    bad = [landed("C", 2, 13, order_ts=at(5)), landed("L", 2, 13), landed("X", 2, 13)]
+    backlog.bronze.append(frame(spark, [*bad, landed(None, 2, 13)], BRONZE))
+    backfill(backlog, day(1), clock=nightly_clock)
+    later_correction = backlog.sales.read([day(3)]).inputFiles()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("orderloom.plans.withdrawal.refresh_dates", stop)
+        withdraw(backlog, day(2), "load-13")
+
+    assert withdraw(backlog, day(2), "load-13") == ["2025-03-01", "2025-03-05"]
+    assert mart_of(backlog) == FINAL_MART and reconcile_sales(backlog).isEmpty()
+    assert backlog.sales.read([day(3)]).inputFiles() == later_correction
+    assert backlog.bronze.read([day(2)]).count() == 2
+    assert backlog.quarantine.partitions() == ["2025-03-01", "2025-03-03"]

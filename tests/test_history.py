@@ -1,6 +1,11 @@
 import pytest
 
-from orderloom.operators.history import change_feed, version_history
+from orderloom.operators.history import (
+    change_feed,
+    order_book_by_day,
+    revenue_restatements,
+    version_history,
+)
 from orderloom.operators.orders import day_versions
 from orderloom.plans.history import extend_history, publish_changes
 from orderloom.schemas import BRONZE
@@ -25,9 +30,13 @@ def versions(spark, warehouse):
     return day_versions(warehouse.bronze.read())
 
 
-def test_the_feed_published_day_by_day_equals_the_whole_feed(warehouse, versions):
-    for ds in [*DAYS, day(2)]:
+def test_the_feed_published_day_by_day_equals_the_whole_feed(warehouse, versions, reads):
+    for ds in DAYS:
         publish_changes(warehouse, ds)
+        extend_history(warehouse, ds)
+    reads.clear()
+    publish_changes(warehouse, day(2))
+    assert reads[warehouse.bronze.path] == [["2025-03-02"]]
     feed = warehouse.changes.read()
     assert_same_rows(feed, change_feed(versions))
     later = feed.where("ingest_ds > '2025-03-01'")
@@ -61,3 +70,15 @@ def test_a_redelivered_latest_date_reopens_the_versions_it_had_closed(spark, war
 
     with pytest.raises(ValueError, match="2025-03-04"):
         extend_history(warehouse, day(2))
+
+
+@pytest.mark.parametrize("huge", [1e15, 1e18, 1e300])
+def test_a_corrected_huge_price_leaves_later_days_exact(spark, huge):
+    rows = [
+        landed("a", unit_price=12.34),
+        landed("b", unit_price=huge),
+        landed("b", on=2, unit_price=5.0),
+    ]
+    bronze = frame(spark, rows, BRONZE)
+    assert rows_of(order_book_by_day(bronze))[-1] == (day(2), "NEW", 2, 2, 17.34)
+    assert rows_of(revenue_restatements(day_versions(bronze)), "revenue_after") == [(17.34,)]

@@ -3,10 +3,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from orderloom.operators.upsert import upsert
-from orderloom.plans.merging import ORDER_ID_STEM, merge_into, replace_keys
+from orderloom.plans.merging import merge_into, replace_keys
 from orderloom.schemas import SILVER
-from tests.builders import day, frame, stored
-from tests.comparison import assert_same_rows, rows_of
+from tests.builders import day, files_under, frame, stored
+from tests.comparison import rows_of
 
 
 def test_upsert_keeps_repeats_and_never_matches_null_keys(spark):
@@ -44,30 +44,33 @@ def test_a_move_rewrites_both_dates_drops_the_emptied_one_and_spares_the_rest(sp
     spared = silver.read([day(2)]).inputFiles()
 
     updates = frame(spark, [stored("x-1", 3), stored("x-3", 3)], SILVER)
-    rewritten = merge_into(silver, updates, "order_id", stem_length=ORDER_ID_STEM)
+    rewritten = merge_into(silver, updates, "order_id")
 
     assert rewritten == ["2025-03-01", "2025-03-03"]
     assert silver.partitions() == ["2025-03-02", "2025-03-03"]
     assert silver.read([day(2)]).inputFiles() == spared
 
 
-@pytest.mark.parametrize("series", [3, 30, 150, 250])
-@pytest.mark.parametrize("digits", [1, 6])
-def test_stems_find_every_stored_key_however_scattered(spark, warehouse, series, digits):
-    keys = [f"{n % series:0{digits}d}-{n}" for n in range(500)]
-    keys += ["", " 1-1", "\U0001f4e6" * digits, "￮", "1-é"]
-    target = frame(spark, [stored(key, 1 + n % 20) for n, key in enumerate([None, *keys])], SILVER)
-    updates = frame(spark, [stored(key, 25) for key in keys[-series - 5 :]], SILVER)
-    warehouse.silver.overwrite(target)
-    merge_into(warehouse.silver, updates, "order_id", stem_length=ORDER_ID_STEM)
-    assert_same_rows(warehouse.silver.read(), upsert(target, updates, "order_id"))
+def test_keys_are_matched_whole_and_bytewise_in_one_search(spark, warehouse, reads):
+    def orders(keys, on):
+        rows = frame(spark, [stored(key.hex(), on) for key in keys], SILVER)
+        return rows.withColumn("order_id", F.unhex("order_id").cast("string"))
+
+    # The ids that are not UTF-8 are made up for the test.
+    keys = [b"20\xff501-1", b"", b" 1-1", "\U0001f4e6".encode()]
+    silver = warehouse.silver
+    silver.overwrite(orders(keys, 1).union(orders([b"20\xfe501-1"], 2)))
+
+    merge_into(silver, orders(keys, 3), "order_id")
+    assert reads[silver.path] == [["2025-03-01", "2025-03-02"], ["2025-03-01"]]
+    assert rows_of(silver.read(), "order_date") == [(day(2),)] + [(day(3),)] * 4
 
 
-def test_no_updates_write_nothing(spark, warehouse):
+def test_no_updates_write_nothing(spark, warehouse, tmp_path):
     warehouse.silver.overwrite(frame(spark, [stored("a")], SILVER))
-    release = warehouse.silver.current()
+    on_disk = files_under(tmp_path)
     assert merge_into(warehouse.silver, frame(spark, [], SILVER), "order_id") == []
-    assert warehouse.silver.current() == release
+    assert files_under(tmp_path) == on_disk
 
 
 def test_replace_keys_deletes_the_keys_that_have_no_new_rows(spark, warehouse):
@@ -87,7 +90,7 @@ def test_a_merge_keeps_every_copy_of_a_key_with_a_third_of_all_rows(spark, wareh
     warehouse.silver.overwrite(target)
     updates = frame(spark, [stored(key, 4) for key in (hot_id, "twice", "20250301-1")], SILVER)
 
-    merge_into(warehouse.silver, updates, "order_id", stem_length=ORDER_ID_STEM)
+    merge_into(warehouse.silver, updates, "order_id")
     per_date = dict(rows_of(warehouse.silver.read().groupBy("order_date").count()))
     if hot_id:
         assert per_date == {day(1): 299_999, day(4): 150_005}

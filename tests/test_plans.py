@@ -3,11 +3,9 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
-from orderloom.operators import orders, sales
+from orderloom.operators import orders, retention, sales
 from orderloom.operators.history import change_feed, version_history
-from orderloom.plans.merging import ORDER_ID_STEM, shares_a_stem
 from orderloom.queries import named_queries
 from orderloom.schemas import BRONZE, SILVER
 from orderloom.session import session_settings
@@ -75,14 +73,20 @@ def test_stored_and_attached_layers_are_pruned_by_date(spark, warehouse, plan_of
     attached = Warehouse(spark, tmp_path / "other", catalog=False, bronze=bronze.read()).bronze
 
     assert len(bronze.read([day(2)]).inputFiles()) == 1
-    for rows in (attached.read([day(2)]), bronze.read().where(bronze.in_partitions([day(2)]))):
-        assert re.search(r"PartitionFilters: \[[^\]]*2025-03-02", plan_of(rows))
+    assert re.search(r"PartitionFilters: \[[^\]]*2025-03-02", plan_of(attached.read([day(2)])))
 
 
-def test_the_search_for_stored_ids_is_pushed_down_by_month(spark, warehouse, plan_of):
-    warehouse.silver.overwrite(frame(spark, [stored("20240101-1")], SILVER))
-    updates = frame(spark, [stored("20250301-1"), stored("20250302-1"), stored("")], SILVER)
-    searched = warehouse.silver.read().where(shares_a_stem(updates, "order_id", ORDER_ID_STEM))
-    plan = plan_of(searched.select(F.col("order_id")))
-    assert re.findall(r"StringStartsWith\(order_id,(\w*)\)", plan) == ["202503"]
-    assert searched.isEmpty()
+def test_heavy_keys_scan_their_input_twice(spark, small_data, plan_of):
+    assert plan_of(named_queries()["approx_heavy_keys"](spark, small_data)).count("FileScan") == 2
+
+
+def test_customer_figures_scan_their_input_once(spark, small_data, plan_of):
+    figures = sales.customer_sales(read_dataset(spark, small_data, "silver_orders"))
+    assert plan_of(figures).count("FileScan") == 1
+
+
+def test_upkeep_computes_its_shared_lists_once(spark, small_data, plan_of):
+    names = ("table_snapshots", "data_files", "stored_objects")
+    inventory = retention.Inventory(*(read_dataset(spark, small_data, name) for name in names))
+    plan = plan_of(retention.upkeep_actions(inventory, day(26)))
+    assert [plan.count(f"{name}.parquet") for name in names] == [0, 2, 1]

@@ -32,6 +32,8 @@ STATED_IN_SQL = {
     runs.daily_order_run: runs.DAILY_ORDER_RUN_SQL,
     runs.daily_run_restart: runs.DAILY_RUN_RESTART_SQL,
     runs.backfill_sales_mart: runs.BACKFILL_SALES_MART_SQL,
+    runs.run_on_catalog_tables: runs.SHOP_CENSUS_SQL,
+    runs.withdraw_load: runs.WITHDRAW_LOAD_SQL,
     sales.daily_product_sales: sales.DAILY_PRODUCT_SALES_SQL,
     sales.changed_since: sales.CHANGED_SINCE_SQL,
     sales.rows_in_partitions: sales.ROWS_IN_PARTITIONS_SQL,
@@ -75,6 +77,7 @@ STATED_IN_SQL = {
     upkeep.missing_data_files: upkeep.MISSING_DATA_FILES_SQL,
     upkeep.storage_footprint: upkeep.STORAGE_FOOTPRINT_SQL,
     upkeep.snapshot_ancestry: upkeep.SNAPSHOT_ANCESTRY_SQL,
+    upkeep.restore_points: upkeep.RESTORE_POINTS_SQL,
     streams.stream_bronze_ingest: streams.STREAM_BRONZE_INGEST_SQL,
     streams.stream_silver_upsert: streams.STREAM_SILVER_UPSERT_SQL,
     streams.stream_daily_product_sales: sales.DAILY_PRODUCT_SALES_SQL,

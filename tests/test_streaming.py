@@ -45,15 +45,15 @@ def feed(spark, tmp_path):
     return deliver
 
 
-def crash_after_publishing(patch, table):
-    publish = Table._publish
+def crash_after_writing(patch, table):
+    write = Table._write
 
-    def publish_then_crash(self, release):
-        publish(self, release)
+    def write_then_crash(self, rows, mode):
+        write(self, rows, mode)
         if self is table:
             raise OSError("crash made up for the test")
 
-    patch.setattr(Table, "_publish", publish_then_crash)
+    patch.setattr(Table, "_write", write_then_crash)
 
 
 @pytest.mark.parametrize("job_type", EXPECTED_TABLES, ids=lambda job_type: job_type.__name__)
@@ -70,7 +70,7 @@ def test_a_crash_after_any_write_leaves_no_trace(spark, odd_data, tmp_path, monk
         pq.write_table(shuffled.take(share), inbox / f"{number}.parquet")
         if table:
             with monkeypatch.context() as patch:
-                crash_after_publishing(patch, table)
+                crash_after_writing(patch, table)
                 with pytest.raises(StreamingQueryException, match="crash"):
                     job.start(stream_dataset(spark, tmp_path, dataset)).awaitTermination()
         job.start(stream_dataset(spark, tmp_path, dataset)).awaitTermination()
@@ -95,7 +95,23 @@ def test_a_batch_is_rerouted_and_then_withdrawn_for_good(feed):
         .loaded.partitions()
         for amount in (4545, 1, 0, 7)
     ]
-    assert routes == [["load_normal/2025-03-01"], ["load_high_value/2025-03-01"], [], []]
+    assert routes == [["load_normal/0"], ["load_high_value/0"], [], []]
+
+
+def test_a_micro_batch_recomputes_only_its_own_dates(feed, reads):
+    feed(LiveSales, [landed("a"), landed("b", order_ts=at(2))])
+    reads.clear()
+    job = feed(LiveSales, [landed("b", on=2, order_ts=at(3))])
+    search, *later = reads[job.silver.path]
+    assert search == ["2025-03-01", "2025-03-02"] and later == [["2025-03-02"], ["2025-03-03"]]
+
+
+def test_routing_reads_only_the_ranges_of_its_own_batches(feed, reads):
+    for ids in ([1, 5_000_000], [5_000_001]):
+        records = [{"batch_id": batch_id, "amount": 1, "ds": day(1)} for batch_id in ids]
+        job = feed(BatchRouter, records, ITEMISED_TRANSACTIONS)
+    assert reads[job.loaded.path] == [["load_normal/5"]] * 2
+    assert job.loaded.read().count() == 3
 
 
 def test_alerts_follow_stream_time_and_late_rows(feed):

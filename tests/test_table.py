@@ -5,15 +5,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from orderloom.operators.sales import revenue_cents
+from orderloom.plans.merging import merge_into
 from orderloom.queries.cleaning import publish_under_concurrent_reads, upsert_orders
 from orderloom.schemas import INT, SILVER, STRING, schema_of
 from orderloom.scratch import shared_folder
 from orderloom.sources.catalog import unregister_scratch_table
 from orderloom.sources.datasets import read_dataset
 from orderloom.sources.inventory import table_files
-from orderloom.sources.table import ConcurrentWriteError, Table
+from orderloom.sources.table import Table
 from orderloom.sources.warehouse import Warehouse
-from tests.builders import day, files_under, frame, stored
+from tests.builders import day, frame, stored
 from tests.comparison import rows_of
 
 
@@ -33,17 +34,14 @@ def test_a_table_that_was_never_written_is_empty(warehouse):
     assert warehouse.silver.read([day(1)]).count() == 0
 
 
-def test_only_written_and_cleared_partitions_change(spark, silver, tmp_path):
-    untouched, on_disk = silver.read([day(3)]).inputFiles(), files_under(tmp_path)
-    opened_before = silver.read()
+def test_only_written_and_cleared_partitions_change(spark, silver):
+    untouched = silver.read([day(3)]).inputFiles()
 
-    silver.replace_partitions(frame(spark, [stored("x", 1)], SILVER), clear=[day(2)])
+    silver.replace_partitions(frame(spark, [stored("x", 1)], SILVER), clear=[day(1), day(2)])
 
-    assert ids(silver.read()) == "cx"
+    assert ids(silver.read()) == ids(spark.read.parquet(silver.path)) == "cx"
     assert silver.partitions() == ["2025-03-01", "2025-03-03"]
     assert silver.read([day(3)]).inputFiles() == untouched
-    assert ids(opened_before) == "abc"
-    assert files_under(tmp_path) >= on_disk
 
 
 def test_a_failed_write_publishes_nothing(silver):
@@ -53,19 +51,27 @@ def test_a_failed_write_publishes_nothing(silver):
     assert ids(silver.read()) == "abc"
 
 
-def test_a_write_based_on_an_overtaken_release_fails(silver):
-    base = silver.current()
-    silver.overwrite(silver.read([day(1)]))
-    with pytest.raises(ConcurrentWriteError):
-        silver.overwrite(silver.read(release=base), based_on=base)
-    assert ids(silver.read()) == "a"
+def test_a_rewrite_that_stopped_in_mid_commit_is_finished_once(silver, tmp_path, monkeypatch):
+    def lose_a_partition(*_):
+        for path in tmp_path.glob("warehouse/silver/orders/order_date=2025-03-01/*.parquet"):
+            path.unlink()
+        raise OSError("crash made up for the test")
 
+    shouted = silver.read([day(1)]).withColumn("order_id", F.upper("order_id"))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="crash"):
+        patch.setattr(Table, "_replace", lose_a_partition)
+        silver.rewrite(shouted, [day(1), day(2)])
 
-def test_a_replayed_micro_batch_is_appended_once(spark, silver):
-    rows = frame(spark, [stored("x", 1)], SILVER)
-    for stream_id, batch_id in [("one", 0), ("one", 0), ("one", 1), ("two", 0)]:
-        silver.append_batch(rows, stream_id, batch_id)
-    assert ids(silver.read()) == "abcxxx"
+    silver.recover()
+    assert ids(silver.read()) == "Ac"
+    silver.overwrite(silver.read([day(3)]))
+    silver.recover()
+    assert ids(silver.read()) == "c"
+
+
+def test_a_rewrite_leaves_no_copy_behind(silver, tmp_path):
+    silver.overwrite(silver.read([day(1), day(2)]))
+    assert len(list(tmp_path.rglob("*.parquet"))) == 2
 
 
 def test_partition_values_may_be_null_or_need_escaping(spark, tmp_path):
@@ -109,31 +115,43 @@ def test_sql_sees_added_replaced_and_dropped_partitions_at_once(spark, tmp_path,
         warehouse.sql(by_date, ds="2025-03-03' OR true")
 
 
-def test_a_catalog_catches_up_on_what_was_published_without_it(spark, warehouse, silver, prefix):
-    registered = Warehouse(spark, warehouse.root, prefix=prefix)
-    registered.create()
-    silver.overwrite(silver.read([day(2)]))
+def test_rows_inserted_by_sql_survive_a_merge(spark, warehouse, silver, prefix):
+    registered, name = Warehouse(spark, warehouse.root, prefix=prefix), f"{prefix}silver.orders"
     registered.create()
-    assert ids(spark.table(f"{prefix}silver.orders")) == "b"
+    inserted = frame(spark, [stored("i", 1), stored("j", 9)], SILVER)
+    spark.sql(f"INSERT INTO {name} BY NAME SELECT * FROM {{rows}}", rows=inserted)
 
+    merge_into(registered.silver, frame(spark, [stored("a", 2)], SILVER), "order_id")
+    assert ids(registered.silver.read()) == ids(spark.table(name)) == "abcij"
 
-def test_a_catalog_catches_up_after_the_release_it_showed_has_expired(
-    spark, warehouse, silver, prefix, tmp_path
-):
-    registered = Warehouse(spark, warehouse.root, prefix=prefix)
-    registered.create()
-    silver.overwrite(silver.read([day(1), day(3)]).withColumn("order_id", F.upper("order_id")))
-    min(tmp_path.glob("warehouse/silver/orders/releases/*.json")).unlink()
-    registered.create()
-    assert ids(spark.table(f"{prefix}silver.orders")) == "AC"
+
+def test_a_view_shows_two_orders_swap_dates_at_once(spark, tmp_path, prefix, monkeypatch):
+    seen, empty = [], Table._empty
+
+    def read():
+        seen.append(rows_of(spark.table(silver.view), "order_id", "order_date"))
+
+    def read_in_mid_overwrite(table, folder):
+        assert ids(table.read()) == "abccd"
+        read()
+        empty(table, folder)
+
+    warehouse = Warehouse(spark, tmp_path, prefix=prefix, drain_readers=read)
+    silver = warehouse.silver
+    warehouse.create(silver)
+    silver.overwrite(frame(spark, map(stored, "abcd", (1, 2, 3, 4)), SILVER))
+    monkeypatch.setattr(Table, "_empty", read_in_mid_overwrite)
+
+    merge_into(silver, frame(spark, map(stored, "abc", (2, 1, 1)), SILVER), "order_id")
+    assert seen == [[("a", day(2)), ("b", day(1)), ("c", day(1)), ("d", day(4))]] * 3
 
 
-def test_a_catalog_refuses_a_partition_that_it_could_show_only_in_part(
-    spark, warehouse, silver, prefix
-):
-    silver.append_batch(silver.read(), "stream", 0)
-    with pytest.raises(ValueError, match="one folder"):
-        Warehouse(spark, warehouse.root, prefix=prefix).create()
+def test_a_named_table_of_another_layout_is_refused(spark, tmp_path, prefix):
+    name = f"{prefix}orders"
+    wider = frame(spark, [stored("a")], SILVER).withColumn("note", F.lit("would be lost"))
+    wider.write.partitionBy("order_date").saveAsTable(name)
+    with pytest.raises(ValueError, match="must be an unbucketed Parquet table"):
+        Warehouse(spark, tmp_path, catalog=False, silver=name).create()
 
 
 def test_a_name_is_never_taken_from_another_table(spark, tmp_path, prefix):

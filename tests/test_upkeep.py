@@ -13,7 +13,7 @@ from orderloom.plans.compaction import compact_tables
 from orderloom.schemas import BRONZE, DATA_FILES, SNAPSHOTS, STORED_OBJECTS
 from orderloom.sources.inventory import table_files
 from orderloom.sources.synthetic import synthetic_orders
-from orderloom.sources.table import Table
+from orderloom.sources.table import Table, open_folder
 from tests.builders import at, day, files_under, frame, landed
 from tests.comparison import assert_same_rows, rows_of
 
@@ -48,14 +48,13 @@ def test_only_partitions_with_five_small_files_are_compacted(spark, warehouse):
     bronze = warehouse.bronze
     for batch_id in range(5):
         rows = [landed("a", on=2), landed(None, on=2)] + [landed("b", on=1)] * (batch_id < 4)
-        bronze.append_batch(frame(spark, rows, BRONZE), "loader", batch_id)
-    before, spared = bronze.read(), bronze.read([day(1)]).inputFiles()
+        bronze.append(frame(spark, rows, BRONZE))
+    before, spared = bronze.read().toArrow(), bronze.read([day(1)]).inputFiles()
 
     assert compact_tables(bronze) == {bronze: ["2025-03-02"]}
     assert_same_rows(bronze.read(), before)
     assert len(bronze.read([day(2)]).inputFiles()) == 1
     assert bronze.read([day(1)]).inputFiles() == spared
-    assert bronze.current().stream_batches == {"loader": 4}
     assert compact_tables(bronze) == {bronze: []}
 
 
@@ -71,20 +70,33 @@ def test_a_large_partition_is_compacted_into_even_files_near_the_target(spark, w
     assert target / 2 < sizes[0] and sizes[-1] < min(target, sizes[0] * 1.1)
 
 
-def test_full_files_of_a_growing_partition_are_not_rewritten(spark, warehouse):
-    bronze = warehouse.bronze
-    bronze.overwrite(stamp_lineage(synthetic_orders(spark, day(1), 20_000), day(1), "test"))
-    (full_file,) = bronze.read().inputFiles()
-    ((target,),) = rows_of(table_files(bronze), "size_bytes")
-    for batch_id in range(5):
-        bronze.append_batch(frame(spark, [landed("late")], BRONZE), "loader", batch_id)
+@pytest.mark.parametrize("crash", [False, True])
+def test_full_files_of_any_parquet_folder_keep_their_paths(spark, tmp_path, monkeypatch, crash):
+    folder = str(tmp_path / "theirs")
 
-    assert compact_tables(bronze, warehouse.silver, target_bytes=target) == {
-        bronze: ["2025-03-01"],
-        warehouse.silver: [],
-    }
-    assert len(set(bronze.read().inputFiles()) - {full_file}) == 1
-    assert bronze.read().count() == 20_005
+    def write(rows, files):
+        numbers = spark.range(rows, numPartitions=files)
+        content = numbers.selectExpr("xxhash64(id) AS `a.b`", "'01' AS month")
+        content.write.parquet(folder, "append", "month")
+        return set(spark.read.parquet(folder).inputFiles())
+
+    def stop(*_):
+        raise OSError("crash made up for the test")
+
+    full = write(30_000, 3)
+    write(10, 5)
+    table, before = open_folder(spark, folder), spark.read.parquet(folder).toArrow()
+    if crash:
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="crash"):
+            patch.setattr(Table, "_replace", stop)
+            compact_tables(table, target_bytes=80_000)
+
+    compact_tables(table, target_bytes=80_000)
+    compacted = set(spark.read.parquet(folder).inputFiles())
+    assert full < compacted and len(compacted) == 4
+    assert_same_rows(spark.read.parquet(folder), before)
+    assert compact_tables(table, target_bytes=80_000) == {table: []}
+    assert set(spark.read.parquet(folder).inputFiles()) == compacted
 
 
 def test_expired_versions_are_dropped_only_when_told(history):
@@ -92,8 +104,8 @@ def test_expired_versions_are_dropped_only_when_told(history):
     assert rows_of(ranked.where("expired"), "snapshot_id") == [(10,), (11,), (12,), (101,)]
     assert history.read().count() == 16
 
-    upkeep.expire_history(history, day(20), delete=True)
     retained = rows_of(ranked.where("NOT expired"), "snapshot_id")
+    upkeep.expire_history(history, day(20), delete=True)
     assert rows_of(history.read(), "snapshot_id") == retained
     assert upkeep.expire_history(history, day(20)).where("expired").isEmpty()
 
@@ -104,21 +116,24 @@ def test_exported_versions_can_be_reported_on_but_not_dropped(history):
         upkeep.expire_history(history.read(), day(20), delete=True)
 
 
-def test_the_current_release_is_never_queued_whatever_its_file_time(spark, tmp_path, upkeep_log):
-    table = Table(spark, tmp_path / "copied here+é", BRONZE, ["ingest_ds"])
-    for order_id in "abc":
-        table.overwrite(frame(spark, [landed(order_id)], BRONZE))
-    backdate(files_under(tmp_path), at(2))
-    backdate([max(tmp_path.rglob("releases/0*.json"))], at(1))
-
-    upkeep.sweep_tables([table], upkeep_log, day(20), Retention(retain_last=1), delete=True)
-    for (path,) in rows_of(upkeep_log.deletions.read(), "file_path"):
-        Path(path.removeprefix("file:")).unlink()
-    assert rows_of(table.read(), "order_id") == [("c",)]
-    assert [path.name for path in sorted(tmp_path.glob("copied*/releases/0*"))] == [
-        "0000000002.json",
-        "0000000003.json",
-    ]
+def test_an_export_adds_new_versions_but_restores_no_expired_one(spark, history):
+    exported = frame(spark, versions("daily", range(10, 21)), SNAPSHOTS)
+    upkeep.expire_history(history, day(20), delete=True)
+    upkeep.add_new_versions(history, exported)
+    daily = history.read().where("table_name = 'daily'")
+    assert rows_of(daily, "snapshot_id") == [(n,) for n in range(13, 21)]
+
+
+def test_a_folder_has_versions_only_if_its_version_column_is_named(spark, tmp_path, upkeep_log):
+    folder = str(tmp_path / "archive")
+    rows = frame(spark, [landed("a", on) for on in range(1, 8)], BRONZE)
+    rows.coalesce(1).write.partitionBy("ingest_ds").parquet(folder)
+    for column, expired in ((None, 0), ("ingest_ds", 2)):
+        table = open_folder(spark, folder, column)
+        report = upkeep.maintain_table(table, upkeep_log, day(20), delete=True)
+        assert rows_of(report, "snapshots_expired", "files_freed") == [(expired, expired)]
+    queued = rows_of(upkeep_log.deletions.read(), "file_path")
+    assert [Path(path).parent.name[-10:] for (path,) in queued] == ["2025-03-01", "2025-03-02"]
 
 
 def test_orphans_under_a_root_are_queued_when_told_and_never_removed(spark, tmp_path, upkeep_log):
@@ -155,39 +170,31 @@ def test_repeated_inventory_upkeep_keeps_what_it_queued(spark, history, upkeep_l
         assert history.read().count() == 12
 
 
-def test_warehouse_upkeep_queues_only_what_no_retained_release_needs(spark, warehouse, tmp_path):
-    bronze = warehouse.bronze
-    bronze.overwrite(frame(spark, [landed("kept", on=1), landed("first", on=2)], BRONZE))
-    (superseded,) = bronze.read([day(2)]).inputFiles()
-    for order_id in ("second", "third"):
-        bronze.replace_partitions(frame(spark, [landed(order_id, on=2)], BRONZE))
-    leftover = Path(bronze.data_path.removeprefix("file:")) / "write=lost/ingest_ds=2025-03-02/part"
-    leftover.parent.mkdir(parents=True)
-    leftover.write_text("half a file")
+def test_old_leftovers_are_found_in_young_and_in_unwritten_tables(spark, warehouse, tmp_path):
+    warehouse.bronze.overwrite(frame(spark, [landed("a")], BRONZE))
+    # These stand for what crashed writes leave, and are made up for the test.
+    written_on = {
+        "bronze/orders/.spark-staging-1/ingest_ds=2025-03-02/old-1": 2,
+        "bronze/orders/.spark-staging-1/ingest_ds=2025-03-02/young": 18,
+        "silver/orders/_temporary/0/_temporary/attempt_1/old-2": 2,
+        "gold/_staging/customer_sales/abandoned/rows/old-3": 2,
+    }
+    for name, number in written_on.items():
+        path = tmp_path / "warehouse" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("half a file")
+        backdate([path], at(number))
     on_disk = files_under(tmp_path)
-    backdate(on_disk, at(2))
 
-    report = upkeep.maintain_warehouse(warehouse, day(20), Retention(retain_last=2), delete=True)
+    report = upkeep.maintain_warehouse(warehouse, day(20), delete=True)
 
-    assert rows_of(report.drop("bytes_reclaimed")) == [(bronze.path, 1, 1, 1)]
+    assert rows_of(report.groupBy().sum("orphan_files", "bytes_reclaimed")) == [(3, 33)]
+    assert report.count() == len(warehouse.tables) + 1
     queued = rows_of(upkeep.UpkeepLog(spark, warehouse.root).deletions.read(), "file_path")
-    names = {Path(path).name for (path,) in queued}
-    assert names == {Path(superseded).name, "part", "0000000001.json"}
+    assert {Path(path).name for (path,) in queued} == {"old-1", "old-2", "old-3"}
     assert files_under(tmp_path) >= on_disk
 
 
-def test_upkeep_of_an_empty_warehouse_reports_nothing(warehouse):
-    assert upkeep.maintain_warehouse(warehouse, day(1)).isEmpty()
-
-
-def test_a_table_is_swept_once_it_is_older_than_the_orphan_age(spark, warehouse, tmp_path):
-    warehouse.bronze.overwrite(frame(spark, [landed("a")], BRONZE))
-    backdate(files_under(tmp_path), at(2))
-    assert upkeep.maintain_warehouse(warehouse, day(5)).isEmpty()
-    report = upkeep.maintain_warehouse(warehouse, day(6))
-    assert rows_of(report) == [(warehouse.bronze.path, 0, 0, 0, 0)]
-
-
 def test_nothing_is_deleted_for_a_future_date(spark, warehouse, history, upkeep_log):
     files, objects = frame(spark, [], DATA_FILES), frame(spark, [], STORED_OBJECTS)
     for job in (
