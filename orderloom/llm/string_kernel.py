@@ -16,9 +16,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-LENGTH = 4
+LENGTH = 5
 MOST_SKIPPED = 2
-DECAY = 0.6
+DECAY = 0.7
 # The places of a subsequence's later letters, counted from its first.
 _SHAPES = tuple(combinations(range(1, LENGTH + MOST_SKIPPED), LENGTH - 1))
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -126,7 +126,7 @@ class Landmarks:
 
 
 def fit_sentence_machine(
-    toxic: Sequence[Sentence], clean: Sequence[Sentence], *, landmarks: int = 768, cost: float = 1.0
+    toxic: Sequence[Sentence], clean: Sequence[Sentence], *, landmarks: int = 768, cost: float = 4.0
 ) -> SentenceMachine:
     """Fit on labelled sentences of distinct words. Both kinds must occur.
 

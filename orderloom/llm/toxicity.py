@@ -6,9 +6,11 @@ a toxic document is toxic, the worst of a clean one is a hard clean example, and
 fitting chooses them anew. A document's score comes from its two worst sentences.
 """
 
+import random
+import string
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import compress, pairwise, repeat
+from itertools import chain, compress, pairwise, repeat
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -89,7 +91,7 @@ def fit_toxicity_model(
     label: str = "toxic",
     docs_per_class: int = 3_000,
     landmarks: int = 768,
-    cost: float = 1.0,
+    cost: float = 4.0,
     rounds: int = 3,
 ) -> ToxicityModel:
     """Fit on a sample of at most ``docs_per_class`` toxic and as many clean labelled documents.
@@ -112,21 +114,35 @@ def fit_toxicity_model(
             return ToxicityModel(nothing, (np.log(odds), 0.0, 0.0))
 
         clean: set[Sentence] = {()}
-        bias = -np.inf
+        witnesses = sorted({first for (_, first), _ in compress(worst, toxic)} - {()})
         for _ in range(rounds):
             clean |= {words for two in compress(worst, ~toxic) for _, words in two}
-            witnesses = _witnesses(compress(worst, toxic), bias)
             machine = fit_sentence_machine(witnesses, sorted(clean), landmarks=landmarks, cost=cost)
-            (worst, toxic), bias = _rate(examples, machine.word_margins), machine.bias
-    return ToxicityModel(machine, _calibrate(_evidence(worst, bias), toxic))
+            worst, toxic = _rate(examples, machine.word_margins)
+            witnesses = _witnesses(compress(worst, toxic), machine)
+    return ToxicityModel(machine, _calibrate(_evidence(worst, machine.bias), toxic))
 
 
-def _witnesses(worst: Iterator[list[Rated]], bias: float) -> list[Sentence]:
-    """The worst sentence of each toxic text, and its second worst if that is found toxic too."""
+def _witnesses(worst: Iterator[list[Rated]], machine: SentenceMachine) -> list[Sentence]:
+    """The worst sentence of each toxic text, and its second worst if that is found toxic too.
+
+    Each comes a second time with a letter put into its worst word, to teach that disguise.
+    """
     found = set()
     for (_, first), (margin, second) in worst:
-        found |= {first, second} if margin + bias > 0 else {first}
-    return sorted(found - {()})
+        found |= {first, second} if margin + machine.bias > 0 else {first}
+    plain = sorted(found - {()})
+    vocabulary = list(set(chain(*plain)))
+    margins = dict(zip(vocabulary, machine.word_margins(vocabulary), strict=True))
+    chance = random.Random(0)
+
+    def disguised(sentence: Sentence) -> Sentence:
+        *others, word = sorted(sentence, key=margins.get)
+        place = chance.randrange(len(word))
+        letter = chance.choice([word[place], chance.choice(string.ascii_lowercase)])
+        return (*others, word[:place] + letter + word[place:])
+
+    return plain + [disguised(sentence) for sentence in plain]
 
 
 def _sample(texts: DataFrame, marks: DataFrame, docs_per_class: int) -> DataFrame:

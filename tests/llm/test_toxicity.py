@@ -26,7 +26,7 @@ def subsequences(word: str) -> Counter:
 
 
 def test_the_kernel_matches_its_definition():
-    words = ["banana", "bannana", "ananas", "übermaß", "to"]
+    words = ["banana", "bannana", "ananas", "übermaß", "ban"]
     counts = [subsequences(word) for word in words]
     raw = np.array([[sum(a[key] * b[key] for key in a) for b in counts] for a in counts])
     norms = np.sqrt(raw.diagonal())
