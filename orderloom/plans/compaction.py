@@ -27,8 +27,9 @@ def compact_tables(
 ) -> dict[Table, list[str]]:
     """Compact the partitions with enough small files, and return their names. No row changes.
 
-    Only the small files are read and rewritten; full ones keep their paths. A partition gets as
-    many tasks as its small files fill large ones, so a huge one is compacted in parallel too.
+    Only the small files are read and rewritten; full ones keep their paths, unless the table is
+    published through a view. A partition gets as many tasks as its small files fill large ones, so
+    a huge one is compacted in parallel too.
     """
     for table in tables:
         table.recover()
@@ -79,6 +80,9 @@ def _output_files(
 
 
 def _compact(table: Table, tasks: Mapping[str, int], target_bytes: int) -> None:
+    if not table.can_spare_files:
+        table.rewrite(table.read(tasks), tasks)
+        return
     full = table_files(table, tasks).where(~is_small(target_bytes)).select("file_path")
     rows = table.read(tasks).where(is_small(target_bytes, "_metadata.file_size"))
     spare = [path for (path,) in full.collect()]

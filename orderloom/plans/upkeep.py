@@ -5,6 +5,7 @@ the paths to a deletion queue for the storage system's own tooling to act on, so
 listing or root can never make a job destroy data.
 """
 
+import re
 from collections.abc import Sequence
 from contextlib import ExitStack
 from datetime import UTC, date, datetime
@@ -22,7 +23,7 @@ from orderloom.plans.merging import replace_keys
 from orderloom.schemas import DATE, LONG, STRING, schema_of
 from orderloom.scratch import cached, cut_lineage
 from orderloom.session import small_frame
-from orderloom.sources.files import list_files
+from orderloom.sources.files import list_files, qualified
 from orderloom.sources.inventory import leftover_files, table_files
 from orderloom.sources.table import Table
 from orderloom.sources.warehouse import Warehouse
@@ -32,6 +33,7 @@ _ACTIONS = schema_of(
 )
 _DELETIONS = schema_of(file_path=STRING, size_bytes=LONG, ds=DATE)
 _EXPIRIES = schema_of(table_name=STRING, action=STRING, snapshot_id=LONG)
+_STORAGE = r"^[\w+.-]+:(?://[^/]*)?"
 _VERSION = ["table_name", "snapshot_id"]
 
 
@@ -173,11 +175,15 @@ def sweep_orphans(
 ) -> DataFrame:
     """The orphans in a listing or under a root folder. Given a log, queue them for deletion.
 
-    A folder is listed with absolute paths and a scheme, so ``data_files`` must spell them that way.
+    For a folder, ``data_files`` must hold absolute paths. Their scheme and host are not compared,
+    so that another spelling of those can't turn every file into an orphan.
     """
     day = _upkeep_date(ds, delete=delete_through is not None)
     if isinstance(objects, str):
-        objects = list_files(data_files.sparkSession, objects)
+        root = qualified(data_files.sparkSession, objects)
+        storage, path = re.match(_STORAGE, root)[0], F.regexp_replace("file_path", _STORAGE, "")
+        data_files = data_files.select(F.concat(F.lit(storage), path).alias("file_path"))
+        objects = list_files(data_files.sparkSession, root)
     orphans = retention.orphan_files(objects, data_files, day, policy)
     if delete_through:
         delete_through.queue_deletions(orphans, day)

@@ -28,7 +28,7 @@ def location_of(spark: SparkSession, name: str) -> str | None:
 
 def unregister_scratch_table(spark: SparkSession, name: str) -> None:
     """Free a name that points at a scratch table. Its files, and any other table, are kept."""
-    if is_scratch(location_of(spark, name) or "") and _describe(spark, name)["type"] == "EXTERNAL":
+    if is_scratch(location_of(spark, name) or "") and _is_external(spark, name):
         spark.sql(f"DROP TABLE {sql_name(name)}")
 
 
@@ -88,7 +88,10 @@ class CatalogTable(Table):
 
     def _empty(self, folder: str) -> None:
         super()._empty(folder)
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {self._partition_spec(folder)}")
+        # A managed table keeps its empty partition, since dropping that would remove the folder.
+        if _is_external(self.spark, self.name):
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {self._partition_spec(folder)}")
+        self.spark.catalog.refreshTable(self.name)
 
     def _published(self) -> None:
         self.spark.catalog.refreshTable(self.name)
@@ -112,6 +115,9 @@ class ViewedTable(CatalogTable):
     table. ``drain`` is called after both, and must wait until queries begun earlier have ended.
     """
 
+    # The view could not show a spared file's rows while that is out of the overwrite's way.
+    can_spare_files = False
+
     def __init__(self, name: str, *layout: object, drain: Callable[[], object]) -> None:
         super().__init__(name, *layout)
         self.view = f"{self.name}_published"
@@ -149,5 +155,9 @@ class ViewedTable(CatalogTable):
         return f"SELECT {', '.join(typed)} FROM {source}"
 
 
+def _is_external(spark: SparkSession, name: str) -> bool:
+    return _describe(spark, name)["type"] == "EXTERNAL"
+
+
 def _describe(spark: SparkSession, name: str) -> dict:
     return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {sql_name(name)} AS JSON").first()[0])

@@ -41,6 +41,8 @@ class Table:
     In a ``versioned`` table each partition is a dated version, which upkeep may let expire.
     """
 
+    can_spare_files = True
+
     def __init__(
         self,
         spark: SparkSession,

@@ -1,7 +1,9 @@
+import os
+
 import pytest
 
 from orderloom.cli import main
-from orderloom.schemas import BRONZE, SILVER
+from orderloom.schemas import BRONZE, DATA_FILES, SILVER
 from orderloom.sources.landing import day_folder
 from orderloom.streaming.monitors import QualityMonitor
 from tests.builders import frame, landed, order, stored, write_json_lines, write_parquet
@@ -30,12 +32,12 @@ def test_jobs_hand_over_through_the_stored_tables(spark, tmp_path, shop, capsys)
     assert rows_of(spark.read.parquet(output)) == [(300,)]
 
 
-def test_jobs_run_in_place_on_tables_named_by_the_user(spark, shop, prefix):
+def test_jobs_run_in_place_on_tables_named_by_the_user(spark, tmp_path, shop, prefix):
     names = {layer: f"{prefix}my_{layer}" for layer in ("bronze", "silver", "quarantine", "sales")}
     raw = frame(spark, [landed("a", on=2, quantity=3)], BRONZE)
     raw.write.partitionBy("ingest_ds").saveAsTable(names["bronze"])
     current = frame(spark, [stored("a", 5), stored("b", 1)], SILVER)
-    current.write.partitionBy("order_date").saveAsTable(names["silver"])
+    current.write.partitionBy("order_date").saveAsTable(names["silver"], path=f"{tmp_path}/mine")
 
     options = [*shop, "--ds", "2025-03-02", *(f"--{layer}={n}" for layer, n in names.items())]
     for command in ("clean", "aggregate", "gate"):
@@ -56,6 +58,22 @@ def test_jobs_read_bronze_that_a_stream_has_landed(tmp_path, shop):
     assert [main([command, *options]) for command in ("clean", "aggregate", "gate")] == [0, 0, 0]
 
 
+def test_another_programs_folder_is_compacted_and_searched_for_orphans(spark, tmp_path):
+    folder = tmp_path / "theirs"
+    spark.range(10, numPartitions=5).write.parquet(str(folder))
+    options = ["--source", str(folder), "--root", str(tmp_path), "--ds", "2025-03-20", "--delete"]
+    assert main(["maintain-folder", *options]) == 0
+    (compacted,) = spark.read.parquet(str(folder)).inputFiles()
+
+    write_parquet(tmp_path / "list.parquet", [{"file_path": compacted}], DATA_FILES)
+    write_parquet(folder / "stray.parquet", [], BRONZE)
+    for path in folder.iterdir():
+        os.utime(path, (0, 0))
+    assert main(["orphans", *options, "--listed", f"{tmp_path}/list.parquet"]) == 0
+    queued = spark.read.parquet(f"{tmp_path}/upkeep/deletions")
+    assert rows_of(queued, "file_path") == [(f"file:{folder}/stray.parquet",)]
+
+
 def test_a_second_deleting_run_expires_nothing(spark, tmp_path, small_data):
     options = ["--data", small_data, "--root", str(tmp_path), "--ds", "2025-03-26", "--delete"]
     expired = []
