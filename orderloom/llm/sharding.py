@@ -150,8 +150,7 @@ def _even_cuts(
     cuts = [0]
     for later in range(shards - 1, 0, -1):
         start = cuts[-1]
-        ahead = [size for offset, size in giants.items() if offset >= start]
-        even = start + (boundaries.total - start - sum(ahead)) // max(later + 1 - len(ahead), 1)
+        even = start + _even_share(start, boundaries.total, later + 1, giants)
         before, after = boundaries.at_or_before(even), boundaries.at_or_after(even)
         nearest = before if even - before <= after - even else after
         needed = max(nearest, earliest[later], boundaries.at_or_after(start + 1))
@@ -159,6 +158,14 @@ def _even_cuts(
     return cuts
 
 
+def _even_share(start: int, total: int, shards: int, giants: dict[int, int]) -> int:
+    """The size that divides the stretch up to the next giant evenly; each giant takes a shard."""
+    ahead = {offset: size for offset, size in giants.items() if offset >= start}
+    stretch = min(ahead, default=total) - start
+    ordinary = max(total - start - sum(ahead.values()), 1)
+    return stretch // max(round((shards - len(ahead)) * stretch / ordinary), 1)
+
+
 def _shard_of(firsts: Sequence, lowest: int = 0) -> Column:
     """A balanced tree of comparisons with the first group of each shard after ``lowest``."""
     if not firsts:

@@ -52,3 +52,10 @@ def test_no_contiguous_split_has_a_smaller_largest_shard(spark, shards, giant):
         assert theirs == "theirs"
     assert len(keys) == len(rows) and keys == sorted(keys) and len(loads) == shards
     assert max(loads.values()) == least_capacity(list(groups.values()), shards)
+
+
+def test_a_giant_group_starves_no_other_shard(spark):
+    docs = spark.range(1000).selectExpr("id", "if(id = 420, 500, 1) AS bytes")
+    placed = assign_shards(docs, 11, size="bytes", group="id", order="id")
+    *ordinary, giant = rows_of(placed.groupBy("shard").sum("bytes").drop("shard"))
+    assert giant == (500,) and (95,) < min(ordinary) and max(ordinary) < (106,)
