@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.llm.frames import attach, pack, unpack
+from orderloom.llm.frames import pack, unpack
 from orderloom.operators.skew import lookup
 from orderloom.scratch import cut_lineage
 
@@ -139,7 +139,7 @@ def judge(
 
     broken = F.array_compact(F.array(*(name_if_broken(rule.name) for rule in rules)))
     judged = (
-        attach(rows, per_group, {"group": F.col("group")})
+        lookup(rows, per_group, ["group"], "left")
         .withColumn("broken_rules", broken)
         .withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
     )

@@ -1,7 +1,7 @@
 import random
 
 from orderloom.llm.queries import nearest_vectors
-from orderloom.llm.search import top_k_search
+from orderloom.llm.search import quantised, top_k_search
 from orderloom.llm.statements import NEAREST_VECTORS_SQL
 from tests.comparison import assert_matches_sql, rows_of
 from tests.llm.builders import frame, with_clashing_columns
@@ -40,3 +40,16 @@ def test_repeated_null_empty_and_huge_vectors(spark):
         (4, 4, 0),
         (5, 5, 0),
     ]
+
+
+def test_components_are_rounded_down_and_only_finite_vectors_count(spark):
+    cases = [
+        ([0.01, -0.001, 0.5], [(1, -1), (2, 32)]),
+        ([], []),
+        ([3e38], [(0, 2**63 - 1)]),
+        ([1.0, float("-inf")], None),
+        ([1.0, None], None),
+    ]
+    rows = frame(spark, "n int, embedding array<float>", [(n, c[0]) for n, c in enumerate(cases)])
+    vectors = rows_of(rows.select("n", quantised(rows["embedding"], 64).alias("vector")))
+    assert [vector for _, vector in vectors] == [expected for _, expected in cases]
