@@ -15,7 +15,7 @@ _PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, ran
 _PLAIN_WORD = re.compile(f"([{_PLAIN_LETTERS}]+)([.,;:!?]*)")
 # Tells tokenizers that treat each word on its own from those that keep white space or context.
 _PROBE = " Words,  Übermaß\tand\nÉtés... it's 42!".encode()
-_MOST_CACHED_WORDS = 500_000
+_MOST_CACHED_WORDS = 340_000
 
 
 class Codec:

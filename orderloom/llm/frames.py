@@ -65,10 +65,10 @@ def map_texts(texts: Column, returns: str, convert: Callable[[list[bytes]], list
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Send Python 4 MiB of rows at a time, unless the session has chosen a size of its own.
+    """Send Python 1 MiB of rows at a time, unless the session has chosen a size of its own.
 
     Words as Python objects take many times the space of their text. Results are lazy, so the
     setting has to stay on the session; it can't change any of them.
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "4m")
+        spark.conf.set(_BATCH_BYTES, "1m")

@@ -24,6 +24,7 @@ _SHAPES = tuple(combinations(range(1, LENGTH + MOST_SKIPPED), LENGTH - 1))
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 # An occurrence is one sortable number: 12 bits of word, 50 of subsequence, 2 of skipped letters.
 _WORDS_AT_ONCE = 2**12
+_SENTENCES_AT_ONCE = 512
 
 Sentence = Sequence[str]
 
@@ -136,8 +137,8 @@ def fit_sentence_machine(
     whitening = basis.whitening()
     sentences = [*toxic, *clean]
     features = np.ones((len(sentences), whitening.shape[1] + 1), np.float32)
-    for first in range(0, len(sentences), 1024):
-        part = sentences[first : first + 1024]
+    for first in range(0, len(sentences), _SENTENCES_AT_ONCE):
+        part = sentences[first : first + _SENTENCES_AT_ONCE]
         places = {word: place for place, word in enumerate(dict.fromkeys(chain(*part)))}
         by_word = basis.kernel(list(places))
         summed = [by_word[[places[word] for word in sentence]].sum(axis=0) for sentence in part]
@@ -171,9 +172,12 @@ def _minimise_squared_hinge(features: np.ndarray, signs: np.ndarray, cost: float
     weights = np.zeros(features.shape[1], np.float32)
     for _ in range(30):
         support = signs * (features @ weights) < 1
-        rows = features if support.all() else features[support]
-        system = rows.T @ rows + np.eye(len(weights)) / cost
-        step = _conjugate_gradient(system, rows.T @ signs[support]).astype(np.float32) - weights
+        system = np.eye(len(weights)) / cost
+        for first in range(0, len(features), _SENTENCES_AT_ONCE):
+            part = slice(first, first + _SENTENCES_AT_ONCE)
+            rows = features[part][support[part]]
+            system += rows.T @ rows
+        step = _conjugate_gradient(system, signs * support @ features).astype(np.float32) - weights
         best = min((weights + step / 2**halvings for halvings in range(4)), key=objective)
         if objective(best) > 0.999 * objective(weights):
             break

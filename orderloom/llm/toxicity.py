@@ -25,7 +25,7 @@ from orderloom.scratch import temporary_tables
 # Inflected forms of an insult share their first letters, and so share their evidence.
 _STEM_LETTERS = (5, 7, WORD_LETTERS)
 _MOST_CUES = 2_000
-_MOST_CACHED_WORDS = 500_000
+_MOST_CACHED_WORDS = 300_000
 
 Sentence = tuple[str, ...]
 Rated = tuple[float, Sentence]
