@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.frames import pack, project, unpack
 from orderloom.operators.frames import stack_rows
-from orderloom.operators.skew import lookup, number_rows, running_total
+from orderloom.operators.skew import lookup, number_rows, repeat_rows, running_total
 from orderloom.scratch import cut_lineage, temporary_tables
 
 
@@ -44,7 +44,7 @@ def plan_mix(
     The sources divide ``share`` of all sizes by ``weights``, a table of ``source`` and ``weight``.
     A target stops at ``max_copies`` times its source's size, and the others share the excess. Each
     source ends within half of one document's size of its target. The same rows and seed give the
-    same plan, however they are partitioned.
+    same plan, however they are partitioned. The rows are stored once, so pass few columns.
 
     Null is a source like any other, and one without a positive weight is not taken. Nor is a row
     whose size is null or not positive, which counts as 0. Repeated rows and rows with a null id are
@@ -81,9 +81,38 @@ def plan_mix(
     return unpack(rows.join(plan, "row"), "size", "source_size", "target", "copies")
 
 
-def take_copies(plan: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The mix itself: the given columns of each row of a plan, repeated ``copies`` times."""
-    return plan.select(F.inline(F.array_repeat(F.struct(*columns), F.col("copies"))))
+def mix_documents(
+    docs: DataFrame,
+    weights: DataFrame,
+    size: Column,
+    *,
+    source: str = "source",
+    id_column: str = "doc_id",
+    text: str = "text",
+    **options: float,
+) -> DataFrame:
+    """The mix itself: each row, unchanged, as often as :func:`plan_mix` says with ``options``.
+
+    The plan is made without the texts, which are shuffled at most once. Rows that are equal in id,
+    source and text may stand in for each other.
+    """
+    key = F.struct(F.xxhash64(id_column, source).alias("doc"), F.xxhash64(text).alias("content"))
+    narrow = project(docs, key=key, doc_id=F.col(id_column), source=F.col(source), size=size)
+    plan = plan_mix(narrow, weights, F.col("size"), **options)
+    shares = cut_lineage(
+        plan.groupBy("key").agg(
+            F.expr("int(sum(copies) div count(*)) AS each"),
+            F.expr("sum(copies) % count(*) AS rest"),
+        )
+    )
+
+    rows = pack(docs, key=key).join(shares, "key")
+    mix = rows.select(F.explode(F.array_repeat("packed", F.col("each"))).alias("packed"))
+    if not shares.where("rest > 0").isEmpty():
+        # Repeated rows can't be told apart, so one of them supplies what does not divide evenly.
+        uneven = rows.where("rest > 0").dropDuplicates(["key"])
+        mix = mix.union(repeat_rows(uneven.drop("key"), "rest", "copy").select("packed"))
+    return unpack(mix)
 
 
 def _weighted_sources(rows: DataFrame, weights: DataFrame) -> DataFrame:

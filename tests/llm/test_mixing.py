@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.llm.mixing import plan_mix, take_copies
+from orderloom.llm.mixing import mix_documents, plan_mix
 from orderloom.llm.queries import source_mix
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.builders import frame, stored_rows, with_clashing_columns
@@ -52,7 +52,7 @@ def test_a_deep_tree_keeps_each_chance_and_ignores_the_partitioning(spark):
     weights = frame(spark, WEIGHTS, [("a", 1.0)])
     plans = [
         plan_mix(rows, weights, F.col("n"), share=1.3, fan_in=10).toArrow()
-        for rows in (docs, docs.repartition(5))
+        for rows in map(with_clashing_columns, (docs, docs.repartition(5)))
     ]
     assert_same_rows(*plans)
     outcomes = Counter(rows_of(plans[0], "n", "copies"))
@@ -63,7 +63,8 @@ def test_a_deep_tree_keeps_each_chance_and_ignores_the_partitioning(spark):
 
 
 def test_repeated_rows_are_rounded_one_by_one_and_unweighted_ones_left_out(spark):
-    rows = [(None, "a", 1)] * 100 + [(1, "unweighted", 50), (2, "a", None)]
-    docs = with_clashing_columns(frame(spark, "doc_id long, source string, n long", rows))
-    plan = plan_mix(docs, frame(spark, WEIGHTS, [("a", 1.0), ("absent", 9.0)]), F.col("n"))
-    assert rows_of(take_copies(plan, ["source", "n", "row"])) == [("a", 1, "theirs")] * 150
+    rows = [(None, "a", "x")] * 100 + [(1, "unweighted", "x" * 50), (2, "a", None)]
+    docs = with_clashing_columns(frame(spark, "doc_id long, source string, text string", rows))
+    mix = mix_documents(docs, frame(spark, WEIGHTS, [("a", 1.0), ("gone", 9.0)]), F.length("text"))
+    assert mix.columns == docs.columns
+    assert rows_of(mix, "source", "text", "size") == [("a", "x", "theirs")] * 150
