@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.corpus import COLUMNS, read_table, training_labels
 from orderloom.llm.line_dedup import drop_boilerplate_lines
-from orderloom.llm.mixing import cyclic_weights, plan_mix, take_copies
+from orderloom.llm.mixing import cyclic_weights, mix_documents
 from orderloom.llm.near_dedup import drop_near_duplicates
 from orderloom.llm.queries import SOURCE_WEIGHTS, TOXICITY_THRESHOLD, tokenised
 from orderloom.llm.signatures import Similarity
@@ -54,8 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Copies keep their id. Null is a source of its own, and texts without words are left out.
     """
     docs = docs.select(DOCUMENT_COLUMNS)
-    plan = plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS), word_count("text"))
-    return take_copies(plan, DOCUMENT_COLUMNS)
+    return mix_documents(docs, cyclic_weights(docs, SOURCE_WEIGHTS), word_count("text"))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
