@@ -85,32 +85,42 @@ def _with_keepers(
 ) -> DataFrame:
     """Each row's ``own`` identity, ``n_shingles`` and the least identity in its component."""
     texts = project(docs, own=_identity(id_column, text), text=utf8(text))
+    with temporary_tables(docs.sparkSession) as store:
+        rows, prefixed = _sketch(texts, similarity, store)
+        roots = _link_nodes(prefixed, texts, similarity, block_shingles, store)
+        labelled = _with_labels(rows, roots)
+        keepers = labelled.groupBy("label").agg(F.min("own").alias("keeper"))
+        return cut_lineage(lookup(labelled, keepers, ["label"]).drop("node", "label"))
+
+
+def _sketch(texts: DataFrame, similarity: Similarity, store: Store) -> tuple[DataFrame, DataFrame]:
+    """Each row with the ``node`` of its set, and the nodes that may have a partner.
+
+    Only the latter keep their signatures. A row without shingles is a node of its own.
+    """
     sketch = map_texts(
         F.col("text"),
         "n_shingles long, digest binary, signature array<long>",
         lambda batch: [similarity.sketch(raw) for raw in batch],
     )
-    with temporary_tables(docs.sparkSession) as store:
+    with temporary_tables(texts.sparkSession) as store_briefly:
         sketches = texts.select("own", sketch.alias("sketch")).select("own", "sketch.*")
-        sketches = store(sketches.withColumn("node", F.monotonically_increasing_id()))
-        first = F.min(F.struct("own", "node", "n_shingles", "signature")).alias("first")
-        sets = sketches.where("n_shingles > 0").groupBy("digest").agg(first)
-        nodes = store(sets.select("digest", "first.*"))
+        sketches = store_briefly(sketches.withColumn("row", F.monotonically_increasing_id()))
+        first = F.min(F.struct("own", F.col("row").alias("node"), "n_shingles", "signature"))
+        sets = sketches.where("n_shingles > 0").groupBy("digest").agg(first.alias("first"))
+        nodes = store_briefly(sets.select("digest", "first.*"))
 
-        roots = _link_nodes(nodes, texts, similarity, block_shingles, store)
-        rooted = _with_labels(nodes.select("digest", "own", "node"), roots)
-        keepers = rooted.groupBy("label").agg(F.min("own").alias("keeper"))
-        by_set = lookup(rooted, keepers, ["label"]).select("digest", "keeper")
-        found = lookup(sketches.select("own", "n_shingles", "digest"), by_set, ["digest"], "left")
-        keeper = F.coalesce("keeper", "own").alias("keeper")
-        return cut_lineage(found.select("own", "n_shingles", keeper))
+        rows = lookup(sketches, nodes.select("digest", "node"), ["digest"], "left")
+        return (
+            store(rows.select("own", "n_shingles", F.coalesce("node", "row").alias("node"))),
+            store(_prefixes(nodes, similarity.matches).join(nodes, "node").drop("digest")),
+        )
 
 
 def _link_nodes(
-    nodes: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int, store: Store
+    prefixed: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int, store: Store
 ) -> DataFrame:
     """The ``root`` of the component of every linked ``node`` but the roots themselves."""
-    prefixed = store(_prefixes(nodes, similarity.matches).join(nodes, "node").drop("digest"))
     members = prefixed.select(F.explode("cells").alias("cell"), "node", "n_shingles")
     members = store(_with_blocks(members, block_shingles))
     matched = _matched_members(members, prefixed.drop("own", "cells"), similarity)
