@@ -31,7 +31,7 @@ def drop_boilerplate_lines(
     A line is boilerplate if the share of the host's pages that contain it exceeds ``max_ratio``
     and they are at least ``min_pages``; on a small host every line would have a large share. Lines
     end at line feeds and are compared without surrounding white space. Blank lines always stay.
-    Only 64-bit hashes of lines are counted and joined; the texts are shuffled at most once.
+    Only 64-bit hashes of lines are counted and joined; the texts are shuffled once.
 
     Every row is a page, repeated or not, and every row is returned, even if no line is left. Pages
     without a site form one host. A null text stays null and has no lines, but counts as a page. A
@@ -53,7 +53,8 @@ def drop_boilerplate_lines(
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     rebuilt = F.array_join(F.transform(kept, lambda place: F.get("lines", place)), "\n")
     cleaned = F.when(F.isnull("dropped"), F.col("packed")[text]).otherwise(rebuilt)
-    marked = pack(docs, **page_key).join(dropped, list(page_key), "left")
+    # One plan at every size, in which the texts are shuffled but not sorted.
+    marked = pack(docs, **page_key).join(dropped.hint("shuffle_hash"), list(page_key), "left")
     results = marked.withColumn("lines", F.split(F.col("packed")[text], "\n")).withColumns(
         {
             "packed": F.col("packed").withField(text, cleaned),
