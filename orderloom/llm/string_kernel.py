@@ -127,15 +127,22 @@ class Landmarks:
 
 
 def fit_sentence_machine(
-    toxic: Sequence[Sentence], clean: Sequence[Sentence], *, landmarks: int = 768, cost: float = 4.0
+    toxic: Sequence[Sentence],
+    clean: Sequence[Sentence],
+    disguised: Sequence[Sentence] = (),
+    *,
+    landmarks: int = 768,
+    cost: float = 4.0,
 ) -> SentenceMachine:
     """Fit on labelled sentences of distinct words. Both kinds must occur.
 
+    ``disguised`` sentences are toxic too, but supply no landmark. The machine so has to know their
+    insults by likeness to the plain ones, which carries over to disguises that it has not seen.
     ``cost`` weighs squared margin violations against the length of the weight vector.
     """
     basis = Landmarks(_landmark_words(toxic, clean, landmarks))
     whitening = basis.whitening()
-    sentences = [*toxic, *clean]
+    sentences = [*toxic, *disguised, *clean]
     features = np.ones((len(sentences), whitening.shape[1] + 1), np.float32)
     for first in range(0, len(sentences), _SENTENCES_AT_ONCE):
         part = sentences[first : first + _SENTENCES_AT_ONCE]
@@ -144,7 +151,7 @@ def fit_sentence_machine(
         summed = [by_word[[places[word] for word in sentence]].sum(axis=0) for sentence in part]
         features[first : first + len(part), :-1] = np.array(summed) @ whitening
 
-    signs = np.repeat(np.float32([1, -1]), [len(toxic), len(clean)])
+    signs = np.repeat(np.float32([1, -1]), [len(toxic) + len(disguised), len(clean)])
     solution = _minimise_squared_hinge(features, signs, cost)
     return basis.machine(whitening @ solution[:-1], solution[-1])
 

@@ -8,7 +8,8 @@ fitting chooses them anew. A document's score comes from its two worst sentences
 
 import random
 import string
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain, compress, pairwise, repeat
 
@@ -26,6 +27,11 @@ from orderloom.scratch import temporary_tables
 _STEM_LETTERS = (5, 7, WORD_LETTERS)
 _MOST_CUES = 2_000
 _MOST_CACHED_WORDS = 300_000
+# A word is taken for an insult if it has this many toxic uses per clean one.
+_INSULT_ODDS = 3
+_DISGUISES_PER_SENTENCE = 2
+# One disguised sentence in so many takes part in calibration; more would flag more clean texts.
+_PLANTING_SPACING = 20
 
 Sentence = tuple[str, ...]
 Rated = tuple[float, Sentence]
@@ -115,34 +121,66 @@ def fit_toxicity_model(
 
         clean: set[Sentence] = {()}
         witnesses = sorted({first for (_, first), _ in compress(worst, toxic)} - {()})
+        disguised: list[Sentence] = []
         for _ in range(rounds):
             clean |= {words for two in compress(worst, ~toxic) for _, words in two}
-            machine = fit_sentence_machine(witnesses, sorted(clean), landmarks=landmarks, cost=cost)
+            machine = fit_sentence_machine(
+                witnesses, sorted(clean), disguised, landmarks=landmarks, cost=cost
+            )
             worst, toxic = _rate(examples, machine.word_margins)
-            witnesses = _witnesses(compress(worst, toxic), machine)
-    return ToxicityModel(machine, _calibrate(_evidence(worst, machine.bias), toxic))
+            witnesses = _witnesses(compress(worst, toxic), machine.bias)
+            disguised = list(_disguises(witnesses, sorted(clean), cues))
 
+    planted = _planted(disguised[::_PLANTING_SPACING], compress(worst, ~toxic), machine)
+    evidence = _evidence(worst + planted, machine.bias)
+    return ToxicityModel(machine, _calibrate(evidence, np.append(toxic, [True] * len(planted))))
 
-def _witnesses(worst: Iterator[list[Rated]], machine: SentenceMachine) -> list[Sentence]:
-    """The worst sentence of each toxic text, and its second worst if that is found toxic too.
 
-    Each comes a second time with a letter put into its worst word, to teach that disguise.
-    """
+def _witnesses(worst: Iterable[list[Rated]], bias: float) -> list[Sentence]:
+    """The worst sentence of each toxic text, and its second worst if that is found toxic too."""
     found = set()
     for (_, first), (margin, second) in worst:
-        found |= {first, second} if margin + machine.bias > 0 else {first}
-    plain = sorted(found - {()})
-    vocabulary = list(set(chain(*plain)))
-    margins = dict(zip(vocabulary, machine.word_margins(vocabulary), strict=True))
-    chance = random.Random(0)
-
-    def disguised(sentence: Sentence) -> Sentence:
-        *others, word = sorted(sentence, key=margins.get)
-        place = chance.randrange(len(word))
-        letter = chance.choice([word[place], chance.choice(string.ascii_lowercase)])
-        return (*others, word[:place] + letter + word[place:])
-
-    return plain + [disguised(sentence) for sentence in plain]
+        found |= {first, second} if margin + bias > 0 else {first}
+    return sorted(found - {()})
+
+
+def _insults(
+    toxic: Iterable[Sentence], clean: Iterable[Sentence], cues: Mapping[str, float]
+) -> set[str]:
+    """The words that are typical both of toxic sentences and of toxic texts as a whole."""
+    in_clean = Counter(chain(*clean))
+    return {
+        word
+        for word, uses in Counter(chain(*toxic)).items()
+        if min(uses / (in_clean[word] + 1), cues.get(word, 0)) >= _INSULT_ODDS
+    }
+
+
+def _disguises(
+    toxic: Sequence[Sentence], clean: Sequence[Sentence], cues: Mapping[str, float]
+) -> Iterator[Sentence]:
+    """The insults of the toxic sentences, each with a letter put into it, in a clean sentence.
+
+    In its own sentence a disguised insult would teach little, because the other words give it away.
+    """
+    insults, chance = _insults(toxic, clean, cues), random.Random(0)
+    for sentence in toxic:
+        for word in sorted(insults.intersection(sentence))[:_DISGUISES_PER_SENTENCE]:
+            place, letter = chance.randrange(len(word)), chance.choice(string.ascii_lowercase)
+            yield (*chance.choice(clean), word[:place] + letter + word[place:])
+
+
+def _planted(
+    sentences: Iterable[Sentence], clean_texts: Iterable[list[Rated]], machine: SentenceMachine
+) -> list[list[Rated]]:
+    """How clean texts would be rated with one of the toxic sentences added to each.
+
+    Labelled texts tend to hold several plain insults; calibrated on them alone, one would pass.
+    """
+    return [
+        sorted([(machine.word_margins(sentence).sum(), sentence), worst], reverse=True)
+        for sentence, (worst, _) in zip(sentences, clean_texts, strict=False)
+    ]
 
 
 def _sample(texts: DataFrame, marks: DataFrame, docs_per_class: int) -> DataFrame:

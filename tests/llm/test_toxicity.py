@@ -76,3 +76,24 @@ def test_disguised_insults_are_found_anywhere_in_a_text(spark):
     harmless = [(0, text) for text in (None, "", "a", prose(9, 50_000), "a block of ice ahead")]
     scored = model.score(with_clashing_columns(frame(spark, DOCS, insulting + harmless)))
     assert all((score >= 0.5) == kind for kind, score in rows_of(scored, "doc_id", "score"))
+
+
+def test_one_insult_with_any_letter_inserted_is_found_though_training_saw_only_pairs(spark):
+    pairs = [f"{INSULTS[n % 3]} {INSULTS[(n + 1) % 3]}" for n in range(90)]
+    texts = [f"{prose(n, n % 40)} {pair} {prose(-n, 30)}" for n, pair in enumerate(pairs)]
+    texts += [prose(n, 60) for n in range(90, 300)]
+    labels = frame(spark, "doc_id long, toxic int", [(n, int(n < 90)) for n in range(300)])
+    model = fit_toxicity_model(frame(spark, DOCS, list(enumerate(texts))), labels)
+
+    # Training inserts no letter from outside the English alphabet.
+    disguised = [f"{word[:at]}ж{word[at:]}" for word in INSULTS for at in range(1, len(word))]
+    rows = [(n, f"{prose(500 + n, 40)} {word} {prose(8, 3)}") for n, word in enumerate(disguised)]
+    assert min(rows_of(model.score(frame(spark, DOCS, rows)), "score")) >= (0.5,)
+
+
+def test_without_toxic_examples_every_text_gets_the_same_low_score(spark):
+    docs = frame(spark, DOCS, [(n, prose(n, 20)) for n in range(9)] + [(9, None), (None, "")])
+    labels = frame(spark, "doc_id long, toxic int", [(n, 0) for n in range(9)] + [(9, None)])
+    scores = rows_of(fit_toxicity_model(docs, labels).score(docs), "score")
+    # The odds are half a toxic example to ten clean ones.
+    assert scores == [(round(1 / 21, 6),)] * 11
