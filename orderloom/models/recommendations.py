@@ -34,8 +34,8 @@ def recommend_products(
 
     # Someone who has tried n products finds their picks within the first n + picks places.
     places = repeat_rows(customers.withColumn("depth", F.col("tried") + picks), "depth", "place")
-    untried = lookup(places, rankings, ["taste", "place"]).join(
-        purchases, ["customer_id", "product_id"], "anti"
+    untried = lookup(places, _shuffled(rankings), ["taste", "place"]).join(
+        _shuffled(purchases), ["customer_id", "product_id"], "anti"
     )
     return top_rows(untried, ["customer_id"], ["place"], picks, "pick_rank").select(
         "customer_id", "pick_rank", "product_id"
@@ -79,9 +79,18 @@ def _rank_catalogue(purchases: DataFrame, customers: DataFrame, tastes: int) ->
         for taste in range(tastes)
     ]
     scores = cut_lineage(
-        lookup(purchases, customers, ["customer_id"])
+        lookup(purchases, _shuffled(customers), ["customer_id"])
         .groupBy("product_id")
         .agg(F.array(*per_taste).alias("scores"))
         .select("product_id", F.posexplode("scores").alias("taste", "score"))
     )
     return number_rows(scores, ["taste"], [F.desc("score"), "product_id"], "place")
+
+
+def _shuffled(rows: DataFrame) -> DataFrame:
+    """Make the join with ``rows`` one that can spill to disk and broadcasts neither side.
+
+    Spark sizes a stored step by its compressed bytes, and repeated rows as if they came once. It
+    would take tables that grow with the customers or the catalogue for small enough to broadcast.
+    """
+    return rows.hint("merge")

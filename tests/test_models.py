@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from orderloom.models import anomalies, cancellation, demand, segments
 from orderloom.models.baskets import frequent_product_sets
 from orderloom.models.price_bands import price_bands
+from orderloom.models.recommendations import recommend_products
 from orderloom.queries import models
 from orderloom.queries.models import HELD_OUT_FROM
 from orderloom.schemas import BRONZE, SILVER
+from orderloom.session import session_settings
 from orderloom.sources.datasets import read_dataset
 from tests.builders import at, day, frame, landed, stored
 from tests.comparison import assert_same_rows, rows_of
@@ -194,6 +196,14 @@ def test_recommendations_stop_where_the_catalogue_runs_out(spark, odd_data):
     assert max(map(len, picks.values())) < 5
 
 
+def test_recommendations_need_no_room_for_a_broadcast_table(spark):
+    tried = {1: [1], 2: [1, 2], 3: [1, 2, 3]}
+    rows = [stored("a", customer_id=key, product_id=p) for key, own in tried.items() for p in own]
+    with session_settings(spark, {"spark.sql.maxBroadcastTableSize": "1"}):
+        picks = rows_of(recommend_products(frame(spark, rows, SILVER)))
+    assert picks == [(1, 1, 2), (1, 2, 3), (2, 1, 3)]
+
+
 def test_planted_mistakes_outrank_ordinary_orders_and_name_their_field(spark, tmp_path):
     usual = [stored(f"s{n}", unit_price=10 + n % 3 / 2, quantity=1 + n % 3) for n in range(600)]
     anomalies.train(frame(spark, usual + [stored(None, unit_price=math.nan)], SILVER), tmp_path)
