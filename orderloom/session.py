@@ -43,7 +43,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(key, value)
         yield
     finally:
-        for key, value in previous.items():
+        for key, value in reversed(previous.items()):
             if value is None:
                 spark.conf.unset(key)
             else:

@@ -31,8 +31,15 @@ _WRITE_SETTINGS = PARQUET_SETTINGS | {
 _PARTITIONED_WRITE_SETTINGS = _WRITE_SETTINGS | {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"
 }
-# Staged files already have the right size, so no task may get just a part of one.
-_WHOLE_FILES = {"spark.sql.files.maxPartitionBytes": "4g", "spark.sql.files.openCostInBytes": "1g"}
+# Spark would hold all rows of a task to sort them by partition. With this it streams them to their
+# file, and only sorts what is left once the task meets a second partition. A planned write would
+# read the limit twice, and another thread's write may have put it back in between.
+_STREAMED_WRITE_SETTINGS = {
+    "spark.sql.optimizer.plannedWrite.enabled": "false",
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
+}
+# Staged files already have the right size, so each task gets exactly one, and so one partition.
+_WHOLE_FILES = {"spark.sql.files.maxPartitionBytes": "4g", "spark.sql.files.openCostInBytes": "4g"}
 
 
 class Table:
@@ -184,9 +191,11 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         rows = rows.select(*(F.col(f"`{name}`") for name in self.schema.names)).to(self.schema)
+        settings = _PARTITIONED_WRITE_SETTINGS if self.partition_by else _WRITE_SETTINGS
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        settings = _PARTITIONED_WRITE_SETTINGS if self.partition_by else _WRITE_SETTINGS
+        elif self.partition_by:
+            settings = settings | _STREAMED_WRITE_SETTINGS
         with session_settings(rows.sparkSession, settings):
             writer = rows.write.option("partitionOverwriteMode", "dynamic")
             writer.parquet(self.path, mode, list(self.partition_by))

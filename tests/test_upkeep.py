@@ -10,12 +10,13 @@ from orderloom.operators.orders import stamp_lineage
 from orderloom.operators.retention import Retention
 from orderloom.plans import upkeep
 from orderloom.plans.compaction import compact_tables
-from orderloom.schemas import BRONZE, DATA_FILES, SNAPSHOTS, STORED_OBJECTS
+from orderloom.schemas import BRONZE, DATA_FILES, INT, LONG, SNAPSHOTS, STORED_OBJECTS, schema_of
 from orderloom.sources.inventory import table_files
 from orderloom.sources.synthetic import synthetic_orders
 from orderloom.sources.table import Table, open_folder
 from tests.builders import at, day, files_under, frame, landed
 from tests.comparison import assert_same_rows, rows_of
+from tests.task_metrics import writing_tasks
 
 FUTURE = date(2999, 1, 1)
 
@@ -58,6 +59,17 @@ def test_only_partitions_with_five_small_files_are_compacted(spark, warehouse):
     assert compact_tables(bronze) == {bronze: []}
 
 
+def test_compaction_streams_one_file_per_task_without_holding_its_rows(spark, tmp_path):
+    rows = spark.range(200, numPartitions=5).selectExpr("id", "int(id % 20) AS part")
+    table = Table(spark, tmp_path / "table", schema_of(id=LONG, part=INT), ["part"])
+    table.replace_partitions(rows, rebalance=False)
+    assert len(table.read().inputFiles()) == 5 * 20
+
+    staged_and_published = writing_tasks(spark, tmp_path, lambda: compact_tables(table))
+    assert staged_and_published == [(10, 0)] * 2 * 20
+    assert rows_of(table.read()) == rows_of(rows)
+
+
 def test_a_large_partition_is_compacted_into_even_files_near_the_target(spark, warehouse):
     bronze = warehouse.bronze
     rows = stamp_lineage(synthetic_orders(spark, day(1), 60_000), day(1), "test")
