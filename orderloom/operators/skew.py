@@ -49,6 +49,7 @@ def lookup(
     *,
     match_nulls: bool = False,
     hot: Column | None = None,
+    skewed: bool = True,
 ) -> DataFrame:
     """Join ``rows``, where a key may be hot, to ``entries``, which has one row per key.
 
@@ -59,6 +60,9 @@ def lookup(
     It goes by compressed bytes, though, and so can overlook many copies of one row. Where those
     may occur, pass :func:`hot_keys` as ``hot``: their rows then stay where they are, and only
     their few entries are broadcast.
+
+    Turn ``skewed`` off where no key can have many rows. Unless nulls must match, a side that is
+    already partitioned by the keys is then not shuffled again.
     """
     if hot is not None:
         typed = entries.withColumns({k: F.col(k).cast(rows.schema[k].dataType) for k in keys})
@@ -69,7 +73,10 @@ def lookup(
     aliases = {key: f"_entry_{key}" for key in keys}
     if not match_nulls:
         entries = entries.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
-    same_key = [F.equal_null(key, alias) for key, alias in aliases.items()]
+    if skewed or match_nulls:
+        same_key = [F.equal_null(key, alias) for key, alias in aliases.items()]
+    else:
+        same_key = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
     return rows.join(entries.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 

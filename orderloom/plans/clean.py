@@ -49,6 +49,7 @@ def merge_days(warehouse: Warehouse, *days: Day, clock: Clock = wall_clock) -> l
         "order_id",
         check_keys=False,
         before_replacing=partial(warehouse.merge_log.record, max(dates)),
+        noting=warehouse.merge_log.logged_columns,
     )
     log.info("Merged %d landed date(s) into %d order date(s)", len(dates), len(rewritten))
     return rewritten

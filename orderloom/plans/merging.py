@@ -1,31 +1,48 @@
 """Keyed changes to stored tables that rewrite only the partitions they affect.
 
-A change is made in two passes. The first reads only the key column, once, to find which incoming
-keys are stored and where. The second rewrites those partitions. It joins them to the keys that were
-found, which are far fewer than all incoming ones, so Spark can mostly spare the stored rows a
-shuffle by key. Each function returns the names of the partitions.
+A change is made in two passes. The first reads little more than the key column, to find which
+incoming keys are stored and where. The second rewrites those partitions. It joins them to the keys
+that were found, which are far fewer than all incoming ones, so Spark can mostly spare the stored
+rows a shuffle by key. Each function returns the names of the partitions.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.skew import HOT_GROUP_ROWS, hot_keys, lookup, repeat_rows
+from orderloom.operators.skew import HOT_GROUP_ROWS, hot_keys, lookup, repeat_rows, top_rows
 from orderloom.operators.upsert import require_unique, upsert
 from orderloom.scratch import cached
 from orderloom.sources.table import Table
 
+# The largest number of rows to which Spark cuts a key before the shuffle; see ``top_rows``.
+_MANY_COPIES = 1_000
+
 
 class Matches(NamedTuple):
-    """What a table holds of some keys: their ``rows``, and in ``counts`` each key's ``copies``."""
+    """What a table holds of some keys: their ``rows``, and in ``counts`` each key's ``copies``.
+
+    ``places`` has the searched columns of those rows, each combination of values at least once.
+    Unlike ``rows``, it takes no further scan.
+    """
 
     rows: DataFrame
+    places: DataFrame
     counts: DataFrame
     most_copies: int
 
 
+class _Found(NamedTuple):
+    """The outcome of a search. ``affected`` has, per partition, the most copies of a key in it."""
+
+    places: DataFrame
+    counts: DataFrame
+    affected: dict[str, int]
+
+
 def merge_into(
     table: Table,
     updates: DataFrame,
@@ -34,10 +51,13 @@ def merge_into(
     newer_by: Sequence[str] = (),
     check_keys: bool = True,
     before_replacing: Callable[[DataFrame], None] | None = None,
+    noting: Sequence[str] = (),
 ) -> list[str]:
     """Upsert ``updates`` into a table; see :func:`orderloom.operators.upsert.upsert`.
 
     ``before_replacing`` is shown the stored rows that have an update, while they are still there.
+    If it only needs to know which values occur in a few small columns, name those as ``noting``:
+    it then gets them from the search, and the table is not read again for it.
     """
     updates = updates.select(table.schema.names)
     if check_keys:
@@ -47,16 +67,16 @@ def merge_into(
         if matches is None:
             return updates
         if before_replacing:
-            before_replacing(matches.rows)
+            before_replacing(matches.places.select(*noting) if noting else matches.rows)
         if newer_by:
             return upsert(matches.rows, updates, key, newer_by=newer_by, check_keys=False)
         if matches.most_copies == 1:
             return updates
         surplus = matches.counts.where("copies > 1").selectExpr(key, "copies - 1 AS _surplus")
-        repeats = repeat_rows(lookup(updates, surplus, [key]), "_surplus", "_copy")
+        repeats = repeat_rows(lookup(updates, surplus, [key], skewed=False), "_surplus", "_copy")
         return updates.union(repeats.drop("_surplus", "_copy"))
 
-    return rewrite_keys(table, updates, key, new_rows)
+    return rewrite_keys(table, updates, key, new_rows, noting=noting)
 
 
 def replace_keys(
@@ -83,12 +103,14 @@ def rewrite_keys(
     *,
     match_nulls: bool = False,
     within: Iterable[object] | None = None,
+    noting: Sequence[str] = (),
 ) -> list[str]:
     """Replace the stored rows of the keys in ``incoming`` with what ``new_rows`` makes of them.
 
     ``new_rows`` gets ``None`` if none of the keys is stored. Its rows must lie in the partitions of
     ``incoming`` or of the matches. With no incoming rows nothing is written. Where the keys say in
     which partitions they can be, old or new, name those as ``within``, and no other is searched.
+    The search reads the key, the partition columns and those named in ``noting``.
     """
     table.recover()
     if not table.partitions():
@@ -96,31 +118,75 @@ def rewrite_keys(
         return table.partitions()
 
     partition = table.partition_name().alias("partition")
-    # Copies of a key collapse before the shuffle, so no key can be hot in the search.
-    places = table.read(within).groupBy(key, *table.partition_by).count()
-    with cached(incoming):
-        found = lookup(places, incoming.select(key), [key], "semi", match_nulls=match_nulls)
-        counts = found.groupBy(key).agg(
+    stored = table.read(within).select(*dict.fromkeys([key, *table.partition_by, *noting]))
+    with (
+        cached(incoming),
+        _search(stored, incoming, key, partition, match_nulls) as found,
+        _with_all_copies(found, stored, key, partition) as (places, counts, affected),
+    ):
+        if affected:
+            rows, matches = table.read(affected), None
+            if most_copies := max(affected.values()):
+                rows, matched = _take_out(rows, counts, key, most_copies, match_nulls)
+                matches = Matches(matched, places, counts, most_copies)
+            table.rewrite(rows.union(new_rows(matches).select(rows.columns)), affected)
+    return sorted(affected)
+
+
+@contextmanager
+def _search(
+    stored: DataFrame, incoming: DataFrame, key: str, partition: Column, match_nulls: bool
+) -> Iterator[_Found]:
+    """Find the stored rows of the incoming keys.
+
+    So that no key can be hot in the shuffle, only ``_MANY_COPIES`` rows of each take part.
+    :func:`_with_all_copies` completes the keys that reach this number.
+    """
+    first, keys = top_rows(stored, [key], [key], _MANY_COPIES, "_copy"), incoming.select(key)
+    matched = lookup(first, keys, [key], "semi", match_nulls=match_nulls, skewed=False)
+    copies = F.count("*").over(Window.partitionBy(key))
+    with cached(matched.withColumn("copies", copies)) as places:
+        touched = places.select(partition, "copies").union(incoming.select(partition, F.lit(0)))
+        counts = places.where("_copy = 1").select(key, "copies")
+        yield _Found(places.select(stored.columns), counts, _most_copies(touched))
+
+
+@contextmanager
+def _with_all_copies(
+    found: _Found, stored: DataFrame, key: str, partition: Column
+) -> Iterator[_Found]:
+    """Complete a search with every row of the keys that have many, if there are such keys."""
+    if _MANY_COPIES not in found.affected.values():
+        yield found
+        return
+    has_many = F.col("copies") == _MANY_COPIES
+    with cached(found.counts.where(has_many).select(key)) as keys:
+        # Knowing how few these keys are, Spark can broadcast them and skip all others in the scan.
+        keys.count()
+        folded = stored.groupBy(stored.columns).count()
+        places = lookup(folded, keys, [key], "semi", match_nulls=True)
+        counts = places.groupBy(key).agg(
             F.sum("count").alias("copies"), F.collect_set(partition).alias("partitions")
         )
-        with cached(counts):
+        with cached(places), cached(counts):
             held = counts.select(F.explode("partitions").alias("partition"), "copies")
-            touched = held.union(incoming.select(partition, F.lit(0))).groupBy("partition")
-            affected = dict(touched.max("copies").collect())
-            if affected:
-                rows, matches = table.read(affected), None
-                if most_copies := max(affected.values()):
-                    rows, matches = _take_out(rows, counts, key, most_copies, match_nulls)
-                table.rewrite(rows.union(new_rows(matches).select(rows.columns)), affected)
-    return sorted(affected)
+            yield _Found(
+                found.places.union(places.drop("count")),
+                found.counts.where(~has_many).union(counts.drop("partitions")),
+                found.affected | _most_copies(held),
+            )
+
+
+def _most_copies(held: DataFrame) -> dict[str, int]:
+    return dict(held.groupBy("partition").max("copies").collect())
 
 
 def _take_out(
     stored: DataFrame, counts: DataFrame, key: str, most_copies: int, match_nulls: bool
-) -> tuple[DataFrame, Matches]:
+) -> tuple[DataFrame, DataFrame]:
     hot = hot_keys(stored, [key]) if most_copies >= HOT_GROUP_ROWS else None
     others, matched = (
         lookup(stored, counts.select(key), [key], how, match_nulls=match_nulls, hot=hot)
         for how in ("anti", "semi")
     )
-    return others, Matches(matched, counts, most_copies)
+    return others, matched

@@ -16,6 +16,8 @@ _DEPARTURES = schema_of(order_date=DATE, customer_id=INT, ds=DATE)
 class MergeLog(Table):
     """Per merged logical date, the order dates and customers of the rows that were replaced."""
 
+    logged_columns = ("order_date", "customer_id")
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, _DEPARTURES, ["ds"], versioned=True)
 
@@ -25,7 +27,7 @@ class MergeLog(Table):
 
     def record(self, day: date, replaced: DataFrame) -> None:
         """Add to a date's entries: a repeated merge no longer finds what the first one replaced."""
-        self.append(replaced.select("order_date", "customer_id", F.lit(day).alias("ds")).distinct())
+        self.append(replaced.select(*self.logged_columns, F.lit(day).alias("ds")).distinct())
 
     def merged_dates(self) -> list[date]:
         """The last date of each merge, oldest first."""

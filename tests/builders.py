@@ -55,6 +55,12 @@ def frame(spark: SparkSession, rows: Iterable[dict], schema: StructType) -> Data
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def numbered(spark: SparkSession, row: dict, schema: StructType, orders: int) -> DataFrame:
+    """Many orders like ``row``, whose ids are the numbers from 1."""
+    rows = frame(spark, [row], schema).selectExpr("*", f"explode(sequence(1, {orders})) AS n")
+    return rows.withColumn("order_id", rows.n.cast("string")).drop("n")
+
+
 def write_parquet(path: Path, rows: Iterable[dict], schema: StructType) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(rows, schema), path)

@@ -11,6 +11,20 @@ def writing_tasks(
     spark: SparkSession, folder: Path, job: Callable[[], object]
 ) -> list[tuple[int, int]]:
     """Run ``job``; for each task that wrote rows, their number and its peak execution memory."""
+    return [
+        (rows, task["Peak Execution Memory"])
+        for task in task_metrics(spark, folder, job)
+        if (rows := task["Output Metrics"]["Records Written"])
+    ]
+
+
+def rows_read(spark: SparkSession, folder: Path, job: Callable[[], object]) -> int:
+    """Run ``job``; the number of rows that all its scans read."""
+    return sum(task["Input Metrics"]["Records Read"] for task in task_metrics(spark, folder, job))
+
+
+def task_metrics(spark: SparkSession, folder: Path, job: Callable[[], object]) -> list[dict]:
+    """Run ``job``; the metrics of each of its tasks."""
     jvm, context = spark._jvm, spark._jsc.sc()
     settings = jvm.org.apache.spark.SparkConf(False)
     settings.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -27,9 +41,4 @@ def writing_tasks(
         context.removeSparkListener(log)
         log.stop()
     events = map(json.loads, (folder / "events").read_text().splitlines())
-    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
-    return [
-        (rows, task["Peak Execution Memory"])
-        for task in tasks
-        if (rows := task["Output Metrics"]["Records Written"])
-    ]
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]

@@ -3,10 +3,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from orderloom.operators.upsert import upsert
+from orderloom.plans.clean import merge_days
 from orderloom.plans.merging import merge_into, replace_keys
-from orderloom.schemas import SILVER
-from tests.builders import day, files_under, frame, stored
+from orderloom.schemas import BRONZE, SILVER
+from orderloom.session import session_settings
+from tests.builders import at, day, files_under, frame, landed, numbered, stored
 from tests.comparison import rows_of
+from tests.task_metrics import task_metrics
+
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def test_upsert_keeps_repeats_and_never_matches_null_keys(spark):
@@ -96,3 +101,75 @@ def test_a_merge_keeps_every_copy_of_a_key_with_a_third_of_all_rows(spark, wareh
         assert per_date == {day(1): 299_999, day(4): 150_005}
     else:
         assert per_date == {day(1): 450_000, day(2): 1, day(4): 4}
+
+
+def test_a_logged_merge_reads_silver_only_to_search_and_to_rewrite_it(spark, warehouse, tmp_path):
+    orders = 10_000
+    warehouse.silver.overwrite(numbered(spark, stored("1"), SILVER, orders))
+    warehouse.bronze.overwrite(frame(spark, [landed("1", 2, customer_id=2)], BRONZE))
+
+    with session_settings(spark, AS_IF_LARGE):
+        tasks = task_metrics(spark, tmp_path, lambda: merge_days(warehouse, day(2)))
+
+    read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    # Read by the search, by the rewrite and from the stage; shuffled twice by id and once by date.
+    assert (round(read / orders), round(shuffled / orders)) == (3, 3)
+    assert rows_of(warehouse.merge_log.read()) == [(day(1), 1, day(2))]
+
+
+def test_the_merge_log_has_every_place_of_odd_and_repeated_ids(spark, warehouse):
+    rows = [
+        *[stored("same", 1)] * 2,
+        stored("apart", 2, customer_id=2),
+        stored("apart", 2, customer_id=None),
+        stored("apart", 3, customer_id=3),
+        stored("", 4, customer_id=4, status=None),
+        stored(None, 5, customer_id=5),
+        stored("kept", 1, customer_id=6),
+    ]
+    warehouse.silver.overwrite(frame(spark, rows, SILVER))
+    updates = [landed(key, 9, order_ts=at(9)) for key in ("same", "apart", "", None, "new")]
+    warehouse.bronze.overwrite(frame(spark, updates * 2, BRONZE))
+
+    assert merge_days(warehouse, day(8)) == []
+    assert merge_days(warehouse, day(9)) == [str(day(on)) for on in (1, 2, 3, 4, 9)]
+    left = rows_of(warehouse.merge_log.read(), "order_date", "customer_id")
+    assert left == [(day(1), 1), (day(2), None), (day(2), 2), (day(3), 3), (day(4), 4)]
+    per_date = dict(rows_of(warehouse.silver.read().groupBy("order_date").count()))
+    assert per_date == {day(1): 1, day(5): 1, day(9): 7}
+
+
+@pytest.mark.parametrize("copies", [999, 1_000, 1_001, 3_000])
+def test_every_copy_of_a_much_repeated_id_is_replaced_and_logged(spark, warehouse, copies):
+    places = sorted((1 + customer % 3, customer) for customer in range(copies))
+    rows = [stored("many", on, customer_id=customer) for on, customer in places]
+    rows += [stored("twice", 4), stored("twice", 4), stored("kept", 5)]
+    warehouse.silver.overwrite(frame(spark, rows, SILVER))
+    updates = [landed(key, 9, order_ts=at(9)) for key in ("many", "twice")]
+    warehouse.bronze.overwrite(frame(spark, updates, BRONZE))
+
+    merge_days(warehouse, day(9))
+    left = rows_of(warehouse.merge_log.read(), "order_date", "customer_id")
+    assert left == [(day(on), customer) for on, customer in [*places, (4, 1)]]
+    held = rows_of(warehouse.silver.read().groupBy("order_id", "order_date").count())
+    assert held == [("kept", day(5), 1), ("many", day(9), copies), ("twice", day(9), 2)]
+
+
+def test_replace_keys_finds_every_date_of_a_much_repeated_null_key(spark, warehouse):
+    rows = [stored(None, on) for on in (1, 2, 3)] * 1_000 + [stored("a", 4)]
+    warehouse.silver.overwrite(frame(spark, rows, SILVER))
+    replace_keys(warehouse.silver, frame(spark, [stored(None, 5)], SILVER), "order_id")
+    left = rows_of(warehouse.silver.read(), "order_id", "order_date")
+    assert left == [(None, day(5)), ("a", day(4))]
+
+
+def test_the_search_gathers_no_hot_id_in_one_task(spark, warehouse, tmp_path):
+    rows = numbered(spark, stored("1"), SILVER, 50_000)
+    hot = {"order_id": F.lit("hot"), "customer_id": F.col("order_id").cast("int")}
+    warehouse.silver.overwrite(rows.withColumns(hot))
+    warehouse.bronze.overwrite(frame(spark, [landed("a", 2, order_ts=at(2))], BRONZE))
+
+    with session_settings(spark, AS_IF_LARGE):
+        tasks = task_metrics(spark, tmp_path, lambda: merge_days(warehouse, day(2)))
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 5_000
