backfill_sales_mart: list the landed dates once

Symptom: Catching up on a bronze table that is read in place scanned all of it twice just to learn which dates had landed.
Evidence: Two identical jobs ran back to back, one to choose the date range and one inside backfill(), and each read all 2,211,421 landed rows.
Fix: backfill() accepts the dates that its caller has just listed, as landed=. Without them it lists the dates itself, as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1314 -> 1094 s, shuffle 4.11 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 5.54 -> 5.04 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5040 -> 3637 s, shuffle 24.29 -> 19.39 GB, spill 13.37 -> 11.69 GB, read 33.21 -> 30.33 GB, longest task 45 -> 36 s, peak JVM execution memory of a task 839 -> 805 MB; with hot keys, at 1 GB of input CPU 1350 -> 1031 s, shuffle 4.05 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 5.51 -> 5.02 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -1,6 +1,6 @@
 """The daily chain from landed files to a checked and maintained mart, and catching up on it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from orderloom.functions.dates import Clock, Day, logical_date, wall_clock
@@ -49,7 +49,12 @@ def run_day(
 
 
 def backfill(
-    warehouse: Warehouse, first: Day, last: Day | None = None, *, clock: Clock = wall_clock
+    warehouse: Warehouse,
+    first: Day,
+    last: Day | None = None,
+    *,
+    landed: Iterable[Day] | None = None,
+    clock: Clock = wall_clock,
 ) -> int:
     """Merge the landed dates from ``first`` on and repair the mart; return the dates refreshed.
 
@@ -57,13 +62,17 @@ def backfill(
     through any later date that was already merged, whose corrections it would otherwise undo.
     However long the backlog, silver and the mart are each rewritten once, and a stopped backfill is
     simply started again.
+
+    Listing the dates of an attached bronze takes a scan. A caller that has just listed them, to
+    choose the range, passes all of them as ``landed`` and spares a second one.
     """
     start, end = logical_date(first), last and logical_date(last)
     if end and end < start:
         raise ValueError(f"A backfill runs forward, but {end} is before {start}")
     if end:
         end = max([end, *warehouse.merge_log.merged_dates()])
-    days = [day for day in warehouse.landed_dates() if start <= day <= (end or day)]
+    dates = warehouse.landed_dates() if landed is None else sorted(map(logical_date, landed))
+    days = [day for day in dates if start <= day <= (end or day)]
     if not days:
         return 0
     clean_orders(warehouse, *days, clock=clock)

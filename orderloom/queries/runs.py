@@ -120,7 +120,7 @@ def backfill_sales_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse = open_warehouse(spark, sf_dir, attach=["bronze"], copy=["silver"])
     refresh_sales(warehouse, LAST_MERGED_DS, clock=nightly_clock)
     if days := warehouse.landed_dates():
-        backfill(warehouse, days[0], days[-1], clock=nightly_clock)
+        backfill(warehouse, days[0], days[-1], landed=days, clock=nightly_clock)
     return warehouse.sales.read().drop("computed_at")
 
 

@@ -17,9 +17,10 @@ from orderloom.plans.marts import reconcile_sales, refresh_customers, refresh_sa
 from orderloom.plans.upkeep import UpkeepLog
 from orderloom.plans.withdrawal import withdraw
 from orderloom.queries.cleaning import MERGED_SILVER_SQL, QUARANTINE_ORDERS_SQL
-from orderloom.queries.runs import BACKFILL_SALES_MART_SQL
+from orderloom.queries.runs import BACKFILL_SALES_MART_SQL, backfill_sales_mart
 from orderloom.queries.workspace import open_warehouse
 from orderloom.schemas import BRONZE, ORDER
+from orderloom.sources.warehouse import AttachedLayer
 from tests.builders import at, day, files_under, frame, landed, order, write_json_lines
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 
@@ -152,6 +153,28 @@ def test_a_short_backfill_cannot_undo_a_later_merged_date(backlog):
     assert rows_of(orders, "status", "order_date") == [("CANCELLED", day(1)), ("PAID", day(2))]
 
 
+def test_catching_up_scans_bronze_for_its_dates_once(spark, odd_data, monkeypatch):
+    scans, partitions = [], AttachedLayer.partitions
+
+    def recorded(layer):
+        scans.append(layer)
+        return partitions(layer)
+
+    monkeypatch.setattr(AttachedLayer, "partitions", recorded)
+    assert_matches_sql(backfill_sales_mart(spark, odd_data), BACKFILL_SALES_MART_SQL, odd_data)
+    assert len(scans) == 1
+
+
+def test_a_backfill_given_the_landed_dates_keeps_its_range_and_later_corrections(backlog):
+    assert backfill(backlog, day(1), landed=[]) == 0
+    dates = [day(3), "2025-03-01", day(2)]
+    backfill(backlog, day(1), day(2), landed=dates, clock=nightly_clock)
+    backfill(backlog, day(1), day(1), landed=dates, clock=nightly_clock)
+    orders = backlog.silver.read().where("order_id IN ('A', 'L')")
+    assert rows_of(orders, "status", "order_date") == [("CANCELLED", day(1)), ("PAID", day(2))]
+    assert reconcile_sales(backlog).isEmpty()
+
+
 def test_a_refresh_aggregates_no_untouched_date(backlog, monkeypatch):
     backfill(backlog, day(1), day(2), clock=nightly_clock)
     clean_orders(backlog, day(3), clock=nightly_clock)
