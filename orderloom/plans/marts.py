backfill_sales_mart: search only undecided dates for changes

Symptom: Repairing the mart read the changed dates of silver twice, once to find out that they had changed and once to total them.
Evidence: The search for changes read 1,782,153 rows, although the merge log and the folder names already showed most of those dates to be stale.
Fix: The refresh reads the small merge log first, then searches (and, where asked, recounts) only the published dates that are still undecided. It refreshes the same dates as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1314 -> 1094 s, shuffle 4.11 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 5.54 -> 5.04 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5040 -> 3637 s, shuffle 24.29 -> 19.39 GB, spill 13.37 -> 11.69 GB, read 33.21 -> 30.33 GB, longest task 45 -> 36 s, peak JVM execution memory of a task 839 -> 805 MB; with hot keys, at 1 GB of input CPU 1350 -> 1031 s, shuffle 4.05 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 5.51 -> 5.02 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -41,7 +41,11 @@ def refresh_sales(
     unmatched = isinstance(silver, Table) or not published
     stale = published ^ set(silver.partitions()) if unmatched else set()
     if published:
-        changed = _stale(warehouse, mart, "order_date", since or day, recount)
+        start = logical_date(since or day)
+        stale.update(mart.partitions_of(warehouse.merge_log.since(start)))
+        # Most changed rows lie on dates that are already known to be stale, and need no search.
+        undecided = published - stale if isinstance(silver, Table) else None
+        changed = _stale(warehouse, mart, "order_date", start, recount, undecided)
         stale.update(mart.partitions_of(changed))
     refresh_dates(mart, silver, stale, clock(F.lit(day)))
     log.info("Refreshed the sales of %d order date(s) for %s", len(stale), day)
@@ -71,7 +75,8 @@ def refresh_customers(warehouse: Warehouse, ds: Day, *, recount: bool = False) -
         mart.rewrite(customer_rows(orders, day))
         refreshed = mart.read().count()
     else:
-        with cached(_stale(warehouse, mart, key, day, recount).distinct()) as stale:
+        left = warehouse.merge_log.since(day).select(key)
+        with cached(_stale(warehouse, mart, key, day, recount).union(left).distinct()) as stale:
             if refreshed := stale.count():
                 changed = lookup(orders, stale, [key], "semi", match_nulls=True)
                 kept = lookup(mart.read(), stale, [key], "anti", match_nulls=True)
@@ -90,11 +95,20 @@ def reconcile_sales(warehouse: Warehouse) -> DataFrame:
     return sales.reconcile_mart(warehouse.sales.read(), warehouse.silver.read())
 
 
-def _stale(warehouse: Warehouse, mart: Table, key: str, since: Day, recount: bool) -> DataFrame:
-    """The values of ``key`` whose rows in the mart are out of date, some of them repeated."""
-    orders = warehouse.silver.read()
-    left = warehouse.merge_log.since(logical_date(since))
-    stale = sales.changed_since(orders, since).select(key).union(left.select(key))
+def _stale(
+    warehouse: Warehouse,
+    mart: Table,
+    key: str,
+    since: Day,
+    recount: bool,
+    dates: Collection[str] | None = None,
+) -> DataFrame:
+    """The values of ``key`` that silver shows to be out of date in the mart, some of them repeated.
+
+    For a mart that is partitioned by order date, ``dates`` may name the only ones to search.
+    """
+    orders = warehouse.silver.read(dates)
+    stale = sales.changed_since(orders, since).select(key)
     if recount or warehouse.shares_silver:
-        return stale.union(sales.miscounted(orders, mart.read(), key))
+        return stale.union(sales.miscounted(orders, mart.read(dates), key))
     return stale

@@ -18,11 +18,6 @@ def writing_tasks(
     ]
 
 
-def rows_read(spark: SparkSession, folder: Path, job: Callable[[], object]) -> int:
-    """Run ``job``; the number of rows that all its scans read."""
-    return sum(task["Input Metrics"]["Records Read"] for task in task_metrics(spark, folder, job))
-
-
 def task_metrics(spark: SparkSession, folder: Path, job: Callable[[], object]) -> list[dict]:
     """Run ``job``; the metrics of each of its tasks."""
     jvm, context = spark._jvm, spark._jsc.sc()

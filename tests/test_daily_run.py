@@ -19,9 +19,9 @@ from orderloom.plans.withdrawal import withdraw
 from orderloom.queries.cleaning import MERGED_SILVER_SQL, QUARANTINE_ORDERS_SQL
 from orderloom.queries.runs import BACKFILL_SALES_MART_SQL, backfill_sales_mart
 from orderloom.queries.workspace import open_warehouse
-from orderloom.schemas import BRONZE, ORDER
+from orderloom.schemas import BRONZE, ORDER, SILVER
 from orderloom.sources.warehouse import AttachedLayer
-from tests.builders import at, day, files_under, frame, landed, order, write_json_lines
+from tests.builders import at, day, files_under, frame, landed, order, stored, write_json_lines
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 
 ACCEPTED_ON_THE_FIRST = [
@@ -190,6 +190,24 @@ def test_a_refresh_aggregates_no_untouched_date(backlog, monkeypatch):
     assert aggregated == [("L",)] and mart_of(backlog) == FINAL_MART
 
 
+@pytest.mark.parametrize("recount", [False, True])
+def test_a_refresh_searches_no_date_that_is_known_to_be_stale(spark, warehouse, reads, recount):
+    silver = warehouse.silver
+    rows = [*[stored("moved", 1)] * 2, stored(None, 1), stored("b", 2), stored(None, 3)]
+    silver.overwrite(frame(spark, rows, SILVER))
+    refresh_sales(warehouse, day(3))
+    updates = [landed("moved", 5, order_ts=at(5)), landed("late", 5, order_ts=at(2))]
+    warehouse.bronze.overwrite(frame(spark, updates, BRONZE))
+    clean_orders(warehouse, day(5), clock=nightly_clock)
+    if recount:
+        silver.append(frame(spark, [stored("by hand", 3)], SILVER))
+    reads.clear()
+
+    assert refresh_sales(warehouse, day(5), recount=recount) == (4 if recount else 3)
+    assert reconcile_sales(warehouse).isEmpty()
+    assert reads[silver.path][0] == ["2025-03-02", "2025-03-03"]
+
+
 def test_a_date_that_only_lost_an_order_is_refreshed(spark, backlog):
     backfill(backlog, day(1), clock=nightly_clock)
     land_orders(backlog, frame(spark, [order("D", order_ts=at(4))], ORDER), day(4), "moved")
