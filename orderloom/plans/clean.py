@@ -3,6 +3,9 @@
 import logging
 from functools import partial
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from orderloom.functions.dates import Clock, Day, logical_date, wall_clock
 from orderloom.operators.orders import rejected_orders, silver_updates
 from orderloom.plans.merging import merge_into
@@ -25,10 +28,14 @@ def clean_orders(warehouse: Warehouse, *days: Day, clock: Clock = wall_clock) ->
 def quarantine_days(warehouse: Warehouse, *days: Day, clock: Clock = wall_clock) -> int:
     """Replace the dates' quarantine with their invalid rows, even none, and return how many."""
     dates = [logical_date(ds) for ds in days]
-    warehouse.create(warehouse.quarantine)
+    quarantine, written = warehouse.quarantine, Observation()
+    warehouse.create(quarantine)
     rejected = rejected_orders(warehouse.bronze.read(dates), clock)
-    warehouse.quarantine.replace_partitions(rejected, clear=dates)
-    quarantined = warehouse.quarantine.read(dates).count()
+    # Counted after the shuffle: before it, a task that is run again would add its rows twice.
+    rebalanced = rejected.hint("rebalance", *quarantine.partition_by)
+    counted = rebalanced.observe(written, F.count("*").alias("rows"))
+    quarantine.replace_partitions(counted, clear=dates, rebalance=False)
+    quarantined = written.get["rows"]
     log.info("Quarantined %d rows of %d landed date(s)", quarantined, len(dates))
     return quarantined
 
